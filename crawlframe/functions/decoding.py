@@ -30,17 +30,21 @@ def decode_text(payload: Column, content_type: Column | str) -> Column:
 
 def unescape(text: Column, in_attribute: bool = False) -> Column:
     """Decode the named and numeric entities of HTML text."""
-    return F.arrow_udf(lambda texts: _unescape_batch(texts, in_attribute), "string")(text)
+
+    def unescape_texts(texts: pa.Array) -> pa.Array:
+        return _unescape_batch(texts, in_attribute)
+
+    return F.arrow_udf(unescape_texts, "string")(text)
 
 
 def unescape_each(texts: Column, in_attribute: bool = False) -> Column:
     """:func:`unescape` for every element of an array."""
 
-    def unescape_lists(lists: pa.ListArray) -> pa.ListArray:
+    def unescape_lists(lists: pa.Array) -> pa.Array:
         values = _unescape_batch(lists.values, in_attribute)
         return pa.ListArray.from_arrays(lists.offsets, values, mask=lists.is_null())
 
-    return F.arrow_udf(unescape_lists, "array<string>", F.ArrowUDFType.SCALAR)(texts)
+    return F.arrow_udf(unescape_lists, "array<string>")(texts)
 
 
 def _decode_batch(payloads: pa.Array, charsets: pa.Array) -> pa.Array:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crawlframe.functions.text import count_terms, terms
-from crawlframe.learning.training import in_fixed_order
+from crawlframe.learning.training import fit, in_fixed_order
 from crawlframe.operators.dedup import latest_documents
 from crawlframe.scaling.joins import lookup
 from crawlframe.scaling.scratch import materialize, materialize_measuring
@@ -42,7 +42,7 @@ def _with_topic(documents: DataFrame, count: int, topics: int, seed: int) -> Dat
     weighted = ElementwiseProduct(scalingVec=rarity, inputCol="tf", outputCol="tf_idf").transform(counted)
     vectors = Normalizer(inputCol="tf_idf", outputCol="features").transform(weighted)
     learner = KMeans(k=topics, seed=seed, distanceMeasure="cosine", maxIter=MAX_ITERATIONS, predictionCol="topic")
-    return learner.fit(in_fixed_order(vectors.select("digest", "features"), ["digest"], count)).transform(vectors)
+    return fit(learner, in_fixed_order(vectors.select("digest", "features"), ["digest"], count)).transform(vectors)
 
 
 def _topic_labels(documents: DataFrame, count: int) -> DataFrame:

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Sequence
 
+from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression
@@ -30,6 +31,16 @@ def in_fixed_order(rows: DataFrame, key: Sequence[str], count: int) -> DataFrame
     return rows.repartition(max(1, math.ceil(count / ROWS_PER_PARTITION)), *key).sortWithinPartitions(*key)
 
 
+def fit(learner: Estimator, training: DataFrame) -> Model:
+    """Fit a model and drop its training summary.
+
+    The summary holds the session, which Spark 4.1 cannot send to tasks once it has observed metrics.
+    """
+    model = learner.fit(training)
+    model._java_obj.setSummary(training.sparkSession._jvm.scala.Option.empty())
+    return model
+
+
 def with_probability(rows: DataFrame, key: Sequence[str], label: str, score: str, penalty: float) -> DataFrame:
     """Add ``score``: how likely the SQL condition ``label`` is, by logistic regression on ``features``.
 
@@ -40,7 +51,7 @@ def with_probability(rows: DataFrame, key: Sequence[str], label: str, score: str
     if found["total"] in (0, found["rows"]):
         return rows.withColumn(score, F.lit((found["total"] + 1) / (found["rows"] + 2)))
     learner = LogisticRegression(labelCol="_target", regParam=penalty, standardization=False, maxIter=25, tol=1e-4)
-    scored = learner.fit(training).transform(rows)
+    scored = fit(learner, training).transform(rows)
     return scored.withColumn(score, F.round(F.get(vector_to_array(F.col("probability")), 1), SCORE_DECIMALS))
 
 
@@ -50,7 +61,7 @@ def with_estimate(rows: DataFrame, key: Sequence[str], label: str, estimate: str
     if not found["varies"]:
         return rows.withColumn(estimate, F.lit(found["total"] / max(found["rows"], 1)))
     learner = LinearRegression(labelCol="_target", regParam=penalty, solver="normal")
-    return learner.fit(training).transform(rows).withColumn(estimate, F.round("prediction", SCORE_DECIMALS))
+    return fit(learner, training).transform(rows).withColumn(estimate, F.round("prediction", SCORE_DECIMALS))
 
 
 def _prepared(rows: DataFrame, key: Sequence[str], label: str) -> tuple[DataFrame, DataFrame, dict]:

@@ -1,4 +1,4 @@
-"""DuckDB SQL for the final tables of the streams."""
+"""The tables that the streams arrive at, in DuckDB SQL."""
 
 from crawlframe.queries.exchange_sql import SOUND_CAPTURES
 from crawlframe.queries.stages_sql import CAPTURE_TIME, DEDUP_CAPTURES, PARSED_CAPTURES, URL_HOSTS, VALID_DATE, over_captures

@@ -41,17 +41,26 @@ def delivery_path(incoming: str, collection: str, name: str, delivered_at: datet
     return f"{incoming}/{to_file_name(collection)}/{delivery}/{to_file_name(name)}"
 
 
+def drop_folders(spark: SparkSession, incoming: str) -> DataFrame:
+    """One row per folder under ``incoming``: its ``collection``, ``path`` and whether it holds a ``noindex`` file."""
+    root = Folder(spark, incoming).path
+    paths = {entry.base_name: f"{root}/{entry.base_name}" for entry in list_folder(root) if not entry.is_file}
+    folders = {
+        "collection": pa.array(map(from_file_name, paths), pa.string()),
+        "path": pa.array(paths.values(), pa.string()),
+        "noindex": pa.array([file_exists(f"{path}/noindex") for path in paths.values()], pa.bool_()),
+    }
+    return spark.createDataFrame(pa.table(folders))
+
+
 def scan_archives(spark: SparkSession, incoming: str) -> DataFrame:
     """List the ``*.gz`` files in the drop folders under ``incoming``, without opening them.
 
     A file lies at :func:`delivery_path`, or simply at ``<incoming>/<collection>/<name>``, in which
     case it counts as delivered when it was last modified. The folders are listed by Spark tasks.
     """
-    root = Folder(spark, incoming).path
-    entries = spark.range(1, numPartitions=1).select(F.lit(None).cast("string").alias("collection"), F.lit(root).alias("path"))
-    entries = _open_folders(entries).where("size_bytes IS NULL")
-    for _level in ("collections", "deliveries"):
-        entries = _open_folders(entries.repartition(spark.sparkContext.defaultParallelism, "path"))
+    in_collections = _open_folders(drop_folders(spark, incoming))
+    entries = _open_folders(in_collections.repartition(spark.sparkContext.defaultParallelism, "path"))
     time, number = (F.regexp_extract("path", _DELIVERY_FOLDER, group) for group in (1, 2))
     return entries.where(f"size_bytes IS NOT NULL AND {IS_ARCHIVE}").select(
         F.coalesce(number.try_cast("bigint"), F.xxhash64("path", "modified_at")).alias("delivery_id"),
@@ -117,11 +126,10 @@ def _open_folders(entries: DataFrame) -> DataFrame:
                 yield entry
                 continue
             for child in list_folder(entry["path"]):
-                name = from_file_name(child.base_name)
                 yield {
-                    "collection": name if entry["collection"] is None else entry["collection"],
+                    "collection": entry["collection"],
                     "path": f"{entry['path']}/{child.base_name}",
-                    "name": name,
+                    "name": from_file_name(child.base_name),
                     "size_bytes": child.size if child.is_file else None,
                     "modified_at": child.mtime_ns // 1000 if child.is_file else None,
                 }

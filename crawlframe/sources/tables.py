@@ -11,6 +11,16 @@ def read_input(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.schema(INPUT_TABLES[table]).parquet(f"{folder}/{table}.parquet")
 
 
+def read_suffix_list(spark: SparkSession, path: str) -> DataFrame:
+    """The ``(rule, section)`` rows of a file in the format of the public suffix list, a few hundred kilobytes."""
+    sections = spark.read.text(path, wholetext=True).selectExpr(
+        "posexplode(split(value, '// ===BEGIN PRIVATE DOMAINS===', 2)) AS (place, text)"
+    )
+    return sections.selectExpr(
+        r"explode(regexp_extract_all(lower(text), r'(?m)^(?!//)(\S+)')) AS rule", "if(place = 0, 'icann', 'private') AS section"
+    )
+
+
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table that the optimizer knows to be empty, so that joins and unions with it cost nothing."""
     row_type = schema.simpleString() if isinstance(schema, StructType) else f"struct<{schema}>"
