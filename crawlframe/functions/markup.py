@@ -1,7 +1,7 @@
 """Text, metadata and links of HTML as native expressions. Entities are left for the caller to decode.
 
 The patterns read tags the way browsers do, so ``>`` inside a quoted attribute ends nothing and
-whatever is left unclosed runs to the end. All their repetitions are possessive, which keeps the
+whatever is left unclosed runs to the end. Repeated groups are possessive, which keeps the
 time linear and the stack flat on pages of many megabytes.
 """
 
@@ -13,45 +13,53 @@ from crawlframe.functions.once import let
 MAIN_ELEMENTS = ("article", "main")
 BOILERPLATE_ELEMENTS = ("nav", "header", "footer", "aside")
 
-_NAME_END = r"(?=[\s/>])"
-_TAG_REST = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+>?+"""
-_TAG = rf"</?[a-zA-Z]{_TAG_REST}"
-_COMMENT = r"<!--(?:-?>|(?:[^-]++|-(?!-!?>))*+(?:--!?>)?+)|<[!?][^>]*+>?+"
-_ATTRIBUTE = r"""[^\s/>][^\s/>=]*+(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))?+"""
-_VALUE = r"""(?:\s*+=\s*+["']?+((?<=")[^"]*+|(?<=')[^']*+|[^\s>]*+))?+"""
+# Spelled out because Java tests a class of single characters much faster than one that holds \s.
+_SPACE = r" \t\n\f\r"
+
+_NAME_END = rf"(?=[{_SPACE}/>])"
+_ATTRIBUTES = r"""(?:[^>=]+|=\s*(?:"[^"]*"|'[^']*')?)*+"""
+_TAG = rf"</?[a-zA-Z]{_ATTRIBUTES}>?+"
+_COMMENT = r"<!--(?:-?>|(?:[^-]+|-(?!-!?>))*+(?:--!?>)?+)|<[!?][^>]*+>?+"
+_ATTRIBUTE = rf"""[^{_SPACE}/>][^{_SPACE}/>=]*(?:\s*=\s*(?:"[^"]*"|'[^']*'|[^{_SPACE}>]*))?"""
+_VALUE = rf"""(?:\s*=\s*["']?((?<=")[^"]*|(?<=')[^']*|[^{_SPACE}>]*))?"""
+
+
+def _opening(element: str) -> str:
+    return rf"<{element}{_NAME_END}{_ATTRIBUTES}>?+"
 
 
 def _raw_text(element: str) -> str:
     """Everything up to the element's closing tag, with no markup recognized on the way."""
-    return rf"(?:[^<]++|<(?!/{element}{_NAME_END}))*+"
+    return rf"(?:[^<]+|<(?!/{element}{_NAME_END}))*+"
 
 
 def _up_to(wanted: str, skipping: str = _TAG) -> str:
     """Text and whole tags up to the first tag that starts like ``wanted``."""
-    return rf"(?:[^<]++|(?!{wanted})(?:{skipping}|<))*+"
+    return rf"(?:[^<]+|(?!{wanted})(?:{skipping}|<))*+"
 
 
 def _having(element: str, attribute: str) -> str:
     """An opening tag as far as the name of one of its attributes."""
-    name = attribute + r"(?=[\s/>=])"
-    return rf"<{element}{_NAME_END}(?:[\s/]*+(?!{name}){_ATTRIBUTE})*+[\s/]*+{name}"
+    name, gap = rf"{attribute}(?=[{_SPACE}/>=])", rf"[{_SPACE}/]*+"
+    return rf"<{element}{_NAME_END}(?:{gap}(?!{name}){_ATTRIBUTE})*+{gap}{name}"
 
 
 def title(html: Column | str) -> Column:
     """The text of a page's first ``title`` element, or an empty string."""
-    code = "|".join(f"<{element}{_NAME_END}{_TAG_REST}{_raw_text(element)}" for element in ("script", "style"))
-    opening = f"<title{_NAME_END}"
-    before = _up_to(opening, skipping=f"{code}|{_TAG}|{_COMMENT}")
-    return F.regexp_extract(html, rf"(?i)\A{before}{opening}{_TAG_REST}({_raw_text('title')})", 1)
+    code = "|".join(_opening(element) + _raw_text(element) for element in ("script", "style"))
+    before = _up_to(_opening("title"), skipping=f"{code}|{_TAG}|{_COMMENT}")
+    return F.regexp_extract(html, rf"(?i)\A{before}{_opening('title')}({_raw_text('title')})", 1)
 
 
 def visible_markup(html: Column | str) -> Column:
     """A page without comments, doctype and the insides of ``title``, ``script`` and ``style``.
 
-    Only tags and text remain. The functions below expect their input in this form.
+    Only tags and text remain, and only ``a``, ``base`` and ``meta`` keep their attributes, which
+    leaves a fraction of a typical page. The functions below expect their input in this form.
     """
-    hidden = rf"(<(script|style|title){_NAME_END}{_TAG_REST})" + _raw_text(r"\2")
-    return F.regexp_replace(html, rf"(?i){hidden}|({_TAG})|{_COMMENT}", "$1$3")
+    hidden = f"({_opening('(script|style|title)')})" + _raw_text(r"\2")
+    whole, bare = f"({_opening('(?:a|base|meta)')})", rf"(</?[a-z][^{_SPACE}/>=]*+){_ATTRIBUTES}(>?)"
+    return F.regexp_replace(html, rf"(?i)(?=<)(?:{hidden}|{whole}|{bare}|{_COMMENT})", "$1$3$4$5")
 
 
 def text(markup: Column | str) -> Column:

@@ -7,7 +7,7 @@ from crawlframe.functions.once import let
 
 ASCII_SPACE = " \t\n\f\r"
 
-_TERM = r"[\p{L}\p{N}]++"
+_TERM = r"[\p{L}\p{N}]+"
 
 
 def collapse_space(text: Column | str) -> Column:

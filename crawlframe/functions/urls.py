@@ -7,7 +7,9 @@ from crawlframe.functions.once import let
 
 _SCHEME = r"\A[A-Za-z][A-Za-z0-9+.-]*+:"
 _HOST = _SCHEME + r"//(?:[^/?#@]*+@)*+(\[[^\]/?#]*+\]|[^/?#:]*+)"
-_HTTP_ON_ONE_LINE = r"(?i)\Ahttps?://[^\n\r\x{85}\x{2028}\x{2029}]*+\z"
+
+# The dot stops at LF, CR, U+0085, U+2028 and U+2029, and is many times faster than a class of these.
+_HTTP_ON_ONE_LINE = r"(?i)\Ahttps?://.*+\z"
 
 # The five components of RFC 3986, each with its delimiter, so that an absent one is empty.
 _COMPONENTS = rf"(?s)({_SCHEME})?+(//[^/?#]*+)?+([^?#]*+)(\?[^#]*+)?+(#.*+)?+"

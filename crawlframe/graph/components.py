@@ -1,5 +1,6 @@
 """Weakly and strongly connected components, and the bow-tie map around the largest strong one."""
 
+from collections.abc import Iterator
 from functools import partial, reduce
 from itertools import count
 
@@ -12,6 +13,8 @@ from crawlframe.scaling.joins import lookup
 from crawlframe.scaling.parallel import side_by_side
 from crawlframe.scaling.scratch import materialize, materialize_measuring
 
+_CLUSTER_RADIUS = 5
+
 
 def connected_components(arcs: DataFrame, more_nodes: DataFrame) -> DataFrame:
     """The ``component`` and ``component_size`` of the arcs' nodes and of ``more_nodes``, ignoring directions.
@@ -25,7 +28,7 @@ def connected_components(arcs: DataFrame, more_nodes: DataFrame) -> DataFrame:
     for level in count():
         own = joins.selectExpr("src AS node", f"struct(xxhash64(src, {level}) AS rank, src AS node) AS origin").distinct()
         moves = materialize(moves_along(joins, own, arc_length=0))
-        least = advance(own.selectExpr("*", "0 AS distance", "true AS fresh"), moves)
+        least = advance(own.selectExpr("*", "0 AS distance", "true AS fresh"), moves, _CLUSTER_RADIUS)
         levels.append(materialize(least.selectExpr("node", "origin.node AS label")))
         smaller = contract(joins, levels[-1]).where("src != dest").distinct()
         joins, found = materialize_measuring(smaller, joins=F.count("*"))
@@ -35,49 +38,66 @@ def connected_components(arcs: DataFrame, more_nodes: DataFrame) -> DataFrame:
     return name_groups(materialize(flatten_levels(levels).union(alone)), "component")
 
 
-def strong_components(arcs: DataFrame) -> DataFrame:
-    """The strongly connected ``component`` and ``component_size`` of every node of a stored graph.
+def bow_tie(arcs: DataFrame) -> DataFrame:
+    """Each node's strongly connected ``component``, its ``component_size``, and its ``region`` around the largest.
+
+    The best-connected node almost surely lies in the giant component, which plain searches from it
+    find at once. Only the small rest of the stored graph ``arcs`` is then split by colouring
+    (Slota, Rajamanickam and Madduri, 2014).
+    """
+    best_connected = degrees(arcs).orderBy(F.expr("-1D * in_degree * out_degree"), "node")
+    regions = _regions(arcs, materialize(best_connected.limit(1)))
+    core = regions.where("region = 'core'").selectExpr("node", "'' AS label")
+    rest = _arcs_within(arcs, regions.where("region != 'core'"))
+    labels = regions.join(reduce(DataFrame.unionByName, _cyclic_groups(rest), core), "node", "left")
+    components = materialize(name_groups(labels.withColumn("label", F.expr("nvl(label, node)")), "component"))
+
+    largest = components.orderBy(F.desc("component_size"), "node").limit(1)
+    if not largest.where("region != 'core'").isEmpty():
+        components = components.drop("region").join(_regions(arcs, largest), "node")
+    return components.select("node", "component", "component_size", "region")
+
+
+def _regions(arcs: DataFrame, centre: DataFrame) -> DataFrame:
+    """Every node's ``region`` relative to one ``node``: core, in, out, attached or apart."""
+    start = centre.selectExpr("node", "true AS origin")
+    directions = {"leads_in": reverse(arcs), "led_to": arcs, "attached": both_ways(arcs)}
+    searches = [partial(nearest_origins, start, followed, arc_length=0) for followed in directions.values()]
+    placed = nodes_of(arcs)
+    for name, reached in zip(directions, side_by_side(arcs.sparkSession, *searches)):
+        placed = placed.join(reached.selectExpr("node", f"origin AS {name}"), "node", "left")
+    region = """
+        CASE WHEN leads_in AND led_to THEN 'core' WHEN leads_in THEN 'in' WHEN led_to THEN 'out'
+             WHEN attached THEN 'attached' ELSE 'apart' END AS region"""
+    return materialize(placed.selectExpr("node", region))
+
+
+def _cyclic_groups(arcs: DataFrame) -> Iterator[DataFrame]:
+    """Tables of ``(node, label)`` that cover every strong component of more than one node.
 
-    Each node learns the top-ranked node that reaches it and the top-ranked node that it reaches.
+    Each node learns the node with the least hash that reaches it, and the one that it reaches.
     Where these are the same, that is its component. Nodes that differ in either cannot share one,
-    so the arcs between them are dropped and the pieces are split again, all at the same time.
+    so the arcs between them are dropped and all pieces are split again at the same time.
     """
-    settled, remaining = [], arcs
     for attempt in count():
-        # The best-connected node almost surely lies in the giant component. After that, chance splits best.
-        weight = "0D" if attempt else "-1D * in_degree * out_degree"
-        rank = f"struct({weight} AS weight, xxhash64(node, {attempt}) AS chance, node) AS origin"
-        pivots = degrees(remaining).where("in_degree > 0 AND out_degree > 0").selectExpr("node", rank)
-        ancestors, descendants = side_by_side(
+        arcs, found = materialize_measuring(arcs, arcs=F.count("*"))
+        if not found["arcs"]:
+            return
+        on_a_path = degrees(arcs).where("in_degree > 0 AND out_degree > 0")
+        pivots = on_a_path.selectExpr("node", f"struct(xxhash64(node, {attempt}) AS rank, node) AS origin")
+        above, below = side_by_side(
             arcs.sparkSession,
-            partial(nearest_origins, pivots, remaining, arc_length=0),
-            partial(nearest_origins, pivots, reverse(remaining), arc_length=0),
-        )
-        colours = ancestors.selectExpr("node", "origin.node AS above").join(
-            descendants.selectExpr("node", "origin.node AS below"), "node"
+            partial(nearest_origins, pivots, arcs, arc_length=0),
+            partial(nearest_origins, pivots, reverse(arcs), arc_length=0),
         )
-        settled.append(colours.where("above = below").selectExpr("node", "above AS label"))
-        unsettled = colours.where("above != below")
-        coloured = lookup(remaining, unsettled.withColumnRenamed("node", "src"), "src", "inner")
-        alike = lookup(coloured, unsettled.withColumnRenamed("node", "dest"), ["dest", "above", "below"], "left_semi")
-        remaining, found = materialize_measuring(alike.select("src", "dest"), arcs=F.count("*"))
-        if not found["arcs"]:
-            break
-    labels = nodes_of(arcs).join(reduce(DataFrame.unionByName, settled), "node", "left")
-    return name_groups(materialize(labels.selectExpr("node", "nvl(label, node) AS label")), "component")
+        colours = above.selectExpr("node", "origin.node AS above")
+        colours = colours.join(below.selectExpr("node", "origin.node AS below"), "node")
+        yield colours.where("above = below").selectExpr("node", "above AS label")
+        arcs = _arcs_within(arcs, colours.where("above != below"))
 
 
-def bow_tie(arcs: DataFrame) -> DataFrame:
-    """:func:`strong_components` with each node's ``region``: core, in, out, attached or apart."""
-    components = materialize(strong_components(arcs))
-    largest = components.orderBy(F.desc("component_size"), "component").select("component").first()
-    in_core = F.col("component") == F.lit(largest.component if largest else None)
-    core = components.where(in_core).selectExpr("node", "true AS origin")
-
-    directions = {"in": reverse(arcs), "out": arcs, "attached": both_ways(arcs)}
-    searches = [partial(nearest_origins, core, followed, arc_length=0) for followed in directions.values()]
-    placed, region = components, F.when(in_core, "core")
-    for name, reached in zip(directions, side_by_side(arcs.sparkSession, *searches)):
-        placed = placed.join(reached.selectExpr("node", f"origin AS is_{name}"), "node", "left")
-        region = region.when(F.col(f"is_{name}"), name)
-    return placed.select(*components.columns, region.otherwise("apart").alias("region"))
+def _arcs_within(arcs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The arcs whose ends are both among ``nodes`` and agree in all its other columns."""
+    from_inside = lookup(arcs, nodes.withColumnRenamed("node", "src"), "src", "inner")
+    ends = nodes.withColumnRenamed("node", "dest")
+    return lookup(from_inside, ends, ends.columns, "left_semi").select("src", "dest")

@@ -1,13 +1,16 @@
 """Following arcs over paths of any length."""
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crawlframe.scaling.joins import lookup
 from crawlframe.scaling.scratch import materialize, materialize_measuring
 
-# Steps that run as one Spark query before the labels are stored and checked for convergence.
-STEPS_PER_QUERY = 6
+# Steps that run as one Spark query before the labels are stored and checked. Many searches are short.
+_FIRST_STEPS = 4
+_LATER_STEPS = 10
 
 
 def nearest_origins(starts: DataFrame, arcs: DataFrame, arc_length: int = 1) -> DataFrame:
@@ -19,11 +22,14 @@ def nearest_origins(starts: DataFrame, arcs: DataFrame, arc_length: int = 1) ->
     """
     moves = materialize(moves_along(arcs, starts, arc_length))
     labels = starts.selectExpr("node", "0 AS distance", "origin", "true AS fresh")
-    while True:
-        labels, found = materialize_measuring(advance(labels, moves), fresh=F.count_if("fresh"))
+    for query in count():
+        advanced = advance(labels, moves, _LATER_STEPS if query else _FIRST_STEPS)
+        labels, found = materialize_measuring(advanced, fresh=F.count_if("fresh"))
         if not found["fresh"]:
-            return labels.drop("fresh")
-        moves = materialize(_shorten_chains(moves, labels))
+            break
+        if query:
+            moves = materialize(_shorten_chains(moves, labels))
+    return labels.drop("fresh")
 
 
 def moves_along(arcs: DataFrame, starts: DataFrame, arc_length: int) -> DataFrame:
@@ -33,7 +39,7 @@ def moves_along(arcs: DataFrame, starts: DataFrame, arc_length: int) -> DataFram
     return proper.union(holders.selectExpr("node AS src", "node AS dest", "0 AS length"))
 
 
-def advance(labels: DataFrame, moves: DataFrame, steps: int = STEPS_PER_QUERY) -> DataFrame:
+def advance(labels: DataFrame, moves: DataFrame, steps: int) -> DataFrame:
     """Let every node take the least label among its own and its predecessors', ``steps`` times over."""
     best = F.expr("min(struct(distance + length AS distance, origin, src != dest AS fresh)) AS best")
     labels = labels.withColumnRenamed("node", "src")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crawlframe.operators.captures import keep_dated, keep_documents
-from crawlframe.scaling.joins import lookup
+from crawlframe.scaling.joins import salted_lookup
 from crawlframe.scaling.tops import top_per_group
 from crawlframe.schemas import DOCUMENT_FIELDS
 
@@ -52,13 +52,19 @@ def capture_dates(captures: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return keep_dated(captures).groupBy(*by, "url", "digest").agg(F.expr("sort_array(collect_set(date)) AS dates"))
 
 
-def resolve_revisits(latest: DataFrame, histories: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Give each history the document of its digest. A history without one is dropped."""
+def resolve_revisits(
+    latest: DataFrame, histories: DataFrame, by: Sequence[str] = (), captures: DataFrame | None = None
+) -> DataFrame:
+    """Give each history the document of its digest. A history without one is dropped.
+
+    The URLs of a common digest are spread over many tasks. If the histories are not stored, pass
+    their ``captures``, in which such digests are cheaper to find.
+    """
     documents = latest.select(*by, "digest", *DOCUMENT_FIELDS)
-    resolved = lookup(histories, documents, [*by, "digest"], "inner")
+    resolved = salted_lookup(histories, documents, [*by, "digest"], "inner", like=histories if captures is None else captures)
     return resolved.select(*by, "url", "digest", *DOCUMENT_FIELDS, "dates")
 
 
 def dedup_captures(captures: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per dated ``(url, digest)``, with its own dates and its digest's latest document."""
-    return resolve_revisits(latest_documents(captures, by), capture_dates(captures, by), by)
+    return resolve_revisits(latest_documents(captures, by), capture_dates(captures, by), by, captures)

@@ -1,6 +1,6 @@
 """From the bodies of archive records to the text and links of captures. Nothing here shuffles."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,15 +8,18 @@ from pyspark.sql import functions as F
 from crawlframe.functions import markup
 from crawlframe.functions.decoding import decode_text, unescape, unescape_each
 from crawlframe.functions.fields import media_type
-from crawlframe.functions.once import with_column_once
+from crawlframe.functions.once import let, with_column_once
 from crawlframe.functions.pdf import pdf_source, pdf_text, pdf_title
 from crawlframe.functions.text import ASCII_SPACE, collapse_space
 from crawlframe.functions.urls import resolve_url
+from crawlframe.schemas import TEXT_FIELDS
 
 HTML = "text/html"
 PLAIN_TEXT = "text/plain"
 PDF = "application/pdf"
 
+EXTRACTED_FIELDS = (*TEXT_FIELDS, "outlinks")
+
 # Bytes kept of a body, by media type. Crawlers meet plain-text logs and dumps of enormous size.
 PAYLOAD_LIMITS = {PLAIN_TEXT: 10_000_000}
 
@@ -36,48 +39,25 @@ def bodies_of_type(records: DataFrame, kind: str) -> DataFrame:
     return records.where("payload IS NOT NULL AND error_message IS NULL").where(media_type() == kind)
 
 
-def decode_bodies(records: DataFrame, limits: Mapping[str, int] = PAYLOAD_LIMITS) -> DataFrame:
-    """Add ``body``, the text of an HTML or plain-text payload, and for HTML its visible ``markup``.
+def extract_documents(
+    records: DataFrame, fields: Sequence[str] = EXTRACTED_FIELDS, limits: Mapping[str, int] = PAYLOAD_LIMITS
+) -> DataFrame:
+    """Add the named ``fields`` of a capture to archive records.
 
-    Other media, revisits and failed records get nulls here and from the three operators that follow.
+    HTML gives all of them: ``boiled`` is its text without boilerplate, and ``outlinks`` are its
+    links in order with absolute URLs. Plain text gives only ``content``. Other media, revisits and
+    failed records get nulls.
     """
     is_readable = F.col("media_type").isin(HTML, PLAIN_TEXT) & F.isnull("error_message")
     body = decode_text(F.when(is_readable, F.col("payload")), "type")
-    decoded = with_column_once(limit_payloads(records, limits), "body", body)
-    return with_column_once(decoded, "markup", markup.visible_markup(_body_of_type(HTML)))
-
-
-def with_texts(decoded: DataFrame) -> DataFrame:
-    """Add ``title``, ``keywords``, ``description`` and ``content``. Plain text has only the last."""
-    texts = {
-        "title": unescape(markup.title(_body_of_type(HTML))),
-        "keywords": unescape(markup.meta_content("markup", "keywords"), in_attribute=True),
-        "description": unescape(markup.meta_content("markup", "description"), in_attribute=True),
-        "content": F.coalesce(unescape(markup.text("markup")), _body_of_type(PLAIN_TEXT)),
-    }
-    return decoded.withColumns({name: collapse_space(text) for name, text in texts.items()})
-
-
-def with_main_text(decoded: DataFrame) -> DataFrame:
-    """Add ``boiled``: a page's text without navigation and other boilerplate."""
-    escaped = with_column_once(decoded, "boiled", markup.main_text("markup"))
-    return escaped.withColumn("boiled", collapse_space(unescape(F.col("boiled"))))
-
-
-def with_outlinks(decoded: DataFrame) -> DataFrame:
-    """Add ``outlinks``: a page's links in order, each with its absolute ``url`` and its ``text``."""
-    parts = {
-        "_hrefs": F.transform(unescape_each(F.col("_anchors.href"), in_attribute=True), _trimmed),
-        "_texts": unescape_each(F.col("_anchors.text")),
-        "_base": _base_url(unescape(markup.base_href("markup"), in_attribute=True)),
-    }
-    anchored = with_column_once(decoded, "_anchors", markup.anchors("markup")).withColumns(parts)
-    return anchored.withColumn("outlinks", F.zip_with("_hrefs", "_texts", _outlink)).drop("_anchors", *parts)
-
-
-def extract_documents(records: DataFrame, limits: Mapping[str, int] = PAYLOAD_LIMITS) -> DataFrame:
-    """Add all texts and the links of a capture to archive records."""
-    return with_outlinks(with_texts(with_main_text(decode_bodies(records, limits)))).drop("body", "markup")
+    pages = with_column_once(limit_payloads(records, limits), "_body", body)
+    pages = with_column_once(pages, "_markup", markup.visible_markup(_body_of_type(HTML)))
+    if "boiled" in fields:
+        pages = with_column_once(pages, "_main_text", markup.main_text("_markup"))
+    if "outlinks" in fields:
+        pages = with_column_once(pages, "_anchors", markup.anchors("_markup"))
+    # One projection, so that the entities of all fields are decoded in one trip to Python.
+    return pages.select(*records.columns, *[_field(name).alias(name) for name in fields])
 
 
 def extract_pdf_text(records: DataFrame) -> DataFrame:
@@ -88,16 +68,38 @@ def extract_pdf_text(records: DataFrame) -> DataFrame:
 
 
 def _body_of_type(kind: str) -> Column:
-    return F.when(F.col("media_type") == kind, F.col("body"))
-
-
-def _trimmed(url: Column) -> Column:
-    return F.btrim(url, F.lit(ASCII_SPACE))
-
-
-def _base_url(declared: Column) -> Column:
-    return F.coalesce(F.nullif(_trimmed(declared), F.lit("")), "url")
-
-
-def _outlink(href: Column, text: Column) -> Column:
-    return F.struct(resolve_url(F.col("_base"), href).alias("url"), collapse_space(text).alias("text"))
+    return F.when(F.col("media_type") == kind, F.col("_body"))
+
+
+def _field(name: str) -> Column:
+    match name:
+        case "title":
+            return collapse_space(unescape(markup.title(_body_of_type(HTML))))
+        case "keywords" | "description":
+            return collapse_space(unescape(markup.meta_content("_markup", name), in_attribute=True))
+        case "content":
+            return collapse_space(F.coalesce(unescape(markup.text("_markup")), _body_of_type(PLAIN_TEXT)))
+        case "boiled":
+            return collapse_space(unescape(F.col("_main_text")))
+        case "outlinks":
+            return _outlinks()
+    raise ValueError(f"{name} is not one of {EXTRACTED_FIELDS}")
+
+
+def _outlinks() -> Column:
+    def trimmed(url: Column) -> Column:
+        return F.btrim(url, F.lit(ASCII_SPACE))
+
+    def resolved(page: Column) -> Column:
+        def link(href: Column, text: Column) -> Column:
+            return F.struct(resolve_url(page["base"], href).alias("url"), collapse_space(text).alias("text"))
+
+        return F.zip_with(F.transform(page["hrefs"], trimmed), page["texts"], link)
+
+    declared_base = trimmed(unescape(markup.base_href("_markup"), in_attribute=True))
+    decoded = F.struct(
+        F.when(declared_base != "", declared_base).otherwise(F.col("url")).alias("base"),
+        unescape_each(F.col("_anchors.href"), in_attribute=True).alias("hrefs"),
+        unescape_each(F.col("_anchors.text")).alias("texts"),
+    )
+    return let(decoded, resolved)

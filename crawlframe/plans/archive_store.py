@@ -44,7 +44,7 @@ def parse_archives(archives: DataFrame, limits: Mapping[str, int] = PAYLOAD_LIMI
     kept = {kind: limits.get(kind, MAX_PAYLOAD) for kind in (HTML, PLAIN_TEXT)}
     named = archives.withColumnRenamed("name", "archive")
     records = read_archive_records(named, ["collection", "archive"], kept, default_limit=0)
-    captures = extract_documents(records, limits).withColumn("parsed_at", F.current_timestamp())
+    captures = extract_documents(records, limits=limits).withColumn("parsed_at", F.current_timestamp())
     return project_captures(captures, carry=["member_offset"])
 
 

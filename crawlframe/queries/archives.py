@@ -64,18 +64,18 @@ def limit_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The title, keywords, description and text of each record; nulls unless it is HTML or plain text."""
-    documents = extraction.with_texts(extraction.decode_bodies(_records(spark, data_dir)))
-    return documents.select("record_id", "title", "keywords", "description", "content")
+    fields = ["title", "keywords", "description", "content"]
+    return extraction.extract_documents(_records(spark, data_dir), fields).select("record_id", *fields)
 
 
 def extract_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text of each HTML body without its navigation and other boilerplate."""
-    return extraction.with_main_text(_html_pages(spark, data_dir)).select("record_id", "boiled")
+    return extraction.extract_documents(_html_pages(spark, data_dir), ["boiled"]).select("record_id", "boiled")
 
 
 def extract_outlinks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every link of each HTML body in page order, with its absolute URL and its text."""
-    pages = extraction.with_outlinks(_html_pages(spark, data_dir))
+    pages = extraction.extract_documents(_html_pages(spark, data_dir), ["outlinks"])
     # An inner explode would make Spark extract the links twice, once only to see whether there are any.
     links = pages.selectExpr("record_id", "posexplode_outer(outlinks) AS (place, link)")
     return links.where("place IS NOT NULL").selectExpr(
@@ -93,4 +93,4 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _html_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return extraction.decode_bodies(extraction.bodies_of_type(_records(spark, data_dir), extraction.HTML))
+    return extraction.bodies_of_type(_records(spark, data_dir), extraction.HTML)

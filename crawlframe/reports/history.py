@@ -8,7 +8,7 @@ from crawlframe.functions.suffixes import SuffixRules
 from crawlframe.operators.captures import drop_failed, timed_fetches
 from crawlframe.operators.dedup import latest_documents
 from crawlframe.operators.links import cross_domain_links, web_links
-from crawlframe.scaling.joins import lookup
+from crawlframe.scaling.joins import lookup, salted_lookup
 from crawlframe.scaling.scratch import materialize
 from crawlframe.scaling.timelines import earlier, later, with_running
 from crawlframe.scaling.tops import top_per_group
@@ -48,7 +48,8 @@ def collection_snapshot(captures: DataFrame, at: str) -> DataFrame:
     newest_first = [F.desc("date"), F.asc_nulls_last("digest"), F.asc_nulls_last("code")]
     last_seen = top_per_group(known.select("url", "date", "digest", "code"), ["url"], newest_first, 1)
     texts = latest_documents(known, last_field="content").select("digest", "title", "content")
-    return lookup(last_seen, texts, "digest").select("url", "date", "digest", "code", "title", "content")
+    resolved = salted_lookup(last_seen, texts, ["digest"], "left", like=captures)
+    return resolved.select("url", "date", "digest", "code", "title", "content")
 
 
 def broken_links(captures: DataFrame) -> DataFrame:
@@ -92,32 +93,43 @@ def link_lifetimes(captures: DataFrame, rules: SuffixRules) -> DataFrame:
     """When each link between domains was first and last seen and when it was gone, counting revisits.
 
     A version's dates are summed up before they meet its links, so the join does not multiply them.
+    A date on which a URL showed several versions is counted for the one with the most links, and
+    then only for those links of the others that it lacks.
     """
     usable = drop_failed(captures).where("digest IS NOT NULL")
-    links = cross_domain_links(usable, rules, carry=["digest"]).selectExpr("src AS url", "digest", "dest").distinct()
-    sighted = lookup(links, _version_sightings(usable), ["url", "digest"], "inner")
+    shown = cross_domain_links(usable, rules, carry=["digest"]).selectExpr("src AS url", "digest", "dest")
+    links = materialize(shown.distinct())
+    sightings = materialize(_version_sightings(usable, links))
+
     period = [F.expr("min(first_seen) AS first_seen"), F.expr("max(last) AS last")]
-    distinct = sighted.groupBy("url", "dest", "shared_date").agg(
-        *period, F.expr("if(shared_date IS NULL, sum(dates), 1) AS dates")
-    )
-    lifetimes = distinct.groupBy("url", "dest").agg(*period, F.expr("sum(dates) AS sightings"))
-    return lifetimes.selectExpr(
+    versions = sightings.groupBy("url", "digest").agg(*period, F.expr("sum(if(digest = main, dates, 0)) AS dates"))
+    counted = lookup(links, versions, ["url", "digest"], "inner").drop("digest")
+
+    beside_main = lookup(links, sightings.where("digest != main"), ["url", "digest"], "inner")
+    lacking = lookup(beside_main, links.withColumnRenamed("digest", "main"), ["url", "main", "dest"], "left_anti")
+    further = lacking.select("url", "dest", "together", "dates").distinct().drop("together")
+
+    by_link = counted.unionByName(further, allowMissingColumns=True).groupBy("url", "dest")
+    return by_link.agg(*period, F.expr("sum(dates) AS sightings")).selectExpr(
         "url AS src", "dest", "first_seen", "last.date AS last_seen", "sightings", "last.next_date AS removed_at"
     )
 
 
-def _version_sightings(captures: DataFrame) -> DataFrame:
-    """Per version: ``first_seen``, its number of ``dates``, and the ``last`` one with the URL's next date.
+def _version_sightings(captures: DataFrame, links: DataFrame) -> DataFrame:
+    """Each version's ``first_seen``, number of ``dates`` and ``last`` date with the URL's next one.
 
-    A date on which the URL showed several versions gets rows of its own as ``shared_date``, so that
-    a link in more than one of them counts that date once.
+    A version has a row for each set of versions that it was seen ``together`` with, identified by
+    a 128-bit hash. ``main`` is the set's version with the most links. Nearly all sets are of one.
     """
-    versions = captures.where("content != '' OR size(outlinks) > 0").select("url", "digest").distinct()
+    versions = captures.where("content != '' OR size(outlinks) > 0").selectExpr("url", "digest", "NULL AS dest")
+    sizes = links.union(versions).groupBy("url", "digest").agg(F.expr("count(dest) AS links"))
     fetches = timed_fetches(captures).select("url", "digest", "date").distinct()
-    observed = materialize(lookup(fetches, versions, ["url", "digest"], "left_semi"))
-    timeline = with_running(observed.groupBy("url", "date").count(), next_date=later("min", "date"))
-    return (
-        lookup(observed, timeline, ["url", "date"], "inner")
-        .groupBy("url", "digest", F.expr("if(count > 1, date, NULL) AS shared_date"))
-        .agg(F.expr("min(date) AS first_seen"), F.expr("max(struct(date, next_date)) AS last"), F.expr("count(*) AS dates"))
+    observed = materialize(lookup(fetches, sizes, ["url", "digest"], "inner"))
+    dates = observed.groupBy("url", "date").agg(
+        F.expr("max(struct(links, digest)).digest AS main"),
+        F.expr("struct(bit_xor(xxhash64(1, digest)), bit_xor(xxhash64(2, digest))) AS together"),
+    )
+    placed = lookup(observed, with_running(dates, next_date=later("min", "date")), ["url", "date"], "inner")
+    return placed.groupBy("url", "digest", "main", "together").agg(
+        F.expr("min(date) AS first_seen"), F.expr("max(struct(date, next_date)) AS last"), F.expr("count(*) AS dates")
     )

@@ -5,6 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crawlframe.scaling.parallel import task_count
+
+# A key with more rows than this is hot, and gets one salt for each such number of rows.
+ROWS_PER_SALT = 1000
+
+# The list of hot keys is broadcast, so it is cut here. Keys beyond it are joined without a salt.
+MAX_SALTED_KEYS = 10_000
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, in which a key may be hot, to a ``table`` with few rows per key.
@@ -23,6 +31,21 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
 
 
+def salted_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, like: DataFrame) -> DataFrame:
+    """:func:`lookup` for narrow ``rows`` that each get much attached, such as a whole document.
+
+    Adaptive execution measures a join's input, but here the cost lies in its output. So the keys
+    that are most frequent in ``like``, any cheap table with the same skew as ``rows``, are salted:
+    their rows are dealt to many tasks, each of which gets a copy of the table's row.
+    """
+    frequent = like.select(*on).dropna().groupBy(*on).count().where(f"count > {ROWS_PER_SALT}")
+    salts = f"int(least(ceil(count / {ROWS_PER_SALT}), {8 * task_count(rows.sparkSession)})) AS _salts"
+    hot = F.broadcast(frequent.orderBy(F.desc("count"), *on).limit(MAX_SALTED_KEYS).selectExpr(*on, salts))
+    dealt = rows.join(hot, list(on), "left").selectExpr(*rows.columns, "pmod(hash(*), nvl(_salts, 1)) AS _salt")
+    copied = table.join(hot, list(on), "left").selectExpr(*table.columns, "explode(sequence(0, nvl(_salts, 1) - 1)) _salt")
+    return lookup(dealt, copied, [*on, "_salt"], how).drop("_salt")
+
+
 def join_null_safe(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """An inner, left, semi or anti join on columns in which null is a value like any other."""
     renamed = {key: f"_other_{key}" for key in on}

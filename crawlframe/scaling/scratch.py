@@ -40,7 +40,7 @@ def scratch_path(spark: SparkSession, label: str = "table") -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return them as a stored table."""
     path = scratch_path(rows.sparkSession)
-    rows.write.parquet(path)
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

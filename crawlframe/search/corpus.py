@@ -9,7 +9,7 @@ from crawlframe.functions.text import count_terms, terms
 from crawlframe.operators.dedup import capture_dates, latest_documents
 from crawlframe.operators.index import merge_boosts
 from crawlframe.plans.sharded_index import ShardedIndex
-from crawlframe.scaling.joins import lookup
+from crawlframe.scaling.joins import lookup, salted_lookup
 from crawlframe.scaling.scratch import materialize
 from crawlframe.schemas import TEXT_FIELDS
 
@@ -38,7 +38,8 @@ class Corpus(NamedTuple):
         """Search captures as if they were indexed. Each digest's text is split once, however many URLs show it."""
         pooled = latest_documents(captures).select("digest", "type", F.concat_ws(" ", *TEXT_FIELDS).alias("text"))
         texts = materialize(pooled.select("digest", "type", count_terms(terms("text")).alias("counts")))
-        documents = lookup(capture_dates(captures.where("url IS NOT NULL")), texts.drop("counts"), "digest", "inner")
+        histories = capture_dates(captures.where("url IS NOT NULL"))
+        documents = salted_lookup(histories, texts.drop("counts"), ["digest"], "inner", like=captures)
         if boosts is not None:
             documents = merge_boosts(documents, boosts)
         return cls(

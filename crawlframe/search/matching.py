@@ -9,7 +9,7 @@ from crawlframe.functions.suffixes import SuffixRules
 from crawlframe.functions.text import terms
 from crawlframe.operators.captures import with_site
 from crawlframe.operators.dedup import latest_documents
-from crawlframe.scaling.joins import lookup
+from crawlframe.scaling.joins import lookup, salted_lookup
 from crawlframe.search.corpus import Corpus, indexed_urls, request_terms
 
 
@@ -32,7 +32,7 @@ def phrase_search(captures: DataFrame, requests: DataFrame) -> DataFrame:
         .groupBy("request_id", "digest")
         .agg(F.expr("count(*) AS occurrences"), F.expr("min(start) AS first_position"))
     )
-    hits = lookup(indexed_urls(captures), found, "digest", "inner")
+    hits = salted_lookup(indexed_urls(captures), found, ["digest"], "inner", like=captures)
     return hits.select("request_id", "url", "digest", "occurrences", "first_position")
 
 

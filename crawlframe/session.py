@@ -1,5 +1,7 @@
 """Spark sessions with the settings these jobs run best under. Any session with adaptive execution works."""
 
+import sys
+
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -14,6 +16,12 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# Batch jobs care for throughput, not for short pauses.
+_JVM_OPTIONS = "-XX:+UseParallelGC -Xms2g"
+if sys.platform == "linux":
+    # Without its native library, Hadoop starts a process to set the mode of every local file.
+    _JVM_OPTIONS += " -XX:+UseTransparentHugePages -Djdk.lang.Process.launchMechanism=vfork"
+
 
 def cluster_session() -> SparkSession:
     """A session whose master and resources come from ``spark-submit``."""
@@ -24,10 +32,11 @@ def local_session(cores: int = 8, memory: str = "8g") -> SparkSession:
     """A session on this machine, with one shuffle partition per core."""
     sizing = {
         "spark.driver.memory": memory,
+        "spark.driver.defaultJavaOptions": _JVM_OPTIONS,
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
         # By default every sort and hash table starts by clearing a page of tens of megabytes.
-        "spark.buffer.pageSize": "1m",
+        "spark.buffer.pageSize": "4m",
     }
     builder = SparkSession.builder.master(f"local[{cores}]").appName("crawlframe")
     return builder.config(map={**SETTINGS, **sizing}).getOrCreate()

@@ -50,12 +50,14 @@ def test_a_hot_key_is_split_even_between_aggregations_on_it(spark, settings):
 
 
 def test_the_urls_of_a_stock_page_are_spread_over_tasks(spark, settings):
-    settings(AS_IF_LARGE)
+    settings({**AS_IF_LARGE, "spark.sql.adaptive.enabled": "false"})
     fetches = spark.range(0, 60_000, 1, 8).selectExpr(
         "md5(string(id)) AS url", "string(if(id % 3 = 0, 0, id)) AS digest", "'2020' AS date", "'text' AS content"
     )
     empty = dict.fromkeys(["title", "keywords", "description", "length", "code", "boiled", "type"], F.lit(""))
-    assert "skew=true" in final_plan(dedup_captures(fetches.withColumns(empty)))
+    tasks = dedup_captures(fetches.withColumns(empty)).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(count for _, count in tasks) == 60_000
+    assert max(count for _, count in tasks) < 6_000
 
 
 def test_copies_of_a_document_are_dropped_before_the_shuffle(captures):
@@ -70,6 +72,10 @@ def test_the_link_graph_reads_little_and_shuffles_once(captures, settings):
     assert (graph.count("Exchange"), graph.count("regexp_extract("), graph.count("Join")) == (1, 2, 0)
 
 
+def test_both_inlink_counts_read_the_stored_graph_and_not_the_links_again(spark, odd_dir):
+    assert "outlinks" not in plan(Crawl(spark, odd_dir).boosts)
+
+
 def test_domains_postings_and_extraction_need_no_shuffle(spark, captures, odd_dir):
     assert plan(parsed_captures(captures, RULES)).count("Exchange") == 1
     assert "Exchange" not in plan(index_postings(captures.withColumnRenamed("url", "key")))
@@ -77,9 +83,11 @@ def test_domains_postings_and_extraction_need_no_shuffle(spark, captures, odd_di
     assert (extraction.count("Exchange"), extraction.count("ArrowEvalPython")) == (0, 2)
 
 
-def test_indexing_stays_in_the_jvm_and_forces_no_broadcast(spark, odd_dir, settings):
+def test_indexing_stays_in_the_jvm_and_broadcasts_only_the_bounded_list_of_hot_digests(spark, odd_dir, settings):
     settings(AS_IF_LARGE)
-    assert not re.search("Python|Broadcast|Cartesian|SinglePartition", plan(Crawl(spark, odd_dir).documents))
+    indexing = plan(Crawl(spark, odd_dir).documents)
+    assert not re.search("Python|NestedLoop|Cartesian|SinglePartition", indexing)
+    assert set(re.findall(r"BroadcastExchange.*\n(?:.*Filter.*\n)?\W*([^,]*)", indexing)) == {"TakeOrderedAndProject(limit=10000"}
 
 
 def test_a_small_batch_does_not_shuffle_the_stored_table(spark, settings):
