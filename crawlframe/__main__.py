@@ -9,7 +9,9 @@ from inspect import getmembers, isfunction, signature
 from pyspark.sql import DataFrame, SparkSession
 
 from crawlframe.functions.suffixes import SuffixRules
-from crawlframe.plans.collection_build import UnknownCollection, build_collections, open_index
+from crawlframe.operators.extraction import PAYLOAD_LIMITS
+from crawlframe.plans.archive_store import Parsing
+from crawlframe.plans.collection_build import UnknownCollection, build_collections, open_index, unused_folders
 from crawlframe.plans.leases import UpdateInProgress
 from crawlframe.plans.sharded_index import DEFAULT_SHARDS
 from crawlframe.queries import archives, builds, estimates, exchange, graphs, models, reports, searches, stages, steps
@@ -40,6 +42,7 @@ def build(spark: SparkSession, options: argparse.Namespace) -> None:
         scan_archives(spark, incoming),
         SuffixRules.from_table(read_suffix_list(spark, options.suffix_list)),
         names=options.collections or None,
+        parsing=Parsing(PAYLOAD_LIMITS | dict(options.limit), options.pdf),
         shards=options.shards,
     )
 
@@ -57,6 +60,12 @@ def query(spark: SparkSession, options: argparse.Namespace) -> None:
     write_table(named_queries()[options.name](spark, options.data_dir), options.output)
 
 
+def unused(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Print the data folders under ROOT that no present version uses."""
+    for folder in unused_folders(spark, options.root):
+        print(folder)
+
+
 def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
@@ -73,7 +82,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="crawlframe")
     parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine with so many cores")
     subparsers = parser.add_subparsers(required=True)
-    commands = {run: subparsers.add_parser(run.__name__, help=run.__doc__) for run in (build, search, query)}
+    commands = {run: subparsers.add_parser(run.__name__, help=run.__doc__) for run in (build, search, query, unused)}
     for run, command in commands.items():
         command.set_defaults(run=run)
 
@@ -81,6 +90,9 @@ def _parser() -> argparse.ArgumentParser:
     commands[build].add_argument("collections", nargs="*", help="by default, all that have a drop folder")
     commands[build].add_argument("--suffix-list", required=True, help="a copy of the public suffix list")
     commands[build].add_argument("--shards", type=int, default=DEFAULT_SHARDS)
+    commands[build].add_argument("--limit", type=_payload_limit, action="append", default=[], metavar="TYPE=BYTES")
+    commands[build].add_argument("--pdf", action="store_true", help="index the text of PDF files too")
+    commands[unused].add_argument("root")
     for name in ("root", "collection", "text"):
         commands[search].add_argument(name)
     commands[query].add_argument("name", choices=sorted(named_queries()), metavar="name")
@@ -89,5 +101,10 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _payload_limit(argument: str) -> tuple[str, int]:
+    media_type, _, size = argument.partition("=")
+    return media_type.lower(), int(size)
+
+
 if __name__ == "__main__":
     sys.exit(main())

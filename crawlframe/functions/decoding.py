@@ -49,7 +49,8 @@ def unescape_each(texts: Column, in_attribute: bool = False) -> Column:
 
 def _decode_batch(payloads: pa.Array, charsets: pa.Array) -> pa.Array:
     pairs = zip(payloads.to_pylist(), charsets.to_pylist())
-    return pa.array([None if payload is None else _to_utf8(payload, charset) for payload, charset in pairs], pa.string())
+    texts = [None if payload is None else _to_utf8(payload, charset) for payload, charset in pairs]
+    return pa.array(texts, pa.string())
 
 
 def _to_utf8(payload: bytes, charset: str) -> bytes:
@@ -71,4 +72,5 @@ def _unescape_batch(texts: pa.Array, in_attribute: bool) -> pa.Array:
         except ValueError:
             return "\N{REPLACEMENT CHARACTER}"
 
-    return pa.array([_ENTITY.sub(decode, text) if text and "&" in text else text for text in texts.to_pylist()], texts.type)
+    decoded = [_ENTITY.sub(decode, text) if text and "&" in text else text for text in texts.to_pylist()]
+    return pa.array(decoded, texts.type)

@@ -26,7 +26,7 @@ def connected_components(arcs: DataFrame, more_nodes: DataFrame) -> DataFrame:
     levels = []
     joins = materialize(both_ways(arcs))
     for level in count():
-        own = joins.selectExpr("src AS node", f"struct(xxhash64(src, {level}) AS rank, src AS node) AS origin").distinct()
+        own = _ranked_by_chance(joins.selectExpr("src AS node").distinct(), seed=level)
         moves = materialize(moves_along(joins, own, arc_length=0))
         least = advance(own.selectExpr("*", "0 AS distance", "true AS fresh"), moves, _CLUSTER_RADIUS)
         levels.append(materialize(least.selectExpr("node", "origin.node AS label")))
@@ -83,8 +83,7 @@ def _cyclic_groups(arcs: DataFrame) -> Iterator[DataFrame]:
         arcs, found = materialize_measuring(arcs, arcs=F.count("*"))
         if not found["arcs"]:
             return
-        on_a_path = degrees(arcs).where("in_degree > 0 AND out_degree > 0")
-        pivots = on_a_path.selectExpr("node", f"struct(xxhash64(node, {attempt}) AS rank, node) AS origin")
+        pivots = _ranked_by_chance(degrees(arcs).where("in_degree > 0 AND out_degree > 0"), seed=attempt)
         above, below = side_by_side(
             arcs.sparkSession,
             partial(nearest_origins, pivots, arcs, arc_length=0),
@@ -96,6 +95,11 @@ def _cyclic_groups(arcs: DataFrame) -> Iterator[DataFrame]:
         arcs = _arcs_within(arcs, colours.where("above != below"))
 
 
+def _ranked_by_chance(nodes: DataFrame, seed: int) -> DataFrame:
+    """Each node as its own ``origin``, which sorts by a hash."""
+    return nodes.selectExpr("node", f"struct(xxhash64(node, {seed}) AS rank, node) AS origin")
+
+
 def _arcs_within(arcs: DataFrame, nodes: DataFrame) -> DataFrame:
     """The arcs whose ends are both among ``nodes`` and agree in all its other columns."""
     from_inside = lookup(arcs, nodes.withColumnRenamed("node", "src"), "src", "inner")

@@ -4,7 +4,6 @@ An iteration is one join and one sum. Sums are partial on the map side, so a pag
 inlinks is no hot key, and several iterations run as one query, which shuffles the arcs only once.
 """
 
-from collections.abc import Sequence
 from itertools import batched
 
 from pyspark.sql import DataFrame
@@ -33,7 +32,9 @@ def page_rank(edges: DataFrame, damping: float = DAMPING, tolerance: float = 1e-
     # Extrapolating from two steps removes that part of the error (Haveliwala and others, 2003).
     two_steps = _spread(_spread(base.selectExpr("node", "0D AS score", "1D AS residual"), inner, base), inner, base)
     decay = f"{damping**2}D"
-    scores = two_steps.selectExpr("node", f"score / (1 - {decay}) AS score", f"(residual - {decay}) / (1 - {decay}) AS residual")
+    scores = two_steps.selectExpr(
+        "node", f"score / (1 - {decay}) AS score", f"(residual - {decay}) / (1 - {decay}) AS residual"
+    )
     while True:
         for _ in range(ITERATIONS_PER_QUERY):
             scores = _spread(scores, inner, base)

@@ -27,7 +27,9 @@ def fit_boost_weights(judgments: DataFrame, counts: InlinkCounts, rules: SuffixR
     """
     graded = drop_hostless(with_site(judgments.where("grade IS NOT NULL"), rules))
     examples = with_inlink_counts(graded, counts).select(
-        inlink_magnitude("page_inlink_count").alias("p"), inlink_magnitude("domain_inlink_count").alias("d"), F.expr("grade AS g")
+        inlink_magnitude("page_inlink_count").alias("p"),
+        inlink_magnitude("domain_inlink_count").alias("d"),
+        F.expr("grade AS g"),
     )
     moments = examples.selectExpr(
         "count(*) AS examples",
@@ -37,7 +39,9 @@ def fit_boost_weights(judgments: DataFrame, counts: InlinkCounts, rules: SuffixR
     )
     determinant = f"if(both_vary AND pp * dd - pd * pd > {_COLLINEAR} * pp * dd, pp * dd - pd * pd, NULL)"
     solved = moments.selectExpr(
-        "*", f"(pg * dd - dg * pd) / {determinant} AS page_weight", f"(dg * pp - pg * pd) / {determinant} AS domain_weight"
+        "*",
+        f"(pg * dd - dg * pd) / {determinant} AS page_weight",
+        f"(dg * pp - pg * pd) / {determinant} AS domain_weight",
     )
     return solved.selectExpr(
         "examples",
@@ -62,7 +66,8 @@ def learned_search_ranking(
     )
     split = F.expr(f"if(request_id % {TEST_EVERY} = 0, 'test', 'train') AS split")
     key = ["request_id", "url"]
-    pairs = with_inlink_counts(with_site(matched, rules), counts).select(*key, split, "mean_grade", features.alias("features"))
+    linked = with_inlink_counts(with_site(matched, rules), counts)
+    pairs = linked.select(*key, split, "mean_grade", features.alias("features"))
     return with_estimate(pairs, key, "mean_grade", "estimate", penalty=0.01).selectExpr(
         *key, "split", "mean_grade", f"least(greatest(estimate, 0), {MAX_GRADE}) AS predicted_grade"
     )

@@ -21,7 +21,8 @@ def soft_error_classifier(captures: DataFrame, test_from: str = TEST_FROM) -> Da
     in_title = F.transform(terms(F.expr("nvl(title, '')")), lambda term: F.concat(F.lit("title:"), term))
     split = F.when(F.col("date") >= test_from, "test").otherwise("train")
     documents = latest_documents(captures, last_field="content").where("code IN ('200', '404')")
-    pages = documents.select("digest", split.alias("split"), "code", F.concat(in_title, terms("content")).alias("terms"))
+    words = F.concat(in_title, terms("content"))
+    pages = documents.select("digest", split.alias("split"), "code", words.alias("terms"))
     pages = HashingTF(inputCol="terms", outputCol="used", numFeatures=TERM_FEATURES, binary=True).transform(pages)
     pages = Normalizer(inputCol="used", outputCol="features").transform(pages).drop("terms", "used")
     scored = with_probability(pages, ["digest"], "code = '404'", "error_score", penalty=0.0005)

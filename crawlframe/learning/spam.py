@@ -31,15 +31,19 @@ def link_spam_classifier(
 
     Farms give themselves away by trading links and by their vocabulary.
     """
-    latest = reviews.where("is_spam IS NOT NULL").groupBy("domain").agg(F.expr("max(struct(reviewed_at, is_spam)) AS review"))
+    decided = reviews.where("is_spam IS NOT NULL")
+    latest = decided.groupBy("domain").agg(F.expr("max(struct(reviewed_at, is_spam)) AS review"))
     is_earlier = F.col("review.reviewed_at") < F.to_timestamp(F.lit(test_from))
     split = F.when(is_earlier, "train").when(~is_earlier, "test").otherwise("unlabelled")
 
     domains = _link_features(arcs).join(_vocabularies(captures, rules), "domain", "left")
     domains = domains.withColumn("vocabulary", F.expr("nvl(vocabulary, array())"))
-    domains = HashingTF(inputCol="vocabulary", outputCol="used", numFeatures=TERM_FEATURES, binary=True).transform(domains)
-    domains = Normalizer(inputCol="used", outputCol="wording").transform(domains)
-    domains = VectorAssembler(inputCols=[*_LINK_FEATURES, "wording"], outputCol="features").transform(domains)
+    for step in (
+        HashingTF(inputCol="vocabulary", outputCol="used", numFeatures=TERM_FEATURES, binary=True),
+        Normalizer(inputCol="used", outputCol="wording"),
+        VectorAssembler(inputCols=[*_LINK_FEATURES, "wording"], outputCol="features"),
+    ):
+        domains = step.transform(domains)
 
     labelled = domains.join(latest, "domain", "left").select(
         "domain", split.alias("split"), F.expr("review.is_spam AS label"), "features"

@@ -26,9 +26,8 @@ def document_topics(captures: DataFrame, topics: int = 12, seed: int = 0) -> Dat
     split = latest_documents(captures, last_field="content").select("digest", terms("content").alias("terms"))
     stored, found = materialize_measuring(split, documents=F.expr("count_if(size(terms) > 0)"))
     clustered = _with_topic(stored.where("size(terms) > 0"), found["documents"], topics, seed)
-    documents = materialize(
-        clustered.select("digest", F.expr("bigint(size(terms)) AS token_count"), "topic", count_terms("terms").alias("counts"))
-    )
+    counted = clustered.withColumns({"token_count": F.expr("bigint(size(terms))"), "counts": count_terms("terms")})
+    documents = materialize(counted.select("digest", "token_count", "topic", "counts"))
     # There is one label per topic.
     labels = F.broadcast(_topic_labels(documents, found["documents"]))
     return documents.join(labels, "topic").select("digest", "token_count", "topic", "topic_terms")
@@ -49,7 +48,7 @@ def _topic_labels(documents: DataFrame, count: int) -> DataFrame:
     """Labels come from the terms themselves, not their hashes, each document weighing the same."""
     postings = documents.selectExpr("digest", "topic", "inline(counts)")
     rarities = postings.groupBy("term").agg(F.expr(f"ln({count} / count(*)) AS rarity"))
-    weighted = lookup(postings, rarities, "term", "inner").selectExpr("digest", "topic", "term", "tf * rarity AS weight")
+    weighted = lookup(postings, rarities, "term", "inner").withColumn("weight", F.expr("tf * rarity"))
     length = F.sqrt(F.expr("sum(weight * weight)").over(Window.partitionBy("digest")))
     shares = weighted.withColumn("share", F.zeroifnull(F.try_divide("weight", length)))
     totals = shares.groupBy("topic", "term").agg(F.expr("round(sum(share), 10) AS total"))

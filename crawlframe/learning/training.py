@@ -28,7 +28,7 @@ def feature_vector(*features: Column | str) -> Column:
 
 def in_fixed_order(rows: DataFrame, key: Sequence[str], count: int) -> DataFrame:
     """``count`` rows arranged by their unique ``key`` alone, so that neither files nor cluster size sway a fit."""
-    return rows.repartition(max(1, math.ceil(count / ROWS_PER_PARTITION)), *key).sortWithinPartitions(*key)
+    return rows.repartition(max(2, math.ceil(count / ROWS_PER_PARTITION)), *key).sortWithinPartitions(*key)
 
 
 def fit(learner: Estimator, training: DataFrame) -> Model:

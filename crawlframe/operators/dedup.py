@@ -61,7 +61,8 @@ def resolve_revisits(
     their ``captures``, in which such digests are cheaper to find.
     """
     documents = latest.select(*by, "digest", *DOCUMENT_FIELDS)
-    resolved = salted_lookup(histories, documents, [*by, "digest"], "inner", like=histories if captures is None else captures)
+    like = histories if captures is None else captures
+    resolved = salted_lookup(histories, documents, [*by, "digest"], "inner", like)
     return resolved.select(*by, "url", "digest", *DOCUMENT_FIELDS, "dates")
 
 

@@ -61,10 +61,11 @@ def extract_documents(
 
 
 def extract_pdf_text(records: DataFrame) -> DataFrame:
-    """The PDF records with their ``title`` and ``content``; both are null where nothing can be read."""
-    files = with_column_once(bodies_of_type(records, PDF), "_source", pdf_source("payload"))
+    """Set the ``title`` and ``content`` of PDF records, to null where nothing can be read. Others keep theirs."""
+    body = F.when((media_type() == PDF) & F.isnull("error_message"), F.col("payload"))
     texts = {"title": collapse_space(pdf_title("_source")), "content": collapse_space(pdf_text("_source"))}
-    return files.withColumns(texts).drop("_source")
+    merged = {name: F.coalesce(text, name) if name in records.columns else text for name, text in texts.items()}
+    return with_column_once(records, "_source", pdf_source(body)).withColumns(merged).drop("_source")
 
 
 def _body_of_type(kind: str) -> Column:

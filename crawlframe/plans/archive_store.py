@@ -1,7 +1,7 @@
 """Admit delivered archives into a store and parse each of them exactly once."""
 
-import math
 from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from crawlframe.operators.admission import (
     pending_archives,
 )
 from crawlframe.operators.captures import project_captures
-from crawlframe.operators.extraction import HTML, PAYLOAD_LIMITS, PLAIN_TEXT, extract_documents
+from crawlframe.operators.extraction import HTML, PAYLOAD_LIMITS, PDF, PLAIN_TEXT, extract_documents, extract_pdf_text
 from crawlframe.scaling.parallel import task_count
 from crawlframe.scaling.scratch import materialize_measuring
 from crawlframe.schemas import INPUT_TABLES
@@ -25,8 +25,9 @@ from crawlframe.sources.datasets import Dataset
 from crawlframe.sources.folders import Folder
 from crawlframe.sources.tables import empty_table
 
-# Compressed bytes that one task parses, which bounds the work that is lost with an executor.
+# Compressed bytes that are parsed again, at most, after losing an executor and after losing the whole job.
 BYTES_PER_TASK = 256 << 20
+BYTES_PER_INSTALMENT = 8 << 40
 
 _ARCHIVE_SCHEMA = "collection string, name string, delivery_id bigint, size_bytes bigint, path string"
 _SCHEMAS = {
@@ -36,16 +37,29 @@ _SCHEMAS = {
 }
 
 
-def parse_archives(archives: DataFrame, limits: Mapping[str, int] = PAYLOAD_LIMITS) -> DataFrame:
+class Parsing(NamedTuple):
+    """The bytes kept of a body by media type, and whether PDF files give text too."""
+
+    limits: Mapping[str, int] = PAYLOAD_LIMITS
+    pdf: bool = False
+
+
+DEFAULT_PARSING = Parsing()
+
+
+def parse_archives(archives: DataFrame, parsing: Parsing = DEFAULT_PARSING) -> DataFrame:
     """The captures in archives, with their ``member_offset``. A record that fails keeps an ``error_message``.
 
     Bodies that give no text are measured and hashed while they stream by, but not kept.
     """
-    kept = {kind: limits.get(kind, MAX_PAYLOAD) for kind in (HTML, PLAIN_TEXT)}
+    readable = (HTML, PLAIN_TEXT, PDF) if parsing.pdf else (HTML, PLAIN_TEXT)
+    kept = {kind: parsing.limits.get(kind, MAX_PAYLOAD) for kind in readable}
     named = archives.withColumnRenamed("name", "archive")
     records = read_archive_records(named, ["collection", "archive"], kept, default_limit=0)
-    captures = extract_documents(records, limits=limits).withColumn("parsed_at", F.current_timestamp())
-    return project_captures(captures, carry=["member_offset"])
+    captures = extract_documents(records, limits={})
+    if parsing.pdf:
+        captures = extract_pdf_text(captures)
+    return project_captures(captures.withColumn("parsed_at", F.current_timestamp()), carry=["member_offset"])
 
 
 class ArchiveStore:
@@ -104,19 +118,24 @@ class ArchiveStore:
                 self.dataset.append("admitted", stored)
         return outcomes
 
-    def parse_pending(self, limits: Mapping[str, int] = PAYLOAD_LIMITS) -> int:
+    def parse_pending(self, parsing: Parsing = DEFAULT_PARSING) -> int:
         """Parse the stored archives that are not parsed yet, and return their number.
 
-        Their captures and the record that they are parsed are published together.
+        An archive's captures and the record that it is parsed are published together. A large
+        backlog is published in instalments, so a failure late in the job does not undo all of it.
         """
         pending = self.read("admitted").join(pending_archives(self.listing()), ARCHIVE_KEY, "left_semi")
         pending, found = materialize_measuring(pending, archives=F.count("*"), size=F.sum("size_bytes"))
-        if found["archives"]:
-            cores = self.dataset.spark.sparkContext.defaultParallelism
-            tasks = min(found["archives"], max(cores, math.ceil(found["size"] / BYTES_PER_TASK)))
+        if not found["archives"]:
+            return 0
+        instalments = found["size"] // BYTES_PER_INSTALMENT + 1
+        cores = self.dataset.spark.sparkContext.defaultParallelism
+        tasks = min(found["archives"], max(cores, found["size"] // instalments // BYTES_PER_TASK))
+        for number in range(instalments):
+            instalment = pending.where(f"pmod(hash(path), {instalments}) = {number}")
             with self.dataset.transaction():
-                self.dataset.append("captures", parse_archives(pending.repartition(tasks), limits))
-                self.dataset.append("parsed", pending)
+                self.dataset.append("captures", parse_archives(instalment.repartition(tasks), parsing))
+                self.dataset.append("parsed", instalment)
         return found["archives"]
 
     def summary(self) -> DataFrame:

@@ -9,16 +9,19 @@ from pyspark.sql import functions as F
 
 from crawlframe.functions.suffixes import SuffixRules
 from crawlframe.operators.captures import project_captures
-from crawlframe.plans.archive_store import ArchiveStore
+from crawlframe.plans.archive_store import DEFAULT_PARSING, ArchiveStore, Parsing
 from crawlframe.plans.index_build import IndexBuild
 from crawlframe.plans.leases import exclusive_update
 from crawlframe.plans.sharded_index import DEFAULT_SHARDS, ShardedIndex
 from crawlframe.sources.collection_datasets import CollectionDatasets, collection_folder
 from crawlframe.sources.datasets import Dataset
+from crawlframe.sources.folders import Folder
 
 # A build holds a lease and a few manifests per collection in memory. Name a subset to stay below this.
 MAX_COLLECTIONS = 10_000
 
+log = logging.getLogger(__name__)
+
 
 class UnknownCollection(ValueError):
     """A build was asked for a collection that the catalogue does not list."""
@@ -33,6 +36,7 @@ def build_collections(
     names: Sequence[str] | None = None,
     earlier_files: DataFrame | None = None,
     earlier_captures: DataFrame | None = None,
+    parsing: Parsing = DEFAULT_PARSING,
     shards: int = DEFAULT_SHARDS,
 ) -> IndexBuild:
     """Admit, parse and index the collections of a ``(collection, noindex)`` catalogue, or those in ``names``.
@@ -47,7 +51,8 @@ def build_collections(
         tables = CollectionDatasets.open(spark, root, "archives", noindex)
         store = ArchiveStore(tables, f"{root}/archives", earlier_files)
         store.admit(deliveries.where(F.col("collection").isin(list(noindex))), recover=True)
-        logging.getLogger(__name__).info("parsed %d archives", store.parse_pending())
+        parsed = store.parse_pending(parsing)
+        log.info("parsed %d archives", parsed)
 
         captures = project_captures(store.read("captures"))
         if earlier_captures is not None:
@@ -64,6 +69,17 @@ def open_index(spark: SparkSession, root: str, collection: str) -> ShardedIndex:
     return ShardedIndex(dataset)
 
 
+def unused_folders(spark: SparkSession, root: str) -> list[str]:
+    """The data folders that no collection's present version names: superseded output and that of failed runs.
+
+    A build deletes nothing. These are safe to remove while no build runs and no one reads an older version.
+    """
+    collections, data = Folder(spark, f"{root}/collections"), Folder(spark, f"{root}/data")
+    datasets = [Dataset(spark, path) for path in collections.matching("*/*")]
+    used = {folder for dataset in datasets for table in dataset.tables for folder in dataset.folders(table)}
+    return [folder for folder in data.matching("*/*/{part=*,_temporary}") if folder not in used]
+
+
 @contextmanager
 def leased(spark: SparkSession, root: str, collections: Sequence[str]) -> Iterator[None]:
     """Keep other builds away from all the collections, or from none if one of them is taken."""

@@ -146,7 +146,9 @@ class IndexBuild:
     def summary(self) -> DataFrame:
         """Each stored table as ``dataset``, its ``row_count``, and whether the last run ``reused`` it."""
         counts = [
-            output.read(table).selectExpr(f"'{table}' AS dataset", "count(*) row_count", f"{not self.rebuilt[name]} reused")
+            output.read(table).selectExpr(
+                f"'{table}' AS dataset", "count(*) AS row_count", f"{not self.rebuilt[name]} AS reused"
+            )
             for name, output in self.outputs.items()
             for table in output.tables
         ]
@@ -155,7 +157,11 @@ class IndexBuild:
     def _refresh(self, stage: Stage, sources: dict[str, dict[str, Any]]) -> None:
         datasets = self.outputs[stage.name].members
         versions = {name: {need: self._version(need, name, sources) for need in stage.needs} for name in datasets}
-        stale = [name for name, done in datasets.items() if done.notes.get("inputs") != versions[name] or not done.is_intact()]
+        stale = [
+            name
+            for name, dataset in datasets.items()
+            if dataset.notes.get("inputs") != versions[name] or not dataset.is_intact()
+        ]
         log.info("%s: rebuilding %d of %d collections", stage.name, len(stale), len(datasets))
         if stale:
             try:

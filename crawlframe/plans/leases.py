@@ -1,6 +1,7 @@
 """One update of a collection at a time, without letting a crashed update block the next for good."""
 
 import logging
+import posixpath
 import threading
 import time
 from collections.abc import Iterator
@@ -30,7 +31,7 @@ def exclusive_update(spark: SparkSession, path: str, lease_seconds: float = LEAS
     last one is released or its holder has not renewed it for ``lease_seconds``.
     """
     leases = Folder(spark, f"{path}/_leases")
-    last = max(leases.names(), default=f"0{_RELEASED}")
+    last = max(map(posixpath.basename, leases.matching("*")), default=f"0{_RELEASED}")
     if not last.endswith(_RELEASED) and time.time() - leases.modified_at(last) < lease_seconds:
         raise UpdateInProgress(f"{path} is being updated")
     lease = f"{int(last.removesuffix(_RELEASED)) + 1:08d}"

@@ -87,9 +87,10 @@ def merge_dedup(captures: DataFrame, dataset: Dataset) -> DataFrame:
         )
         if is_first:
             return dataset.upsert("dedup_captures", resolve_revisits(winners, histories), _VERSION_KEY)
-        retitled = resolve_revisits(winners, matching(dataset.read("capture_dates"), winners, ["digest"]))
-        unchanged = matching(dataset.read("latest_documents"), histories, ["digest"]).join(winners, "digest", "left_anti")
-        return dataset.upsert("dedup_captures", retitled.union(resolve_revisits(unchanged, histories)), _VERSION_KEY)
+        rewritten = resolve_revisits(winners, matching(dataset.read("capture_dates"), winners, ["digest"]))
+        documents = matching(dataset.read("latest_documents"), histories, ["digest"])
+        redated = resolve_revisits(documents.join(winners, "digest", "left_anti"), histories)
+        return dataset.upsert("dedup_captures", rewritten.union(redated), _VERSION_KEY)
 
 
 def _merge_latest_documents(captures: DataFrame, dataset: Dataset) -> DataFrame:

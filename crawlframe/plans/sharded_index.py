@@ -46,7 +46,8 @@ class ShardedIndex:
 
     def with_posting_totals(self) -> DataFrame:
         """The stored documents with the ``posting_count`` and ``token_count`` that their own shard holds for them."""
-        totals = self.postings().groupBy(*_DOCUMENT_KEY).agg(F.expr("count(*) posting_count"), F.expr("sum(tf) token_count"))
+        by_document = self.postings().groupBy(*_DOCUMENT_KEY)
+        totals = by_document.agg(F.expr("count(*) AS posting_count"), F.expr("sum(tf) AS token_count"))
         return self.documents().join(totals, _DOCUMENT_KEY, "left").fillna(0, ["posting_count", "token_count"])
 
     def upsert(self, documents: DataFrame) -> DataFrame:
@@ -90,7 +91,9 @@ class ShardedIndex:
         return self.dataset.read(name)
 
 
-def write_index(documents: DataFrame, dataset: Dataset | CollectionDatasets, shards: int = DEFAULT_SHARDS) -> ShardedIndex:
+def write_index(
+    documents: DataFrame, dataset: Dataset | CollectionDatasets, shards: int = DEFAULT_SHARDS
+) -> ShardedIndex:
     """Replace an index whole. After a failure the earlier index, if any, is still the one that is read."""
     index = ShardedIndex(dataset)
     with dataset.transaction():

@@ -85,7 +85,8 @@ def extract_outlinks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_pdf_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The title and searchable text of each PDF body."""
-    return extraction.extract_pdf_text(_records(spark, data_dir)).select("record_id", "url", "title", "content")
+    files = extraction.bodies_of_type(_records(spark, data_dir), extraction.PDF)
+    return extraction.extract_pdf_text(files).select("record_id", "url", "title", "content")
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,8 @@ SELECT delivery_id, collection, name,
        CASE WHEN name NOT LIKE '%.gz' THEN 'ignored'
             WHEN (collection, name) IN (SELECT (collection, name) FROM stored_files WHERE folder = 'warcs')
                  THEN 'already_stored'
-            WHEN row_number() OVER (PARTITION BY collection, name ORDER BY delivered_at, delivery_id) = 1 THEN 'admitted'
+            WHEN row_number() OVER (PARTITION BY collection, name ORDER BY delivered_at, delivery_id) = 1
+                 THEN 'admitted'
             ELSE 'repeat' END AS outcome
 FROM incoming_files"""
 

@@ -6,9 +6,11 @@ EARLIER_LOAD = "FROM captures WHERE parsed_at < TIMESTAMPTZ '2023-01-01 00:00:00
 
 MERGED_DEDUP = f"""
 SELECT a.url, a.digest, a.title, a.code, a.content, a.dates,
-       CASE WHEN b.digest IS NULL THEN 'inserted' WHEN a IS DISTINCT FROM b THEN 'updated' ELSE 'unchanged' END AS change
+       CASE WHEN b.digest IS NULL THEN 'inserted' WHEN a IS DISTINCT FROM b THEN 'updated'
+            ELSE 'unchanged' END AS change
 FROM ({DEDUP_CAPTURES}) a
-LEFT JOIN ({over_captures(EARLIER_LOAD, DEDUP_CAPTURES)}) b ON a.url IS NOT DISTINCT FROM b.url AND a.digest = b.digest"""
+LEFT JOIN ({over_captures(EARLIER_LOAD, DEDUP_CAPTURES)}) b
+       ON a.url IS NOT DISTINCT FROM b.url AND a.digest = b.digest"""
 
 MERGED_INLINK_COUNTS = f"""
 SELECT level, target, coalesce(b.num, 0) AS num_before, a.num

@@ -31,16 +31,19 @@ WITH checked AS (
            coalesce(digest, '') = '' AS no_digest, NOT {VALID_DATE} AS bad_date,
            NOT regexp_full_match(coalesce(code, '200'), '[0-9]{{3}}') AS bad_code,
            NOT regexp_full_match(coalesce(length, '0'), '[0-9]{{1,12}}') AS bad_length,
-           parse_error OR no_host OR no_digest OR bad_date OR bad_code OR bad_length AS rejected, NOT rejected AS accepted
+           parse_error OR no_host OR no_digest OR bad_date OR bad_code OR bad_length AS rejected,
+           NOT rejected AS accepted
     FROM captures LEFT JOIN ({URL_HOSTS}) USING (url))
 SELECT collection, rule, count(*) FILTER (holds) AS num
-FROM checked UNPIVOT (holds FOR rule IN (parse_error, no_host, no_digest, bad_date, bad_code, bad_length, rejected, accepted))
+FROM checked
+UNPIVOT (holds FOR rule IN (parse_error, no_host, no_digest, bad_date, bad_code, bad_length, rejected, accepted))
 GROUP BY ALL"""
 
 PARSE_FAILURES = """
 SELECT f.*,
        (SELECT count(*) FROM captures c WHERE c.collection = f.collection AND c.archive = f.archive) AS archive_rows,
-       EXISTS (FROM captures c WHERE c.collection = f.collection AND c.url = f.url AND c.error_message IS NULL) AS recovered
+       EXISTS (FROM captures c
+               WHERE c.collection = f.collection AND c.url = f.url AND c.error_message IS NULL) AS recovered
 FROM (SELECT collection, archive, url, error_message, count(*) AS failures
       FROM captures WHERE error_message IS NOT NULL GROUP BY ALL) f"""
 
@@ -74,7 +77,8 @@ WHERE boost > 1 QUALIFY position <= 100"""
 
 DOMAIN_LINK_GRAPH = f"""
 WITH pairs AS MATERIALIZED (
-    SELECT src_domain, dest_domain, count(*) AS links, count(DISTINCT src) AS src_pages, count(DISTINCT dest) AS dest_pages
+    SELECT src_domain, dest_domain, count(*) AS links,
+           count(DISTINCT src) AS src_pages, count(DISTINCT dest) AS dest_pages
     FROM ({LINK_GRAPH}) GROUP BY ALL)
 SELECT *, EXISTS (FROM pairs b WHERE b.src_domain = a.dest_domain AND b.dest_domain = a.src_domain) AS reciprocal
 FROM pairs a"""
@@ -180,7 +184,8 @@ FROM (SELECT url, date, min(digest) AS digest {TIMED_FETCHES} AND digest IS NOT
 URL_VERSION_HISTORY = f"""
 SELECT url, version, digest, min(date) AS first_date, max(date) AS last_date, count(*) AS observations,
        lead(min(date)) OVER (PARTITION BY url ORDER BY version) AS replaced_at
-FROM (SELECT *, (count(*) FILTER (changed) OVER (PARTITION BY url ORDER BY date) + 1)::INT AS version FROM ({OBSERVATIONS}))
+FROM (SELECT *, (count(*) FILTER (changed) OVER (PARTITION BY url ORDER BY date) + 1)::INT AS version
+      FROM ({OBSERVATIONS}))
 GROUP BY url, version, digest"""
 
 COLLECTION_SNAPSHOT = over_captures(
@@ -191,11 +196,13 @@ COLLECTION_SNAPSHOT = over_captures(
 )
 
 BROKEN_LINKS = f"""
-WITH fetches AS (SELECT url, date, min(code) AS code {TIMED_FETCHES} AND regexp_full_match(code, '[0-9]{{3}}') GROUP BY ALL),
+WITH fetches AS (
+    SELECT url, date, min(code) AS code {TIMED_FETCHES} AND regexp_full_match(code, '[0-9]{{3}}') GROUP BY ALL),
 failing AS (FROM fetches QUALIFY bool_and(code BETWEEN '400' AND '599') OVER (PARTITION BY url ORDER BY date DESC))
 SELECT url, arg_max(code, date) AS code, max(date) AS last_date, min(date) AS broken_since, linking_pages
 FROM failing
-JOIN (SELECT dest AS url, count(DISTINCT src) AS linking_pages FROM ({WEB_LINKS}) WHERE src != dest GROUP BY ALL) USING (url)
+JOIN (SELECT dest AS url, count(DISTINCT src) AS linking_pages
+      FROM ({WEB_LINKS}) WHERE src != dest GROUP BY ALL) USING (url)
 GROUP BY url, linking_pages"""
 
 LINK_TARGET_CAPTURES = f"""

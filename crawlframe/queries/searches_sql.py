@@ -31,7 +31,8 @@ FROM pooled JOIN ({REQUEST_TERMS}) USING (term) JOIN indexed USING (url, digest)
 GROUP BY request_id, url, digest, boost"""
 
 BOOSTED_SEARCH = f"""
-SELECT request_id, row_number() OVER (PARTITION BY request_id ORDER BY round(score, 6) DESC, url, digest)::INT AS position,
+SELECT request_id,
+       row_number() OVER (PARTITION BY request_id ORDER BY round(score, 6) DESC, url, digest)::INT AS position,
        url, digest, text_score, boost, score
 FROM ({MATCH_SCORES}) QUALIFY position <= 10"""
 
@@ -59,11 +60,13 @@ SELECT request_id, facet, coalesce(value, 'unknown') AS facet_value, count(*) AS
 FROM found JOIN facets USING (url, digest) GROUP BY ALL"""
 
 SEARCH_QUALITY = f"""
-WITH judged AS (SELECT request_id, url, avg(grade) AS gain FROM search_judgments SEMI JOIN search_requests USING (request_id)
+WITH judged AS (SELECT request_id, url, avg(grade) AS gain
+                FROM search_judgments SEMI JOIN search_requests USING (request_id)
                 WHERE grade IS NOT NULL GROUP BY ALL),
 ranked AS (
     SELECT request_id, gain,
-           row_number() OVER (PARTITION BY request_id ORDER BY round(coalesce(max(text_score), 0), 6) DESC, url) AS plain,
+           row_number() OVER (PARTITION BY request_id
+                              ORDER BY round(coalesce(max(text_score), 0), 6) DESC, url) AS plain,
            row_number() OVER (PARTITION BY request_id ORDER BY round(coalesce(max(score), 0), 6) DESC, url) AS boosted,
            row_number() OVER (PARTITION BY request_id ORDER BY gain DESC) AS ideal
     FROM judged LEFT JOIN ({MATCH_SCORES}) USING (request_id, url) GROUP BY request_id, url, gain),
@@ -72,4 +75,5 @@ gains AS (
            sum(gain / log2(boosted + 1)) FILTER (boosted <= 10) AS boosted_gain,
            nullif(sum(gain / log2(ideal + 1)) FILTER (ideal <= 10), 0) AS ideal_gain
     FROM ranked GROUP BY request_id)
-SELECT request_id, judged, plain_gain / ideal_gain AS ndcg_plain, boosted_gain / ideal_gain AS ndcg_boosted FROM gains"""
+SELECT request_id, judged, plain_gain / ideal_gain AS ndcg_plain, boosted_gain / ideal_gain AS ndcg_boosted
+FROM gains"""

@@ -4,8 +4,8 @@ DOCUMENT = "title, keywords, description, length, code, content, boiled, type"
 
 # DuckDB would read a leap second or the year 0, so a date must also come back unchanged.
 CAPTURE_TIME = "try_strptime(date, '%Y%m%d%H%M%S')"
-VALID_DATE = f"""coalesce(
-    regexp_full_match(date, '[0-9]{{14}}') AND date >= '0001' AND strftime({CAPTURE_TIME}, '%Y%m%d%H%M%S') = date, false)"""
+VALID_DATE = f"""coalesce(regexp_full_match(date, '[0-9]{{14}}') AND date >= '0001'
+                          AND strftime({CAPTURE_TIME}, '%Y%m%d%H%M%S') = date, false)"""
 BYTE_LENGTH = "CASE WHEN regexp_full_match(length, '[0-9]{1,12}') THEN length::BIGINT END"
 MEDIA_TYPE = "nullif(lower(trim(split_part(type, ';', 1), ' ')), '')"
 IS_HTTP_LINK = r"regexp_full_match(dest, '[hH][tT][tT][pP][sS]?://[^\n\r\x{85}\x{2028}\x{2029}]*')"
@@ -20,7 +20,8 @@ def hosts_of(urls: str) -> str:
     return rf"""
     SELECT url, nullif(lower(CASE WHEN server LIKE '[%]%' THEN left(server, strpos(server, ']'))
                                   ELSE split_part(server, ':', 1) END), '') AS host
-    FROM (SELECT DISTINCT url, split_part(regexp_extract(url, '^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)', 1), '@', -1) AS server
+    FROM (SELECT DISTINCT url,
+                 split_part(regexp_extract(url, '^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)', 1), '@', -1) AS server
           FROM ({urls}) WHERE url IS NOT NULL)"""
 
 

@@ -26,7 +26,8 @@ FROM archive_records"""
 PARSED_FETCHES = "SELECT url, digest, date FROM captures WHERE error_message IS NULL"
 FETCHES_WITH_TEXT = "SELECT url, digest, date, content FROM captures WHERE length(content) > 0"
 DATED_FETCHES = "SELECT url, digest, date FROM captures WHERE length(date) > 0"
-TRUNCATED_TEXTS = "SELECT url, digest, date, left(content, 100000) AS content, left(boiled, 100000) AS boiled FROM captures"
+TRUNCATED_TEXTS = """
+SELECT url, digest, date, left(content, 100000) AS content, left(boiled, 100000) AS boiled FROM captures"""
 
 VERSIONS = "SELECT DISTINCT url, digest FROM captures"
 KEYED_VERSIONS = f"SELECT *, url || ' ' || digest AS key FROM ({VERSIONS})"
@@ -35,12 +36,14 @@ VERSION_HOSTS = f"SELECT * FROM ({VERSIONS}) LEFT JOIN ({URL_HOSTS}) USING (url)
 HOSTED_VERSIONS = f"SELECT * FROM ({VERSION_HOSTS}) WHERE host IS NOT NULL"
 VERSION_DOMAINS = f"SELECT url, digest, host, domain FROM ({VERSION_HOSTS}) JOIN ({HOST_DOMAINS}) USING (host)"
 VERSION_REGISTRABLE_DOMAINS = f"""
-SELECT url, digest, host, if(fallback, NULL, domain) AS domain FROM ({VERSION_HOSTS}) JOIN ({HOST_DOMAINS}) USING (host)"""
+SELECT url, digest, host, if(fallback, NULL, domain) AS domain
+FROM ({VERSION_HOSTS}) JOIN ({HOST_DOMAINS}) USING (host)"""
 
 _LINK_URLS = "SELECT url, digest, date, [link.url FOR link IN outlinks IF link.url IS NOT NULL] AS urls FROM captures"
 OUTLINK_URLS = f"SELECT url, digest, date, array_to_string(urls, ' ') AS outlink_urls FROM ({_LINK_URLS})"
 DISTINCT_OUTLINK_URLS = f"""
-SELECT url, digest, date, array_to_string([dest FOR dest, i IN urls IF list_position(urls, dest) = i], ' ') AS outlink_urls
+SELECT url, digest, date,
+       array_to_string([dest FOR dest, i IN urls IF list_position(urls, dest) = i], ' ') AS outlink_urls
 FROM ({_LINK_URLS})"""
 
 ALL_LINKS = f"SELECT src AS url, digest, date, dest FROM ({OUTLINKS})"
@@ -54,7 +57,8 @@ PAGE_COUNTED = f"SELECT url, digest, host, domain, page_inlink_count FROM ({with
 DOMAIN_COUNTED = f"SELECT domain, url, digest, host, domain_inlink_count FROM ({with_inlink_counts(PARSED_CAPTURES)})"
 
 DEFAULTED_COUNTS = f"""
-SELECT * REPLACE (coalesce(page_inlink_count, 1) AS page_inlink_count, coalesce(domain_inlink_count, 1) AS domain_inlink_count)
+SELECT * REPLACE (coalesce(page_inlink_count, 1) AS page_inlink_count,
+                  coalesce(domain_inlink_count, 1) AS domain_inlink_count)
 FROM ({CAPTURE_INLINKS})"""
 ALL_BOOSTS = f"SELECT *, {BOOST} AS boost FROM ({DEFAULTED_COUNTS})"
 EARNED_BOOSTS = f"SELECT * FROM ({ALL_BOOSTS}) WHERE page_inlink_count > 1 OR domain_inlink_count > 1"

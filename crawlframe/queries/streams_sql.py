@@ -1,7 +1,14 @@
 """The tables that the streams arrive at, in DuckDB SQL."""
 
 from crawlframe.queries.exchange_sql import SOUND_CAPTURES
-from crawlframe.queries.stages_sql import CAPTURE_TIME, DEDUP_CAPTURES, PARSED_CAPTURES, URL_HOSTS, VALID_DATE, over_captures
+from crawlframe.queries.stages_sql import (
+    CAPTURE_TIME,
+    DEDUP_CAPTURES,
+    PARSED_CAPTURES,
+    URL_HOSTS,
+    VALID_DATE,
+    over_captures,
+)
 
 JSON_CAPTURES = over_captures(SOUND_CAPTURES, PARSED_CAPTURES)
 
@@ -14,7 +21,8 @@ SELECT collection, left(date, 8) AS day, count(*) AS capture_rows, count(*) FILT
 FROM captures WHERE {VALID_DATE} GROUP BY ALL"""
 
 HOST_VISITS = f"""
-WITH moments AS (SELECT collection, host, date, epoch({CAPTURE_TIME}) AS instant, count(*) AS num, count(error_message) AS failed
+WITH moments AS (SELECT collection, host, date, epoch({CAPTURE_TIME}) AS instant,
+                        count(*) AS num, count(error_message) AS failed
                  FROM captures JOIN ({URL_HOSTS}) USING (url) WHERE host IS NOT NULL AND {VALID_DATE} GROUP BY ALL),
 gaps AS (SELECT *, instant - lag(instant) OVER (PARTITION BY collection, host ORDER BY date) AS gap FROM moments),
 visits AS (SELECT *, count(*) FILTER (gap > 1800) OVER (PARTITION BY collection, host ORDER BY date) AS visit FROM gaps)

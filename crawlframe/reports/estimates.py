@@ -10,6 +10,7 @@ from crawlframe.functions.suffixes import SuffixRules
 from crawlframe.operators.captures import drop_failed, with_host
 from crawlframe.operators.extraction import PAYLOAD_LIMITS, PLAIN_TEXT
 from crawlframe.operators.links import cross_domain_links, web_links
+from crawlframe.scaling.parallel import task_count
 
 # 16,384 registers give a standard error of 0.8%. A sketch of few values takes four bytes for each.
 SKETCH_BITS = 14
@@ -36,8 +37,10 @@ def size_summaries(captures: DataFrame) -> DataFrame:
         # A sketch would skip empty strings, and a hash would not skip nulls.
         return F.hll_sketch_agg(F.expr(f"if({value} IS NULL, NULL, xxhash64({value}))"), SKETCH_BITS)
 
-    years = with_host(drop_failed(captures)).groupBy("collection", or_unknown(capture_year()).alias("year"))
-    return years.agg(F.expr("count(*) AS capture_rows"), *[sketch(value).alias(name) for name, value in _SKETCHED.items()])
+    parsed = with_host(_in_long_tasks(drop_failed(captures)))
+    years = parsed.groupBy("collection", or_unknown(capture_year()).alias("year"))
+    sketches = [sketch(value).alias(name) for name, value in _SKETCHED.items()]
+    return years.agg(F.expr("count(*) AS capture_rows"), *sketches)
 
 
 def approx_collection_sizes(summaries: DataFrame) -> DataFrame:
@@ -50,7 +53,7 @@ def approx_length_quantiles(captures: DataFrame, limit: int = PAYLOAD_LIMITS[PLA
     """Percentiles of body size per media type and the number of bodies above ``limit``, to choose payload limits."""
     sizes = captures.select(or_unknown(media_type()).alias("media_type"), byte_length().alias("size"))
     measured = (
-        sizes.where("size IS NOT NULL")
+        _in_long_tasks(sizes.where("size IS NOT NULL"))
         .groupBy("media_type")
         .agg(
             F.expr("count(*) AS capture_rows"),
@@ -71,8 +74,13 @@ def approx_heavy_link_targets(captures: DataFrame, share: float = 0.002) -> Data
     divided by the counters. Hosts are therefore never shuffled.
     """
     reported, counters = math.ceil(2 / share), math.ceil(16 / share)
-    summary = web_links(captures, keep_repeats=True).selectExpr(
+    summary = _in_long_tasks(web_links(captures, keep_repeats=True)).selectExpr(
         f"approx_top_k(dest_host, {reported}, {counters}) AS heaviest", "count(*) AS total_links"
     )
     hosts = summary.selectExpr("inline(heaviest) AS (host, estimate)", "total_links")
     return hosts.where(f"estimate >= {0.75 * share}D * total_links")
+
+
+def _in_long_tasks(rows: DataFrame) -> DataFrame:
+    """One task merges all of a group's sketches, so their number must follow the cluster and not the data."""
+    return rows.coalesce(4 * task_count(rows.sparkSession))

@@ -51,7 +51,8 @@ def duplicate_content_groups(captures: DataFrame, rules: SuffixRules) -> DataFra
             F.expr("max(last_date) AS last_date"),
         )
     )
-    return groups.where("urls > 1").join(latest_documents(captures, last_field="title").select("digest", "title"), "digest")
+    titles = latest_documents(captures, last_field="title").select("digest", "title")
+    return groups.where("urls > 1").join(titles, "digest")
 
 
 def dedup_savings(captures: DataFrame) -> DataFrame:
@@ -91,7 +92,11 @@ def collection_overlap(captures: DataFrame) -> DataFrame:
         .agg(F.expr("sort_array(collect_set(collection)) AS holders"), F.expr("nvl(max(size), 0) AS size"))
         .where("size(holders) > 1")
     )
-    measures = {"shared_urls": "count_if(is_url)", "shared_digests": "count_if(NOT is_url)", "shared_bytes": "sum(size)"}
+    measures = {
+        "shared_urls": "count_if(is_url)",
+        "shared_digests": "count_if(NOT is_url)",
+        "shared_bytes": "sum(size)",
+    }
     by_holders = shared.groupBy("holders").agg(*[F.expr(f"{total} AS {name}") for name, total in measures.items()])
     pairs = by_holders.selectExpr("*", "posexplode(holders) AS (place, collection_a)").withColumn(
         "collection_b", F.expr("explode(slice(holders, place + 2, size(holders)))")

@@ -26,9 +26,10 @@ def write_digest_filter(captures: DataFrame, dataset: Dataset) -> None:
     digests = keep_documents(captures).where("digest IS NOT NULL").select("digest")
     blocks = digests.agg(F.approx_count_distinct("digest")).first()[0] // DIGESTS_PER_BLOCK + 1
     words = [F.expr(f"bit_or({mask}) AS {word}") for word, mask in _MASKS.items()]
+    filled = _with_block(digests, blocks).groupBy("block").agg(*words)
     with dataset.transaction():
         dataset.note(blocks=blocks)
-        dataset.replace("digest_filter", _with_block(digests, blocks).groupBy("block").agg(*words), Layout(sort_by=["block"]))
+        dataset.replace("digest_filter", filled, Layout(sort_by=["block"]))
 
 
 def with_maybe_known(rows: DataFrame, dataset: Dataset) -> DataFrame:

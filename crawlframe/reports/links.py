@@ -89,7 +89,8 @@ def domain_profiles(parsed: DataFrame, edges: DataFrame) -> DataFrame:
         F.expr("sum(1 - leaves) AS linking_domains"), F.expr("sum(leaves) AS linked_domains")
     )
     counts = ["hosts", "urls", "versions", "linking_domains", "linked_domains"]
-    return holdings.join(neighbours, "domain", "full").fillna(0, counts).selectExpr("domain", *counts, "boost AS max_boost")
+    profiles = holdings.join(neighbours, "domain", "full").fillna(0, counts)
+    return profiles.selectExpr("domain", *counts, "boost AS max_boost")
 
 
 def uncrawled_link_targets(parsed: DataFrame, edges: DataFrame) -> DataFrame:

@@ -9,7 +9,6 @@ from crawlframe.functions.once import with_column_once
 from crawlframe.functions.urls import host_of
 from crawlframe.operators.captures import drop_failed, keep_documents
 from crawlframe.scaling.joins import join_null_safe, lookup
-from crawlframe.scaling.parallel import side_by_side
 from crawlframe.sources.datasets import Dataset
 
 
@@ -33,13 +32,10 @@ def with_broken_rules(captures: DataFrame) -> DataFrame:
 
 def validate_captures(captures: DataFrame, dataset: Dataset) -> DataFrame:
     """Split captures into the tables ``accepted`` and ``quarantine``, and count them by collection and rule."""
-    checked = with_broken_rules(captures)
+    verdict = F.expr("if(size(broken_rules) = 0, 'accepted', 'quarantine')")
+    columns = {"accepted": captures.columns, "quarantine": [*captures.columns, "broken_rules"]}
     with dataset.transaction():
-        side_by_side(
-            dataset.spark,
-            lambda: dataset.replace("accepted", checked.where("size(broken_rules) = 0").drop("broken_rules")),
-            lambda: dataset.replace("quarantine", checked.where("size(broken_rules) > 0")),
-        )
+        dataset.replace_several(with_broken_rules(captures).withColumn("verdict", verdict), "verdict", columns)
     stored = dataset.read("quarantine").unionByName(dataset.read("accepted"), allowMissingColumns=True)
     tests = {rule: f"array_contains(broken_rules, '{rule}')" for rule in capture_rules()}
     tests |= {"rejected": "broken_rules IS NOT NULL", "accepted": "broken_rules IS NULL"}
@@ -78,7 +74,8 @@ def parse_failures(captures: DataFrame) -> DataFrame:
 
 def unindexed_captures(captures: DataFrame, boosts: DataFrame) -> DataFrame:
     """The ``(url, digest)`` pairs that never reach the index, with the ``reason`` and whether a boost is lost."""
-    pairs = captures.groupBy("url", "digest").agg(F.expr("count(*) AS capture_rows"), F.expr("any(date != '') AS dated"))
+    by_pair = captures.groupBy("url", "digest")
+    pairs = by_pair.agg(F.expr("count(*) AS capture_rows"), F.expr("any(date != '') AS dated"))
     documented = keep_documents(captures).selectExpr("digest", "true AS documented").distinct()
     reason = """
         CASE WHEN url IS NULL THEN 'no_url'

@@ -42,7 +42,8 @@ def salted_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str
     salts = f"int(least(ceil(count / {ROWS_PER_SALT}), {8 * task_count(rows.sparkSession)})) AS _salts"
     hot = F.broadcast(frequent.orderBy(F.desc("count"), *on).limit(MAX_SALTED_KEYS).selectExpr(*on, salts))
     dealt = rows.join(hot, list(on), "left").selectExpr(*rows.columns, "pmod(hash(*), nvl(_salts, 1)) AS _salt")
-    copied = table.join(hot, list(on), "left").selectExpr(*table.columns, "explode(sequence(0, nvl(_salts, 1) - 1)) _salt")
+    every_salt = "explode(sequence(0, nvl(_salts, 1) - 1)) AS _salt"
+    copied = table.join(hot, list(on), "left").selectExpr(*table.columns, every_salt)
     return lookup(dealt, copied, [*on, "_salt"], how).drop("_salt")
 
 

@@ -7,6 +7,9 @@ optimizer its true size, so a later join broadcasts it only if it really is smal
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -15,6 +18,7 @@ from crawlframe.sources.folders import Folder
 
 _run_folders: dict[tuple[str, str], str] = {}
 _run_folders_lock = threading.Lock()
+_block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -29,12 +33,18 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str = "table") -> str:
     """An unused path in a folder that this application makes for itself and removes when it ends."""
-    shared = shared_folder(spark)
-    run = (spark.sparkContext.applicationId, shared)
-    with _run_folders_lock:
-        if run not in _run_folders:
-            _run_folders[run] = Folder(spark, shared).make_temporary(f"crawlframe-{uuid.uuid4().hex}")
-    return f"{_run_folders[run]}/{label}-{uuid.uuid4().hex}"
+    return f"{_block_folder.get() or _run_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables made in the block at its end, so that an endless job does not pile them up."""
+    with Folder(spark, _run_folder(spark)).make_for_block("block") as folder:
+        outer = _block_folder.set(folder)
+        try:
+            yield
+        finally:
+            _block_folder.reset(outer)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -49,3 +59,12 @@ def materialize_measuring(rows: DataFrame, /, **measures: Column) -> tuple[DataF
     observation = Observation()
     observed = rows.observe(observation, *[measure.alias(name) for name, measure in measures.items()])
     return materialize(observed), observation.get
+
+
+def _run_folder(spark: SparkSession) -> str:
+    shared = shared_folder(spark)
+    run = (spark.sparkContext.applicationId, shared)
+    with _run_folders_lock:
+        if run not in _run_folders:
+            _run_folders[run] = Folder(spark, shared).make_for_application("crawlframe")
+    return _run_folders[run]

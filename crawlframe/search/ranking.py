@@ -48,7 +48,8 @@ def term_statistics(captures: DataFrame) -> DataFrame:
 def text_scores(corpus: Corpus, requests: DataFrame) -> DataFrame:
     """BM25 as ``text_score`` for each request and text that holds any of its terms, and the ``coverage`` of them."""
     wanted = request_terms(requests)
-    copies = corpus.documents.groupBy("text_id").agg(F.expr("count(*) AS copies")).join(corpus.lengths, "text_id", "left")
+    shown = corpus.documents.groupBy("text_id").agg(F.expr("count(*) AS copies"))
+    copies = shown.join(corpus.lengths, "text_id", "left")
     totals = {"documents": F.expr("nvl(sum(copies), 0)"), "tokens": F.expr("greatest(sum(copies * tokens), 1)")}
     (texts, found), occurrences = side_by_side(
         requests.sparkSession,
@@ -85,7 +86,8 @@ def judged_pairs(requests: DataFrame, judgments: DataFrame) -> DataFrame:
 
 def score_judged(corpus: Corpus, requests: DataFrame, judged: DataFrame) -> DataFrame:
     """Add to judged pairs whether the URL ``is_indexed``, and the best scores of its versions, 0 without a match."""
-    urls = lookup(corpus.documents.select("url", "text_id", "boost"), judged.select("url").distinct(), "url", "left_semi")
+    documents = corpus.documents.select("url", "text_id", "boost")
+    urls = lookup(documents, judged.select("url").distinct(), "url", "left_semi")
     versions = lookup(urls, judged, "url", "inner")
     scored = lookup(versions, text_scores(corpus, requests), ["request_id", "text_id"])
     return (

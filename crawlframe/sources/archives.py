@@ -29,6 +29,7 @@ _RECORD_SCHEMA = (
     "type string, length bigint, payload binary, error_message string"
 )
 _ENTRY_SCHEMA = "collection string, path string, name string, size_bytes bigint, modified_at timestamp"
+_FORMAT = "CASE WHEN name LIKE '%.warc.gz' THEN 'warc' WHEN name LIKE '%.arc.gz' THEN 'arc' ELSE 'other' END"
 _DELIVERY_FOLDER = r"/([0-9]{8}T[0-9]{6}\.[0-9]{6}Z)_(-?[0-9]+)/[^/]*\z"
 
 _BATCH_ROWS = 4096
@@ -68,7 +69,7 @@ def scan_archives(spark: SparkSession, incoming: str) -> DataFrame:
         "name",
         "size_bytes",
         "modified_at",
-        F.expr("CASE WHEN name LIKE '%.warc.gz' THEN 'warc' WHEN name LIKE '%.arc.gz' THEN 'arc' ELSE 'other' END AS format"),
+        F.expr(f"{_FORMAT} AS format"),
         F.coalesce(F.try_to_timestamp(time, F.lit("yyyyMMdd'T'HHmmss.SSSSSSX")), "modified_at").alias("delivered_at"),
         "path",
     )

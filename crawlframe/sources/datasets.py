@@ -8,7 +8,7 @@ failed job therefore changes nothing that readers see, and earlier versions stay
 import json
 import posixpath
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import reduce
 from typing import Any, NamedTuple
@@ -104,6 +104,14 @@ class Dataset:
         """Make ``rows`` the whole table."""
         self.tables[name] = self._write(name, rows, layout)
 
+    def replace_several(self, rows: DataFrame, table_column: str, columns: Mapping[str, Sequence[str]]) -> None:
+        """Replace the tables in ``columns`` in one pass. Each row goes to the one that its ``table_column`` names."""
+        [written] = self._write(table_column, rows, Layout(partition_by=[table_column])).folders
+        for name, kept in columns.items():
+            folder = f"{written}/{table_column}={name}"
+            schema = rows.select(*kept).schema.jsonValue()
+            self.tables[name] = Table([folder] if self._folder.exists(folder) else [], schema)
+
     def append(self, name: str, rows: DataFrame, layout: Layout = FLAT) -> DataFrame:
         """Add ``rows`` to a table and return them as stored."""
         written = self._write(name, rows, layout)

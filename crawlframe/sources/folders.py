@@ -1,5 +1,8 @@
 """Small bookkeeping files on whatever file system the Spark session can reach."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import quote, unquote
 
 from py4j.protocol import Py4JJavaError
@@ -30,13 +33,12 @@ class Folder:
         self._fs = unqualified.getFileSystem(spark._jsc.hadoopConfiguration())
         self.path: str = self._fs.makeQualified(unqualified).toString()
 
-    def exists(self, name: str = ".") -> bool:
+    def exists(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 
-    def names(self) -> list[str]:
-        if not self.exists():
-            return []
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._child(".")))
+    def matching(self, glob: str) -> list[str]:
+        """The full paths that match a Hadoop glob, in order."""
+        return sorted(status.getPath().toString() for status in self._fs.globStatus(self._child(glob)) or [])
 
     def size(self, name: str) -> int:
         return self._fs.getContentSummary(self._child(name)).getLength()
@@ -73,13 +75,25 @@ class Folder:
         if self.exists(new_name) or not self._fs.rename(self._child(name), self._child(new_name)):
             raise FileExistsError(f"{self.path}/{new_name}")
 
-    def make_temporary(self, name: str) -> str:
-        """Create a new folder that is removed again when the application ends, and return its path."""
-        if self.exists(name):
-            raise FileExistsError(f"{self.path}/{name}")
-        self._fs.mkdirs(self._child(name))
+    def make_for_application(self, label: str) -> str:
+        """Create a folder of a new name that is removed when the application ends, and return its path."""
+        name = self._make_new(label)
         self._fs.deleteOnExit(self._child(name))
         return f"{self.path}/{name}"
 
+    @contextmanager
+    def make_for_block(self, label: str) -> Iterator[str]:
+        """Create a folder of a new name that is removed when the block ends, and give its path."""
+        name = self._make_new(label)
+        try:
+            yield f"{self.path}/{name}"
+        finally:
+            self._fs.delete(self._child(name), True)
+
+    def _make_new(self, label: str) -> str:
+        name = f"{label}-{uuid.uuid4().hex}"
+        self._fs.mkdirs(self._child(name))
+        return name
+
     def _child(self, name: str):
         return self._new_path(f"{self.path}/{name}")

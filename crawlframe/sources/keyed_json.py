@@ -8,18 +8,12 @@ from pyspark.sql import functions as F
 from crawlframe.functions.once import with_column_once
 from crawlframe.schemas import CAPTURE_FIELDS, OUTLINKS
 from crawlframe.sources.datasets import Dataset, Table
+from crawlframe.sources.sequence_files import read_pairs, write_pairs
 
 # The one capture field whose JSON member is spelled differently.
 JSON_NAMES = {"error_message": "errorMessage"}
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_TEXT = "org.apache.hadoop.io.Text"
-_SEQUENCE_FILES = "org.apache.hadoop.mapreduce.lib.output.SequenceFileOutputFormat"
-_BLOCK_COMPRESSION = {
-    "mapreduce.output.fileoutputformat.compress": "true",
-    "mapreduce.output.fileoutputformat.compress.type": "BLOCK",
-    "mapreduce.output.fileoutputformat.compress.codec": "org.apache.hadoop.io.compress.DefaultCodec",
-}
 
 
 def encode_json(rows: DataFrame, key: Column | None = None) -> DataFrame:
@@ -79,14 +73,8 @@ def sound_captures(decoded: DataFrame) -> DataFrame:
 
 
 def read_keyed_json(spark: SparkSession, path: str) -> DataFrame:
-    """The ``(key, value)`` rows of the SequenceFiles in a folder or matching a glob."""
-    return spark.createDataFrame(spark.sparkContext.sequenceFile(path), "key string, value string", verifySchema=False)
-
-
-def write_pairs(pairs: DataFrame, folder: str) -> None:
-    """Write ``(key, value)`` rows as block-compressed SequenceFiles to a folder that must not exist yet."""
-    as_tuples = pairs.select("key", "value").rdd.map(tuple)
-    as_tuples.saveAsNewAPIHadoopFile(folder, _SEQUENCE_FILES, _TEXT, _TEXT, conf=_BLOCK_COMPRESSION)
+    """The raw ``(key, value)`` rows of the files in a folder or matching a glob."""
+    return read_pairs(spark, path)
 
 
 def write_keyed_json(rows: DataFrame, dataset: Dataset, name: str, key: Column | None = None) -> str:

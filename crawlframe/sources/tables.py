@@ -17,7 +17,8 @@ def read_suffix_list(spark: SparkSession, path: str) -> DataFrame:
         "posexplode(split(value, '// ===BEGIN PRIVATE DOMAINS===', 2)) AS (place, text)"
     )
     return sections.selectExpr(
-        r"explode(regexp_extract_all(lower(text), r'(?m)^(?!//)(\S+)')) AS rule", "if(place = 0, 'icann', 'private') AS section"
+        r"explode(regexp_extract_all(lower(text), r'(?m)^(?!//)(\S+)')) AS rule",
+        "if(place = 0, 'icann', 'private') AS section",
     )
 
 

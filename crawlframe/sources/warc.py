@@ -134,7 +134,8 @@ def _read_record_header(member: BinaryIO) -> tuple[Record, int, bytes]:
         raise MalformedRecord("neither a WARC nor an ARC record")
     if not kind or not re.fullmatch("[0-9]{1,18}", size or ""):
         raise MalformedRecord("record header lacks its type or length")
-    return {"record_type": kind.lower(), "url": url, "date": date, "digest": digest, "type": content_type}, int(size), ending
+    header = {"record_type": kind.lower(), "url": url, "date": date, "digest": digest, "type": content_type}
+    return header, int(size), ending
 
 
 def _read_block(header: Record, block: _Block, payload_limit: Callable[[str | None], int]) -> Record:

@@ -43,7 +43,9 @@ def stream_crawl_activity(captures: DataFrame, path: str, every: str | None = No
     return maintain(daily_activity(captures), path, store, every)
 
 
-def host_visits(captures: DataFrame, earlier_visits: DataFrame | None = None, gap: int = VISIT_GAP_SECONDS) -> DataFrame:
+def host_visits(
+    captures: DataFrame, earlier_visits: DataFrame | None = None, gap: int = VISIT_GAP_SECONDS
+) -> DataFrame:
     """Each host's runs of captures that are at most ``gap`` seconds apart, merged with ``earlier_visits``.
 
     Captures in the same slot of ``gap`` seconds always share a visit, so they are summed on the map

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from crawlframe.scaling.scratch import short_lived_scratch
 from crawlframe.schemas import INPUT_TABLES
 from crawlframe.sources.datasets import Dataset
 
@@ -40,7 +41,7 @@ def maintain(
             # The stream's own state advances only if the batch is computed.
             batch.write.format("noop").mode("append").save()
             return
-        with dataset.transaction():
+        with short_lived_scratch(dataset.spark), dataset.transaction():
             apply(batch, dataset)
             dataset.note(batch_id=batch_id)
 

@@ -31,7 +31,7 @@ def rows(table) -> list[tuple]:
 def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     actual, expected = rows(actual), rows(expected)
     for found, wanted in zip(actual, expected):
-        assert found == tuple(pytest.approx(value, rel=tolerance) if type(value) is float else value for value in wanted)
+        assert found == tuple(pytest.approx(cell, rel=tolerance) if type(cell) is float else cell for cell in wanted)
     assert len(actual) == len(expected)
 
 

@@ -33,9 +33,11 @@ _HOSTS = [
     *("one.pages.com", "two.pages.com", "e.nosuchtld"),
 ]
 _TAILS = ["", "/", "//", "/p", "/P/", "/p#top", "?q=1", "/a b"]
-_ODD_URLS = [None, "", "dns:a.com", "http:///x", "/relative", "mailto:x@b.org", "ftp://b.org/", "http://b.org/\n", " http://a.com"]
-_ODD_DATES = [None, "", "2021", "2021-03-04T05:06:07Z", "20210229000000", "00000101000000", "20161231235960", "２0210101000000"]
-_WORDS = ["apple", "Apple", "pear", "plum", "fig", "ÜBER", "straße", "слово", "字句", "42", "a_b", "it's", "🌿", "e\N{COMBINING ACUTE ACCENT}"]
+_ODD_URLS = [None, "", "dns:a.com", "http:///x", "/relative", "mailto:x@b.org", "ftp://b.org/"]
+_ODD_URLS += ["http://b.org/\n", " http://a.com"]
+_ODD_DATES = [None, "", "2021", "2021-03-04T05:06:07Z"]
+_ODD_DATES += ["20210229000000", "00000101000000", "20161231235960", "２0210101000000"]
+_WORDS = "apple Apple pear plum fig ÜBER straße слово 字句 42 a_b it's 🌿 e\N{COMBINING ACUTE ACCENT}".split()
 
 
 def arrow_table(name: str, records: list[dict]) -> pa.Table:
@@ -86,13 +88,19 @@ def write_odd_crawl(folder: Path, seed: int = 1) -> None:
             *[stored_file("main", "parsed", name) for name in ("done.warc.gz", "stopped.warc.gz.tmp", "gone.warc.gz")],
             stored_file("retired", "parsed", "stopped.warc.gz"),
         ],
-        "crawl_collections": [{"collection": name, "noindex": name == "dark"} for name in ("main", "ü/x", "dark", "new")],
+        "crawl_collections": [
+            {"collection": name, "noindex": name == "dark"} for name in ("main", "ü/x", "dark", "new")
+        ],
         "suffix_rules": [{"rule": rule, "section": "icann"} for rule in ICANN_RULES]
         + [{"rule": "pages.com", "section": "private"}],
         "start_urls": [{"url": url, "collection": "main"} for url in [None, "a.com", *chance.sample(urls, 4) * 2]],
-        "search_requests": [{"request_id": number, "query_text": text} for number, text in enumerate(texts + texts[-3:])],
+        "search_requests": [{"request_id": n, "query_text": text} for n, text in enumerate(texts + texts[-3:])],
         "search_judgments": [
-            {"request_id": chance.randrange(14), "url": chance.choice(urls), "grade": chance.choice([None, 0, 0, 1, 2, 3])}
+            {
+                "request_id": chance.randrange(14),
+                "url": chance.choice(urls),
+                "grade": chance.choice([None, 0, 0, 1, 2, 3]),
+            }
             for _ in range(300)
         ],
         "domain_reviews": [
@@ -124,7 +132,7 @@ def odd_captures(chance: random.Random, count: int = 500) -> list[dict]:
         return pick([None, links, links, links + links + [None]])
 
     def origin() -> dict:
-        parsed_at = NEW_YEAR + pick([timedelta(0), timedelta(microseconds=-1), timedelta(days=30), timedelta(days=-700)])
+        parsed_at = NEW_YEAR + pick([timedelta(0), timedelta(microseconds=-1), timedelta(30), timedelta(-700)])
         return {"collection": pick(["main", "main", "ü/x", "dark"]), "archive": pick("abc"), "parsed_at": parsed_at}
 
     captures = [
@@ -161,9 +169,10 @@ def _odd_json(captures: list[dict]) -> list[str]:
             members = {name: value for name, value in members.items() if value is not None} | {"extra": {"url": []}}
         values.append(json.dumps(members, ensure_ascii=number % 2 == 0))
     # Deliberately corrupt or unusual values.
-    values += ["", "null", "7", '"text"', "[{}]", "{}", " {} ", "{} x", "{}{}", "{},{}", "{}]", "{'url': 'a'}", values[0][:-9]]
+    values += ["", "null", "7", '"text"', "[{}]", "{}", " {} "]
+    values += ["{} x", "{}{}", "{},{}", "{}]", "{'url': 'a'}", values[0][:-9]]
     values += ['{"length": 5000000000, "code": true}', '{"URL": "x", "title": "[not a list]"}', '{"date": ["2020"]}']
-    values += ['{"title": {}}', '{"outlinks": "none"}', '{"outlinks": {}}', '{"outlinks": [1, {}]}', '{"outlinks": [null]}']
+    values += ['{"title": {}}', *[f'{{"outlinks": {links}}}' for links in ('"none"', "{}", "[1, {}]", "[null]")]]
     return values
 
 

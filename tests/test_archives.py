@@ -10,7 +10,8 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from crawlframe.plans.archive_store import ArchiveStore, parse_archives
+from crawlframe.plans import archive_store
+from crawlframe.plans.archive_store import ArchiveStore, Parsing, parse_archives
 from crawlframe.queries import archives
 from crawlframe.queries.crawl import Crawl
 from crawlframe.sources.archives import read_archive_records, scan_archives
@@ -90,11 +91,17 @@ def test_a_limit_cuts_the_payload_but_not_its_length_or_digest():
     assert after["code"] == "200"
 
 
-def test_parsing_cuts_only_plain_text(spark):
-    content = archive(*[warc_record("http://a.com/", http_response(b"0123456789", kind)) for kind in ("text/html", "text/plain")])
+@pytest.mark.parametrize("pdf", [False, True])
+def test_parsing_cuts_plain_text_and_reads_pdf_files_if_asked(spark, pdf):
+    bodies = dict.fromkeys(["text/html", "text/plain"], b"0123456789")
+    bodies["application/pdf"] = b"%PDF-1.4\n1 0 obj\n<<>>\nstream\nBT (shown) Tj ET\nendstream"
+    content = archive(*[warc_record("http://a.com/", http_response(body, kind)) for kind, body in bodies.items()])
     files = spark.createDataFrame([("main", "a.gz", content)], "collection string, name string, content binary")
-    parsed = parse_archives(files, {"text/plain": 4}).select("type", "length", "content")
-    assert rows(parsed) == [("text/html", "10", "0123456789"), ("text/plain", "10", "0123")]
+    assert rows(parse_archives(files, Parsing({"text/plain": 4}, pdf)).select("type", "length", "content")) == [
+        ("application/pdf", "55", "shown" if pdf else None),
+        ("text/html", "10", "0123456789"),
+        ("text/plain", "10", "0123"),
+    ]
 
 
 @given(st.text())
@@ -105,7 +112,8 @@ def test_any_name_becomes_one_visible_file_name(name):
 
 
 def test_plain_files_in_drop_folders_are_listed(spark, tmp_path):
-    for name, content in {"main/a.warc.gz": b"12", "main/b.arc.gz": b"", "main/c.GZ": b"1", "x/y/d.gz": b"1", "e.gz": b"1"}.items():
+    files = {"main/a.warc.gz": b"12", "main/b.arc.gz": b"", "main/c.GZ": b"1", "x/y/d.gz": b"1", "e.gz": b"1"}
+    for name, content in files.items():
         (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / name).write_bytes(content)
     listed = scan_archives(spark, str(tmp_path)).where("delivered_at = modified_at")
@@ -154,6 +162,17 @@ def test_an_archive_is_not_parsed_until_its_captures_are_stored(spark, odd_dir,
     assert ArchiveStore.inside(Dataset(spark, str(tmp_path))).parse_pending() == 1
 
 
+def test_a_backlog_is_published_in_instalments(spark, odd_dir, tmp_path, monkeypatch):
+    store = ArchiveStore.inside(Dataset(spark, str(tmp_path)))
+    store.admit(Crawl(spark, odd_dir).deliveries)
+    admitted = rows(store.read("admitted").select("collection", "name", "size_bytes"))
+    monkeypatch.setattr(archive_store, "BYTES_PER_INSTALMENT", sum(size for *_, size in admitted))
+    store.parse_pending()
+    assert len(store.dataset.folders("captures")) == 2
+    expected = [(collection, name, 1 if size else 0) for collection, name, size in admitted]
+    assert rows(store.summary().select("collection", "archive", "documents")) == expected
+
+
 def test_declared_digests_of_the_sample_match_the_bodies_read(spark, sample_dir):
     records = read_archive_records(Crawl(spark, sample_dir).deliveries, []).where("record_type = 'response'")
     found = rows(records.select("digest", "length", "payload"))

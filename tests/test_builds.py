@@ -1,10 +1,11 @@
+import shutil
 from collections import Counter
 from pathlib import Path
 
 import pytest
 
 from crawlframe.operators.index import index_postings
-from crawlframe.plans.collection_build import UnknownCollection, build_collections, leased, open_index
+from crawlframe.plans.collection_build import UnknownCollection, build_collections, leased, open_index, unused_folders
 from crawlframe.plans.index_build import STEPS, IndexBuild, StageFailed
 from crawlframe.plans.leases import UpdateInProgress
 from crawlframe.plans.sharded_index import write_index
@@ -32,7 +33,8 @@ def build_again(spark, odd_dir, root, deliveries=None, **options):
     crawl = Crawl(spark, odd_dir)
     earlier = {"earlier_files": crawl.table("stored_files"), "earlier_captures": crawl.captures}
     deliveries = crawl.deliveries if deliveries is None else deliveries
-    return build_collections(root, crawl.table("crawl_collections"), deliveries, crawl.rules, shards=2, **earlier, **options)
+    catalogue = crawl.table("crawl_collections")
+    return build_collections(root, catalogue, deliveries, crawl.rules, shards=2, **earlier, **options)
 
 
 def test_each_listed_collection_is_built_on_its_own(built, odd_dir):
@@ -41,19 +43,20 @@ def test_each_listed_collection_is_built_on_its_own(built, odd_dir):
     assert sql_rows(odd_dir, f"SELECT DISTINCT collection FROM {parsed}") == [("dark",), ("main",), ("ü/x",)]
     expected = []
     for name in ("main", "ü/x"):
-        own = f"FROM (FROM captures UNION ALL BY NAME FROM {parsed}) WHERE collection = '{name}' AND archive != 'late.gz'"
+        own = f"FROM (FROM captures UNION ALL BY NAME FROM {parsed}) WHERE collection = '{name}'"
         described = "url, digest, title, len(split(dates, ',')), split(dates, ',')[-1], boost"
         expected += sql_rows(odd_dir, f"SELECT '{name}', {described} FROM ({over_captures(own, INDEX_DOCUMENTS)})")
     assert_same_rows(found, expected)
 
 
-def test_only_collections_with_new_archives_are_rebuilt(spark, odd_dir, built):
-    root, _ = built
+def test_only_collections_with_new_archives_are_rebuilt(spark, odd_dir, built, tmp_path):
+    root = shutil.copytree(built[0], str(tmp_path / "copy"))
     files = set(Path(root, "data").rglob("*"))
     assert not any(build_again(spark, odd_dir, root).rebuilt.values())
     assert set(Path(root, "data").rglob("*")) == files
 
-    late = table(spark, "incoming_files", [delivery(20, "new", "late.gz", archive(page_record("http://l.com/", "late")))])
+    content = archive(page_record("http://l.com/", "late"))
+    late = table(spark, "incoming_files", [delivery(20, "new", "late.gz", content)])
     build = build_again(spark, odd_dir, root, late.selectExpr("*", "1L AS size_bytes"))
     assert build.rebuilt == dict.fromkeys(ALL_STAGES, ["new"])
     assert rows(open_index(spark, root, "new").documents().select("collection", "title")) == [("new", "late")]
@@ -87,6 +90,8 @@ def test_a_stopped_build_leaves_no_index_and_resumes(spark, tmp_path):
     assert rerun(2) == ["index"]
     assert rerun(2) == []
     assert rerun(3) == ["index"]
+    unused = Counter(folder.split("/")[-3] for folder in unused_folders(spark, str(tmp_path)))
+    assert unused == {"index_documents": 2, "index_postings": 2}
     (tmp_path / "data" / "capture_boosts").rename(tmp_path / "mislaid")
     assert rerun(3) == ["capture_boosts", "index"]
 
@@ -105,11 +110,14 @@ def test_every_shard_holds_the_postings_of_its_documents(spark, odd_dir, tmp_pat
 
 def test_an_upsert_leaves_no_stale_postings(spark, tmp_path):
     def documents(**changes):
-        fields = [{"collection": "c", "key": key, "boost": 1.0, "content": "old", **own} for key, own in changes.items()]
+        usual = {"collection": "c", "boost": 1.0, "content": "old"}
+        fields = [{"key": key, **usual, **own} for key, own in changes.items()]
         return spark.createDataFrame(fields, ddl(INDEX_COLUMNS))
 
     index = write_index(documents(same={}, linked={}, edited={}, emptied={}), Dataset(spark, str(tmp_path)), shards=2)
-    later = documents(same={"boost": 1 + 1e-13}, linked={"boost": 2.0}, edited={"content": "new"}, emptied={"content": "?"}, new={})
+    later = documents(
+        same={"boost": 1 + 1e-13}, linked={"boost": 2.0}, edited={"content": "new"}, emptied={"content": "?"}, new={}
+    )
     actions = dict(rows(index.upsert(later).select("key", "action")))
     assert actions == {"linked": "update", "edited": "reindex", "emptied": "reindex", "new": "add"}
     assert_same_rows(index.postings().drop("shard"), index_postings(later))

@@ -4,7 +4,14 @@ from crawlframe.sources.tables import read_suffix_list
 from tests.support.archive_files import archive, page_record
 from tests.support.compare import rows
 
-SUFFIX_LIST = "// ===BEGIN ICANN DOMAINS===\ncom\n\n// a remark\n*.ck and more\n// ===BEGIN PRIVATE DOMAINS===\npages.com\n"
+SUFFIX_LIST = """// ===BEGIN ICANN DOMAINS===
+com
+
+// a remark
+*.ck and more
+// ===BEGIN PRIVATE DOMAINS===
+pages.com
+"""
 
 
 def test_from_dropped_files_to_search_results(spark, tmp_path, capsys):

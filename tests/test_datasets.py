@@ -51,7 +51,8 @@ def test_upserts_supersede_by_key_and_are_folded(spark, tmp_path, monkeypatch, f
         for load in ([(None, "a"), (0, "a"), (1, "a")], [(1, "b"), (1, "c")], [(None, "d")]):
             dataset.upsert("rows", spark.createDataFrame(load, "id bigint, load string"), ["id"])
     stored = Dataset(spark, str(tmp_path))
-    assert rows(stored.read("rows").where("nvl(id, 0) < 3")) == [(0, "a"), (1, "b"), (1, "c"), (2, "first"), (None, "d")]
+    first_keys = stored.read("rows").where("nvl(id, 0) < 3")
+    assert rows(first_keys) == [(0, "a"), (1, "b"), (1, "c"), (2, "first"), (None, "d")]
     assert len(stored.folders("rows")) <= 2
     assert (first_folder in stored.folders("rows")) == keeps_first_folder
 

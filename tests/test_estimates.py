@@ -39,7 +39,7 @@ def linking(spark, pages, target):
 
 
 def test_inlink_counts(spark, data_dir):
-    found = {(level, target): estimate for level, target, estimate in rows(estimates.approx_inlink_counts(spark, data_dir))}
+    found = {(level, target): num for level, target, num in rows(estimates.approx_inlink_counts(spark, data_dir))}
     exact = {(level, target): num for level, target, num in sql_rows(data_dir, INLINK_COUNTS)}
     assert found == pytest.approx(exact, rel=0.05)
 
@@ -52,17 +52,22 @@ def test_inlink_counts_far_beyond_the_size_of_a_sketch(spark):
 def test_collection_sizes(spark, data_dir):
     exact = f"""SELECT collection, if({VALID_DATE}, left(date, 4), 'unknown') AS year, count(*),
                        count(DISTINCT url), count(DISTINCT digest), count(DISTINCT host)
-                FROM captures LEFT JOIN ({URL_HOSTS}) USING (url) WHERE error_message IS NULL GROUP BY CUBE (collection, year)"""
-    for found, expected in zip(rows(estimates.approx_collection_sizes(spark, data_dir)), sql_rows(data_dir, exact), strict=True):
+                FROM captures LEFT JOIN ({URL_HOSTS}) USING (url)
+                WHERE error_message IS NULL GROUP BY CUBE (collection, year)"""
+    sizes = rows(estimates.approx_collection_sizes(spark, data_dir))
+    for found, expected in zip(sizes, sql_rows(data_dir, exact), strict=True):
         assert found[:3] == expected[:3]
         assert found[3:] == pytest.approx(expected[3:], rel=0.02)
 
 
 def test_length_quantiles(spark, data_dir):
-    sizes = f"SELECT coalesce({MEDIA_TYPE}, 'unknown'), list({BYTE_LENGTH}) FROM captures WHERE {BYTE_LENGTH} >= 0 GROUP BY 1"
-    found = rows(estimates.approx_length_quantiles(spark, data_dir))
-    for (kind, count, *quantiles, most, over), (expected_kind, lengths) in zip(found, sql_rows(data_dir, sizes), strict=True):
-        assert (kind, count, most, over) == (expected_kind, len(lengths), max(lengths), sum(n > 10**7 for n in lengths))
+    sizes = f"""SELECT coalesce({MEDIA_TYPE}, 'unknown'), list({BYTE_LENGTH})
+                FROM captures WHERE {BYTE_LENGTH} >= 0 GROUP BY 1"""
+    found, exact = rows(estimates.approx_length_quantiles(spark, data_dir)), dict(sql_rows(data_dir, sizes))
+    assert [kind for kind, *_ in found] == list(exact)
+    for kind, count, *quantiles, most, over in found:
+        lengths = exact[kind]
+        assert (count, most, over) == (len(lengths), max(lengths), sum(n > 10**7 for n in lengths))
         for share, value in zip((0.5, 0.9, 0.99), quantiles, strict=True):
             assert value in lengths
             assert sum(n < value for n in lengths) <= (share + 0.002) * count + 1
@@ -94,22 +99,26 @@ def test_known_digests(spark, data_dir):
 def test_the_digest_filter_is_small_and_rarely_wrong(spark, tmp_path):
     digests = spark.range(400_000).selectExpr("sha1(string(id)) AS digest", "if(id < 200000, 'text', '') AS content")
     write_digest_filter(digests, Dataset(spark, str(tmp_path)))
-    maybe = dict(rows(with_maybe_known(digests, Dataset(spark, str(tmp_path))).where("maybe_known").groupBy("content").count()))
+    answers = with_maybe_known(digests, Dataset(spark, str(tmp_path)))
+    maybe = dict(rows(answers.where("maybe_known").groupBy("content").count()))
     assert maybe["text"] == 200_000 and maybe[""] < 0.005 * 200_000
     assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 3 * 200_000
 
 
 def test_domain_reach(spark, data_dir):
     arcs = set(sql_rows(data_dir, f"SELECT src_domain, dest_domain FROM ({LINK_GRAPH})"))
-    found, leading_in = rows(estimates.approx_domain_reach(spark, data_dir)), plain_graphs.successors(plain_graphs.flipped(arcs))
+    found = rows(estimates.approx_domain_reach(spark, data_dir))
+    leading_in = plain_graphs.successors(plain_graphs.flipped(arcs))
     assert [domain for domain, *_ in found] == plain_graphs.nodes(arcs)
     for domain, *reach in found:
         distances = plain_graphs.distances(leading_in, domain).values()
-        assert reach == pytest.approx([sum(0 < distance <= hops for distance in distances) for hops in (1, 2, 3)], rel=0.05)
+        exact = [sum(0 < distance <= hops for distance in distances) for hops in (1, 2, 3)]
+        assert reach == pytest.approx(exact, rel=0.05)
 
 
 def test_review_sample(spark, odd_dir):
-    members = sql_rows(odd_dir, f"SELECT DISTINCT collection, left(date, 4)::INT, url, digest {TIMED_FETCHES} AND digest IS NOT NULL")
+    eligible = f"{TIMED_FETCHES} AND digest IS NOT NULL"
+    members = sql_rows(odd_dir, f"SELECT DISTINCT collection, left(date, 4)::INT, url, digest {eligible}")
     populations, drawn = Counter(member[:2] for member in members), rows(reports.review_sample(spark, odd_dir))
     sizes = Counter(member[:2] for member in {row[:4] for row in drawn} & set(members))
     assert sizes == {stratum: min(size, 20) for stratum, size in populations.items()} and sizes.total() == len(drawn)

@@ -17,14 +17,17 @@ URL = "http://a.com/dir/page?x=1"
 FIELDS = ("title", "keywords", "description", "content", "boiled", "outlinks")
 
 PIECES = [
-    *("word", " é\n", "1 < 2 > 0", "&amp;lt; &copy &#x41;&#10;&nbsp;&bogus;", "<p>", "</P >", "<br/>", "<!DOCTYPE html>"),
+    *("word", " é\n", "1 < 2 > 0", "&amp;lt; &copy &#x41;&#10;&nbsp;&bogus;"),
+    *("<p>", "</P >", "<br/>", "<!DOCTYPE html>"),
     *("<nav>", "</NAV>", "<header id=x>", "</header>", "<aside>", "</aside>", "<footer>", "<navy>", "<main-menu>"),
     *("<article>", "</article>", "</article>", "<MAIN>", "</main>", "</main>"),
     *('<a href=" ../x?a=1&amp;b=2&c=3 ">', "<A class=\"href=no\" HREF='#f'>", "<a href=//b.org/ title=x>", "<a href>"),
     *("</a>", "<a name=end>", '<a data-href="no">', '<abbr href="no">', '<img alt="<a href=no> <nav> <!--">'),
     *("<!-- <a href=no><title>no</title> -->", "<script>s='</p><a href=no><title>'</script>", "<STYLE>p>b{}</style>"),
-    *("<title> First &lt;b&gt;\n</title>", "<TITLE lang=x></TITLE>", '<base href="https://c.net/b/">', "<base target=x>"),
-    *('<meta name="Keywords" content="a,  b &gt; c">', "<META content='x>y' name=description />", "<meta name=keywords>"),
+    *("<title> First &lt;b&gt;\n</title>", "<TITLE lang=x></TITLE>"),
+    *('<base href="https://c.net/b/">', "<base target=x>"),
+    *('<meta name="Keywords" content="a,  b &gt; c">', "<META content='x>y' name=description />"),
+    "<meta name=keywords>",
 ]
 
 
@@ -102,7 +105,9 @@ def test_pdf_text(extract):
 
     shown = rb"(not text) BT /F1 9 Tf (a \(b\) (c) ET \351) Tj 0 9 Td [(ker) -20 (ned) -300 <776F7264>] TJ (next) ' ET"
     files = [
-        stream(shown) + b"5 0 obj\n<</Title <FEFF00C90074>>>\nendobj\n6 0 obj\n<</Title (Mark)/Parent 7 0 R>>\nendobj\n",
+        stream(shown)
+        + b"5 0 obj\n<</Title <FEFF00C90074>>>\nendobj\n"
+        + b"6 0 obj\n<</Title (Mark)/Parent 7 0 R>>\nendobj\n",
         stream(zlib.compress(b"BT (one) Tj ET BT (two) Tj ET"), b"/Filter/FlateDecode")
         + stream(b"BT (pixels) Tj ET", b"/Subtype /Image")
         + stream(b"damaged", b"/Filter/FlateDecode"),
@@ -114,7 +119,8 @@ def test_pdf_text(extract):
 
 def test_sample_records(spark, sample_dir):
     documents, main_texts, links = [], [], []
-    statement = f"SELECT record_id, url, type, {MEDIA_TYPE}, if(error_message IS NULL, payload, NULL) FROM archive_records"
+    statement = f"""SELECT record_id, url, type, {MEDIA_TYPE}, if(error_message IS NULL, payload, NULL)
+                    FROM archive_records"""
     for record_id, url, content_type, kind, payload in sql_rows(sample_dir, statement):
         if payload is not None and kind == "text/html":
             page = Page(decode(payload, content_type), url)
@@ -132,7 +138,8 @@ def test_sample_records(spark, sample_dir):
 def test_sample_pdf_files(spark, sample_dir):
     shown = rf"""SELECT record_id, regexp_extract(decode(payload), '\((.*)\) Tj', 1) FROM archive_records
                  WHERE {MEDIA_TYPE} = 'application/pdf' AND payload IS NOT NULL AND error_message IS NULL"""
-    assert_same_rows(archives.extract_pdf_text(spark, sample_dir).select("record_id", "content"), sql_rows(sample_dir, shown))
+    found = archives.extract_pdf_text(spark, sample_dir).select("record_id", "content")
+    assert_same_rows(found, sql_rows(sample_dir, shown))
 
 
 def test_verify_payloads(spark, odd_dir):

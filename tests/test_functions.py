@@ -41,7 +41,8 @@ def test_hosts(evaluate):
 
 def test_only_whole_http_urls_on_one_line_are_web_links(evaluate):
     broken = [f"http://a.com/{end}" for end in "\n\r\x85\N{LINE SEPARATOR}\N{PARAGRAPH SEPARATOR}"]
-    verdicts = dict.fromkeys([*broken, "ftp://a.com", " http://a.com", "http\N{LATIN SMALL LETTER LONG S}://a.com"], False)
+    others = ["ftp://a.com", " http://a.com", "http\N{LATIN SMALL LETTER LONG S}://a.com"]
+    verdicts = dict.fromkeys(broken + others, False)
     verdicts |= {"hTTps://a.com/\t ": True}
     assert evaluate(urls.is_http_url("value"), verdicts) == verdicts
 
@@ -75,7 +76,8 @@ def test_dates_are_real_times_in_utc(evaluate):
 
 
 def test_terms_are_split_before_they_are_lower_cased(evaluate):
-    split = {"İz_x2 ΟΔΟΣ'A": ["i\N{COMBINING DOT ABOVE}z", "x2", "οδος", "a"], "½ 字🌿句": ["½", "字", "句"], "?": [], None: None}
+    split = {"İz_x2 ΟΔΟΣ'A": ["i\N{COMBINING DOT ABOVE}z", "x2", "οδος", "a"]}
+    split |= {"½ 字🌿句": ["½", "字", "句"], "?": [], None: None}
     assert evaluate(terms("value"), split) == split
 
 
@@ -103,5 +105,6 @@ def test_links_resolve_by_rfc_3986(spark):
     pairs = spark.createDataFrame([(base, link) for base in bases for link in links], "base string, link string")
     for base, link, found in pairs.select("*", urls.resolve_url(F.col("base"), F.col("link"))).collect():
         assert found == resolve(base, link), (base, link)
-    published = {"../../../g": "http://a/g", "g/./h": "http://a/b/c/g/h", "..": "http://a/b/", "?y": "http://a/b/c/d;p?y"}
+    published = {"../../../g": "http://a/g", "g/./h": "http://a/b/c/g/h", "..": "http://a/b/"}
+    published |= {"?y": "http://a/b/c/d;p?y", "//g": "http://g", "": "http://a/b/c/d;p?q"}
     assert {link: resolve(bases[0], link) for link in published} == published

@@ -85,7 +85,8 @@ def test_core_numbers_around_a_hub_and_along_a_tail(spark):
 def test_communities(spark, sample_dir, domain_links):
     arcs, found = set(domain_links), rows(graphs.domain_communities(spark, sample_dir))
     community = {domain: name for domain, _, name, _ in found}
-    joined, part = plain.successors(arcs | plain.flipped(arcs)), {node: name for node, name, _ in plain.components(arcs)}
+    joined = plain.successors(arcs | plain.flipped(arcs))
+    part = {node: name for node, name, _ in plain.components(arcs)}
     assert sorted(community) == plain.nodes(arcs)
     for domain, neighbours, name, size in found:
         members = [other for other in community if community[other] == name]

@@ -9,7 +9,8 @@ from crawlframe.queries.exchange_sql import DECODED_CAPTURES, SOUND_CAPTURES
 from crawlframe.queries.stages_sql import CAPTURE_BOOSTS, DEDUP_CAPTURES, over_captures
 from crawlframe.schemas import CAPTURE_FIELDS
 from crawlframe.sources.datasets import Dataset
-from crawlframe.sources.keyed_json import read_keyed_json, sound_captures, write_pairs
+from crawlframe.sources.keyed_json import read_keyed_json, sound_captures
+from crawlframe.sources.sequence_files import write_pairs
 from crawlframe.sources.tables import read_input
 from tests.support.compare import assert_matches_sql, assert_same_rows, rows, sql_rows
 from tests.support.crawls import RULES
@@ -43,12 +44,20 @@ def test_exported_captures_read_back_without_loss(spark, odd_dir, tmp_path, keye
     assert header.startswith(b"SEQ") and header.count(b"io.Text") == 2 and b"DefaultCodec" in header
 
 
+def test_files_are_exchanged_with_plain_pyspark(spark, tmp_path):
+    pairs = [("", "{}"), ("é 🌿", "line\nbreak")]
+    spark.sparkContext.parallelize(pairs, 1).saveAsSequenceFile(str(tmp_path / "theirs"))
+    write_pairs(read_keyed_json(spark, str(tmp_path / "theirs")), str(tmp_path / "ours"))
+    assert sorted(spark.sparkContext.sequenceFile(str(tmp_path / "ours")).collect()) == pairs
+
+
 def test_a_second_export_replaces_the_first(spark, odd_dir, tmp_path):
     exchange.write_keyed_json(spark, odd_dir, str(tmp_path))
     found = exchange.write_keyed_json(spark, odd_dir, str(tmp_path))
     expected = f"SELECT {KEY}, url, digest, date, error_message, length(content), len(outlinks) FROM captures"
     assert_same_rows(found.drop("value"), sql_rows(odd_dir, expected))
-    assert all(json.loads(value).get("errorMessage") == error for value, error in rows(found.select("value", "error_message")))
+    for value, error in rows(found.select("value", "error_message")):
+        assert json.loads(value).get("errorMessage") == error
 
 
 def test_dedup_from_files_to_files(spark, odd_dir, source, tmp_path):

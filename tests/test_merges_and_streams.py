@@ -44,7 +44,10 @@ def test_streams_of_captures(spark, odd_dir, tmp_path, name):
 
 
 def test_stream_of_keyed_json(spark, odd_dir, tmp_path):
-    found = run_with_a_crash(spark, odd_dir, "capture_json", lambda rows, path: streams.json_captures(rows, RULES, path), tmp_path)
+    def run(pairs, path):
+        return streams.json_captures(pairs, RULES, path)
+
+    found = run_with_a_crash(spark, odd_dir, "capture_json", run, tmp_path)
     assert_matches_sql(found, odd_dir, streams_sql.JSON_CAPTURES)
     quarantined = rows(Dataset(spark, str(tmp_path / "output")).read("quarantine").select("value"))
     assert [(len(quarantined),)] == sql_rows(odd_dir, f"SELECT count(*) FROM ({DECODED_CAPTURES}) WHERE corrupt")
@@ -105,5 +108,6 @@ def test_ingest_parses_each_name_once_across_runs(spark, tmp_path):
     assert ingest(delivery(1, "main", "a b.gz", page), delivery(2, "main", "a b.gz", page * 2)) == first
     second = [*first, ("empty.gz", 3, 0, 0)]
     assert ingest(delivery(3, "main", "empty.gz", b"")) == second
-    again = [delivery(number, "main", name, page * 3) for number, name in enumerate(["a b.gz", "empty.gz", "old.gz", "x.tmp"], 4)]
+    names = ["a b.gz", "empty.gz", "old.gz", "x.tmp"]
+    again = [delivery(number, "main", name, page * 3) for number, name in enumerate(names, 4)]
     assert ingest(*again) == [*second, ("old.gz", 6, 3, 3)]

@@ -60,21 +60,24 @@ def test_link_spam(spark, large_dir):
 
 def test_the_latest_decided_label_of_a_domain_counts(spark, odd_dir):
     found = {domain: (split, label) for domain, split, label, _ in rows(models.link_spam_classifier(spark, odd_dir))}
-    domains = [domain for [domain] in sql_rows(odd_dir, f"SELECT unnest([src_domain, dest_domain]) FROM ({LINK_GRAPH})")]
+    ends = f"SELECT unnest([src_domain, dest_domain]) FROM ({LINK_GRAPH})"
+    domains = [domain for [domain] in sql_rows(odd_dir, ends)]
     labelled = {"a.com": ("train", False), "b.org": ("train", True), "c.co.uk": ("test", False)}
     assert found == dict.fromkeys(domains, ("unlabelled", None)) | labelled
 
 
 def test_soft_errors(spark, large_dir):
     found = rows(models.soft_error_classifier(spark, large_dir))
-    expected = f"SELECT digest, if(date >= '2023', 'test', 'train'), code FROM ({LATEST_DOCUMENTS}) WHERE code IN ('200', '404')"
+    expected = f"""SELECT digest, if(date >= '2023', 'test', 'train'), code
+                   FROM ({LATEST_DOCUMENTS}) WHERE code IN ('200', '404')"""
     assert [row[:3] for row in found] == sql_rows(large_dir, expected)
     assert held_out_auc([(split, code == "404", score) for _, split, code, score in found]) >= 0.9
 
 
 def test_page_changes(spark, sample_dir):
     found = rows(models.page_change_forecast(spark, sample_dir))
-    expected = f"SELECT url, date, if(date < '2023', 'train', 'test'), changed FROM ({OBSERVATIONS}) WHERE changed IS NOT NULL"
+    expected = f"""SELECT url, date, if(date < '2023', 'train', 'test'), changed
+                   FROM ({OBSERVATIONS}) WHERE changed IS NOT NULL"""
     assert [row[:4] for row in found] == sql_rows(sample_dir, expected)
     assert held_out_auc(found) >= 0.65
 
@@ -95,7 +98,8 @@ def test_learned_ranking(spark, large_dir):
 @pytest.mark.parametrize("learn", [with_probability, with_estimate])
 def test_neither_held_out_labels_nor_partitions_sway_a_model(spark, learn):
     def scores(label, partitions=1):
-        examples = spark.range(0, 200, 1, partitions).selectExpr("id", "if(id % 4 = 0, 'test', 'train') split", f"{label} y")
+        split = "if(id % 4 = 0, 'test', 'train') AS split"
+        examples = spark.range(0, 200, 1, partitions).selectExpr("id", split, f"{label} AS y")
         examples = examples.withColumn("features", feature_vector("id / 100", "id % 7"))
         return rows(learn(examples, ["id"], "y", "score", penalty=0.01).select("id", "score"))
 
@@ -104,7 +108,8 @@ def test_neither_held_out_labels_nor_partitions_sway_a_model(spark, learn):
 
 
 def test_topics(spark, sample_dir):
-    texts = dict(sql_rows(sample_dir, f"SELECT digest, {terms('content')} AS words FROM ({LATEST_DOCUMENTS}) WHERE words != []"))
+    worded = f"SELECT digest, {terms('content')} AS words FROM ({LATEST_DOCUMENTS}) WHERE words != []"
+    texts = dict(sql_rows(sample_dir, worded))
     frequencies, sums = Counter(term for words in texts.values() for term in set(words)), defaultdict(Counter)
     found = rows(models.document_topics(spark, sample_dir))
     assert [row[:2] for row in found] == [(digest, len(words)) for digest, words in texts.items()]
@@ -113,9 +118,11 @@ def test_topics(spark, sample_dir):
         length = math.hypot(*weights.values())
         sums[topic].update({term: weight / length for term, weight in weights.items()})
 
-    labels = {topic: " ".join(sorted(total, key=lambda term: (-total[term], term))[:5]) for topic, total in sums.items()}
-    assert {row[2:] for row in found} == set(labels.items()) and set(labels) <= set(range(12))
-    assert sum(math.hypot(*total.values()) for total in sums.values()) >= 2 * math.hypot(*sum(sums.values(), Counter()).values())
+    heaviest = {topic: sorted(total, key=lambda term: (-total[term], term))[:5] for topic, total in sums.items()}
+    assert {row[2:] for row in found} == {(topic, " ".join(words)) for topic, words in heaviest.items()}
+    assert set(sums) <= set(range(12))
+    undivided = math.hypot(*sum(sums.values(), Counter()).values())
+    assert sum(math.hypot(*total.values()) for total in sums.values()) >= 2 * undivided
     assert rows(document_topics(read_input(spark, sample_dir, "captures").repartition(5))) == found
 
 

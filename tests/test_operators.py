@@ -95,9 +95,12 @@ def test_texts_are_cut_between_code_points(spark):
 def test_order_partitions_and_repeats_change_nothing(spark):
     chance = random.Random(2)
     captures = odd_captures(chance)
-    plain, shuffled = table(spark, "captures", captures), table(spark, "captures", chance.sample(captures * 2, 2 * len(captures)))
-    first, second = (index_documents(dedup_captures(rows), boosts_of(rows), "all") for rows in (plain, shuffled.repartition(7)))
-    assert_same_rows(first, second, tolerance=0)
+
+    def indexed(fetched):
+        return index_documents(dedup_captures(fetched), boosts_of(fetched), "all")
+
+    shuffled = table(spark, "captures", chance.sample(captures * 2, 2 * len(captures))).repartition(7)
+    assert_same_rows(indexed(shuffled), indexed(table(spark, "captures", captures)), tolerance=0)
 
 
 def test_absent_columns_read_as_null(spark, tmp_path):

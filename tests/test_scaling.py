@@ -1,6 +1,8 @@
 """Properties of the plans that decide whether the jobs hold up on a large cluster."""
 
 import re
+from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +14,8 @@ from crawlframe.operators.index import index_postings
 from crawlframe.operators.links import link_graph
 from crawlframe.queries.crawl import Crawl
 from crawlframe.scaling.joins import lookup, unseen
-from crawlframe.scaling.scratch import materialize, shared_folder
+from crawlframe.scaling.parallel import side_by_side
+from crawlframe.scaling.scratch import materialize, shared_folder, short_lived_scratch
 from crawlframe.sources.tables import read_input
 from crawlframe.streaming.batches import maintain, read_table_stream
 from tests.support.crawls import RULES
@@ -44,9 +47,12 @@ def test_a_hot_key_is_split_even_between_aggregations_on_it(spark, settings):
     settings(AS_IF_LARGE)
     facts = spark.range(0, 90_000, 1, 8).selectExpr("if(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS value")
     counts = facts.groupBy("key").count()
-    plain, split = (joined.groupBy("key").agg(F.max("value"), F.max("count")) for joined in (facts.join(counts, "key"), lookup(facts, counts, "key")))
-    assert "skew=true" not in final_plan(plain)
-    assert "skew=true" in final_plan(split)
+
+    def is_split(joined):
+        return "skew=true" in final_plan(joined.groupBy("key").agg(F.max("value"), F.max("count")))
+
+    assert not is_split(facts.join(counts, "key"))
+    assert is_split(lookup(facts, counts, "key"))
 
 
 def test_the_urls_of_a_stock_page_are_spread_over_tasks(spark, settings):
@@ -87,7 +93,8 @@ def test_indexing_stays_in_the_jvm_and_broadcasts_only_the_bounded_list_of_hot_d
     settings(AS_IF_LARGE)
     indexing = plan(Crawl(spark, odd_dir).documents)
     assert not re.search("Python|NestedLoop|Cartesian|SinglePartition", indexing)
-    assert set(re.findall(r"BroadcastExchange.*\n(?:.*Filter.*\n)?\W*([^,]*)", indexing)) == {"TakeOrderedAndProject(limit=10000"}
+    broadcast = re.findall(r"BroadcastExchange.*\n(?:.*Filter.*\n)?\W*([^,]*)", indexing)
+    assert set(broadcast) == {"TakeOrderedAndProject(limit=10000"}
 
 
 def test_a_small_batch_does_not_shuffle_the_stored_table(spark, settings):
@@ -99,10 +106,26 @@ def test_a_small_batch_does_not_shuffle_the_stored_table(spark, settings):
 def test_batches_of_a_stream_are_planned_adaptively(spark, captures, tmp_path):
     captures.write.parquet(str(tmp_path / "in"))
     plans, stream = [], read_table_stream(spark, str(tmp_path / "in"), "captures")
-    maintain(stream, str(tmp_path / "out"), lambda batch, _: plans.append(plan(dedup_captures(batch)))).awaitTermination()
+    query = maintain(stream, str(tmp_path / "out"), lambda batch, _: plans.append(plan(dedup_captures(batch))))
+    query.awaitTermination()
     assert plans[0].startswith("AdaptiveSparkPlan")
 
 
 def test_lineage_is_cut_in_the_shared_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     assert files and all(shared_folder(spark).removeprefix("file:") in file for file in files)
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
+    cluster.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(cluster)
+
+
+def test_short_lived_scratch_takes_only_its_own_tables_with_it(spark):
+    lasting = materialize(spark.range(3))
+    with short_lived_scratch(spark):
+        [passing] = side_by_side(spark, lambda: materialize(lasting))
+    assert lasting.count() == 3
+    assert not any(Path(file.removeprefix("file:")).exists() for file in passing.inputFiles())
