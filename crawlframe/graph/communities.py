@@ -1,4 +1,4 @@
-"""Communities by the Louvain method (Blondel and others, 2008), with all nodes moving at once."""
+"""Communities by the Louvain method (Blondel and others, 2008), with many nodes moving at once."""
 
 from itertools import count
 
@@ -14,8 +14,8 @@ MAX_SWEEPS = 8
 # Moving or merging stops once it adds less modularity than this.
 MIN_GAIN = 0.004
 
-# If every node moved in each sweep, neighbours would keep swapping places.
-_MOVING_PERCENT = 75
+# When more nodes move at once, neighbours swap places or all crowd into the same community.
+_MOVING_PERCENT = 50
 
 
 def communities(arcs: DataFrame) -> DataFrame:
@@ -43,7 +43,7 @@ def _move_nodes(graph: DataFrame, total: int, level: int) -> tuple[DataFrame, fl
     labels, scores = materialize(alone), []
     for sweep in range(MAX_SWEEPS + 1):
         # A sweep also measures the labels that it starts from, relative to every node being alone.
-        moved = _sweep(graph, labels, total, seed=level * (MAX_SWEEPS + 1) + sweep)
+        moved = _sweep(graph, labels, total, seed=f"{level}.{sweep}")
         proposed, found = materialize_measuring(moved, gain=F.expr(f"nvl(sum(present_gain), 0) / {total}"))
         scores.append((found["gain"], labels))
         if sweep > 1 and scores[-1][0] - scores[-2][0] < MIN_GAIN:
@@ -53,20 +53,20 @@ def _move_nodes(graph: DataFrame, total: int, level: int) -> tuple[DataFrame, fl
     return labels, gain
 
 
-def _sweep(graph: DataFrame, labels: DataFrame, total: int, seed: int) -> DataFrame:
-    """Let most nodes pick the community where their joins most exceed those expected by chance."""
-    movers = graph.where(f"src != dest AND pmod(xxhash64(src, {seed}), 100) < {_MOVING_PERCENT}")
-    offers = lookup(movers, labels.selectExpr("node AS dest", "label"), "dest", "inner")
+def _sweep(graph: DataFrame, labels: DataFrame, total: int, seed: str) -> DataFrame:
+    """Let half the nodes pick the community where their joins most exceed those expected by chance."""
+    offers = lookup(graph.where("src != dest"), labels.selectExpr("node AS dest", "label"), "dest", "inner")
     choices = (
         offers.selectExpr("src AS node", "label", "weight", "false AS is_own")
         .union(labels.selectExpr("node", "label", "0L", "true"))
         .groupBy("node", "label")
         .agg(F.expr("sum(weight) AS weight"), F.expr("max(is_own) AS is_own"))
+        .where(f"is_own OR pmod(xxhash64(node, '{seed}'), 100) < {_MOVING_PERCENT}")
     )
     volumes = labels.groupBy("label").agg(F.expr("sum(degree) AS volume"))
     weighed = lookup(lookup(choices, labels.select("node", "degree"), "node", "inner"), volumes, "label", "inner")
     gain = f"weight - (volume - if(is_own, degree, 0)) / {total} * degree"
     return weighed.groupBy("node", "degree").agg(
-        F.expr(f"max(struct({gain}, is_own, xxhash64(label, {seed}), label)).label AS label"),
+        F.expr(f"max(struct({gain}, is_own, xxhash64(label, '{seed}'), label)).label AS label"),
         F.expr(f"sum(if(is_own, {gain}, 0)) AS present_gain"),
     )

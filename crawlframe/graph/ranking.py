@@ -4,6 +4,7 @@ An iteration is one join and one sum. Sums are partial on the map side, so a pag
 inlinks is no hot key, and several iterations run as one query, which shuffles the arcs only once.
 """
 
+from functools import reduce
 from itertools import batched
 
 from pyspark.sql import DataFrame
@@ -26,7 +27,7 @@ def page_rank(edges: DataFrame, damping: float = DAMPING, tolerance: float = 1e-
     """
     nodes, arcs = _numbered(edges, weight=f"{damping}D / out_degree")
     inner = arcs.where("leads_on")
-    base = nodes.where("out_degree > 0").selectExpr("id AS node", "1D AS score", "0D AS residual")
+    base = nodes.where("out_degree > 0").selectExpr("node", "1D AS score", "0D AS residual")
 
     # Sites that link only among themselves converge slowest, by exactly the damping factor a step.
     # Extrapolating from two steps removes that part of the error (Haveliwala and others, 2003).
@@ -42,25 +43,20 @@ def page_rank(edges: DataFrame, damping: float = DAMPING, tolerance: float = 1e-
         if found["residual"] <= tolerance / (2 + tolerance):
             break
 
-    everyone = nodes.selectExpr("id AS node", "1D AS score")
-    scores = _scaled_to_one(_spread(scores.drop("residual"), arcs, everyone), "score")
-    return nodes.join(scores, "id").selectExpr("node AS url", "score", "in_degree AS inlinks")
+    scores = _scaled_to_one(_spread(scores.drop("residual"), arcs, nodes.selectExpr("node", "1D AS score")))
+    return nodes.join(scores, "node").selectExpr("url", "score", "in_degree AS inlinks")
 
 
 def hubs_and_authorities(edges: DataFrame, iterations: int = 10) -> DataFrame:
     """Each URL's ``hub`` and ``authority`` after Kleinberg's iteration, each scaled to sum to 1."""
     nodes, forward = _numbered(edges, weight="1D")
     backward = forward.selectExpr("dest AS src", "src AS dest", "weight")
-    scores = nodes.where("in_degree > 0").selectExpr("id", "CAST(in_degree AS double) AS score")
-    for steps in batched([backward, forward] * (iterations - 1), ITERATIONS_PER_QUERY):
-        scores = scores.withColumnRenamed("id", "node")
-        for arcs in steps:
-            scores = _spread(scores, arcs)
-        scores = _scaled_to_one(scores, "score")
-    scores = scores.withColumnRenamed("id", "node")
-    hubs, authorities = _scaled_to_one(_spread(scores, backward), "hub"), _scaled_to_one(scores, "authority")
-    scored = nodes.join(hubs, "id", "left").join(authorities, "id", "left")
-    return scored.selectExpr("node AS url", "nvl(hub, 0) AS hub", "nvl(authority, 0) AS authority")
+    scores = nodes.selectExpr("node", "1D AS score")
+    for steps in batched([forward, *[backward, forward] * (iterations - 1)], ITERATIONS_PER_QUERY):
+        scores = _scaled_to_one(reduce(_spread, steps, scores))
+    hubs = _scaled_to_one(_spread(scores, backward)).withColumnRenamed("score", "hub")
+    scored = nodes.join(hubs, "node", "left").join(scores, "node", "left")
+    return scored.selectExpr("url", "nvl(hub, 0) AS hub", "nvl(score, 0) AS authority")
 
 
 def trust_rank(edges: DataFrame, seeds: DataFrame, iterations: int = 20, damping: float = DAMPING) -> DataFrame:
@@ -96,14 +92,15 @@ def trust_rank(edges: DataFrame, seeds: DataFrame, iterations: int = 20, damping
 
 
 def _numbered(edges: DataFrame, weight: str) -> tuple[DataFrame, DataFrame]:
-    """Stored nodes with an ``id``, and arcs between ids, so that iterations shuffle numbers and not URLs."""
+    """Each ``url`` with a number as ``node``, and arcs between these, so that iterations do not shuffle URLs."""
     edges = materialize(edges.select("src", "dest"))
-    # Ids follow from a fixed order within fixed partitions, so a retried task assigns the same ones.
-    nodes = materialize(degrees(edges).sortWithinPartitions("node").withColumn("id", F.monotonically_increasing_id()))
-    sources = nodes.where("out_degree > 0").selectExpr("node AS src", "id AS src_id", f"{weight} AS weight")
-    targets = nodes.selectExpr("node AS dest", "id AS dest_id", "out_degree > 0 AS leads_on")
+    pages = degrees(edges).withColumnRenamed("node", "url")
+    # Numbers follow from a fixed order within fixed partitions, so a retried task assigns the same ones.
+    nodes = materialize(pages.sortWithinPartitions("url").withColumn("node", F.monotonically_increasing_id()))
+    sources = nodes.where("out_degree > 0").selectExpr("url AS src", "node AS src_node", f"{weight} AS weight")
+    targets = nodes.selectExpr("url AS dest", "node AS dest_node", "out_degree > 0 AS leads_on")
     arcs = lookup(lookup(edges, sources, "src", "inner"), targets, "dest", "inner")
-    return nodes, materialize(arcs.selectExpr("src_id AS src", "dest_id AS dest", "weight", "leads_on"))
+    return nodes, materialize(arcs.selectExpr("src_node AS src", "dest_node AS dest", "weight", "leads_on"))
 
 
 def _spread(scores: DataFrame, arcs: DataFrame, base: DataFrame | None = None) -> DataFrame:
@@ -116,7 +113,7 @@ def _spread(scores: DataFrame, arcs: DataFrame, base: DataFrame | None = None) -
     return arriving.groupBy("node").agg(*[F.expr(f"sum({value}) AS {value}") for value in values])
 
 
-def _scaled_to_one(scores: DataFrame, name: str) -> DataFrame:
-    """Stored scores as ``id`` and their share of the total."""
+def _scaled_to_one(scores: DataFrame) -> DataFrame:
+    """Store the scores and divide them by their total."""
     scores, found = materialize_measuring(scores, total=F.expr("nvl(sum(score), 1)"))
-    return scores.selectExpr("node AS id", f"score / {found['total']!r}D AS {name}")
+    return scores.withColumn("score", F.col("score") / found["total"])

@@ -7,8 +7,8 @@ from crawlframe.graph.arcs import nodes_of
 from crawlframe.scaling.joins import lookup
 from crawlframe.scaling.scratch import materialize
 
-# 4,096 registers: a standard error of 1.6% in at most 4 KB per node.
-SKETCH_BITS = 12
+# 2,048 registers: a standard error of 2.3% in at most 2 KB per node.
+SKETCH_BITS = 11
 
 
 def approx_reach(arcs: DataFrame, max_hops: int = 3) -> DataFrame:

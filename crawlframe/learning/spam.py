@@ -44,6 +44,8 @@ def link_spam_classifier(
         VectorAssembler(inputCols=[*_LINK_FEATURES, "wording"], outputCol="features"),
     ):
         domains = step.transform(domains)
+    # The assembler names every feature in the schema, which would add a megabyte to each task and file.
+    domains = domains.withMetadata("features", {})
 
     labelled = domains.join(latest, "domain", "left").select(
         "domain", split.alias("split"), F.expr("review.is_spam AS label"), "features"

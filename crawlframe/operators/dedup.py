@@ -63,7 +63,8 @@ def resolve_revisits(
     documents = latest.select(*by, "digest", *DOCUMENT_FIELDS)
     like = histories if captures is None else captures
     resolved = salted_lookup(histories, documents, [*by, "digest"], "inner", like)
-    return resolved.select(*by, "url", "digest", *DOCUMENT_FIELDS, "dates")
+    key = [*by, "url", "digest"]
+    return resolved.select(*key, *DOCUMENT_FIELDS, *[column for column in histories.columns if column not in key])
 
 
 def dedup_captures(captures: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from crawlframe.functions.text import count_terms, terms
 from crawlframe.operators.boosts import NEUTRAL_BOOST
 from crawlframe.operators.captures import with_capture_key
+from crawlframe.operators.dedup import capture_dates, latest_documents, resolve_revisits
 from crawlframe.schemas import INDEX_COLUMNS, POSTING_COLUMNS, TEXT_FIELDS
 
 
@@ -39,6 +40,13 @@ def index_documents(dedup: DataFrame, boosts: DataFrame, collection: str | None
     return with_collection(merge_boosts(keyed_documents(dedup), boosts), collection).select(*INDEX_COLUMNS)
 
 
+def index_captures(captures: DataFrame, boosts: DataFrame, collection: str) -> DataFrame:
+    """:func:`index_documents` straight from captures. Boosts join the histories, which spares the text a shuffle."""
+    histories = merge_boosts(keyed_documents(capture_dates(captures)), boosts)
+    documents = resolve_revisits(latest_documents(captures), histories, captures=captures)
+    return with_collection(documents, collection).select(*INDEX_COLUMNS)
+
+
 def field_terms(documents: DataFrame, carry: Sequence[str], fields: Sequence[str] = TEXT_FIELDS) -> DataFrame:
     """One ``(field, term, tf)`` row per term of each document's fields, computed without a shuffle."""
     texts = documents.unpivot(list(carry), list(fields), "field", "text")

@@ -29,6 +29,9 @@ from crawlframe.sources.tables import empty_table
 BYTES_PER_TASK = 256 << 20
 BYTES_PER_INSTALMENT = 8 << 40
 
+# Less than this is parsed sooner than a task's Python workers start.
+_LEAST_BYTES_PER_TASK = 512 << 10
+
 _ARCHIVE_SCHEMA = "collection string, name string, delivery_id bigint, size_bytes bigint, path string"
 _SCHEMAS = {
     "admitted": _ARCHIVE_SCHEMA,
@@ -129,8 +132,8 @@ class ArchiveStore:
         if not found["archives"]:
             return 0
         instalments = found["size"] // BYTES_PER_INSTALMENT + 1
-        cores = self.dataset.spark.sparkContext.defaultParallelism
-        tasks = min(found["archives"], max(cores, found["size"] // instalments // BYTES_PER_TASK))
+        size, cores = found["size"] // instalments, self.dataset.spark.sparkContext.defaultParallelism
+        tasks = min(max(cores, size // BYTES_PER_TASK), size // _LEAST_BYTES_PER_TASK + 2, found["archives"])
         for number in range(instalments):
             instalment = pending.where(f"pmod(hash(path), {instalments}) = {number}")
             with self.dataset.transaction():

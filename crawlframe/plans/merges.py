@@ -14,8 +14,10 @@ from crawlframe.functions.suffixes import SuffixRules
 from crawlframe.operators.boosts import capture_boosts
 from crawlframe.operators.captures import parsed_captures
 from crawlframe.operators.dedup import candidate_documents, capture_dates, keep_latest, resolve_revisits
+from crawlframe.operators.index import index_documents
 from crawlframe.operators.inlinks import InlinkCounts, capture_inlinks, domain_inlinks, page_inlinks
 from crawlframe.operators.links import domain_pairs, link_graph
+from crawlframe.plans.sharded_index import DEFAULT_SHARDS, ShardedIndex
 from crawlframe.scaling.joins import join_null_safe, matching, unseen
 from crawlframe.scaling.parallel import side_by_side
 from crawlframe.sources.datasets import Dataset
@@ -93,6 +95,29 @@ def merge_dedup(captures: DataFrame, dataset: Dataset) -> DataFrame:
         return dataset.upsert("dedup_captures", rewritten.union(redated), _VERSION_KEY)
 
 
+def merge_index(
+    captures: DataFrame, rules: SuffixRules, dataset: Dataset, collection: str, shards: int = DEFAULT_SHARDS
+) -> DataFrame:
+    """Update the index for the pairs whose deduplicated row or boost changes.
+
+    The result is that of :meth:`ShardedIndex.upsert`. An index keeps the ``shards`` that it began with.
+    """
+    with dataset.transaction():
+        is_first = "dedup_captures" not in dataset.tables
+        dedup, boosts = side_by_side(
+            dataset.spark,
+            lambda: merge_dedup(captures, dataset),
+            lambda: merge_capture_boosts(captures, rules, dataset),
+        )
+        if is_first:
+            dataset.note(shards=shards)
+        else:
+            touched = dedup.select(*_VERSION_KEY).union(boosts.select(*_VERSION_KEY))
+            dedup = matching(dataset.read("dedup_captures"), touched, _VERSION_KEY)
+            boosts = matching(dataset.read("capture_boosts"), touched, _VERSION_KEY)
+        return ShardedIndex(dataset).upsert(index_documents(dedup, boosts, collection))
+
+
 def _merge_latest_documents(captures: DataFrame, dataset: Dataset) -> DataFrame:
     """Store the new documents that beat the stored one of their digest. An equal one does not."""
     candidates = candidate_documents(captures).withColumn("is_new", F.lit(True))

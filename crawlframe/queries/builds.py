@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from crawlframe.plans import merges
 from crawlframe.plans.collection_build import build_collections
-from crawlframe.plans.sharded_index import write_index
-from crawlframe.queries.crawl import Crawl, output_dataset, with_joined_dates
+from crawlframe.plans.sharded_index import ShardedIndex
+from crawlframe.queries.crawl import ALL_COLLECTIONS, Crawl, output_dataset, with_joined_dates
 from crawlframe.scaling.joins import join_null_safe
 
 # Captures parsed before this time are the earlier load, and the others are new.
@@ -38,10 +38,11 @@ def build_collection(
 def merge_dedup(spark: SparkSession, data_dir: str, output: str | None = None, since: str = NEW_SINCE) -> DataFrame:
     """Store the earlier load deduplicated, merge in the new captures, and tell how each row changed."""
     dataset = output_dataset(spark, output)
-    merges.merge_dedup(Crawl(spark, data_dir, parsed_before=since).captures, dataset)
+    earlier, new = _loads(Crawl(spark, data_dir).captures, since)
+    merges.merge_dedup(earlier, dataset)
     row_hash = "sha2(to_json(struct(*)), 256)"
     before = dataset.read("dedup_captures").selectExpr("url", "digest", f"{row_hash} AS before")
-    merges.merge_dedup(_new_captures(spark, data_dir, since), dataset)
+    merges.merge_dedup(new, dataset)
     after = dataset.read("dedup_captures").selectExpr("*", f"{row_hash} AS after")
     change = "CASE WHEN before IS NULL THEN 'inserted' WHEN before != after THEN 'updated' ELSE 'unchanged' END change"
     compared = with_joined_dates(join_null_safe(after, before, ["url", "digest"], "left"))
@@ -52,10 +53,11 @@ def merge_inlink_counts(
     spark: SparkSession, data_dir: str, output: str | None = None, since: str = NEW_SINCE
 ) -> DataFrame:
     """Store the earlier load's graph and counts, merge in the new links, and give each count before and after."""
-    dataset, earlier = output_dataset(spark, output), Crawl(spark, data_dir, parsed_before=since)
-    merges.merge_inlink_counts(earlier.captures, earlier.rules, dataset)
+    crawl, dataset = Crawl(spark, data_dir), output_dataset(spark, output)
+    earlier, new = _loads(crawl.captures, since)
+    merges.merge_inlink_counts(earlier, crawl.rules, dataset)
     before = merges.stored_inlink_counts(dataset).stacked().withColumnRenamed("num", "before")
-    merges.merge_inlink_counts(_new_captures(spark, data_dir, since), earlier.rules, dataset)
+    merges.merge_inlink_counts(new, crawl.rules, dataset)
     compared = merges.stored_inlink_counts(dataset).stacked().join(before, ["level", "target"], "left")
     return compared.selectExpr("level", "target", "nvl(before, 0) AS num_before", "num")
 
@@ -68,12 +70,14 @@ def upsert_index(
     shards: int = SHARDS_PER_COLLECTION,
 ) -> DataFrame:
     """Store the earlier load's index, bring it up to date, and tell what that took for each document."""
-    earlier = Crawl(spark, data_dir, parsed_before=since)
-    index = write_index(earlier.documents, output_dataset(spark, output), shards)
-    changes = index.upsert(Crawl(spark, data_dir).documents).select("url", "digest", "action", "boost_before")
+    crawl, dataset = Crawl(spark, data_dir), output_dataset(spark, output)
+    earlier, new = _loads(crawl.captures, since)
+    merges.merge_index(earlier, crawl.rules, dataset, ALL_COLLECTIONS, shards)
+    changes = merges.merge_index(new, crawl.rules, dataset, ALL_COLLECTIONS, shards)
     return (
-        index.with_posting_totals()
-        .join(changes, ["url", "digest"], "left")
+        ShardedIndex(dataset)
+        .with_posting_totals()
+        .join(changes.select("url", "digest", "action", "boost_before"), ["url", "digest"], "left")
         .selectExpr(
             "url",
             "digest",
@@ -85,5 +89,7 @@ def upsert_index(
     )
 
 
-def _new_captures(spark: SparkSession, data_dir: str, since: str) -> DataFrame:
-    return Crawl(spark, data_dir).captures.where(F.col("parsed_at") >= since)
+def _loads(captures: DataFrame, since: str) -> tuple[DataFrame, DataFrame]:
+    """The captures parsed before a time, and all others."""
+    is_new = F.col("parsed_at") >= since
+    return captures.where(~is_new), captures.where(is_new)

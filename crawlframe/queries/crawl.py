@@ -9,8 +9,7 @@ from crawlframe.functions.suffixes import SuffixRules
 from crawlframe.graph.arcs import domain_arcs
 from crawlframe.operators.boosts import capture_boosts
 from crawlframe.operators.captures import parsed_captures
-from crawlframe.operators.dedup import dedup_captures
-from crawlframe.operators.index import index_documents
+from crawlframe.operators.index import index_captures
 from crawlframe.operators.inlinks import InlinkCounts, capture_inlinks, inlink_counts
 from crawlframe.operators.links import cross_domain_links, link_graph
 from crawlframe.scaling.scratch import materialize, scratch_path
@@ -22,18 +21,17 @@ ALL_COLLECTIONS = "all"
 
 
 class Crawl:
-    """All collections taken together, optionally as they were before the time ``parsed_before``."""
+    """All collections of a folder taken together."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, parsed_before: str | None = None):
-        self.spark, self._data_dir, self._parsed_before = spark, data_dir, parsed_before
+    def __init__(self, spark: SparkSession, data_dir: str):
+        self.spark, self._data_dir = spark, data_dir
 
     def table(self, name: str) -> DataFrame:
         return read_input(self.spark, self._data_dir, name)
 
     @cached_property
     def captures(self) -> DataFrame:
-        captures = self.table("captures")
-        return captures.where(F.col("parsed_at") < self._parsed_before) if self._parsed_before else captures
+        return self.table("captures")
 
     @cached_property
     def deliveries(self) -> DataFrame:
@@ -75,7 +73,7 @@ class Crawl:
 
     @cached_property
     def documents(self) -> DataFrame:
-        return index_documents(dedup_captures(self.captures), self.boosts, ALL_COLLECTIONS)
+        return index_captures(self.captures, self.boosts, ALL_COLLECTIONS)
 
 
 def output_dataset(spark: SparkSession, output: str | None) -> Dataset:

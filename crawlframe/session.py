@@ -35,6 +35,8 @@ def local_session(cores: int = 8, memory: str = "8g") -> SparkSession:
         "spark.driver.defaultJavaOptions": _JVM_OPTIONS,
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
+        # A megabyte of compressed text is a second of work, so small shuffles still use all cores.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
         # By default every sort and hash table starts by clearing a page of tens of megabytes.
         "spark.buffer.pageSize": "4m",
     }

@@ -13,7 +13,7 @@ from contextlib import contextmanager
 from functools import reduce
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -113,9 +113,11 @@ class Dataset:
             self.tables[name] = Table([folder] if self._folder.exists(folder) else [], schema)
 
     def append(self, name: str, rows: DataFrame, layout: Layout = FLAT) -> DataFrame:
-        """Add ``rows`` to a table and return them as stored."""
-        written = self._write(name, rows, layout)
-        self.extend(name, written)
+        """Add ``rows`` to a table and return them as stored. Adding none changes nothing."""
+        counted = Observation()
+        written = self._write(name, rows.observe(counted, F.expr("count(*) AS rows")), layout)
+        if counted.get["rows"] or name not in self.tables:
+            self.extend(name, written)
         return self._read(written)
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str], layout: Layout = FLAT) -> DataFrame:

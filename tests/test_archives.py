@@ -14,7 +14,7 @@ from crawlframe.plans import archive_store
 from crawlframe.plans.archive_store import ArchiveStore, Parsing, parse_archives
 from crawlframe.queries import archives
 from crawlframe.queries.crawl import Crawl
-from crawlframe.sources.archives import read_archive_records, scan_archives
+from crawlframe.sources.archives import copy_archives, read_archive_records, scan_archives
 from crawlframe.sources.datasets import Dataset
 from crawlframe.sources.folders import from_file_name, to_file_name
 from crawlframe.sources.warc import split_records
@@ -136,6 +136,13 @@ def test_admission_stores_first_deliveries_once(spark, odd_dir, tmp_path):
     assert Dataset(spark, str(tmp_path)).version == 1
 
 
+def test_a_repeated_copy_never_replaces_a_stored_archive(spark, tmp_path):
+    for content in (b"first", b"second"):
+        files = spark.createDataFrame([("main", "a.gz", content)], "collection string, name string, content binary")
+        assert copy_archives(files, str(tmp_path)).count() == 1
+    assert {path.name: path.read_bytes() for path in (tmp_path / "main").iterdir()} == {"a.gz": b"first"}
+
+
 def test_each_unparsed_archive_is_parsed_once(spark, odd_dir, tmp_path):
     columns = ["collection", "archive", "title", "outlink_count", "failed"]
     first = archives.parse_archives(spark, odd_dir, str(tmp_path))

@@ -82,8 +82,11 @@ def test_core_numbers_around_a_hub_and_along_a_tail(spark):
     assert_same_rows(partner_rings(stored(spark, arcs)), plain.partner_rings(arcs))
 
 
-def test_communities(spark, sample_dir, domain_links):
-    arcs, found = set(domain_links), rows(graphs.domain_communities(spark, sample_dir))
+@pytest.mark.parametrize("crawl, least_modularity", [("sample_dir", 0.3), ("large_dir", 0.24)])
+def test_communities(spark, crawl, least_modularity, request):
+    data_dir = request.getfixturevalue(crawl)
+    arcs = set(sql_rows(data_dir, f"SELECT src_domain, dest_domain FROM ({LINK_GRAPH})"))
+    found = rows(graphs.domain_communities(spark, data_dir))
     community = {domain: name for domain, _, name, _ in found}
     joined = plain.successors(arcs | plain.flipped(arcs))
     part = {node: name for node, name, _ in plain.components(arcs)}
@@ -91,7 +94,7 @@ def test_communities(spark, sample_dir, domain_links):
     for domain, neighbours, name, size in found:
         members = [other for other in community if community[other] == name]
         assert (neighbours, name, size, part[name]) == (len(joined[domain]), min(members), len(members), part[domain])
-    assert plain.modularity(arcs, community) >= 0.3
+    assert plain.modularity(arcs, community) >= least_modularity
 
 
 def test_communities_find_cliques_on_a_ring(spark):

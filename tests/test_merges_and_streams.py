@@ -86,10 +86,11 @@ def test_a_merge_writes_only_what_changes(spark, tmp_path):
     assert_same_rows(dataset.read("dedup_captures"), dedup_captures(table(spark, "captures", everything)))
 
 
-def test_merging_the_same_links_again_changes_nothing(spark, odd_dir, tmp_path):
+def test_merging_the_same_captures_again_changes_nothing(spark, odd_dir, tmp_path):
     captures, dataset = read_input(spark, odd_dir, "captures"), Dataset(spark, str(tmp_path))
-    merges.merge_capture_boosts(captures, RULES, dataset)
-    assert merges.merge_capture_boosts(captures, RULES, dataset).isEmpty()
+    merges.merge_index(captures, RULES, dataset, "all", shards=2)
+    assert merges.merge_index(captures, RULES, dataset, "all").isEmpty()
+    assert Dataset(spark, str(tmp_path)).version == 1
     assert_matches_sql(merges.stored_inlink_counts(dataset).stacked(), odd_dir, stages_sql.INLINK_COUNTS)
 
 

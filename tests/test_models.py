@@ -1,7 +1,6 @@
 """Models are judged on rows that they did not learn from."""
 
 import math
-import os
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -22,12 +21,6 @@ from tests.support.compare import assert_same_rows, rows, sql_rows
 from tests.support.crawls import capture, table
 
 
-@pytest.fixture(scope="module")
-def large_dir():
-    """Enough rows for held-out measures to mean something."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
-
-
 def held_out_auc(scored: list[tuple]) -> float:
     """The area under the ROC curve of rows that end in split, outcome and score."""
     assert all(0 <= score <= 1 for *_, score in scored)
