@@ -1,15 +1,21 @@
 """Tightly knit groups of nodes that link to each other in both directions."""
 
+from itertools import count
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crawlframe.graph.arcs import mutual_arcs, nodes_of
+from crawlframe.graph.paths import nearest_origins
 from crawlframe.scaling.joins import lookup
 from crawlframe.scaling.parallel import side_by_side
 from crawlframe.scaling.scratch import materialize, materialize_measuring
 
 _STEPS_PER_QUERY = 2
 
+# A graph that has not settled after so many queries is likely to hold long chains.
+_PLAIN_QUERIES = 5
+
 
 def partner_rings(arcs: DataFrame) -> DataFrame:
     """Every node's number of ``partners``, which link back, and its ``core_number`` and ``triangles`` among them."""
@@ -29,13 +35,16 @@ def core_numbers(joins: DataFrame, partners: DataFrame) -> DataFrame:
     which converges to the core numbers (Lü, Zhou, Zhang and Stanley, 2016).
     """
     values, total = partners.selectExpr("node AS src", "partners AS value"), None
-    while True:
+    for query in count():
+        if query >= _PLAIN_QUERIES:
+            values = _topple_chains(joins, values)
         for _ in range(_STEPS_PER_QUERY):
             values = _h_index(joins, values)
         values, found = materialize_measuring(values, total=F.sum("value"))
         if found["total"] == total:
-            return values.selectExpr("src AS node", "CAST(value AS int) AS core_number")
+            break
         total = found["total"]
+    return values.selectExpr("src AS node", "CAST(value AS int) AS core_number")
 
 
 def triangles(joins: DataFrame, partners: DataFrame) -> DataFrame:
@@ -61,3 +70,17 @@ def _h_index(joins: DataFrame, values: DataFrame) -> DataFrame:
     at_least = F.sum("count").over(Window.partitionBy("dest").orderBy(F.desc("value")))
     supported = histogram.select(F.expr("dest AS src"), F.least("value", at_least).alias("value"))
     return supported.groupBy("src").agg(F.expr("max(value) AS value"))
+
+
+def _topple_chains(joins: DataFrame, values: DataFrame) -> DataFrame:
+    """Lower at once the values that would otherwise fall one step after another, as along a broken web ring.
+
+    A node with just enough partners for its value falls as soon as a partner of the same value does.
+    """
+    own = values.selectExpr("src AS dest", "value AS own")
+    valued = lookup(lookup(joins, values, "src", "inner"), own, "dest", "inner")
+    spare = materialize(valued.groupBy("dest").agg(F.expr("count_if(value >= own) - max(own) AS spare")))
+    dominoes = lookup(valued.where("value = own"), spare.where("spare = 0"), "dest", "left_semi")
+    falling = spare.where("spare < 0").selectExpr("dest AS node", "1 AS origin")
+    fallen = nearest_origins(falling, dominoes, arc_length=0).selectExpr("node AS src", "origin AS fall")
+    return values.join(fallen, "src", "left").selectExpr("src", "value - nvl(fall, 0) AS value")

@@ -30,7 +30,7 @@ BYTES_PER_TASK = 256 << 20
 BYTES_PER_INSTALMENT = 8 << 40
 
 # Less than this is parsed sooner than a task's Python workers start.
-_LEAST_BYTES_PER_TASK = 512 << 10
+LEAST_BYTES_PER_TASK = 512 << 10
 
 _ARCHIVE_SCHEMA = "collection string, name string, delivery_id bigint, size_bytes bigint, path string"
 _SCHEMAS = {
@@ -51,18 +51,8 @@ DEFAULT_PARSING = Parsing()
 
 
 def parse_archives(archives: DataFrame, parsing: Parsing = DEFAULT_PARSING) -> DataFrame:
-    """The captures in archives, with their ``member_offset``. A record that fails keeps an ``error_message``.
-
-    Bodies that give no text are measured and hashed while they stream by, but not kept.
-    """
-    readable = (HTML, PLAIN_TEXT, PDF) if parsing.pdf else (HTML, PLAIN_TEXT)
-    kept = {kind: parsing.limits.get(kind, MAX_PAYLOAD) for kind in readable}
-    named = archives.withColumnRenamed("name", "archive")
-    records = read_archive_records(named, ["collection", "archive"], kept, default_limit=0)
-    captures = extract_documents(records, limits={})
-    if parsing.pdf:
-        captures = extract_pdf_text(captures)
-    return project_captures(captures.withColumn("parsed_at", F.current_timestamp()), carry=["member_offset"])
+    """The captures in archives, with their ``member_offset``. A record that fails keeps an ``error_message``."""
+    return _captures_of(_records_of(archives, parsing), parsing)
 
 
 class ArchiveStore:
@@ -128,16 +118,16 @@ class ArchiveStore:
         backlog is published in instalments, so a failure late in the job does not undo all of it.
         """
         pending = self.read("admitted").join(pending_archives(self.listing()), ARCHIVE_KEY, "left_semi")
-        pending, found = materialize_measuring(pending, archives=F.count("*"), size=F.sum("size_bytes"))
+        sizes = {"size": F.sum("size_bytes"), "largest": F.max("size_bytes")}
+        pending, found = materialize_measuring(pending, archives=F.count("*"), **sizes)
         if not found["archives"]:
             return 0
         instalments = found["size"] // BYTES_PER_INSTALMENT + 1
-        size, cores = found["size"] // instalments, self.dataset.spark.sparkContext.defaultParallelism
-        tasks = min(max(cores, size // BYTES_PER_TASK), size // _LEAST_BYTES_PER_TASK + 2, found["archives"])
         for number in range(instalments):
             instalment = pending.where(f"pmod(hash(path), {instalments}) = {number}")
+            records = _balanced_records(instalment, found["size"] // instalments, found["largest"], parsing)
             with self.dataset.transaction():
-                self.dataset.append("captures", parse_archives(instalment.repartition(tasks), parsing))
+                self.dataset.append("captures", _captures_of(records, parsing))
                 self.dataset.append("parsed", instalment)
         return found["archives"]
 
@@ -151,3 +141,34 @@ class ArchiveStore:
         )
         archives = self.read("parsed").selectExpr("collection", "name AS archive", "delivery_id")
         return archives.join(counts, ["collection", "archive"], "left").fillna(0)
+
+
+def _balanced_records(archives: DataFrame, size: int, largest: int, parsing: Parsing) -> DataFrame:
+    """The records of archives of ``size`` bytes in all, in tasks of similar work.
+
+    Whole files are dealt to tasks. Only a file far beyond its share has its records shuffled, which
+    pays because splitting a file costs much less than extracting its text.
+    """
+    cores = archives.sparkSession.sparkContext.defaultParallelism
+    tasks = min(max(cores, size // BYTES_PER_TASK), size // LEAST_BYTES_PER_TASK + 2)
+    most = max(min(size // cores, 8 * BYTES_PER_TASK), LEAST_BYTES_PER_TASK)
+    records = _records_of(archives.where(f"size_bytes <= {most}").repartition(tasks), parsing)
+    if largest <= most:
+        return records
+    outsized = _records_of(archives.where(f"size_bytes > {most}").repartition(cores), parsing)
+    return records.union(outsized.repartition(tasks, "archive", "member_offset"))
+
+
+def _records_of(archives: DataFrame, parsing: Parsing) -> DataFrame:
+    """Bodies that give no text are measured and hashed while they stream by, but not kept."""
+    readable = (HTML, PLAIN_TEXT, PDF) if parsing.pdf else (HTML, PLAIN_TEXT)
+    kept = {kind: parsing.limits.get(kind, MAX_PAYLOAD) for kind in readable}
+    named = archives.withColumnRenamed("name", "archive")
+    return read_archive_records(named, ["collection", "archive"], kept, default_limit=0)
+
+
+def _captures_of(records: DataFrame, parsing: Parsing) -> DataFrame:
+    captures = extract_documents(records, limits={})
+    if parsing.pdf:
+        captures = extract_pdf_text(captures)
+    return project_captures(captures.withColumn("parsed_at", F.current_timestamp()), carry=["member_offset"])

@@ -21,7 +21,7 @@ from crawlframe.operators.dedup import dedup_captures
 from crawlframe.operators.index import index_documents
 from crawlframe.operators.inlinks import InlinkCounts, capture_inlinks, inlink_counts
 from crawlframe.operators.links import link_graph
-from crawlframe.plans.sharded_index import DEFAULT_SHARDS, ShardedIndex, write_index
+from crawlframe.plans.sharded_index import DEFAULT_SHARDS, INDEX_TABLES, ShardedIndex, write_index
 from crawlframe.scaling.parallel import side_by_side
 from crawlframe.sources.collection_datasets import CollectionDatasets
 
@@ -47,11 +47,15 @@ class Inputs(NamedTuple):
 
 
 class Stage(NamedTuple):
-    """``needs`` names earlier stages, or ``captures``, ``rules`` and ``shards``."""
+    """``needs`` names earlier stages, or ``captures``, ``rules`` and ``shards``.
+
+    A stage writes one table of its own name unless it lists its ``tables``.
+    """
 
     name: str
     needs: tuple[str, ...]
     write: Callable[[Inputs, CollectionDatasets], None]
+    tables: tuple[str, ...] = ()
 
 
 def _write_parsed_captures(inputs: Inputs, output: CollectionDatasets) -> None:
@@ -95,13 +99,13 @@ STEPS = (
         Stage("parsed_captures", ("captures", "rules"), _write_parsed_captures),
         Stage("link_graph", ("captures", "rules"), _write_link_graph),
     ),
-    (Stage("inlink_counts", ("link_graph",), _write_inlink_counts),),
+    (Stage("inlink_counts", ("link_graph",), _write_inlink_counts, ("page_inlinks", "domain_inlinks")),),
     (
         Stage("capture_inlinks", ("parsed_captures", "inlink_counts"), _write_capture_inlinks),
         Stage("dedup_captures", ("captures",), _write_dedup_captures),
     ),
     (Stage("capture_boosts", ("capture_inlinks",), _write_capture_boosts),),
-    (Stage("index", ("dedup_captures", "capture_boosts", "shards"), _write_index),),
+    (Stage("index", ("dedup_captures", "capture_boosts", "shards"), _write_index, INDEX_TABLES),),
 )
 
 
@@ -120,13 +124,14 @@ class IndexBuild:
         self._spark = captures.sparkSession
         self._collections, self._captures = list(collections), captures
         self._rules, self._shards, self._steps = rules, shards, steps
-        names = [stage.name for step in steps for stage in step]
-        self.outputs = {name: CollectionDatasets.open(self._spark, root, name, collections) for name in names}
+        stages = [stage for step in steps for stage in step]
+        self._outputs = {name: CollectionDatasets.open(self._spark, root, name, collections) for name, *_ in stages}
+        self._stage_of = {table: stage.name for stage in stages for table in stage.tables or [stage.name]}
         self.rebuilt: dict[str, list[str]] = {}
 
     @property
     def index(self) -> ShardedIndex:
-        return ShardedIndex(self.outputs["index"])
+        return ShardedIndex(self._outputs["index"])
 
     def run(self) -> "IndexBuild":
         """Bring every stage up to date, recording in ``rebuilt`` for which collections it had to run."""
@@ -140,22 +145,20 @@ class IndexBuild:
         collections = self._collections if collections is None else collections
         if table == "captures":
             return self._captures.where(F.col("collection").isin(list(collections)))
-        [output] = [output for output in self.outputs.values() if table in output.tables]
-        return output.only(collections).read(table)
+        return self._outputs[self._stage_of[table]].only(collections).read(table)
 
     def summary(self) -> DataFrame:
         """Each stored table as ``dataset``, its ``row_count``, and whether the last run ``reused`` it."""
         counts = [
-            output.read(table).selectExpr(
-                f"'{table}' AS dataset", "count(*) AS row_count", f"{not self.rebuilt[name]} AS reused"
+            self.read(table).selectExpr(
+                f"'{table}' AS dataset", "count(*) AS row_count", f"{not self.rebuilt[stage]} AS reused"
             )
-            for name, output in self.outputs.items()
-            for table in output.tables
+            for table, stage in self._stage_of.items()
         ]
         return reduce(DataFrame.unionByName, counts)
 
     def _refresh(self, stage: Stage, sources: dict[str, dict[str, Any]]) -> None:
-        datasets = self.outputs[stage.name].members
+        datasets = self._outputs[stage.name].members
         versions = {name: {need: self._version(need, name, sources) for need in stage.needs} for name in datasets}
         stale = [
             name
@@ -165,7 +168,7 @@ class IndexBuild:
         log.info("%s: rebuilding %d of %d collections", stage.name, len(stale), len(datasets))
         if stale:
             try:
-                with self.outputs[stage.name].only(stale).transaction() as output:
+                with self._outputs[stage.name].only(stale).transaction() as output:
                     stage.write(Inputs(partial(self.read, collections=stale), self._rules, self._shards), output)
                     for name in stale:
                         datasets[name].note(inputs=versions[name], version=uuid.uuid4().hex)
@@ -174,8 +177,8 @@ class IndexBuild:
         self.rebuilt[stage.name] = stale
 
     def _version(self, need: str, collection: str, sources: dict[str, dict[str, Any]]) -> Any:
-        if need in self.outputs:
-            return self.outputs[need].members[collection].notes["version"]
+        if need in self._outputs:
+            return self._outputs[need].members[collection].notes["version"]
         return sources[collection][need]
 
     def _source_versions(self) -> dict[str, dict[str, Any]]:

@@ -18,6 +18,7 @@ from crawlframe.sources.datasets import Dataset, Layout
 from crawlframe.sources.tables import empty_table
 
 DEFAULT_SHARDS = 1000
+INDEX_TABLES = ("index_documents", "index_postings")
 
 # Boosts that differ by no more than this are the same boost.
 BOOST_TOLERANCE = 1e-12

@@ -20,6 +20,7 @@ from crawlframe.sources.folders import from_file_name, to_file_name
 from crawlframe.sources.warc import split_records
 from tests.support.archive_files import arc_record, archive, http_response, page_record, sha1_digest, warc_record
 from tests.support.compare import rows
+from tests.support.crawls import delivery, table
 
 PAGE = page_record("http://a.com/", "page")
 
@@ -180,6 +181,16 @@ def test_a_backlog_is_published_in_instalments(spark, odd_dir, tmp_path, monkeyp
     assert rows(store.summary().select("collection", "archive", "documents")) == expected
 
 
+def test_the_records_of_an_outsized_archive_are_spread_over_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(archive_store, "LEAST_BYTES_PER_TASK", 1000)
+    files = [delivery(1, "main", "huge.gz", archive(PAGE) * 400), delivery(2, "main", "small.gz", archive(PAGE))]
+    store = ArchiveStore.inside(Dataset(spark, str(tmp_path)))
+    store.admit(table(spark, "incoming_files", files).selectExpr("*", "bigint(length(content)) AS size_bytes"))
+    store.parse_pending()
+    per_task = [count for _, count in rows(store.read("captures").groupBy("_metadata.file_name").count())]
+    assert sum(per_task) == 401 and max(per_task) < 150
+
+
 def test_declared_digests_of_the_sample_match_the_bodies_read(spark, sample_dir):
     records = read_archive_records(Crawl(spark, sample_dir).deliveries, []).where("record_type = 'response'")
     found = rows(records.select("digest", "length", "payload"))

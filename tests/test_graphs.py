@@ -74,10 +74,11 @@ def test_core_numbers(spark, sample_dir, domain_links):
     assert_same_rows(graphs.domain_core_numbers(spark, sample_dir), plain.partner_rings(set(domain_links)))
 
 
-def test_core_numbers_around_a_hub_and_along_a_tail(spark):
+def test_core_numbers_around_a_hub_and_along_a_long_tail(spark):
     chance = random.Random(0)
     joins = {pair for pair in combinations([f"n{number}" for number in range(40)], 2) if chance.random() < 0.15}
-    joins |= {("hub", f"n{number}") for number in range(90)} | chain("tail", 9) | {("n0", "tail0")}
+    joins |= {("hub", f"n{number}") for number in range(90)} | chain("tail", 300) | {("n0", "tail0")}
+    joins |= chain("ring", 50) | {("ring49", "ring0"), ("ring0", "tail40")}
     arcs = joins | plain.flipped(joins) | {("hub", "one way")}
     assert_same_rows(partner_rings(stored(spark, arcs)), plain.partner_rings(arcs))
 
