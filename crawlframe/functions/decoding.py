@@ -19,13 +19,10 @@ _NOT_CHARSETS = {"charmap", "idna", "punycode", "raw-unicode-escape", "undefined
 def decode_text(payload: Column, content_type: Column | str) -> Column:
     """A body as text in the charset its Content-Type names, else in UTF-8. Bad bytes become U+FFFD.
 
-    Only bodies in rarer charsets or with bad bytes are sent to Python.
+    Spark's ``decode`` knows few charsets and fails on bad bytes, and its test for valid UTF-8 takes
+    longer than the trip to Python.
     """
-    charset = F.regexp_extract(content_type, _CHARSET, 1)
-    is_latin = charset.rlike(r"(?i)\Aiso-8859-1\z")
-    is_utf8 = charset.rlike(r"(?i)\A(?:utf-?8)?\z") & F.is_valid_utf8(payload.cast("string"))
-    other = F.arrow_udf(_decode_batch, "string")(F.when(~(is_latin | is_utf8), payload), charset)
-    return F.coalesce(other, F.when(is_latin, F.decode(payload, "ISO-8859-1")), payload.cast("string"))
+    return F.arrow_udf(_decode_batch, "string")(payload, F.regexp_extract(content_type, _CHARSET, 1))
 
 
 def unescape(text: Column, in_attribute: bool = False) -> Column:

@@ -67,6 +67,12 @@ def text(markup: Column | str) -> Column:
     return F.regexp_replace(markup, _TAG, " ")
 
 
+def metadata_tags(markup: Column | str) -> Column:
+    """Only the ``meta`` and ``base`` tags, so that the next two functions need not read the whole page again."""
+    tags = rf"(?i)\G{_up_to(f'<(?:meta|base){_NAME_END}')}({_TAG})"
+    return F.array_join(F.regexp_extract_all(markup, F.lit(tags)), "")
+
+
 def meta_content(markup: Column | str, name: str) -> Column:
     """The ``content`` of the first ``meta`` element of that name, or an empty string."""
     named = _having("meta", "name") + rf"""\s*+=\s*+(?:"{name}"|'{name}'|{name}[\s>])"""

@@ -54,7 +54,7 @@ def _component(url: Column, name: str) -> Column:
 
 
 def _without_last_segment(path: Column) -> Column:
-    return F.regexp_replace(path, r"/[^/]*+\z", "")
+    return F.left(path, F.length(path) - F.length(F.substring_index(path, "/", -1)) - 1)
 
 
 def _without_dot_segments(path: Column) -> Column:

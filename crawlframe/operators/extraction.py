@@ -52,6 +52,8 @@ def extract_documents(
     body = decode_text(F.when(is_readable, F.col("payload")), "type")
     pages = with_column_once(limit_payloads(records, limits), "_body", body)
     pages = with_column_once(pages, "_markup", markup.visible_markup(_body_of_type(HTML)))
+    if {"keywords", "description", "outlinks"} & set(fields):
+        pages = with_column_once(pages, "_metadata_tags", markup.metadata_tags("_markup"))
     if "boiled" in fields:
         pages = with_column_once(pages, "_main_text", markup.main_text("_markup"))
     if "outlinks" in fields:
@@ -77,7 +79,7 @@ def _field(name: str) -> Column:
         case "title":
             return collapse_space(unescape(markup.title(_body_of_type(HTML))))
         case "keywords" | "description":
-            return collapse_space(unescape(markup.meta_content("_markup", name), in_attribute=True))
+            return collapse_space(unescape(markup.meta_content("_metadata_tags", name), in_attribute=True))
         case "content":
             return collapse_space(F.coalesce(unescape(markup.text("_markup")), _body_of_type(PLAIN_TEXT)))
         case "boiled":
@@ -97,7 +99,7 @@ def _outlinks() -> Column:
 
         return F.zip_with(F.transform(page["hrefs"], trimmed), page["texts"], link)
 
-    declared_base = trimmed(unescape(markup.base_href("_markup"), in_attribute=True))
+    declared_base = trimmed(unescape(markup.base_href("_metadata_tags"), in_attribute=True))
     decoded = F.struct(
         F.when(declared_base != "", declared_base).otherwise(F.col("url")).alias("base"),
         unescape_each(F.col("_anchors.href"), in_attribute=True).alias("hrefs"),

@@ -45,8 +45,11 @@ def term_statistics(captures: DataFrame) -> DataFrame:
     return dictionary.withColumn("idf", idf(found["documents"]))
 
 
-def text_scores(corpus: Corpus, requests: DataFrame) -> DataFrame:
-    """BM25 as ``text_score`` for each request and text that holds any of its terms, and the ``coverage`` of them."""
+def text_scores(corpus: Corpus, requests: DataFrame, among: DataFrame | None = None) -> DataFrame:
+    """BM25 as ``text_score`` for each request and text that holds any of its terms, and the ``coverage`` of them.
+
+    With ``among``, only its ``text_id`` values are scored. Term weights always come from the whole corpus.
+    """
     wanted = request_terms(requests)
     shown = corpus.documents.groupBy("text_id").agg(F.expr("count(*) AS copies"))
     copies = shown.join(corpus.lengths, "text_id", "left")
@@ -59,6 +62,8 @@ def text_scores(corpus: Corpus, requests: DataFrame) -> DataFrame:
     matches = occurrences.join(texts, "text_id")
     frequencies = matches.groupBy("term").agg(F.expr("sum(copies) AS doc_freq"))
     weighted = wanted.join(frequencies, "term").withColumn("idf", idf(found["documents"]))
+    if among is not None:
+        matches = matches.join(among.select("text_id").distinct(), "text_id", "left_semi")
     relative_length = f"tokens / {found['tokens']} * {found['documents']}"
     saturation = f"({K1}D + 1) * tf / (tf + {K1}D * (1 - {B}D + {B}D * {relative_length}))"
     return (
@@ -87,19 +92,15 @@ def judged_pairs(requests: DataFrame, judgments: DataFrame) -> DataFrame:
 def score_judged(corpus: Corpus, requests: DataFrame, judged: DataFrame) -> DataFrame:
     """Add to judged pairs whether the URL ``is_indexed``, and the best scores of its versions, 0 without a match."""
     documents = corpus.documents.select("url", "text_id", "boost")
-    urls = lookup(documents, judged.select("url").distinct(), "url", "left_semi")
-    versions = lookup(urls, judged, "url", "inner")
-    scored = lookup(versions, text_scores(corpus, requests), ["request_id", "text_id"])
-    return (
-        scored.unionByName(judged, allowMissingColumns=True)
-        .groupBy(*judged.columns)
-        .agg(
-            F.expr("count(text_id) > 0 AS is_indexed"),
-            F.expr("nvl(max(text_score), 0) AS text_score"),
-            F.expr("nvl(max(text_score * boost), 0) AS score"),
-            F.expr("nvl(max(coverage), 0) AS coverage"),
-        )
+    versions = materialize(lookup(documents, judged.select("url").distinct(), "url", "left_semi"))
+    matches = lookup(versions, text_scores(corpus, requests, among=versions), "text_id", "inner")
+    best = matches.groupBy("request_id", "url").agg(
+        F.expr("max(text_score) AS text_score"),
+        F.expr("max(text_score * boost) AS score"),
+        F.expr("max(coverage) AS coverage"),
     )
+    marked = lookup(judged, versions.selectExpr("url", "true AS is_indexed").distinct(), "url")
+    return marked.join(best, ["request_id", "url"], "left").fillna(0).fillna(False)
 
 
 def search_quality(corpus: Corpus, requests: DataFrame, judgments: DataFrame, depth: int = PAGE_SIZE) -> DataFrame:

@@ -74,6 +74,7 @@ class Dataset:
         }
         self.notes: dict[str, Any] = manifest.get("notes", {})
         self._in_transaction = False
+        self._last_reads: dict[str, tuple[Table, DataFrame]] = {}
 
     @contextmanager
     def transaction(self) -> Iterator["Dataset"]:
@@ -98,7 +99,11 @@ class Dataset:
 
     def read(self, name: str) -> DataFrame:
         """A table's present rows. Later changes do not affect the returned DataFrame."""
-        return self._read(self.tables[name])
+        table = self.tables[name]
+        # Published folders never change, so a thousand shards need be listed only once.
+        if name not in self._last_reads or self._last_reads[name][0] != table:
+            self._last_reads[name] = table, self._read(table)
+        return self._last_reads[name][1]
 
     def replace(self, name: str, rows: DataFrame, layout: Layout = FLAT) -> None:
         """Make ``rows`` the whole table."""

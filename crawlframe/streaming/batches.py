@@ -37,7 +37,10 @@ def maintain(
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         dataset = Dataset(batch.sparkSession, path)
-        if batch_id <= dataset.notes.get("batch_id", -1):
+        applied = dataset.notes.get("batch_id", -1)
+        if batch_id < applied:
+            raise RuntimeError(f"the checkpoint of {path} is older than its tables")
+        if batch_id == applied:
             # The stream's own state advances only if the batch is computed.
             batch.write.format("noop").mode("append").save()
             return
