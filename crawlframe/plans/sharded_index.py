@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crawlframe.operators.index import index_postings, shard_of_key
+from crawlframe.scaling.joins import matching
 from crawlframe.scaling.parallel import side_by_side, task_count
 from crawlframe.scaling.scratch import materialize_measuring
 from crawlframe.schemas import INDEX_COLUMNS, POSTING_COLUMNS, TEXT_FIELDS, ddl
@@ -75,7 +76,7 @@ class ShardedIndex:
 
     def _changes(self, documents: DataFrame) -> DataFrame:
         """Stored documents are compared by hash, so their text is not shuffled."""
-        stored = self.documents().selectExpr(
+        stored = matching(self.documents(), documents, ["collection", "key"]).selectExpr(
             "collection", "key", "boost AS boost_before", f"{_TEXT_HASH} AS text", f"{_DETAILS_HASH} AS details"
         )
         action = f"""

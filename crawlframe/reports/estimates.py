@@ -10,6 +10,7 @@ from crawlframe.functions.suffixes import SuffixRules
 from crawlframe.operators.captures import drop_failed, with_host
 from crawlframe.operators.extraction import PAYLOAD_LIMITS, PLAIN_TEXT
 from crawlframe.operators.links import cross_domain_links, web_links
+from crawlframe.reports.subtotals import subtotals
 from crawlframe.scaling.parallel import task_count
 
 # 16,384 registers give a standard error of 0.8%. A sketch of few values takes four bytes for each.
@@ -46,7 +47,8 @@ def size_summaries(captures: DataFrame) -> DataFrame:
 def approx_collection_sizes(summaries: DataFrame) -> DataFrame:
     """Distinct counts by collection, by year, by both and in all, from :func:`size_summaries` alone."""
     estimates = [F.expr(f"hll_sketch_estimate(hll_union_agg({name})) AS {name}") for name in _SKETCHED]
-    return summaries.cube("collection", "year").agg(F.expr("sum(capture_rows) AS capture_rows"), *estimates)
+    levels = [["collection", "year"], ["collection"], ["year"]]
+    return subtotals(summaries, levels, F.expr("nvl(sum(capture_rows), 0) AS capture_rows"), *estimates)
 
 
 def approx_length_quantiles(captures: DataFrame, limit: int = PAYLOAD_LIMITS[PLAIN_TEXT]) -> DataFrame:

@@ -7,6 +7,7 @@ from crawlframe.functions.fields import byte_length, capture_year, media_type, o
 from crawlframe.functions.suffixes import SuffixRules
 from crawlframe.operators.captures import drop_failed, keep_dated, timed_fetches, with_site
 from crawlframe.operators.dedup import latest_documents
+from crawlframe.reports.subtotals import subtotals
 from crawlframe.scaling.tops import top_per_group
 
 
@@ -20,15 +21,17 @@ def crawl_report(captures: DataFrame) -> DataFrame:
         "digest",
         F.expr("content != '' AS is_document"),
         F.expr("error_message IS NOT NULL AS failed"),
-        F.zeroifnull(byte_length()).alias("size"),
+        byte_length().alias("size"),
     )
-    return facts.rollup("collection", "year", "media_type").agg(
-        F.expr("count(*) AS capture_rows"),
+    return subtotals(
+        facts,
+        [["collection", "year", "media_type"], ["collection", "year"], ["collection"]],
+        F.expr("count(collection) AS capture_rows"),
         F.expr("count_if(is_document) AS documents"),
         F.expr("count_if(failed) AS failures"),
         F.expr("count(DISTINCT url) AS urls"),
         F.expr("count(DISTINCT digest) AS digests"),
-        F.expr("sum(size) AS total_bytes"),
+        F.expr("nvl(sum(size), 0) AS total_bytes"),
     )
 
 

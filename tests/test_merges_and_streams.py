@@ -2,6 +2,7 @@
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from crawlframe.operators.dedup import dedup_captures
 from crawlframe.plans import merges
@@ -54,6 +55,14 @@ def test_stream_of_keyed_json(spark, odd_dir, tmp_path):
     assert ("{} x",) in quarantined
 
 
+def test_a_stream_whose_checkpoint_is_behind_its_tables_stops(spark, tmp_path):
+    table(spark, "captures", [capture("http://a.com/", "d")]).write.parquet(str(tmp_path / "in"))
+    with Dataset(spark, str(tmp_path / "out")).transaction() as dataset:
+        dataset.note(batch_id=5)
+    with pytest.raises(StreamingQueryException, match="older than its tables"):
+        streams.host_visits(read_table_stream(spark, str(tmp_path / "in"), "captures"), dataset.path)
+
+
 def test_a_late_capture_joins_two_visits(spark, tmp_path):
     (tmp_path / "in").mkdir()
 

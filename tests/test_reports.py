@@ -1,11 +1,13 @@
-"""Cases for the reports that take shortcuts around hot keys, beyond their comparison with SQL."""
+"""Cases for the reports beyond their comparison with SQL, above all for shortcuts around hot keys."""
 
 import random
 from itertools import combinations
 
 import pytest
 
+from crawlframe.reports.estimates import approx_collection_sizes, size_summaries
 from crawlframe.reports.history import link_lifetimes
+from crawlframe.reports.holdings import crawl_report
 from crawlframe.reports.mirrors import candidate_pairs, mirror_domains, rank_by_rarity
 from crawlframe.reports.quality import validate_captures
 from crawlframe.sources.datasets import Dataset
@@ -56,3 +58,9 @@ def test_validation_stores_every_row_once_and_unchanged(spark, odd_dir, tmp_path
     accepted, quarantine = map(Dataset(spark, str(tmp_path)).read, ["accepted", "quarantine"])
     assert_same_rows(accepted.union(quarantine.drop("broken_rules")), captures)
     assert quarantine.where("isnotnull(error_message) != array_contains(broken_rules, 'parse_error')").isEmpty()
+
+
+def test_an_empty_archive_still_has_its_grand_totals(spark):
+    nothing = table(spark, "captures", [])
+    assert rows(crawl_report(nothing)) == [(None, None, None, 0, 0, 0, 0, 0, 0)]
+    assert rows(approx_collection_sizes(size_summaries(nothing))) == [(None, None, 0, 0, 0, 0)]
