@@ -143,7 +143,9 @@ def _merge_dates(captures: DataFrame, dataset: Dataset) -> DataFrame:
 
 
 def _append_unseen(dataset: Dataset, table: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    return dataset.append(table, unseen(rows, dataset.read(table), key) if table in dataset.tables else rows)
+    added = dataset.append(table, unseen(rows, dataset.read(table), key) if table in dataset.tables else rows)
+    dataset.compact(table)
+    return added
 
 
 def _add_counts(dataset: Dataset, table: str, gains: DataFrame, key: str) -> DataFrame:

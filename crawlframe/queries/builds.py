@@ -6,15 +6,12 @@ from pyspark.sql import functions as F
 from crawlframe.plans import merges
 from crawlframe.plans.collection_build import build_collections
 from crawlframe.plans.sharded_index import ShardedIndex
-from crawlframe.queries.crawl import ALL_COLLECTIONS, Crawl, output_dataset, with_joined_dates
+from crawlframe.queries.crawl import ALL_COLLECTIONS, SHARDS_PER_COLLECTION, Crawl, output_dataset, with_joined_dates
 from crawlframe.scaling.joins import join_null_safe
 
 # Captures parsed before this time are the earlier load, and the others are new.
 NEW_SINCE = "2023-01-01 00:00:00Z"
 
-# Any number of tasks can write one shard, so this only sets how finely an index can be served.
-SHARDS_PER_COLLECTION = 8
-
 
 def build_collection(
     spark: SparkSession, data_dir: str, output: str | None = None, shards: int = SHARDS_PER_COLLECTION

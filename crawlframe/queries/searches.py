@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crawlframe.queries.crawl import Crawl
+from crawlframe.plans import sharded_index
+from crawlframe.queries.crawl import SHARDS_PER_COLLECTION, Crawl, output_dataset
 from crawlframe.search import matching, ranking
 from crawlframe.search.corpus import Corpus
 
@@ -18,6 +19,15 @@ def boosted_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking.boosted_search(Corpus.from_captures(crawl.captures, crawl.boosts), crawl.table("search_requests"))
 
 
+def search_stored_index(
+    spark: SparkSession, data_dir: str, output: str | None = None, shards: int = SHARDS_PER_COLLECTION
+) -> DataFrame:
+    """Store the index and answer the searches from its shards alone, which must agree with :func:`boosted_search`."""
+    crawl = Crawl(spark, data_dir)
+    index = sharded_index.write_index(crawl.documents, output_dataset(spark, output), shards)
+    return ranking.boosted_search(Corpus.from_index(index), crawl.table("search_requests"))
+
+
 def phrase_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document that holds a search as an exact phrase."""
     crawl = Crawl(spark, data_dir)

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from crawlframe.sources.folders import Folder
 from crawlframe.sources.tables import empty_table
 
-# How many upserts a table takes before they are folded together.
+# How many folders a table that is written again and again may have before they are merged.
 MAX_LAYERS = 8
 
 
@@ -128,10 +128,20 @@ class Dataset:
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str], layout: Layout = FLAT) -> DataFrame:
         """Like :meth:`append`, but ``rows`` supersede all earlier rows with the same ``key``."""
         stored = self.append(name, rows, layout._replace(key=key))
-        if len(self.tables[name].folders) > MAX_LAYERS:
-            self._fold_layers(name)
+        self.compact(name)
         return stored
 
+    def compact(self, name: str) -> None:
+        """Merge a table's folders if there are many. The first is spared until the rest reach a quarter of its size."""
+        table = self.tables[name]
+        if len(table.folders) <= MAX_LAYERS:
+            return
+        first, *later = map(self._folder.size, table.folders)
+        kept = table.folders[:1] if 4 * sum(later) < first else []
+        rows = self._read(table._replace(folders=table.folders[len(kept) :]))
+        merged = self._write(name, rows.hint("rebalance", *table.layout.partition_by), table.layout)
+        self.tables[name] = table._replace(folders=[*kept, *merged.folders])
+
     def note(self, **values: Any) -> None:
         """Set notes, which must be JSON values."""
         self.notes.update(values)
@@ -178,15 +188,6 @@ class Dataset:
         every_row = reduce(DataFrame.unionByName, layers).alias("old")
         return every_row.join(newest.alias("new"), F.expr(superseded), "left_anti").drop("_layer")
 
-    def _fold_layers(self, name: str) -> None:
-        """Merge a table's upserts. Its first folder is rewritten only once they reach a quarter of its size."""
-        table = self.tables[name]
-        first, *later = map(self._folder.size, table.folders)
-        kept = table.folders[:1] if 4 * sum(later) < first else []
-        rows = self._read(table._replace(folders=table.folders[len(kept) :]))
-        folded = self._write(name, rows.hint("rebalance", *table.layout.partition_by), table.layout)
-        self.tables[name] = table._replace(folders=[*kept, *folded.folders])
-
     def _publish(self) -> None:
         tables = {name: {**table._asdict(), "layout": table.layout._asdict()} for name, table in self.tables.items()}
         draft = f"_versions/draft-{uuid.uuid4().hex}"

@@ -62,6 +62,7 @@ STATEMENTS = {
     reports.link_lifetimes: reports_sql.LINK_LIFETIMES,
     searches.term_statistics: searches_sql.TERM_STATISTICS,
     searches.boosted_search: searches_sql.BOOSTED_SEARCH,
+    searches.search_stored_index: searches_sql.BOOSTED_SEARCH,
     searches.phrase_search: searches_sql.PHRASE_SEARCH,
     searches.search_facets: searches_sql.SEARCH_FACETS,
     searches.search_quality: searches_sql.SEARCH_QUALITY,

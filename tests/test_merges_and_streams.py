@@ -8,6 +8,7 @@ from crawlframe.operators.dedup import dedup_captures
 from crawlframe.plans import merges
 from crawlframe.queries import stages_sql, streams, streams_sql
 from crawlframe.queries.exchange_sql import DECODED_CAPTURES
+from crawlframe.sources import datasets
 from crawlframe.sources.archives import delivery_path
 from crawlframe.sources.datasets import Dataset
 from crawlframe.sources.tables import read_input
@@ -95,6 +96,16 @@ def test_a_merge_writes_only_what_changes(spark, tmp_path):
     assert_same_rows(dataset.read("dedup_captures"), dedup_captures(table(spark, "captures", everything)))
 
 
+def test_many_small_merges_leave_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(datasets, "MAX_LAYERS", 2)
+    dataset, targets = Dataset(spark, str(tmp_path)), [f"http://{name}.org/" for name in "xyz"]
+    for seen in (1, 2, 3):
+        page = capture("http://a.com/", "d", links=targets[:seen])
+        merges.merge_link_graph(table(spark, "captures", [page]), RULES, dataset)
+    assert len(dataset.folders("link_graph")) == 1
+    assert rows(dataset.read("link_graph").select("dest")) == [(target,) for target in targets]
+
+
 def test_merging_the_same_captures_again_changes_nothing(spark, odd_dir, tmp_path):
     captures, dataset = read_input(spark, odd_dir, "captures"), Dataset(spark, str(tmp_path))
     merges.merge_index(captures, RULES, dataset, "all", shards=2)
