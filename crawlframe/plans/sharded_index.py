@@ -18,7 +18,9 @@ from crawlframe.sources.collection_datasets import CollectionDatasets
 from crawlframe.sources.datasets import Dataset, Layout
 from crawlframe.sources.tables import empty_table
 
+# Enough shards for one of them to fit a search server even in a very large collection.
 DEFAULT_SHARDS = 1000
+
 INDEX_TABLES = ("index_documents", "index_postings")
 
 # Boosts that differ by no more than this are the same boost.

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crawlframe.functions.once import with_column_once
+from crawlframe.functions.once import let, with_column_once
 from crawlframe.schemas import CAPTURE_FIELDS, OUTLINKS
 from crawlframe.sources.datasets import Dataset, Table
 from crawlframe.sources.sequence_files import read_pairs, write_pairs
@@ -13,7 +13,7 @@ from crawlframe.sources.sequence_files import read_pairs, write_pairs
 # The one capture field whose JSON member is spelled differently.
 JSON_NAMES = {"error_message": "errorMessage"}
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_error"}
 
 
 def encode_json(rows: DataFrame, key: Column | None = None) -> DataFrame:
@@ -36,23 +36,15 @@ def decode_captures(pairs: DataFrame) -> DataFrame:
     """
     members = {field: JSON_NAMES.get(field, field) for field in CAPTURE_FIELDS}
     scalars = {field: f"_object.{member}" for field, member in members.items() if field != "outlinks"}
-
-    # from_json ignores whatever follows the first value. Parsed inside an array, the value must be
-    # followed directly by a seal that it cannot contain itself: its own hash.
-    seal = "CAST(xxhash64(value) AS string)"
-    sealed = F.expr(f"""concat('[', value, ',{{"_seal":', {seal}, '}}]')""")
-    schema = f"array<struct<{','.join(f'{member}:variant' for member in [*members.values(), '_seal'])}>>"
-    parsed = with_column_once(pairs, "_items", F.from_json(sealed, schema, _STRICT_JSON))
-
     well_formed = " AND ".join(
         [
-            f"size(_items) = 2 AND CAST(get(_items, 1)._seal AS string) = {seal} AND _object IS NOT NULL",
+            "_object IS NOT NULL",
             *[f"NOT {_shape(member)} LIKE ANY ('ARRAY%', 'OBJECT%')" for member in scalars.values()],
             f"{_shape('_object.outlinks')} LIKE ANY ('VOID', 'ARRAY<VOID>', 'ARRAY<OBJECT<%')",
         ]
     )
-    objects = parsed.withColumn("_object", F.get("_items", 0))
-    checked = with_column_once(objects, "corrupt", F.expr(f"({well_formed}) IS NOT TRUE"))
+    objects = with_column_once(pairs, "_object", _whole_object(list(members.values())))
+    checked = with_column_once(objects, "corrupt", F.expr(f"NOT ({well_formed})"))
     return checked.selectExpr(
         "key",
         "corrupt",
@@ -89,5 +81,25 @@ def write_keyed_json(rows: DataFrame, dataset: Dataset, name: str, key: Column |
     return folder
 
 
+def _whole_object(members: Sequence[str]) -> Column:
+    """The ``members`` of ``value`` as variants; null unless it is exactly one valid JSON object.
+
+    ``from_json`` ignores whatever follows the first value. So the value is parsed between two seals
+    that it cannot forge, because they hold its own hash. Syntax errors that the parser recovers
+    from show only in its corrupt-record field.
+    """
+    own_hash = F.expr("string(xxhash64(value))")
+    sealed = F.format_string('{"items":[{"_seal":%1$s},%2$s,{"_seal":%1$s}]}', own_hash, "value")
+    item = ",".join(f"{member}:variant" for member in members)
+    schema = f"items array<struct<_seal:string,{item}>>, _error string"
+
+    def unseal(parsed: Column) -> Column:
+        is_whole = F.isnull(parsed["_error"]) & (F.array_size(parsed["items"]) == 3)
+        before, value, after = (F.get(parsed["items"], place) for place in range(3))
+        return F.when(is_whole & (before["_seal"] == own_hash) & (after["_seal"] == own_hash), value)
+
+    return let(F.from_json(sealed, schema, _STRICT_JSON), unseal)
+
+
 def _shape(member: str) -> str:
     return f"coalesce(schema_of_variant({member}), 'VOID')"

@@ -1,3 +1,5 @@
+"""Whole builds, their restarts and the stored index, on made-up captures."""
+
 import shutil
 from collections import Counter
 from pathlib import Path

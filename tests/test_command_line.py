@@ -1,3 +1,5 @@
+"""The commands end to end, on archives and a suffix list that are made up for the tests."""
+
 from crawlframe.__main__ import main
 from crawlframe.sources.datasets import read_table
 from crawlframe.sources.tables import read_suffix_list

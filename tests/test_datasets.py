@@ -1,3 +1,5 @@
+"""Publishing whole or not at all, and leases."""
+
 import shutil
 import time
 

@@ -91,6 +91,16 @@ def test_huge_and_hostile_pages_are_read_whole(extract):
     assert (long_tag["content"], brackets["content"]) == ("word", "<" * 500_000 + " word")
 
 
+def test_no_garbage_fails_the_job(extract):
+    chance = random.Random(0)
+    scraps = rb"< > </ <! -- = / . ' & # ; ( ) \ 7 F a href main title meta obj endstream BT ET /Title /Filter".split()
+    scraps += [b" ", b"\n", b'"', b"\0", b"\xfe\xff", b"<a href=", b" obj stream\n BT "]
+    types = ["application/pdf", *[f"text/html;charset={name}" for name in ("", "utf-7", "utf-16", "hex", "\0")]]
+    bodies = [(kind, b"%PDF-" + b"".join(chance.choices(scraps, k=60))) for kind in types * 300]
+    found = extract(bodies, lambda records: extraction.extract_pdf_text(extraction.extract_documents(records)))
+    assert len(found) == len(bodies)
+
+
 def test_limiting_twice_equals_limiting_once(spark):
     records = table(spark, "archive_records", [{"type": kind, "payload": "ééé".encode()} for kind in ("a/b", "c/d")])
     once = extraction.limit_payloads(records, {"a/b": 3})

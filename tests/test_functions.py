@@ -1,3 +1,5 @@
+"""Column expressions on single values. Every URL and login here is made up for the tests."""
+
 import random
 from collections import Counter
 from datetime import UTC, datetime

@@ -1,3 +1,5 @@
+"""Graph jobs against their definitions, on the sample crawl and on shapes that are hard for them."""
+
 import random
 from itertools import combinations, pairwise
 

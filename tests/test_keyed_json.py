@@ -1,4 +1,7 @@
+"""SequenceFiles of JSON. The corrupt values are made up for the tests."""
+
 import json
+import random
 from pathlib import Path
 
 import pytest
@@ -9,7 +12,7 @@ from crawlframe.queries.exchange_sql import DECODED_CAPTURES, SOUND_CAPTURES
 from crawlframe.queries.stages_sql import CAPTURE_BOOSTS, DEDUP_CAPTURES, over_captures
 from crawlframe.schemas import CAPTURE_FIELDS
 from crawlframe.sources.datasets import Dataset
-from crawlframe.sources.keyed_json import read_keyed_json, sound_captures
+from crawlframe.sources.keyed_json import decode_captures, read_keyed_json, sound_captures
 from crawlframe.sources.sequence_files import write_pairs
 from crawlframe.sources.tables import read_input
 from tests.support.compare import assert_matches_sql, assert_same_rows, rows, sql_rows
@@ -33,6 +36,25 @@ def test_corrupt_rows_are_flagged_and_quarantined(spark, odd_dir, source, tmp_pa
     assert not {"{}", '{"outlinks": [null]}'} & quarantined
 
 
+def test_mangled_values_are_corrupt_exactly_if_python_finds_them_so(spark):
+    def is_sound(value):
+        try:
+            members = json.loads(value)
+            scalars, links = [members.get(name) for name in ("url", "code")], members.get("outlinks")
+        except (ValueError, AttributeError):
+            return False
+        sound_links = links is None or isinstance(links, list) and all(isinstance(x, dict | None) for x in links)
+        return sound_links and not any(isinstance(scalar, dict | list) for scalar in scalars)
+
+    chance, original = random.Random(0), '{"url": "a\\n", "code": 10, "outlinks": [{"url": "b"}, null], "x": [1]}'
+    values = set()
+    for _ in range(4000):
+        start, insert = chance.randrange(len(original) + 1), chance.choices('{}[]",:\\/ \t0-+.e', k=chance.randrange(3))
+        values.add(original[:start] + "".join(insert) + original[start + chance.randrange(6) :])
+    decoded = decode_captures(spark.createDataFrame([(value, value) for value in values], "key string, value string"))
+    assert dict(rows(decoded.select("key", "corrupt"))) == {value: not is_sound(value) for value in values}
+
+
 @pytest.mark.parametrize("keyed", [True, False])
 def test_exported_captures_read_back_without_loss(spark, odd_dir, tmp_path, keyed):
     captures, dataset = read_input(spark, odd_dir, "captures"), Dataset(spark, str(tmp_path))
