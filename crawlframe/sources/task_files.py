@@ -27,6 +27,12 @@ def open_file(uri: str) -> pa.NativeFile:
     return filesystem.open_input_stream(path, compression=None)
 
 
+def open_seekable(uri: str) -> pa.NativeFile:
+    """Open a file for random access. A mounted one is mapped into memory, so reading copies nothing."""
+    filesystem, path = locate(uri)
+    return pa.memory_map(path) if isinstance(filesystem, fs.LocalFileSystem) else filesystem.open_input_file(path)
+
+
 def file_exists(uri: str) -> bool:
     filesystem, path = locate(uri)
     return filesystem.get_file_info(path).is_file

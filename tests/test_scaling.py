@@ -14,10 +14,12 @@ from crawlframe.operators.index import index_postings
 from crawlframe.operators.links import link_graph
 from crawlframe.queries.crawl import Crawl
 from crawlframe.scaling.joins import lookup, unseen
+from crawlframe.scaling.ordering import KeyRanges, with_running_totals
 from crawlframe.scaling.parallel import side_by_side
 from crawlframe.scaling.scratch import materialize, shared_folder, short_lived_scratch
 from crawlframe.sources.tables import read_input
 from crawlframe.streaming.batches import maintain, read_table_stream
+from tests.support.compare import rows
 from tests.support.crawls import RULES
 
 # Makes a few hundred kilobytes look like a large, skewed table.
@@ -129,3 +131,13 @@ def test_short_lived_scratch_takes_only_its_own_tables_with_it(spark):
         [passing] = side_by_side(spark, lambda: materialize(lasting))
     assert lasting.count() == 3
     assert not any(Path(file.removeprefix("file:")).exists() for file in passing.inputFiles())
+
+
+def test_running_totals_split_a_group_that_holds_most_rows(spark):
+    values = [(None if n % 50 == 0 else "hot" if n % 5 else f"g{n % 7}", n) for n in range(2000)]
+    table = spark.createDataFrame(values, "name string, number bigint")
+    running = with_running_totals(table, ["number"], within=["name"], total=F.col("number"))
+    plain = table.selectExpr("*", "sum(number) OVER (PARTITION BY name ORDER BY number)")
+    assert rows(running) == rows(plain)
+    ranges = table.groupBy(KeyRanges(table, ["name", "number"]).number()).count()
+    assert ranges.selectExpr("max(count)").first()[0] < 200
