@@ -18,9 +18,10 @@ from crawlframe.queries import archives, builds, estimates, exchange, graphs, mo
 from crawlframe.search.corpus import Corpus
 from crawlframe.search.ranking import boosted_search
 from crawlframe.session import cluster_session, local_session
-from crawlframe.sources.archives import drop_folders, scan_archives
 from crawlframe.sources.datasets import write_table
+from crawlframe.sources.drop_folders import drop_folders, scan_archives
 from crawlframe.sources.tables import read_suffix_list
+from crawlframe.streaming.ingest import ingest_to_index
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -36,15 +37,15 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 def build(spark: SparkSession, options: argparse.Namespace) -> None:
     """Admit, parse and index what lies in ROOT/incoming/COLLECTION. A file named noindex there stops after parsing."""
     incoming = f"{options.root}/incoming"
-    build_collections(
-        options.root,
-        drop_folders(spark, incoming),
-        scan_archives(spark, incoming),
-        SuffixRules.from_table(read_suffix_list(spark, options.suffix_list)),
-        names=options.collections or None,
-        parsing=Parsing(PAYLOAD_LIMITS | dict(options.limit), options.pdf),
-        shards=options.shards,
-    )
+    catalogue = drop_folders(spark, incoming)
+    rules = SuffixRules.from_table(read_suffix_list(spark, options.suffix_list))
+    parsing = Parsing(PAYLOAD_LIMITS | dict(options.limit), options.pdf, options.as_sent)
+    settings = {"parsing": parsing, "shards": options.shards}
+    if options.collections:
+        deliveries = scan_archives(spark, incoming)
+        build_collections(options.root, catalogue, deliveries, rules, names=options.collections, **settings)
+    else:
+        ingest_to_index(incoming, options.root, catalogue, rules, **settings)
 
 
 def search(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -92,6 +93,7 @@ def _parser() -> argparse.ArgumentParser:
     commands[build].add_argument("--shards", type=int, default=DEFAULT_SHARDS)
     commands[build].add_argument("--limit", type=_payload_limit, action="append", default=[], metavar="TYPE=BYTES")
     commands[build].add_argument("--pdf", action="store_true", help="index the text of PDF files too")
+    commands[build].add_argument("--as-sent", action="store_true", help="read compressed bodies and inner charsets")
     commands[unused].add_argument("root")
     for name in ("root", "collection", "text"):
         commands[search].add_argument(name)

@@ -1,20 +1,30 @@
-"""Character sets and HTML entities: the two decodings that Spark has no function for."""
+"""Content codings, character sets and HTML entities: the decodings that Spark has no function for."""
 
 import codecs
 import html
 import re
+import zlib
 from html.entities import html5
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from crawlframe.schemas import MAX_PAYLOAD
+
 _CHARSET = r"""(?i);\s*charset\s*=\s*["']?\s*([^\s;"']*)"""
 _ENTITY = re.compile(r"&(?:#[0-9]+|#[xX][0-9A-Fa-f]+|[A-Za-z][A-Za-z0-9]*)[;=]?")
 
 # Python codecs that are not character sets.
 _NOT_CHARSETS = {"charmap", "idna", "punycode", "raw-unicode-escape", "undefined", "unicode-escape"}
 
+# Byte-order marks, and the codecs that drop them.
+_MARKS = {codecs.BOM_UTF8: "utf-8-sig", codecs.BOM_UTF16_BE: "utf-16", codecs.BOM_UTF16_LE: "utf-16"}
+
+# No piece of this size inflates to more than about 16 MiB.
+_COMPRESSED_PIECE = 1 << 14
+_GZIP = 16 + zlib.MAX_WBITS
+
 
 def decode_text(payload: Column, content_type: Column | str) -> Column:
     """A body as text in the charset its Content-Type names, else in UTF-8. Bad bytes become U+FFFD.
@@ -25,6 +35,56 @@ def decode_text(payload: Column, content_type: Column | str) -> Column:
     return F.arrow_udf(_decode_batch, "string")(payload, F.regexp_extract(content_type, _CHARSET, 1))
 
 
+def decompress(payload: Column, content_encoding: Column | str, limit: Column) -> Column:
+    """A body with its Content-Encoding undone, as ``(payload, error)``. It is checked whole, then cut to ``limit``."""
+    result = pa.struct({"payload": pa.binary(), "error": pa.string()})
+
+    def attempt(body: bytes | None, header: str | None, keep: int | None) -> dict:
+        try:
+            return {} if body is None else {"payload": _decompress(body, header or "", keep)}
+        except (ValueError, zlib.error) as error:
+            return {"error": f"undecodable body: {error}"}
+
+    @F.arrow_udf("payload binary, error string")
+    def decompress_bodies(bodies: pa.Array, headers: pa.Array, limits: pa.Array) -> pa.Array:
+        return pa.array(list(map(attempt, bodies.to_pylist(), headers.to_pylist(), limits.to_pylist())), result)
+
+    return decompress_bodies(payload, content_encoding, limit)
+
+
+def inflate(data: bytes, wbits: int, keep: int | None = None) -> tuple[bytes, bytes]:
+    """The first ``keep`` bytes, or all, of one whole and sound compressed stream, and the bytes after it."""
+    inflater, kept = zlib.decompressobj(wbits), bytearray()
+    for start in range(0, len(data), _COMPRESSED_PIECE):
+        kept += inflater.decompress(data[start : start + _COMPRESSED_PIECE])
+        if keep is not None:
+            del kept[keep:]
+        if len(kept) > MAX_PAYLOAD:
+            raise ValueError("it inflates beyond what fits a row")
+        if inflater.eof:
+            return bytes(kept), inflater.unused_data + data[start + _COMPRESSED_PIECE :]
+    raise ValueError("compressed data is cut off")
+
+
+def decode_declared(payload: Column, content_type: Column | str, meta_charsets: Column) -> Column:
+    """A body as ``(text, charset_from)``, by the first known charset of ``bom``, ``header``, ``meta``, ``default``."""
+    result = pa.struct({"text": pa.string(), "charset_from": pa.string()})
+
+    def decode(body: bytes | None, header: str | None, metas: list[str] | None) -> tuple[bytes, str] | None:
+        if body is None:
+            return None
+        labels = [("bom", codec) for mark, codec in _MARKS.items() if body.startswith(mark)]
+        labels += [("header", header), *[("meta", label) for label in metas or ()], ("default", "utf-8")]
+        source, charset = next((source, label) for source, label in labels if _is_charset(label))
+        return _to_utf8(body, charset), source
+
+    @F.arrow_udf("text string, charset_from string")
+    def decode_bodies(bodies: pa.Array, headers: pa.Array, metas: pa.Array) -> pa.Array:
+        return pa.array(list(map(decode, bodies.to_pylist(), headers.to_pylist(), metas.to_pylist())), result)
+
+    return decode_bodies(payload, F.regexp_extract(content_type, _CHARSET, 1), meta_charsets)
+
+
 def unescape(text: Column, in_attribute: bool = False) -> Column:
     """Decode the named and numeric entities of HTML text."""
 
@@ -50,12 +110,32 @@ def _decode_batch(payloads: pa.Array, charsets: pa.Array) -> pa.Array:
     return pa.array(texts, pa.string())
 
 
-def _to_utf8(payload: bytes, charset: str) -> bytes:
+def _is_charset(label: str | None) -> bool:
     try:
-        text = payload.decode("utf-8" if codecs.lookup(charset).name in _NOT_CHARSETS else charset, "replace")
+        return codecs.lookup(label or "").name not in _NOT_CHARSETS and bool(b"text".decode(label, "replace"))
     except (LookupError, ValueError):
-        text = payload.decode("utf-8", "replace")
-    return text.encode("utf-8", "replace")
+        return False
+
+
+def _to_utf8(payload: bytes, charset: str) -> bytes:
+    return payload.decode(charset if _is_charset(charset) else "utf-8", "replace").encode("utf-8", "replace")
+
+
+def _decompress(body: bytes, header: str, keep: int | None) -> bytes:
+    codings = [coding for name in header.lower().split(",") if (coding := name.strip()) not in ("", "identity")]
+    while codings:
+        coding = codings.pop()
+        if coding not in ("gzip", "x-gzip", "deflate"):
+            raise ValueError(f"unknown coding {coding!r}")
+        has_zlib_header = len(body) > 1 and body[0] & 0x8F == 8 and int.from_bytes(body[:2]) % 31 == 0
+        wbits = _GZIP if coding != "deflate" else zlib.MAX_WBITS if has_zlib_header else -zlib.MAX_WBITS
+        limit = None if codings else keep
+        body, rest = inflate(body, wbits, limit)
+        while rest := rest.lstrip(b"\0"):
+            member, rest = inflate(rest, _GZIP, limit)
+            if wbits != _GZIP or len(body := (body + member)[:limit]) > MAX_PAYLOAD:
+                raise ValueError("too much follows the compressed data")
+    return body[:keep]
 
 
 def _unescape_batch(texts: pa.Array, in_attribute: bool) -> pa.Array:

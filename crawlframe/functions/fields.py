@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from crawlframe.functions.text import lower_case
+
 # Start and width of year, month, day, hour, minute and second in yyyyMMddHHmmss.
 _DATE_PARTS = ((1, 4), (5, 2), (7, 2), (9, 2), (11, 2), (13, 2))
 
@@ -12,7 +14,8 @@ _DATE_SHAPE = r"\A(?!0000)[0-9]{12}[0-5][0-9]\z"
 
 def capture_time(date: str = "date") -> Column:
     """The instant that a ``yyyyMMddHHmmss`` column names in UTC, whatever the session's time zone."""
-    return F.expr(_capture_time_sql(date))
+    parts = ", ".join(f"try_cast(substr({date}, {start}, {width}) AS int)" for start, width in _DATE_PARTS)
+    return F.expr(f"if({date} RLIKE r'{_DATE_SHAPE}', try_make_timestamp_ltz({parts}, 'UTC'), NULL)")
 
 
 def capture_seconds(date: str = "date") -> Column:
@@ -30,12 +33,6 @@ def capture_year(date: str = "date") -> Column:
     return F.when(has_valid_date(date), F.substring(date, 1, 4))
 
 
-def valid_years(dates: str) -> Column:
-    """The distinct years of the valid dates in an array."""
-    valid = F.expr(f"filter({dates}, date -> {_capture_time_sql('date')} IS NOT NULL)")
-    return F.array_distinct(F.transform(valid, lambda date: F.substring(date, 1, 4)))
-
-
 def byte_length(length: str = "length") -> Column:
     """A declared length as a number, if it is 1 to 12 digits."""
     return F.when(F.regexp_like(length, F.lit(r"\A[0-9]{1,12}\z")), F.expr(f"try_cast({length} AS bigint)"))
@@ -53,7 +50,7 @@ def is_http_error(code: str = "code") -> Column:
 
 def media_type(content_type: str = "type") -> Column:
     """A Content-Type in lower case and without parameters; null if that leaves nothing."""
-    return F.expr(f"nullif(lower(trim(substring_index({content_type}, ';', 1))), '')")
+    return F.nullif(lower_case(F.trim(F.substring_index(content_type, ";", 1))), F.lit(""))
 
 
 def or_unknown(value: Column | str) -> Column:
@@ -64,8 +61,3 @@ def or_unknown(value: Column | str) -> Column:
 def capture_key() -> Column:
     """URL, a space and digest: the identity of one version of a page. Null if either is."""
     return F.concat("url", F.lit(" "), "digest")
-
-
-def _capture_time_sql(date: str) -> str:
-    parts = ", ".join(f"try_cast(substr({date}, {start}, {width}) AS int)" for start, width in _DATE_PARTS)
-    return f"if({date} RLIKE r'{_DATE_SHAPE}', try_make_timestamp_ltz({parts}, 'UTC'), NULL)"

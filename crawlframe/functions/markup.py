@@ -13,11 +13,14 @@ from crawlframe.functions.once import let
 MAIN_ELEMENTS = ("article", "main")
 BOILERPLATE_ELEMENTS = ("nav", "header", "footer", "aside")
 
+# A fold copies its state at every step, so a page's tags are folded in blocks of this many.
+_TAGS_PER_BLOCK = 1024
+
 # Spelled out because Java tests a class of single characters much faster than one that holds \s.
 _SPACE = r" \t\n\f\r"
 
 _NAME_END = rf"(?=[{_SPACE}/>])"
-_ATTRIBUTES = r"""(?:[^>=]+|=\s*(?:"[^"]*"|'[^']*')?)*+"""
+_ATTRIBUTES = rf"""(?:[^>=]+|=\s*(?:"[^"]*"|'[^']*'|[^{_SPACE}>]*))*+"""
 _TAG = rf"</?[a-zA-Z]{_ATTRIBUTES}>?+"
 _COMMENT = r"<!--(?:-?>|(?:[^-]+|-(?!-!?>))*+(?:--!?>)?+)|<[!?][^>]*+>?+"
 _ATTRIBUTE = rf"""[^{_SPACE}/>][^{_SPACE}/>=]*(?:\s*=\s*(?:"[^"]*"|'[^']*'|[^{_SPACE}>]*))?"""
@@ -44,11 +47,28 @@ def _having(element: str, attribute: str) -> str:
     return rf"<{element}{_NAME_END}(?:{gap}(?!{name}){_ATTRIBUTE})*+{gap}{name}"
 
 
+def _before(element: str) -> str:
+    """A whole page's text, tags, comments, scripts and styles up to the next opening tag of an element."""
+    code = "|".join(_opening(name) + _raw_text(name) for name in ("script", "style"))
+    return _up_to(_opening(element), skipping=f"{code}|{_TAG}|{_COMMENT}")
+
+
 def title(html: Column | str) -> Column:
     """The text of a page's first ``title`` element, or an empty string."""
-    code = "|".join(_opening(element) + _raw_text(element) for element in ("script", "style"))
-    before = _up_to(_opening("title"), skipping=f"{code}|{_TAG}|{_COMMENT}")
-    return F.regexp_extract(html, rf"(?i)\A{before}{_opening('title')}({_raw_text('title')})", 1)
+    return F.regexp_extract(html, rf"(?i)\A{_before('title')}{_opening('title')}({_raw_text('title')})", 1)
+
+
+def meta_charsets(html: Column | str) -> Column:
+    """For each ``meta`` element of a page, the charset that it declares, or an empty string."""
+    equivalent = _having("meta", "http-equiv") + r"""\s*+=\s*+["']?\s*+content-type"""
+
+    def declared(tag: Column) -> Column:
+        names = ("charset", "content")
+        own, content = (F.regexp_extract(tag, rf"(?i)\A{_having('meta', name)}{_VALUE}", 1) for name in names)
+        named = F.regexp_extract(content, r"""(?i)charset\s*+=\s*+["']?\s*+([^\s;"']*+)""", 1)
+        return F.when((own == "") & tag.rlike(rf"(?i)\A{equivalent}"), named).otherwise(F.btrim(own, F.lit(" /")))
+
+    return F.transform(F.regexp_extract_all(html, F.lit(rf"(?i)\G{_before('meta')}({_TAG})")), declared)
 
 
 def visible_markup(html: Column | str) -> Column:
@@ -59,7 +79,9 @@ def visible_markup(html: Column | str) -> Column:
     """
     hidden = f"({_opening('(script|style|title)')})" + _raw_text(r"\2")
     whole, bare = f"({_opening('(?:a|base|meta)')})", rf"(</?[a-z][^{_SPACE}/>=]*+){_ATTRIBUTES}(>?)"
-    return F.regexp_replace(html, rf"(?i)(?=<)(?:{hidden}|{whole}|{bare}|{_COMMENT})", "$1$3$4$5")
+    # A stray bracket must not form a tag with what follows a comment.
+    escaped = F.regexp_replace(html, "<(?=/?<[!?])", "&lt;")
+    return F.regexp_replace(escaped, rf"(?i)(?=<)(?:{hidden}|{whole}|{bare}|{_COMMENT})", "$1$3$4$5")
 
 
 def text(markup: Column | str) -> Column:
@@ -126,9 +148,18 @@ def _sections(markup: Column | str, elements: tuple[str, ...], inside: bool) ->
         return F.struct(depths.alias("depths"), F.concat(state["marks"], mark).alias("marks"))
 
     def keep_wanted(pieces: Column) -> Column:
-        start = F.struct(F.array_repeat(F.lit(0), len(elements)).alias("depths"), F.lit("").alias("marks"))
-        marks = F.split(F.aggregate(F.transform(pieces, leading_tag), start, visit)["marks"], "")
-        wanted = "1" if inside else "0"
+        def visit_block(state: Column, first: Column) -> Column:
+            def after(block: Column) -> Column:
+                return block.withField("marks", F.array_append(state["marks"], block["marks"]))
+
+            places = F.sequence(first, F.least(first + _TAGS_PER_BLOCK, F.size(pieces)) - 1)
+            start = F.struct(state["depths"].alias("depths"), F.lit("").alias("marks"))
+            tags = F.transform(places, lambda place: leading_tag(F.get(pieces, place)))
+            return F.aggregate(tags, start, visit, after)
+
+        closed = F.expr(f"struct(array_repeat(0, {len(elements)}) AS depths, array('') AS marks)")
+        blocks = F.aggregate(F.sequence(F.lit(0), F.size(pieces) - 1, F.lit(_TAGS_PER_BLOCK)), closed, visit_block)
+        marks, wanted = F.split(F.array_join(blocks["marks"], ""), ""), "1" if inside else "0"
         return F.array_join(F.zip_with(pieces, marks, lambda piece, mark: F.when(mark == wanted, piece)), "")
 
     return let(F.regexp_extract_all(markup, F.lit(rf"(?i)(?:{_TAG})?+{_up_to(boundary)}"), 0), keep_wanted)

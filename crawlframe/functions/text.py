@@ -10,6 +10,11 @@ ASCII_SPACE = " \t\n\f\r"
 _TERM = r"[\p{L}\p{N}]+"
 
 
+def lower_case(text: Column | str) -> Column:
+    """Lower case by Unicode's own rules. Plain ``lower`` follows the JVM's locale, where I may become dotless."""
+    return F.lower(F.collate(text, "UNICODE")).cast("binary").cast("string")
+
+
 def collapse_space(text: Column | str) -> Column:
     """Turn runs of ASCII white space into one space and trim the ends; null if nothing is left."""
     collapsed = F.trim(F.regexp_replace(text, rf"[{ASCII_SPACE}]{{2,}}+|[\t\n\f\r]", " "))
@@ -18,7 +23,12 @@ def collapse_space(text: Column | str) -> Column:
 
 def terms(text: Column | str) -> Column:
     """The runs of Unicode letters and numbers in a text, in order, each lower-cased."""
-    return F.transform(F.regexp_extract_all(text, F.lit(_TERM), 0), lambda term: F.lower(term))
+    return F.transform(F.regexp_extract_all(text, F.lit(_TERM), 0), lower_case)
+
+
+def token_count(text: Column | str) -> Column:
+    """How many :func:`terms` a text has."""
+    return F.regexp_count(text, F.lit(_TERM)).cast("bigint")
 
 
 def count_terms(words: Column | str) -> Column:

@@ -4,9 +4,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from crawlframe.functions.once import let
+from crawlframe.functions.text import lower_case
 
 _SCHEME = r"\A[A-Za-z][A-Za-z0-9+.-]*+:"
 _HOST = _SCHEME + r"//(?:[^/?#@]*+@)*+(\[[^\]/?#]*+\]|[^/?#:]*+)"
+_TAIL = r"://[^/?#]*+([^#]*+)"
 
 # The dot stops at LF, CR, U+0085, U+2028 and U+2029, and is many times faster than a class of these.
 _HTTP_ON_ONE_LINE = r"(?i)\Ahttps?://.*+\z"
@@ -18,7 +20,7 @@ _COMPONENT_NAMES = ("scheme", "authority", "path", "query", "fragment")
 
 def host_of(url: Column | str) -> Column:
     """The lower-cased host without user information and port, or null if the URL has none."""
-    return F.nullif(F.lower(F.regexp_extract(url, _HOST, 1)), F.lit(""))
+    return F.nullif(lower_case(F.regexp_extract(url, _HOST, 1)), F.lit(""))
 
 
 def is_http_url(url: Column | str) -> Column:
@@ -28,25 +30,36 @@ def is_http_url(url: Column | str) -> Column:
 
 def normal_form(url: Column | str, host: Column | str) -> Column:
     """Host, path and query without trailing slashes: what the spellings of one page have in common."""
-    tail = F.regexp_extract(url, r"://[^/?#]*+([^#]*+)", 1)
-    return F.concat(host, F.rtrim(tail, F.lit("/")))
+    return F.concat(host, F.rtrim(F.regexp_extract(url, _TAIL, 1), F.lit("/")))
+
+
+def sort_key(url: Column | str) -> Column:
+    """``org,example,www)/path?query``, under which a site's pages sort together; null without a host."""
+    labels = F.array_join(F.reverse(F.split(host_of(url), r"\.")), ",")
+    return F.concat(labels, F.lit(")"), F.regexp_extract(url, _TAIL, 1))
+
+
+def split_base(base: Column) -> Column:
+    """The parts of a page's URL that its links need, to be worked out once for all of them; null without a host."""
+    parts = [_component(base, name).alias(name) for name in _COMPONENT_NAMES]
+    return F.when(host_of(base).isNotNull(), F.struct(*parts))
 
 
 def resolve_url(base: Column, link: Column) -> Column:
-    """Make ``link`` absolute by RFC 3986. It stays as written if it has a scheme or ``base`` has no host."""
+    """Make ``link`` absolute by RFC 3986. It stays as written if it has a scheme or :func:`split_base` gave null."""
     authority, path, query = (_component(link, name) for name in ("authority", "path", "query"))
-    base_path = _component(base, "path")
+    base_path = base["path"]
     beside_base = F.concat(_without_last_segment(base_path), F.lit("/"), path)
     same_document = link.rlike(r"\A(?:[?#]|\z)")
     full_path = let(F.when(link.startswith("/"), path).otherwise(beside_base), _without_dot_segments)
     absolute = F.concat(
-        _component(base, "scheme"),
-        F.when(link.startswith("//"), authority).otherwise(_component(base, "authority")),
+        base["scheme"],
+        F.when(link.startswith("//"), authority).otherwise(base["authority"]),
         F.when(same_document, base_path).otherwise(full_path),
-        F.when(same_document & ~link.startswith("?"), _component(base, "query")).otherwise(query),
+        F.when(same_document & ~link.startswith("?"), base["query"]).otherwise(query),
         _component(link, "fragment"),
     )
-    return F.when(link.rlike(_SCHEME) | host_of(base).isNull(), link).otherwise(absolute)
+    return F.when(link.rlike(_SCHEME) | base.isNull(), link).otherwise(absolute)
 
 
 def _component(url: Column, name: str) -> Column:

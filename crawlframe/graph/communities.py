@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from crawlframe.graph.arcs import both_ways, contract, flatten_levels, name_groups
 from crawlframe.scaling.joins import lookup
-from crawlframe.scaling.scratch import materialize, materialize_measuring
+from crawlframe.scaling.scratch import materialize, materialize_measuring, release
 
 MAX_SWEEPS = 8
 
@@ -18,18 +18,18 @@ MIN_GAIN = 0.004
 _MOVING_PERCENT = 50
 
 
-def communities(arcs: DataFrame) -> DataFrame:
+def communities(arcs: DataFrame, max_sweeps: int = MAX_SWEEPS) -> DataFrame:
     """Each node with its number of ``neighbours``, its ``community`` and the ``community_size``.
 
     Nodes move to the neighbouring community that raises modularity most. Communities then become
     the nodes of a smaller graph, until that no longer pays. Hashes stand in for chance, so the
-    same graph always gives the same communities.
+    same graph always gives the same communities. Nodes move at most ``max_sweeps`` times on each level.
     """
     graph, found = materialize_measuring(both_ways(arcs).withColumn("weight", F.expr("1L")), total=F.count("*"))
     neighbours = graph.groupBy(F.expr("src AS node")).agg(F.expr("count(*) AS neighbours"))
     levels = []
     for level in count():
-        labels, gain = _move_nodes(graph, max(found["total"], 1), level)
+        labels, gain = _move_nodes(graph, max(found["total"], 1), level, max_sweeps)
         levels.append(labels)
         if gain < MIN_GAIN:
             break
@@ -37,11 +37,11 @@ def communities(arcs: DataFrame) -> DataFrame:
     return neighbours.join(name_groups(materialize(flatten_levels(levels)), "community"), "node")
 
 
-def _move_nodes(graph: DataFrame, total: int, level: int) -> tuple[DataFrame, float]:
+def _move_nodes(graph: DataFrame, total: int, level: int, max_sweeps: int) -> tuple[DataFrame, float]:
     """The best labels found on one level, and the modularity that they add."""
     alone = graph.groupBy(F.expr("src AS node")).agg(F.expr("sum(weight) AS degree")).selectExpr("*", "node AS label")
     labels, scores = materialize(alone), []
-    for sweep in range(MAX_SWEEPS + 1):
+    for sweep in range(max_sweeps + 1):
         # A sweep also measures the labels that it starts from, relative to every node being alone.
         moved = _sweep(graph, labels, total, seed=f"{level}.{sweep}")
         proposed, found = materialize_measuring(moved, gain=F.expr(f"nvl(sum(present_gain), 0) / {total}"))
@@ -50,6 +50,7 @@ def _move_nodes(graph: DataFrame, total: int, level: int) -> tuple[DataFrame, fl
             break
         labels = proposed
     gain, labels = max(scores, key=lambda scored: round(scored[0], 9))
+    release(*{proposed, *[tried for _, tried in scores]} - {labels})
     return labels, gain
 
 

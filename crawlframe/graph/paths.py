@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crawlframe.scaling.joins import lookup
-from crawlframe.scaling.scratch import materialize, materialize_measuring
+from crawlframe.scaling.scratch import materialize, materialize_measuring, release
 
 # Steps that run as one Spark query before the labels are stored and checked. Many searches are short.
 _FIRST_STEPS = 4
@@ -23,12 +23,15 @@ def nearest_origins(starts: DataFrame, arcs: DataFrame, arc_length: int = 1) ->
     moves = materialize(moves_along(arcs, starts, arc_length))
     labels = starts.selectExpr("node", "0 AS distance", "origin", "true AS fresh")
     for query in count():
-        advanced = advance(labels, moves, _LATER_STEPS if query else _FIRST_STEPS)
+        earlier, advanced = labels, advance(labels, moves, _LATER_STEPS if query else _FIRST_STEPS)
         labels, found = materialize_measuring(advanced, fresh=F.count_if("fresh"))
+        release(earlier)
         if not found["fresh"]:
             break
         if query:
-            moves = materialize(_shorten_chains(moves, labels))
+            earlier, moves = moves, materialize(_shorten_chains(moves, labels))
+            release(earlier)
+    release(moves)
     return labels.drop("fresh")
 
 
@@ -61,12 +64,13 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
     paths, found = materialize_measuring(first, unfinished=unfinished)
     before = None
     while found["unfinished"] not in (0, before):
-        before = found["unfinished"]
+        earlier, before = paths, found["unfinished"]
         onward = paths.selectExpr("node AS target", "struct(target, hops, ended) AS rest")
         doubled = lookup(paths.where("NOT ended"), onward, "target", "inner").selectExpr(
             "node", "rest.target", "hops + rest.hops AS hops", "rest.ended"
         )
         paths, found = materialize_measuring(doubled.union(paths.where("ended")), unfinished=unfinished)
+        release(earlier)
     return paths.selectExpr("node", "if(ended, target, NULL) AS target", "CAST(if(ended, hops, NULL) AS int) AS hops")
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from crawlframe.graph.arcs import degrees
 from crawlframe.scaling.joins import lookup
-from crawlframe.scaling.scratch import materialize, materialize_measuring
+from crawlframe.scaling.scratch import materialize, materialize_measuring, release
 
 DAMPING = 0.85
 ITERATIONS_PER_QUERY = 8
@@ -37,9 +37,11 @@ def page_rank(edges: DataFrame, damping: float = DAMPING, tolerance: float = 1e-
         "node", f"score / (1 - {decay}) AS score", f"(residual - {decay}) / (1 - {decay}) AS residual"
     )
     while True:
+        earlier = scores
         for _ in range(ITERATIONS_PER_QUERY):
             scores = _spread(scores, inner, base)
         scores, found = materialize_measuring(scores, residual=F.expr("nvl(max(abs(residual)), 0)"))
+        release(earlier)
         if found["residual"] <= tolerance / (2 + tolerance):
             break
 

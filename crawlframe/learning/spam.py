@@ -63,6 +63,7 @@ def _link_features(arcs: DataFrame) -> DataFrame:
 def _vocabularies(captures: DataFrame, rules: SuffixRules) -> DataFrame:
     """The hashed terms that each domain uses anywhere."""
     documents = drop_hostless(with_site(keep_documents(drop_failed(captures)), rules))
-    used = documents.select("domain", F.explode(terms(F.concat_ws(" ", "title", "content"))).alias("term"))
+    vocabulary = F.array_distinct(terms(F.concat_ws(" ", "title", "content")))
+    used = documents.select("domain", F.explode(vocabulary).alias("term"))
     hashed = used.selectExpr("domain", f"pmod(hash(term), {TERM_FEATURES}) AS feature").distinct()
     return hashed.groupBy("domain").agg(F.expr("collect_list(feature) AS vocabulary"))

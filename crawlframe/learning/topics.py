@@ -21,11 +21,13 @@ LABEL_TERMS = 5
 _LEAST_WEIGHT = 1e-6
 
 
-def document_topics(captures: DataFrame, topics: int = 12, seed: int = 0) -> DataFrame:
+def document_topics(
+    captures: DataFrame, topics: int = 12, seed: int = 0, iterations: int = MAX_ITERATIONS
+) -> DataFrame:
     """The ``topic`` of each distinct document that has a term, with the topic's heaviest terms as its label."""
     split = latest_documents(captures, last_field="content").select("digest", terms("content").alias("terms"))
     stored, found = materialize_measuring(split, documents=F.expr("count_if(size(terms) > 0)"))
-    clustered = _with_topic(stored.where("size(terms) > 0"), found["documents"], topics, seed)
+    clustered = _with_topic(stored.where("size(terms) > 0"), found["documents"], topics, seed, iterations)
     counted = clustered.withColumns({"token_count": F.expr("bigint(size(terms))"), "counts": count_terms("terms")})
     documents = materialize(counted.select("digest", "token_count", "topic", "counts"))
     # There is one label per topic.
@@ -33,14 +35,14 @@ def document_topics(captures: DataFrame, topics: int = 12, seed: int = 0) -> Dat
     return documents.join(labels, "topic").select("digest", "token_count", "topic", "topic_terms")
 
 
-def _with_topic(documents: DataFrame, count: int, topics: int, seed: int) -> DataFrame:
+def _with_topic(documents: DataFrame, count: int, topics: int, seed: int, iterations: int) -> DataFrame:
     if not count:
         return documents.withColumn("topic", F.lit(0))
     counted = HashingTF(inputCol="terms", outputCol="tf", numFeatures=TERM_FEATURES).transform(documents)
     rarity = IDF(inputCol="tf").fit(counted).idf + _LEAST_WEIGHT
     weighted = ElementwiseProduct(scalingVec=rarity, inputCol="tf", outputCol="tf_idf").transform(counted)
     vectors = Normalizer(inputCol="tf_idf", outputCol="features").transform(weighted)
-    learner = KMeans(k=topics, seed=seed, distanceMeasure="cosine", maxIter=MAX_ITERATIONS, predictionCol="topic")
+    learner = KMeans(k=topics, seed=seed, distanceMeasure="cosine", maxIter=iterations, predictionCol="topic")
     return fit(learner, in_fixed_order(vectors.select("digest", "features"), ["digest"], count)).transform(vectors)
 
 

@@ -41,17 +41,19 @@ def fit(learner: Estimator, training: DataFrame) -> Model:
     return model
 
 
-def with_probability(rows: DataFrame, key: Sequence[str], label: str, score: str, penalty: float) -> DataFrame:
+def with_probability(
+    rows: DataFrame, key: Sequence[str], label: str, score: str, penalty: float, iterations: int = 25
+) -> DataFrame:
     """Add ``score``: how likely the SQL condition ``label`` is, by logistic regression on ``features``.
 
     Only rows whose ``split`` is ``train`` are learned from. If they do not show both outcomes,
-    every row gets their smoothed share.
+    every row gets their smoothed share. Fitting stops after ``iterations`` steps at the latest.
     """
     rows, training, found = _prepared(rows, key, label)
     if found["total"] in (0, found["rows"]):
         return rows.withColumn(score, F.lit((found["total"] + 1) / (found["rows"] + 2)))
-    learner = LogisticRegression(labelCol="_target", regParam=penalty, standardization=False, maxIter=25, tol=1e-4)
-    scored = fit(learner, training).transform(rows)
+    learner = LogisticRegression(labelCol="_target", regParam=penalty, standardization=False, tol=1e-4)
+    scored = fit(learner.setMaxIter(iterations), training).transform(rows)
     return scored.withColumn(score, F.round(F.get(vector_to_array(F.col("probability")), 1), SCORE_DECIMALS))
 
 

@@ -25,15 +25,14 @@ def candidate_documents(captures: DataFrame, by: Sequence[str] = ()) -> DataFram
     return truncate_text(documents.select(*by, "digest", "url", "date", *DOCUMENT_FIELDS))
 
 
-def keep_latest(candidates: DataFrame, by: Sequence[str] = (), then_by: Sequence[str] = ()) -> DataFrame:
+def keep_latest(candidates: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each digest's candidate with the greatest date string.
 
-    Ties go to the least URL, then the least document fields, then the least ``then_by``, so a
-    retried task picks the same winner. A stock error page with a billion copies sends one row per
-    map task through the shuffle.
+    Ties go to the least URL, then the least document fields, so a retried task picks the same
+    winner. A stock error page with a billion copies sends one row per map task through the shuffle.
     """
     fields = [field for field in DOCUMENT_FIELDS if field in candidates.columns]
-    ties = [F.asc_nulls_last(column) for column in ("url", *fields, *then_by)]
+    ties = [F.asc_nulls_last(column) for column in ("url", *fields)]
     return top_per_group(candidates, [*by, "digest"], [F.desc_nulls_last("date"), *ties], 1).drop("position")
 
 

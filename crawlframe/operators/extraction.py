@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crawlframe.functions import markup
-from crawlframe.functions.decoding import decode_text, unescape, unescape_each
+from crawlframe.functions.decoding import decode_declared, decode_text, decompress, unescape, unescape_each
 from crawlframe.functions.fields import media_type
 from crawlframe.functions.once import let, with_column_once
-from crawlframe.functions.pdf import pdf_source, pdf_text, pdf_title
+from crawlframe.functions.pdf import read_pdf
 from crawlframe.functions.text import ASCII_SPACE, collapse_space
-from crawlframe.functions.urls import resolve_url
+from crawlframe.functions.urls import resolve_url, split_base
 from crawlframe.schemas import TEXT_FIELDS
 
 HTML = "text/html"
@@ -26,9 +26,7 @@ PAYLOAD_LIMITS = {PLAIN_TEXT: 10_000_000}
 
 def limit_payloads(records: DataFrame, limits: Mapping[str, int] = PAYLOAD_LIMITS) -> DataFrame:
     """Cut each ``payload`` to the limit of its ``media_type``, and say whether it was ``truncated``."""
-    limit = F.lit(None).cast("int")
-    for kind, size in limits.items():
-        limit = F.when(F.col("media_type") == kind, size).otherwise(limit)
+    limit = _limit(limits)
     too_long = F.coalesce(F.octet_length("payload") > limit, F.lit(False))
     kept = F.when(too_long, F.substring("payload", F.lit(1), limit)).otherwise(F.col("payload"))
     return records.withColumn("media_type", media_type()).withColumns({"payload": kept, "truncated": too_long})
@@ -48,9 +46,53 @@ def extract_documents(
     links in order with absolute URLs. Plain text gives only ``content``. Other media, revisits and
     failed records get nulls.
     """
-    is_readable = F.col("media_type").isin(HTML, PLAIN_TEXT) & F.isnull("error_message")
-    body = decode_text(F.when(is_readable, F.col("payload")), "type")
-    pages = with_column_once(limit_payloads(records, limits), "_body", body)
+    body = decode_text(F.when(_gives_text(), F.col("payload")), "type")
+    return _extract(with_column_once(limit_payloads(records, limits), "_body", body), records.columns, fields)
+
+
+def extract_as_sent(records: DataFrame, limits: Mapping[str, int] = PAYLOAD_LIMITS) -> DataFrame:
+    """:func:`extract_documents` for records as other crawlers store them, adding where the charset came from.
+
+    A ``url`` loses its angle brackets. A body is first freed of its ``content_encoding``, and only then
+    cut to its limit. One that cannot be gets an ``error_message``. ``charset_from`` is ``bom``,
+    ``header``, ``meta`` or ``default``, and null for a record that gives no text.
+    """
+    unbracketed = F.regexp_replace("url", r"(?s)\A<(.*)>\z", "$1")
+    pages = records.withColumns({"url": unbracketed, "media_type": media_type()})
+    sent = F.when(_gives_text() & (F.octet_length("payload") > 0), F.col("payload"))
+    pages = with_column_once(pages, "_plain", decompress(sent, "content_encoding", _limit(limits)))
+    as_bytes = F.when(F.col("media_type") == HTML, F.decode("_plain.payload", "ISO-8859-1"))
+    decoded = decode_declared(F.col("_plain.payload"), "type", markup.meta_charsets(as_bytes))
+    pages = with_column_once(pages, "_decoded", decoded).withColumns(
+        {
+            "_body": F.col("_decoded.text"),
+            "charset_from": F.col("_decoded.charset_from"),
+            "error_message": F.coalesce("error_message", "_plain.error"),
+        }
+    )
+    return _extract(pages, [*records.columns, "charset_from"], EXTRACTED_FIELDS)
+
+
+def extract_pdf_text(records: DataFrame) -> DataFrame:
+    """Give PDF records their ``title`` and ``content``, or an ``error_message``. Other records keep theirs."""
+    body = F.when((media_type() == PDF) & F.isnull("error_message"), F.col("payload"))
+    found = {name: collapse_space(f"_pdf.{name}") for name in ("title", "content")}
+    found["error_message"] = F.col("_pdf.error")
+    merged = {name: F.coalesce(value, name) if name in records.columns else value for name, value in found.items()}
+    return with_column_once(records, "_pdf", read_pdf(body)).withColumns(merged).drop("_pdf")
+
+
+def _limit(limits: Mapping[str, int]) -> Column:
+    by_type = [F.when(F.col("media_type") == kind, size) for kind, size in limits.items()]
+    return F.coalesce(*by_type, F.lit(None).cast("int"))
+
+
+def _gives_text() -> Column:
+    return F.col("media_type").isin(HTML, PLAIN_TEXT) & F.isnull("error_message")
+
+
+def _extract(pages: DataFrame, carry: Sequence[str], fields: Sequence[str]) -> DataFrame:
+    """The ``carry`` columns and the ``fields`` of rows with a ``media_type`` and a decoded ``_body``."""
     pages = with_column_once(pages, "_markup", markup.visible_markup(_body_of_type(HTML)))
     if {"keywords", "description", "outlinks"} & set(fields):
         pages = with_column_once(pages, "_metadata_tags", markup.metadata_tags("_markup"))
@@ -59,15 +101,7 @@ def extract_documents(
     if "outlinks" in fields:
         pages = with_column_once(pages, "_anchors", markup.anchors("_markup"))
     # One projection, so that the entities of all fields are decoded in one trip to Python.
-    return pages.select(*records.columns, *[_field(name).alias(name) for name in fields])
-
-
-def extract_pdf_text(records: DataFrame) -> DataFrame:
-    """Set the ``title`` and ``content`` of PDF records, to null where nothing can be read. Others keep theirs."""
-    body = F.when((media_type() == PDF) & F.isnull("error_message"), F.col("payload"))
-    texts = {"title": collapse_space(pdf_title("_source")), "content": collapse_space(pdf_text("_source"))}
-    merged = {name: F.coalesce(text, name) if name in records.columns else text for name, text in texts.items()}
-    return with_column_once(records, "_source", pdf_source(body)).withColumns(merged).drop("_source")
+    return pages.select(*carry, *[_field(name).alias(name) for name in fields])
 
 
 def _body_of_type(kind: str) -> Column:
@@ -93,9 +127,9 @@ def _outlinks() -> Column:
     def trimmed(url: Column) -> Column:
         return F.btrim(url, F.lit(ASCII_SPACE))
 
-    def resolved(page: Column) -> Column:
+    def resolved(page: Column, base: Column) -> Column:
         def link(href: Column, text: Column) -> Column:
-            return F.struct(resolve_url(page["base"], href).alias("url"), collapse_space(text).alias("text"))
+            return F.struct(resolve_url(base, href).alias("url"), collapse_space(text).alias("text"))
 
         return F.zip_with(F.transform(page["hrefs"], trimmed), page["texts"], link)
 
@@ -105,4 +139,4 @@ def _outlinks() -> Column:
         unescape_each(F.col("_anchors.href"), in_attribute=True).alias("hrefs"),
         unescape_each(F.col("_anchors.text")).alias("texts"),
     )
-    return let(decoded, resolved)
+    return let(decoded, lambda page: let(split_base(page["base"]), lambda base: resolved(page, base)))

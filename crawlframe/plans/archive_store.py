@@ -1,9 +1,9 @@
 """Admit delivered archives into a store and parse each of them exactly once."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlframe.operators.admission import (
@@ -15,11 +15,19 @@ from crawlframe.operators.admission import (
     pending_archives,
 )
 from crawlframe.operators.captures import project_captures
-from crawlframe.operators.extraction import HTML, PAYLOAD_LIMITS, PDF, PLAIN_TEXT, extract_documents, extract_pdf_text
+from crawlframe.operators.extraction import (
+    HTML,
+    PAYLOAD_LIMITS,
+    PDF,
+    PLAIN_TEXT,
+    extract_as_sent,
+    extract_documents,
+    extract_pdf_text,
+)
 from crawlframe.scaling.parallel import task_count
 from crawlframe.scaling.scratch import materialize_measuring
 from crawlframe.schemas import INPUT_TABLES
-from crawlframe.sources.archives import MAX_PAYLOAD, copy_archives, read_archive_records
+from crawlframe.sources.archives import copy_archives, read_archive_records
 from crawlframe.sources.collection_datasets import CollectionDatasets
 from crawlframe.sources.datasets import Dataset
 from crawlframe.sources.folders import Folder
@@ -41,10 +49,14 @@ _SCHEMAS = {
 
 
 class Parsing(NamedTuple):
-    """The bytes kept of a body by media type, and whether PDF files give text too."""
+    """The bytes kept of a body by media type, and whether PDF files give text too.
+
+    With ``as_sent``, bodies may be compressed or name their charset inside, and URLs may be in angle brackets.
+    """
 
     limits: Mapping[str, int] = PAYLOAD_LIMITS
     pdf: bool = False
+    as_sent: bool = False
 
 
 DEFAULT_PARSING = Parsing()
@@ -73,6 +85,13 @@ class ArchiveStore:
         """The store that keeps its files in the dataset's own folder."""
         return cls(dataset, f"{dataset.path}/archives", earlier_files)
 
+    @classmethod
+    def of_collections(
+        cls, spark: SparkSession, root: str, collections: Iterable[str], earlier_files: DataFrame | None = None
+    ) -> "ArchiveStore":
+        """The store under ``root`` that builds and the ingest stream share. Writing to it takes the leases."""
+        return cls(CollectionDatasets.open(spark, root, "archives", collections), f"{root}/archives", earlier_files)
+
     def read(self, table: str) -> DataFrame:
         """One of the store's tables; empty if nothing was written to it yet."""
         if table in self.dataset.tables:
@@ -162,13 +181,13 @@ def _balanced_records(archives: DataFrame, size: int, largest: int, parsing: Par
 def _records_of(archives: DataFrame, parsing: Parsing) -> DataFrame:
     """Bodies that give no text are measured and hashed while they stream by, but not kept."""
     readable = (HTML, PLAIN_TEXT, PDF) if parsing.pdf else (HTML, PLAIN_TEXT)
-    kept = {kind: parsing.limits.get(kind, MAX_PAYLOAD) for kind in readable}
+    kept = {kind: parsing.limits.get(kind) for kind in readable}
     named = archives.withColumnRenamed("name", "archive")
-    return read_archive_records(named, ["collection", "archive"], kept, default_limit=0)
+    return read_archive_records(named, ["collection", "archive"], kept, default_limit=0, as_sent=parsing.as_sent)
 
 
 def _captures_of(records: DataFrame, parsing: Parsing) -> DataFrame:
-    captures = extract_documents(records, limits={})
+    captures = extract_as_sent(records, parsing.limits) if parsing.as_sent else extract_documents(records, limits={})
     if parsing.pdf:
         captures = extract_pdf_text(captures)
     return project_captures(captures.withColumn("parsed_at", F.current_timestamp()), carry=["member_offset"])

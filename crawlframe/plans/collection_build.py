@@ -13,9 +13,10 @@ from crawlframe.plans.archive_store import DEFAULT_PARSING, ArchiveStore, Parsin
 from crawlframe.plans.index_build import IndexBuild
 from crawlframe.plans.leases import exclusive_update
 from crawlframe.plans.sharded_index import DEFAULT_SHARDS, ShardedIndex
-from crawlframe.sources.collection_datasets import CollectionDatasets, collection_folder
+from crawlframe.sources.collection_datasets import collection_folder
 from crawlframe.sources.datasets import Dataset
 from crawlframe.sources.folders import Folder
+from crawlframe.sources.tables import versions_by_collection
 
 # A build holds a lease and a few manifests per collection in memory. Name a subset to stay below this.
 MAX_COLLECTIONS = 10_000
@@ -30,7 +31,7 @@ class UnknownCollection(ValueError):
 def build_collections(
     root: str,
     catalogue: DataFrame,
-    deliveries: DataFrame,
+    deliveries: DataFrame | None,
     rules: SuffixRules,
     *,
     names: Sequence[str] | None = None,
@@ -42,23 +43,31 @@ def build_collections(
     """Admit, parse and index the collections of a ``(collection, noindex)`` catalogue, or those in ``names``.
 
     A ``noindex`` collection stops after parsing, and deliveries to unlisted ones are left alone.
+    Without ``deliveries``, only what the store already holds is built.
     ``earlier_files`` and ``earlier_captures`` describe what was stored and parsed before ``root``
     took over; they are read in place. Running again does only what is still missing.
     """
-    spark = deliveries.sparkSession
+    spark = catalogue.sparkSession
     noindex = _listed(catalogue, names)
     with leased(spark, root, list(noindex)):
-        tables = CollectionDatasets.open(spark, root, "archives", noindex)
-        store = ArchiveStore(tables, f"{root}/archives", earlier_files)
-        store.admit(deliveries.where(F.col("collection").isin(list(noindex))), recover=True)
+        store = ArchiveStore.of_collections(spark, root, noindex, earlier_files)
+        if deliveries is not None:
+            store.admit(deliveries.where(F.col("collection").isin(list(noindex))), recover=True)
         parsed = store.parse_pending(parsing)
         log.info("parsed %d archives", parsed)
 
-        captures = project_captures(store.read("captures"))
+        indexed = [name for name, skipped in noindex.items() if not skipped]
+        captures, earlier = project_captures(store.read("captures")), {}
         if earlier_captures is not None:
             captures = captures.union(project_captures(earlier_captures))
-        indexed = [name for name, skipped in noindex.items() if not skipped]
-        return IndexBuild(root, indexed, captures, rules, shards).run()
+            earlier = versions_by_collection(earlier_captures, indexed)
+        versions = {name: f"{store.dataset.members[name].version} after {earlier.get(name)}" for name in indexed}
+        return IndexBuild(root, indexed, captures, rules, shards).run(versions)
+
+
+def collection_names(rows: DataFrame) -> list[str]:
+    """The distinct values of ``collection``, of which there may be ``MAX_COLLECTIONS``."""
+    return list(_listed(rows.selectExpr("collection", "false AS noindex").distinct(), None))
 
 
 def open_index(spark: SparkSession, root: str, collection: str) -> ShardedIndex:

@@ -7,7 +7,7 @@ job for all of them. That is also how a stopped build resumes.
 
 import logging
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial, reduce
 from typing import Any, NamedTuple
 
@@ -18,12 +18,12 @@ from crawlframe.functions.suffixes import SuffixRules
 from crawlframe.operators.boosts import capture_boosts
 from crawlframe.operators.captures import parsed_captures
 from crawlframe.operators.dedup import dedup_captures
-from crawlframe.operators.index import index_documents
 from crawlframe.operators.inlinks import InlinkCounts, capture_inlinks, inlink_counts
 from crawlframe.operators.links import link_graph
-from crawlframe.plans.sharded_index import DEFAULT_SHARDS, INDEX_TABLES, ShardedIndex, write_index
+from crawlframe.plans.sharded_index import DEFAULT_SHARDS, INDEX_TABLES, ShardedIndex, write_boosted_index
 from crawlframe.scaling.parallel import side_by_side
 from crawlframe.sources.collection_datasets import CollectionDatasets
+from crawlframe.sources.tables import versions_by_collection
 
 BY_COLLECTION = ("collection",)
 
@@ -89,8 +89,7 @@ def _write_dedup_captures(inputs: Inputs, output: CollectionDatasets) -> None:
 
 
 def _write_index(inputs: Inputs, output: CollectionDatasets) -> None:
-    documents = index_documents(inputs.read("dedup_captures"), inputs.read("capture_boosts"))
-    write_index(documents, output, inputs.shards)
+    write_boosted_index(inputs.read("dedup_captures"), inputs.read("capture_boosts"), output, inputs.shards)
 
 
 # The steps of a build, in order. The stages of one step run side by side.
@@ -133,9 +132,15 @@ class IndexBuild:
     def index(self) -> ShardedIndex:
         return ShardedIndex(self._outputs["index"])
 
-    def run(self) -> "IndexBuild":
-        """Bring every stage up to date, recording in ``rebuilt`` for which collections it had to run."""
-        sources = self._source_versions()
+    def run(self, versions: Mapping[str, str] | None = None) -> "IndexBuild":
+        """Bring every stage up to date, recording in ``rebuilt`` for which collections it had to run.
+
+        ``versions`` gives each collection a text that changes whenever its captures do. By default
+        it is worked out from the captures.
+        """
+        versions = versions_by_collection(self._captures, self._collections) if versions is None else versions
+        settings = {"rules": self._rules.fingerprint, "shards": self._shards}
+        sources = {name: {"captures": versions.get(name), **settings} for name in self._collections}
         for step in self._steps:
             side_by_side(self._spark, *[partial(self._refresh, stage, sources) for stage in step])
         return self
@@ -180,10 +185,3 @@ class IndexBuild:
         if need in self._outputs:
             return self._outputs[need].members[collection].notes["version"]
         return sources[collection][need]
-
-    def _source_versions(self) -> dict[str, dict[str, Any]]:
-        """Captures are only ever added, so their number and last parse time tell their version."""
-        version = F.expr("concat_ws(' rows parsed by ', count(*), unix_micros(max(parsed_at)))")
-        captures = dict(self.read("captures").groupBy("collection").agg(version).collect())
-        settings = {"rules": self._rules.fingerprint, "shards": self._shards}
-        return {name: {"captures": captures.get(name), **settings} for name in self._collections}

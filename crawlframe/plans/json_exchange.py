@@ -1,27 +1,70 @@
 """The stages of a build from keyed JSON to keyed JSON, for tools that exchange data in that form."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable, Mapping
+from functools import partial
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
 
 from crawlframe.functions.fields import capture_key
 from crawlframe.functions.suffixes import SuffixRules
 from crawlframe.operators.boosts import capture_boosts
 from crawlframe.operators.captures import parsed_captures
 from crawlframe.operators.dedup import dedup_captures
-from crawlframe.operators.inlinks import InlinkCounts, capture_inlinks, inlink_counts
-from crawlframe.operators.links import link_graph
+from crawlframe.operators.index import with_collection
+from crawlframe.operators.inlinks import InlinkCounts, capture_inlinks, domain_inlinks, page_inlinks
+from crawlframe.operators.links import EDGE_COLUMNS, link_graph
+from crawlframe.plans.sharded_index import DEFAULT_SHARDS, ShardedIndex, write_boosted_index
 from crawlframe.scaling.parallel import side_by_side
 from crawlframe.scaling.scratch import materialize
-from crawlframe.schemas import CAPTURE_FIELDS, ddl
+from crawlframe.schemas import CAPTURE_FIELDS, DOCUMENT_FIELDS
 from crawlframe.sources.datasets import Dataset
-from crawlframe.sources.keyed_json import (
-    JSON_NAMES,
-    corrupt_rows,
-    decode_captures,
-    decode_json,
-    read_keyed_json,
-    sound_captures,
-    write_keyed_json,
-)
+from crawlframe.sources.keyed_json import JSON_NAMES, corrupt_rows, decode_json, read_keyed_json, write_keyed_json
+
+
+class _Stage(NamedTuple):
+    """``derive`` takes the suffix rules and the tables that the stage ``needs``."""
+
+    needs: tuple[str, ...]
+    derive: Callable[..., DataFrame]
+    fields: dict[str, str]
+    is_keyed: bool = False
+
+
+def _texts(*names: str) -> dict[str, str]:
+    return dict.fromkeys(names, "string")
+
+
+_STAGES = {
+    "parsed_captures": _Stage(
+        ("captures",),
+        lambda rules, captures: parsed_captures(captures, rules),
+        _texts("url", "digest", "host", "domain"),
+    ),
+    "link_graph": _Stage(("captures",), lambda rules, captures: link_graph(captures, rules), _texts(*EDGE_COLUMNS)),
+    "page_inlinks": _Stage(("link_graph",), lambda _, edges: page_inlinks(edges), {"url": "string", "num": "bigint"}),
+    "domain_inlinks": _Stage(
+        ("link_graph",), lambda _, edges: domain_inlinks(edges), {"domain": "string", "num": "bigint"}
+    ),
+    "capture_inlinks": _Stage(
+        ("parsed_captures", "page_inlinks", "domain_inlinks"),
+        lambda _, parsed, *counts: capture_inlinks(parsed, InlinkCounts(*counts)),
+        {**_texts("url", "digest", "domain"), "page_inlink_count": "bigint", "domain_inlink_count": "bigint"},
+    ),
+    "capture_boosts": _Stage(
+        ("capture_inlinks",),
+        lambda _, counted: capture_boosts(counted),
+        {**_texts("url", "digest"), "boost": "double"},
+        is_keyed=True,
+    ),
+    # In this format the member ``date`` holds the list of dates.
+    "dedup_captures": _Stage(
+        ("captures",),
+        lambda _, captures: dedup_captures(captures).withColumnRenamed("dates", "date"),
+        {**_texts("url", "digest", *DOCUMENT_FIELDS), "date": "array<string>"},
+        is_keyed=True,
+    ),
+}
 
 
 def import_captures(source: str, dataset: Dataset) -> DataFrame:
@@ -29,10 +72,7 @@ def import_captures(source: str, dataset: Dataset) -> DataFrame:
 
     Returns all rows with their ``key``, the ``corrupt`` flag and the capture fields.
     """
-    decoded = materialize(decode_captures(read_keyed_json(dataset.spark, source)))
-    with dataset.transaction():
-        dataset.replace("quarantine", corrupt_rows(decoded))
-    return decoded
+    return _import(source, CAPTURE_FIELDS, dataset, "quarantine")
 
 
 def export_captures(captures: DataFrame, dataset: Dataset, keyed: bool = True) -> str:
@@ -42,38 +82,67 @@ def export_captures(captures: DataFrame, dataset: Dataset, keyed: bool = True) -
 
 
 def dedup_keyed_json(source: str, dataset: Dataset) -> DataFrame:
-    """Deduplicate the captures at ``source`` into the table ``dedup_captures``, and return its decoded rows.
-
-    In this format the member ``date`` holds the list of dates.
-    """
-    with dataset.transaction():
-        dedup = dedup_captures(sound_captures(import_captures(source, dataset)))
-        return _exchange(dedup.withColumnRenamed("dates", "date"), dataset, "dedup_captures", capture_key())
+    """Deduplicate the captures at ``source`` into the table ``dedup_captures``, and return its decoded rows."""
+    return JsonStages(dataset, {"captures": source}).produce("dedup_captures")["dedup_captures"]
 
 
 def boosts_keyed_json(source: str, rules: SuffixRules, dataset: Dataset) -> DataFrame:
-    """Run the five graph stages on the captures at ``source``, and return the decoded ``capture_boosts``.
+    """Run the five graph stages on the captures at ``source``, and return the decoded ``capture_boosts``."""
+    return JsonStages(dataset, {"captures": source}, rules).produce("capture_boosts")["capture_boosts"]
+
+
+def index_keyed_json(
+    stored: Mapping[str, str], rules: SuffixRules, dataset: Dataset, collection: str, shards: int = DEFAULT_SHARDS
+) -> ShardedIndex:
+    """Finish a build from the files of any ``stored`` stages, and index the files of dedup and boosts."""
+    tables = JsonStages(dataset, stored, rules).produce("dedup_captures", "capture_boosts")
+    dedup, boosts = (with_collection(table.drop("key"), collection) for table in tables.values())
+    return write_boosted_index(dedup.withColumnRenamed("date", "dates"), boosts, dataset, shards)
 
-    Each stage reads the stored files of those before it.
+
+class JsonStages:
+    """The stages of one build, of which some are already ``stored`` as a folder or glob of files.
+
+    Their corrupt rows go to the dataset's table ``quarantine``, or ``quarantine_<stage>`` for any
+    stage after the captures. Every further stage is written to the dataset and read back from there.
     """
+
+    def __init__(self, dataset: Dataset, stored: Mapping[str, str], rules: SuffixRules | None = None):
+        self._dataset, self._stored, self._rules = dataset, stored, rules
+        self._tables: dict[str, DataFrame] = {}
+
+    def produce(self, *names: str) -> dict[str, DataFrame]:
+        """The decoded rows of stages, with their ``key``, after running just what they lack."""
+        with self._dataset.transaction():
+            while ready := set().union(*map(self._next_for, names)):
+                side_by_side(self._dataset.spark, *[partial(self._run, name) for name in ready])
+        return {name: self._tables[name] for name in names}
+
+    def _next_for(self, name: str) -> set[str]:
+        """The stages that ``name`` still depends on, itself included, which could run now."""
+        if name in self._tables:
+            return set()
+        if name in self._stored:
+            return {name}
+        if name not in _STAGES:
+            raise ValueError(f"no files are given for {name}")
+        return set().union(*map(self._next_for, _STAGES[name].needs)) or {name}
+
+    def _run(self, name: str) -> None:
+        if name in self._stored:
+            fields = _STAGES[name].fields if name in _STAGES else CAPTURE_FIELDS
+            quarantine = f"quarantine_{name}" if name in _STAGES else "quarantine"
+            decoded = _import(self._stored[name], fields, self._dataset, quarantine).where("NOT corrupt")
+        else:
+            needs, derive, fields, is_keyed = _STAGES[name]
+            rows = derive(self._rules, *[self._tables[need].drop("key") for need in needs])
+            folder = write_keyed_json(rows, self._dataset, name, capture_key() if is_keyed else None)
+            decoded = decode_json(read_keyed_json(self._dataset.spark, folder), fields)
+        self._tables[name] = decoded.drop("corrupt", "value")
+
+
+def _import(source: str, fields: Mapping[str, str], dataset: Dataset, quarantine: str) -> DataFrame:
+    decoded = materialize(decode_json(read_keyed_json(dataset.spark, source), fields))
     with dataset.transaction():
-        captures = sound_captures(import_captures(source, dataset))
-        parsed, edges = side_by_side(
-            dataset.spark,
-            lambda: _exchange(parsed_captures(captures, rules), dataset, "parsed_captures"),
-            lambda: _exchange(link_graph(captures, rules), dataset, "link_graph"),
-        )
-        counts = inlink_counts(edges)
-        stored_counts = side_by_side(
-            dataset.spark,
-            lambda: _exchange(counts.pages, dataset, "page_inlinks"),
-            lambda: _exchange(counts.domains, dataset, "domain_inlinks"),
-        )
-        counted = _exchange(capture_inlinks(parsed, InlinkCounts(*stored_counts)), dataset, "capture_inlinks")
-        return _exchange(capture_boosts(counted), dataset, "capture_boosts", capture_key())
-
-
-def _exchange(rows: DataFrame, dataset: Dataset, name: str, key: Column | None = None) -> DataFrame:
-    """Store ``rows`` as JSON and read them back with the schema that they were written with."""
-    pairs = read_keyed_json(dataset.spark, write_keyed_json(rows, dataset, name, key))
-    return decode_json(pairs, ddl(dict(rows.dtypes)), carry=[] if key is None else ["key"])
+        dataset.replace(quarantine, corrupt_rows(decoded))
+    return decoded

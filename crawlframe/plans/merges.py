@@ -1,8 +1,11 @@
 """Merge new captures into stored tables, with the same result as a build over all captures.
 
 A merge reads the new captures and the stored tables, never the earlier captures, and writes only
-the rows that change. Its tables are published together, and merging the same captures again
-changes nothing. Each function returns the rows that it inserted or updated.
+the rows that change. Stored tables are looked up by the batch's keys, and stored text is read only
+for the rows that are rewritten or that tie with a new document. Its tables are published together,
+and merging the same captures again changes nothing.
+
+Each function returns the rows that it inserted or updated.
 """
 
 from collections.abc import Sequence
@@ -12,23 +15,33 @@ from pyspark.sql import functions as F
 
 from crawlframe.functions.suffixes import SuffixRules
 from crawlframe.operators.boosts import capture_boosts
-from crawlframe.operators.captures import parsed_captures
+from crawlframe.operators.captures import parsed_captures, with_site
 from crawlframe.operators.dedup import candidate_documents, capture_dates, keep_latest, resolve_revisits
 from crawlframe.operators.index import index_documents
 from crawlframe.operators.inlinks import InlinkCounts, capture_inlinks, domain_inlinks, page_inlinks
 from crawlframe.operators.links import domain_pairs, link_graph
 from crawlframe.plans.sharded_index import DEFAULT_SHARDS, ShardedIndex
-from crawlframe.scaling.joins import join_null_safe, matching, unseen
+from crawlframe.scaling.joins import join_null_safe
 from crawlframe.scaling.parallel import side_by_side
-from crawlframe.sources.datasets import Dataset
+from crawlframe.scaling.scratch import materialize, materialize_measuring
+from crawlframe.schemas import DOCUMENT_FIELDS
+from crawlframe.sources.datasets import Dataset, Layout
 
 _VERSION_KEY = ["url", "digest"]
+_BY_DIGEST = Layout(found_by="digest")
+
+# A new document against the ``held`` one, in the order of keep_latest as far as that goes without their texts.
+_STANDING = """
+    CASE WHEN held IS NULL THEN 'wins'
+         WHEN NOT date <=> held.date THEN if(held.date IS NULL OR date > held.date, 'wins', 'loses')
+         WHEN NOT url <=> held.url THEN if(held.url IS NULL OR url < held.url, 'wins', 'loses')
+         ELSE if(checksum = held.checksum, 'loses', 'ties') END AS standing"""
 
 
 def merge_parsed_captures(captures: DataFrame, rules: SuffixRules, dataset: Dataset) -> DataFrame:
     """Append the ``(url, digest)`` pairs that the table ``parsed_captures`` lacks."""
     with dataset.transaction():
-        return _append_unseen(dataset, "parsed_captures", parsed_captures(captures, rules), _VERSION_KEY)
+        return _append_unseen(dataset, "parsed_captures", parsed_captures(captures, rules), ["domain", *_VERSION_KEY])
 
 
 def merge_link_graph(captures: DataFrame, rules: SuffixRules, dataset: Dataset) -> DataFrame:
@@ -63,17 +76,22 @@ def merge_capture_boosts(captures: DataFrame, rules: SuffixRules, dataset: Datas
     Counts never fall, so no boost ever has to be taken back.
     """
     with dataset.transaction():
-        known = dataset.read("parsed_captures") if "parsed_captures" in dataset.tables else None
-        affected, raised = side_by_side(
+        is_first = not {"parsed_captures", "link_graph"} & dataset.tables.keys()
+        affected, counts = side_by_side(
             dataset.spark,
             lambda: merge_parsed_captures(captures, rules, dataset),
             lambda: merge_inlink_counts(captures, rules, dataset),
         )
-        if known is not None:
-            gained = capture_inlinks(known, raised).where("coalesce(page_inlink_count, domain_inlink_count) > 0")
-            affected = affected.select(*_VERSION_KEY, "domain").union(gained.select(*_VERSION_KEY, "domain"))
-        boosts = capture_boosts(capture_inlinks(affected, stored_inlink_counts(dataset)))
-        return dataset.upsert("capture_boosts", boosts, _VERSION_KEY)
+        if not is_first:
+            # A domain gains a link only together with one of its pages.
+            near = dataset.matching("parsed_captures", with_site(counts.pages, rules), ["domain"])
+            gained = capture_inlinks(near, counts).where("coalesce(page_inlink_count, domain_inlink_count) > 0")
+            columns = [*_VERSION_KEY, "domain"]
+            affected = materialize(affected.select(*columns).union(gained.select(*columns)).distinct())
+            pages = dataset.matching("page_inlinks", affected, ["url"])
+            counts = InlinkCounts(pages, dataset.matching("domain_inlinks", affected, ["domain"]))
+        boosts = capture_boosts(capture_inlinks(affected, counts))
+        return dataset.upsert("capture_boosts", boosts, _VERSION_KEY, Layout(found_by="url"))
 
 
 def merge_dedup(captures: DataFrame, dataset: Dataset) -> DataFrame:
@@ -89,9 +107,9 @@ def merge_dedup(captures: DataFrame, dataset: Dataset) -> DataFrame:
         )
         if is_first:
             return dataset.upsert("dedup_captures", resolve_revisits(winners, histories), _VERSION_KEY)
-        rewritten = resolve_revisits(winners, matching(dataset.read("capture_dates"), winners, ["digest"]))
-        documents = matching(dataset.read("latest_documents"), histories, ["digest"])
-        redated = resolve_revisits(documents.join(winners, "digest", "left_anti"), histories)
+        rewritten = resolve_revisits(winners, dataset.matching("capture_dates", winners, ["digest"]))
+        undefeated = histories.select("digest").distinct().join(winners, "digest", "left_anti")
+        redated = resolve_revisits(dataset.matching("latest_documents", undefeated, ["digest"]), histories)
         return dataset.upsert("dedup_captures", rewritten.union(redated), _VERSION_KEY)
 
 
@@ -113,42 +131,56 @@ def merge_index(
             dataset.note(shards=shards)
         else:
             touched = dedup.select(*_VERSION_KEY).union(boosts.select(*_VERSION_KEY))
-            dedup = matching(dataset.read("dedup_captures"), touched, _VERSION_KEY)
-            boosts = matching(dataset.read("capture_boosts"), touched, _VERSION_KEY)
+            only_boosted = boosts.join(dedup, _VERSION_KEY, "left_anti")
+            histories = materialize(dataset.matching("capture_dates", only_boosted, _VERSION_KEY))
+            documents = dataset.matching("latest_documents", histories, ["digest"])
+            dedup = dedup.union(resolve_revisits(documents, histories))
+            boosts = dataset.matching("capture_boosts", touched, _VERSION_KEY)
         return ShardedIndex(dataset).upsert(index_documents(dedup, boosts, collection))
 
 
 def _merge_latest_documents(captures: DataFrame, dataset: Dataset) -> DataFrame:
     """Store the new documents that beat the stored one of their digest. An equal one does not."""
-    candidates = candidate_documents(captures).withColumn("is_new", F.lit(True))
+    checksum = F.sha2(F.to_json(F.struct(*DOCUMENT_FIELDS)), 256)
+    winners = keep_latest(candidate_documents(captures)).withColumn("checksum", F.unhex(checksum))
     if "latest_documents" in dataset.tables:
-        rivals = matching(dataset.read("latest_documents"), captures, ["digest"])
-        candidates = candidates.union(rivals.withColumn("is_new", F.lit(False)))
-    winners = keep_latest(candidates, then_by=["is_new"]).where("is_new").drop("is_new")
-    return dataset.upsert("latest_documents", winners, ["digest"])
+        held = dataset.matching("latest_documents", captures, ["digest"])
+        met = winners.join(held.selectExpr("digest", "struct(date, url, checksum) AS held"), "digest", "left")
+        unbeaten = met.selectExpr(*winners.columns, _STANDING).where("standing != 'loses'")
+        winners, found = materialize_measuring(unbeaten, ties=F.expr("count_if(standing = 'ties')"))
+        if found["ties"]:
+            tied = winners.where("standing = 'ties'")
+            rivals = dataset.matching("latest_documents", tied, ["digest"]).withColumn("standing", F.lit("held"))
+            settled = keep_latest(tied.unionByName(rivals)).where("standing = 'ties'")
+            winners = winners.where("standing = 'wins'").union(settled)
+    return dataset.upsert("latest_documents", winners.drop("standing"), ["digest"], _BY_DIGEST)
 
 
 def _merge_dates(captures: DataFrame, dataset: Dataset) -> DataFrame:
     """Store the histories that gain a date."""
     histories = capture_dates(captures.where("digest IS NOT NULL"))
     if "capture_dates" in dataset.tables:
-        stored = matching(dataset.read("capture_dates"), captures, _VERSION_KEY).withColumnRenamed("dates", "known")
+        stored = dataset.matching("capture_dates", captures, _VERSION_KEY).withColumnRenamed("dates", "known")
         histories = (
             join_null_safe(histories, stored, _VERSION_KEY, "left")
             .withColumn("dates", F.expr("sort_array(array_union(dates, coalesce(known, array())))"))
             .where("known IS NULL OR size(dates) > size(known)")
             .drop("known")
         )
-    return dataset.upsert("capture_dates", histories, _VERSION_KEY)
+    return dataset.upsert("capture_dates", histories, _VERSION_KEY, _BY_DIGEST)
 
 
 def _append_unseen(dataset: Dataset, table: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    added = dataset.append(table, unseen(rows, dataset.read(table), key) if table in dataset.tables else rows)
+    """Append the rows whose ``key`` is new. The table is looked up by the key's first column."""
+    if table in dataset.tables:
+        rows = materialize(rows)
+        rows = join_null_safe(rows, dataset.matching(table, rows, key).select(*key), key, "left_anti")
+    added = dataset.append(table, rows, Layout(found_by=key[0]))
     dataset.compact(table)
     return added
 
 
 def _add_counts(dataset: Dataset, table: str, gains: DataFrame, key: str) -> DataFrame:
     if table in dataset.tables:
-        gains = gains.union(matching(dataset.read(table), gains, [key])).groupBy(key).agg(F.expr("sum(num) AS num"))
-    return dataset.upsert(table, gains, [key])
+        gains = gains.union(dataset.matching(table, gains, [key])).groupBy(key).agg(F.expr("sum(num) AS num"))
+    return dataset.upsert(table, gains, [key], Layout(found_by=key))

@@ -1,18 +1,19 @@
 """The stored index: documents and postings in shards that can each be read and served alone.
 
 A document's key decides its shard, so shards are even however skewed terms and sites are. Only
-documents are shuffled. Postings are derived from each stored shard and sorted by term within it.
+documents are shuffled, once. Postings are derived shard by shard and sorted by term within each.
 """
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crawlframe.operators.index import index_postings, shard_of_key
-from crawlframe.scaling.joins import matching
+from crawlframe.functions.text import token_count
+from crawlframe.operators.boosts import NEUTRAL_BOOST
+from crawlframe.operators.index import index_postings, keyed_documents, shard_of_key
 from crawlframe.scaling.parallel import side_by_side, task_count
-from crawlframe.scaling.scratch import materialize_measuring
+from crawlframe.scaling.scratch import materialize, materialize_measuring, release
 from crawlframe.schemas import INDEX_COLUMNS, POSTING_COLUMNS, TEXT_FIELDS, ddl
 from crawlframe.sources.collection_datasets import CollectionDatasets
 from crawlframe.sources.datasets import Dataset, Layout
@@ -26,7 +27,7 @@ INDEX_TABLES = ("index_documents", "index_postings")
 # Boosts that differ by no more than this are the same boost.
 BOOST_TOLERANCE = 1e-12
 
-_DOCUMENT_FILES = Layout(partition_by=["shard"], sort_by=["key"])
+_DOCUMENT_FILES = Layout(partition_by=["shard"], found_by="key")
 _POSTING_FILES = Layout(partition_by=["shard"], sort_by=["term"])
 _DOCUMENT_KEY = ["shard", "collection", "key"]
 
@@ -40,13 +41,22 @@ class ShardedIndex:
     def __init__(self, dataset: Dataset | CollectionDatasets):
         self.dataset = dataset
 
-    def documents(self) -> DataFrame:
-        """The stored documents with their ``shard``. A filter on it reads that shard's files only."""
-        return self._read("index_documents", INDEX_COLUMNS)
+    def documents(self, among: DataFrame | None = None) -> DataFrame:
+        """The stored documents, or those with a ``key`` ``among`` some, with their ``shard``.
+
+        A filter on the shard reads that shard's files only.
+        """
+        if among is not None and "index_documents" in self.dataset.tables:
+            return self.dataset.matching("index_documents", among, ["key"]).drop("tokens")
+        return self._read("index_documents", INDEX_COLUMNS).drop("tokens")
+
+    def lengths(self) -> DataFrame:
+        """Each document's ``key`` and its number of ``tokens`` in all fields, as stored with it."""
+        return self._read("index_documents", {"key": "string", "tokens": "bigint"}).select("key", "tokens")
 
     def postings(self) -> DataFrame:
         """The stored postings with their ``shard``."""
-        return self._read("index_postings", POSTING_COLUMNS).where("term IS NOT NULL")
+        return self._read("index_postings", POSTING_COLUMNS)
 
     def with_posting_totals(self) -> DataFrame:
         """The stored documents with the ``posting_count`` and ``token_count`` that their own shard holds for them."""
@@ -54,31 +64,30 @@ class ShardedIndex:
         totals = by_document.agg(F.expr("count(*) AS posting_count"), F.expr("sum(tf) AS token_count"))
         return self.documents().join(totals, _DOCUMENT_KEY, "left").fillna(0, ["posting_count", "token_count"])
 
-    def upsert(self, documents: DataFrame) -> DataFrame:
+    def upsert(self, documents: DataFrame, removed: DataFrame | None = None) -> DataFrame:
         """Store those of ``documents`` that are new or changed, indexing text again only where it differs.
 
         Returns them with ``boost_before`` and an ``action``: ``add``, ``reindex`` for another text,
-        or ``update`` for any other difference.
+        or ``update`` for any other difference. The ``(collection, key)`` in ``removed`` leave the index.
         """
         shards = self.dataset.notes["shards"]
         changes, found = materialize_measuring(_clustered(self._changes(documents), shards), rows=F.count("*"))
-        if found["rows"]:
-            rewritten = changes.select(*INDEX_COLUMNS, "shard")
-            # A row without a term supersedes a document's old postings even if it has no new ones.
-            erasers = changes.where("action = 'reindex'").select("collection", "key")
-            fresh = index_postings(changes.where("action != 'update'"))
-            postings = fresh.unionByName(erasers, allowMissingColumns=True).withColumn("shard", shard_of_key(shards))
+        if found["rows"] or removed is not None:
+            gone = changes.limit(0) if removed is None else removed.withColumn("shard", shard_of_key(shards))
+            # A document's old postings go even if it has no new ones.
+            stale = changes.where("action = 'reindex'").select(*_DOCUMENT_KEY).union(gone.select(*_DOCUMENT_KEY))
+            rewritten, postings = _with_length(changes), _postings(changes.where("action != 'update'"), shards)
             with self.dataset.transaction():
                 side_by_side(
                     self.dataset.spark,
-                    lambda: self.dataset.upsert("index_documents", rewritten, _DOCUMENT_KEY, _DOCUMENT_FILES),
-                    lambda: self.dataset.upsert("index_postings", postings, _DOCUMENT_KEY, _POSTING_FILES),
+                    lambda: self.dataset.upsert("index_documents", rewritten, _DOCUMENT_KEY, _DOCUMENT_FILES, gone),
+                    lambda: self.dataset.upsert("index_postings", postings, _DOCUMENT_KEY, _POSTING_FILES, stale),
                 )
         return changes
 
     def _changes(self, documents: DataFrame) -> DataFrame:
-        """Stored documents are compared by hash, so their text is not shuffled."""
-        stored = matching(self.documents(), documents, ["collection", "key"]).selectExpr(
+        documents = materialize(documents)
+        stored = self.documents(among=documents).selectExpr(
             "collection", "key", "boost AS boost_before", f"{_TEXT_HASH} AS text", f"{_DETAILS_HASH} AS details"
         )
         action = f"""
@@ -99,17 +108,48 @@ def write_index(
     documents: DataFrame, dataset: Dataset | CollectionDatasets, shards: int = DEFAULT_SHARDS
 ) -> ShardedIndex:
     """Replace an index whole. After a failure the earlier index, if any, is still the one that is read."""
-    index = ShardedIndex(dataset)
+    return _write_clustered(_clustered(documents, shards), dataset, shards)
+
+
+def write_boosted_index(
+    dedup: DataFrame, boosts: DataFrame, dataset: Dataset | CollectionDatasets, shards: int = DEFAULT_SHARDS
+) -> ShardedIndex:
+    """:func:`write_index` from deduplicated rows and their boosts, both with a ``collection``.
+
+    Boosts travel to the shards beside the documents and meet them there. A join would shuffle the text twice.
+    """
+    offers = keyed_documents(boosts).select("collection", "key", "boost")
+    both = _clustered(keyed_documents(dedup).unionByName(offers, allowMissingColumns=True), shards)
+    boost = F.max("boost").over(Window.partitionBy("slice", "collection", "key"))
+    documents = both.withColumn("boost", F.coalesce(boost, F.lit(NEUTRAL_BOOST))).where("url IS NOT NULL")
+    return _write_clustered(documents, dataset, shards)
+
+
+def _write_clustered(documents: DataFrame, dataset: Dataset | CollectionDatasets, shards: int) -> ShardedIndex:
+    """Both tables come from one stored copy, so no shard is listed and opened again."""
+    stored = materialize(documents)
     with dataset.transaction():
         dataset.note(shards=shards)
-        dataset.replace("index_documents", _clustered(documents, shards), _DOCUMENT_FILES)
-        postings = index_postings(index.documents()).withColumn("shard", shard_of_key(shards))
-        dataset.replace("index_postings", postings, _POSTING_FILES)
-    return index
+        side_by_side(
+            dataset.spark,
+            lambda: dataset.replace("index_documents", _with_length(stored), _DOCUMENT_FILES),
+            lambda: dataset.replace("index_postings", _postings(stored, shards), _POSTING_FILES),
+        )
+    release(stored)
+    return ShardedIndex(dataset)
+
+
+def _with_length(documents: DataFrame) -> DataFrame:
+    return documents.select(*INDEX_COLUMNS, token_count(F.concat_ws(" ", *TEXT_FIELDS)).alias("tokens"), "shard")
+
+
+def _postings(documents: DataFrame, shards: int) -> DataFrame:
+    return index_postings(documents).withColumn("shard", shard_of_key(shards))
 
 
 def _clustered(documents: DataFrame, shards: int) -> DataFrame:
-    """Add ``shard`` and deal the shards evenly to tasks. With more tasks than shards, several share one."""
+    """Add ``shard`` and deal the shards evenly to tasks. With more tasks than shards, each takes a ``slice``."""
     tasks = task_count(documents.sparkSession)
     slices = shards * math.ceil(tasks / shards)
-    return documents.repartitionById(tasks, shard_of_key(slices)).withColumn("shard", shard_of_key(shards))
+    placed = documents.withColumns({"shard": shard_of_key(shards), "slice": shard_of_key(slices)})
+    return placed.repartitionById(tasks, "slice")

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from crawlframe.operators import admission, extraction
 from crawlframe.plans.archive_store import ArchiveStore
-from crawlframe.queries.crawl import Crawl, output_dataset
+from crawlframe.plans.record_lookup import write_record_lookup
+from crawlframe.queries.crawl import Crawl, output_dataset, published
+from crawlframe.schemas import CAPTURE_FIELDS
 from crawlframe.sources import archives
 from crawlframe.sources.tables import read_input
 
@@ -43,10 +45,18 @@ def parse_archives(spark: SparkSession, data_dir: str, output: str | None = None
     )
 
 
-def read_archive_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Locate and describe every response, revisit and damaged record of every delivered archive."""
+def read_archive_records(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store every response, revisit and damaged record of every delivered archive with its body, and describe it."""
     delivered = read_input(spark, data_dir, "incoming_files").where(admission.IS_ARCHIVE)
-    return archives.read_archive_records(delivered, ["delivery_id"], default_limit=0).drop("payload", "error_message")
+    stored = published(archives.read_archive_records(delivered, ["delivery_id"]), output)
+    return stored.drop("payload", "error_message", "member_bytes", "content_encoding")
+
+
+def record_lookup_index(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store the first delivery of every archive, and a sorted lookup from URL and date to its records' bytes."""
+    store = ArchiveStore.inside(output_dataset(spark, output))
+    store.admit(Crawl(spark, data_dir).deliveries)
+    return write_record_lookup(store.read("admitted"), store.dataset)
 
 
 def limit_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,9 +94,29 @@ def extract_outlinks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_pdf_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The title and searchable text of each PDF body."""
-    files = extraction.bodies_of_type(_records(spark, data_dir), extraction.PDF)
-    return extraction.extract_pdf_text(files).select("record_id", "url", "title", "content")
+    """The title and searchable text of each PDF body, own or donated, or that it is unreadable."""
+    own, donated = (
+        read_input(spark, data_dir, source).drop("content_encoding").withColumn("source", F.lit(source))
+        for source in ("archive_records", "donated_records")
+    )
+    return extraction.extract_pdf_text(extraction.bodies_of_type(own.union(donated), extraction.PDF)).selectExpr(
+        "source", "record_id", "url", "title", "content", "if(error_message IS NULL, 'ok', 'unreadable') AS status"
+    )
+
+
+def parse_encoded_bodies(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store other crawlers' records as captures, whatever their compression and charset, and tell how each went."""
+    records = read_input(spark, data_dir, "donated_records")
+    captures = extraction.extract_as_sent(records.withColumn("failed_before", F.isnotnull("error_message")))
+    status = """
+        CASE WHEN charset_from IS NOT NULL THEN 'ok'
+             WHEN error_message IS NULL OR failed_before THEN 'skipped'
+             ELSE 'undecodable' END AS status"""
+    stored = published(captures.selectExpr("record_id", "archive", *CAPTURE_FIELDS, "charset_from", status), output)
+    return stored.selectExpr(
+        *("record_id", "url", "status", "charset_from", "title", "content"),
+        "if(array_size(outlinks) > 0, array_join(outlinks.url, ' '), NULL) AS outlink_urls",
+    )
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crawlframe.plans import merges
+from crawlframe.plans import merges, withdrawals
 from crawlframe.plans.collection_build import build_collections
-from crawlframe.plans.sharded_index import ShardedIndex
-from crawlframe.queries.crawl import ALL_COLLECTIONS, SHARDS_PER_COLLECTION, Crawl, output_dataset, with_joined_dates
+from crawlframe.plans.index_build import IndexBuild
+from crawlframe.plans.merged_index import merge_shards, merged_with_posting_totals
+from crawlframe.plans.sharded_index import DEFAULT_SHARDS, ShardedIndex, write_index
+from crawlframe.queries.crawl import ALL_COLLECTIONS, Crawl, output_dataset, with_joined_dates
 from crawlframe.scaling.joins import join_null_safe
 
 # Captures parsed before this time are the earlier load, and the others are new.
@@ -14,7 +16,7 @@ NEW_SINCE = "2023-01-01 00:00:00Z"
 
 
 def build_collection(
-    spark: SparkSession, data_dir: str, output: str | None = None, shards: int = SHARDS_PER_COLLECTION
+    spark: SparkSession, data_dir: str, output: str | None = None, shards: int = DEFAULT_SHARDS
 ) -> DataFrame:
     """Build every listed collection from its deliveries and earlier captures, and list what is indexed."""
     crawl = Crawl(spark, data_dir)
@@ -32,6 +34,15 @@ def build_collection(
     )
 
 
+def ingested_documents(build: IndexBuild, new_captures: DataFrame) -> DataFrame:
+    """Each stored document with its ``token_count``, its ``capture_rows``, and how many of these are ``new_rows``."""
+    key = ["collection", "url", "digest"]
+    stored = build.read("captures").groupBy(*key).agg(F.expr("count(*) AS capture_rows"))
+    new = new_captures.groupBy(*key).agg(F.expr("count(*) AS new_rows"))
+    documents = build.index.with_posting_totals().select(*key, "title", "dates", "boost", "token_count")
+    return with_joined_dates(documents).join(stored, key).join(new, key, "left").fillna(0, ["new_rows"])
+
+
 def merge_dedup(spark: SparkSession, data_dir: str, output: str | None = None, since: str = NEW_SINCE) -> DataFrame:
     """Store the earlier load deduplicated, merge in the new captures, and tell how each row changed."""
     dataset = output_dataset(spark, output)
@@ -64,7 +75,7 @@ def upsert_index(
     data_dir: str,
     output: str | None = None,
     since: str = NEW_SINCE,
-    shards: int = SHARDS_PER_COLLECTION,
+    shards: int = DEFAULT_SHARDS,
 ) -> DataFrame:
     """Store the earlier load's index, bring it up to date, and tell what that took for each document."""
     crawl, dataset = Crawl(spark, data_dir), output_dataset(spark, output)
@@ -86,6 +97,34 @@ def upsert_index(
     )
 
 
+def withdraw_archives(
+    spark: SparkSession, data_dir: str, output: str | None = None, shards: int = DEFAULT_SHARDS
+) -> DataFrame:
+    """Store the index of all captures, take out those of removed archives, and tell what became of each document."""
+    crawl = Crawl(spark, data_dir)
+    index = write_index(crawl.documents, output_dataset(spark, output), shards)
+    before = index.documents().selectExpr("url", "digest", "boost AS boost_before")
+    archives = withdrawals.withdrawn_archives(crawl.table("stored_files"))
+    withdrawals.withdraw_archives(index, crawl.captures, archives, crawl.rules, ALL_COLLECTIONS)
+    compared = before.join(with_joined_dates(index.with_posting_totals()), ["url", "digest"], "left")
+    return compared.selectExpr(
+        "url", "digest", "key IS NULL AS removed", "title", "dates", "boost_before", "boost", "token_count"
+    )
+
+
+def merge_index_shards(
+    spark: SparkSession, data_dir: str, output: str | None = None, shards: int = DEFAULT_SHARDS, merged: int = 10
+) -> DataFrame:
+    """Store the index in many shards, merge them into a few, and list each merged document with its postings."""
+    source = write_index(Crawl(spark, data_dir).documents, output_dataset(spark, None), shards)
+    dataset = output_dataset(spark, output)
+    merge_shards(source, dataset, merged)
+    return with_joined_dates(merged_with_posting_totals(dataset)).select(
+        *("url", "digest", "source_shard", "shard", "doc_number"),
+        *("title", "dates", "boost", "posting_count", "token_count"),
+    )
+
+
 def _loads(captures: DataFrame, since: str) -> tuple[DataFrame, DataFrame]:
     """The captures parsed before a time, and all others."""
     is_new = F.col("parsed_at") >= since

@@ -28,3 +28,14 @@ SELECT url, digest,
 FROM ({INDEX_DOCUMENTS}) a
 JOIN ({POSTING_TOTALS}) USING (url, digest)
 LEFT JOIN ({over_captures(EARLIER_LOAD, INDEX_DOCUMENTS)}) b USING (url, digest)"""
+
+REMAINING_CAPTURES = """
+FROM captures ANTI JOIN (
+    SELECT collection, name AS archive FROM stored_files WHERE folder = 'parsed'
+    EXCEPT SELECT collection, name FROM stored_files WHERE folder = 'warcs') USING (collection, archive)"""
+
+_WITH_TOTALS = f"FROM ({INDEX_DOCUMENTS}) JOIN ({POSTING_TOTALS}) USING (url, digest)"
+
+INDEX_AFTER_WITHDRAWAL = f"""
+SELECT url, digest, a.key IS NULL AS removed, a.title, a.dates, b.boost AS boost_before, a.boost, token_count
+FROM ({INDEX_DOCUMENTS}) b LEFT JOIN ({over_captures(REMAINING_CAPTURES, _WITH_TOTALS)}) a USING (url, digest)"""

@@ -19,9 +19,6 @@ from crawlframe.sources.tables import read_input
 # The label of an index that takes all collections together.
 ALL_COLLECTIONS = "all"
 
-# Any number of tasks can write one shard, so this only sets how finely an index can be served.
-SHARDS_PER_COLLECTION = 8
-
 
 class Crawl:
     """All collections of a folder taken together."""

@@ -1,21 +1,22 @@
 """Jobs on keyed JSON. ``source`` is a folder or glob of SequenceFiles that hold captures."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from crawlframe.functions.suffixes import SuffixRules
 from crawlframe.plans import json_exchange
-from crawlframe.queries.crawl import Crawl, output_dataset, with_joined_dates
-from crawlframe.schemas import OUTLINKS
-from crawlframe.sources.keyed_json import decode_json, read_keyed_json
+from crawlframe.plans.sharded_index import DEFAULT_SHARDS
+from crawlframe.queries.crawl import ALL_COLLECTIONS, Crawl, output_dataset, with_joined_dates
+from crawlframe.sources.keyed_json import decode_captures, read_keyed_json
 
 
 def write_keyed_json(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export all captures as keyed JSON, and describe each row as it reads back from the files."""
     folder = json_exchange.export_captures(Crawl(spark, data_dir).captures, output_dataset(spark, output))
-    members = f"url string, digest string, date string, errorMessage string, content string, outlinks {OUTLINKS}"
-    return decode_json(read_keyed_json(spark, folder), members, carry=["key", "value"]).selectExpr(
-        *("key", "value", "url", "digest", "date"),
-        "errorMessage AS error_message",
+    pairs = read_keyed_json(spark, folder).selectExpr("struct(key, value) AS key", "value")
+    return decode_captures(pairs).selectExpr(
+        *("key.*", "url", "digest", "date", "error_message"),
         "bigint(char_length(content)) AS content_chars",
         "array_size(outlinks) AS outlink_count",
     )
@@ -39,3 +40,18 @@ def dedup_files(spark: SparkSession, source: str, output: str | None = None) ->
 def boost_files(spark: SparkSession, source: str, rules: SuffixRules, output: str | None = None) -> DataFrame:
     """Run the graph stages from the files to new ones, and return the rows of the boosts' files."""
     return json_exchange.boosts_keyed_json(source, rules, output_dataset(spark, output))
+
+
+def index_files(
+    spark: SparkSession,
+    stored: Mapping[str, str],
+    rules: SuffixRules,
+    output: str | None = None,
+    shards: int = DEFAULT_SHARDS,
+) -> DataFrame:
+    """Finish a build from the files of its ``stored`` stages, and list each indexed document with its postings."""
+    index = json_exchange.index_keyed_json(stored, rules, output_dataset(spark, output), ALL_COLLECTIONS, shards)
+    return with_joined_dates(index.with_posting_totals()).select(
+        *("collection", "key", "url", "digest", "title", "code", "type", "dates"),
+        *("boost", "shard", "posting_count", "token_count"),
+    )

@@ -13,25 +13,21 @@ from crawlframe.scaling.tops import top_per_group
 
 def crawl_report(captures: DataFrame) -> DataFrame:
     """Captures, failures, distinct URLs and digests, and bytes by collection, year and media type, with subtotals."""
-    facts = captures.select(
-        "collection",
-        or_unknown(capture_year()).alias("year"),
-        or_unknown(media_type()).alias("media_type"),
-        "url",
-        "digest",
-        F.expr("content != '' AS is_document"),
-        F.expr("error_message IS NOT NULL AS failed"),
-        byte_length().alias("size"),
+    # Subtotals and distinct counts copy every row twelve times, so refetches are summed first.
+    labelled = captures.withColumns({"year": or_unknown(capture_year()), "media_type": or_unknown(media_type())})
+    facts = labelled.groupBy("collection", "year", "media_type", "url", "digest").agg(
+        F.expr("count(*) AS capture_rows"),
+        F.expr("count_if(content != '') AS documents"),
+        F.expr("count(error_message) AS failures"),
+        F.sum(byte_length()).alias("total_bytes"),
     )
     return subtotals(
         facts,
         [["collection", "year", "media_type"], ["collection", "year"], ["collection"]],
-        F.expr("count(collection) AS capture_rows"),
-        F.expr("count_if(is_document) AS documents"),
-        F.expr("count_if(failed) AS failures"),
+        *[F.expr(f"nvl(sum({count}), 0) AS {count}") for count in ("capture_rows", "documents", "failures")],
         F.expr("count(DISTINCT url) AS urls"),
         F.expr("count(DISTINCT digest) AS digests"),
-        F.expr("nvl(sum(size), 0) AS total_bytes"),
+        F.expr("nvl(sum(total_bytes), 0) AS total_bytes"),
     )
 
 

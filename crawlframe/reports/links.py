@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from crawlframe.functions.fields import has_valid_date
 from crawlframe.functions.once import with_column_once
 from crawlframe.functions.suffixes import SuffixRules
-from crawlframe.functions.text import collapse_space
+from crawlframe.functions.text import collapse_space, lower_case
 from crawlframe.functions.urls import is_http_url, normal_form
 from crawlframe.operators.boosts import drop_neutral_boosts, with_boost
 from crawlframe.operators.captures import with_host
@@ -108,7 +108,7 @@ def anchor_texts(captures: DataFrame, rules: SuffixRules, limit: int = 5) -> Dat
     """The texts that most pages of other domains use when they link to each URL."""
     links = link_sources(captures).selectExpr("src", "src_host", "inline(outlinks) AS (dest, text)")
     crossing = across_domains(keep_web_targets(links), rules)
-    worded = with_column_once(crossing, "anchor_text", collapse_space(F.lower("text"))).where("anchor_text IS NOT NULL")
+    worded = with_column_once(crossing, "anchor_text", collapse_space(lower_case("text"))).dropna(subset="anchor_text")
     uses = worded.groupBy("dest", "anchor_text").agg(F.expr("count(DISTINCT src) AS linking_pages"))
     most_used = top_per_group(uses, ["dest"], [F.desc("linking_pages"), "anchor_text"], limit)
     return most_used.select("dest", "position", "anchor_text", "linking_pages")

@@ -9,11 +9,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crawlframe.scaling.joins import lookup
+from crawlframe.scaling.parallel import task_count
 from crawlframe.scaling.scratch import materialize
 
 # Keeps a bound on the safe side when a product such as 3 * (2 / 3) is not exact.
 _SLACK = "1e-9"
 
+# The domains of a digest meet in square tiles with at least this many on a side.
+_TILE_SIDE = 100
+
 
 def mirror_domains(parsed: DataFrame, min_similarity: float = 0.5, min_shared: int = 3) -> DataFrame:
     """The pairs of domains that share ``min_shared`` digests, which are ``min_similarity`` of their union."""
@@ -35,7 +39,7 @@ def mirror_domains(parsed: DataFrame, min_similarity: float = 0.5, min_shared: i
 
 
 def rank_by_rarity(members: DataFrame) -> DataFrame:
-    """The ``(domain, digest)`` rows that some other domain shares, with the set's ``size`` and ``remaining``.
+    """The ``(domain, digest)`` rows that some other domain shares, with ``frequency``, ``size`` and ``remaining``.
 
     ``remaining`` counts the domain's digests that are at least as common. It comes from a histogram
     of frequencies, so no task sorts all digests of a large domain.
@@ -50,20 +54,31 @@ def rank_by_rarity(members: DataFrame) -> DataFrame:
         F.sum("count").over(whole_domain).alias("size"),
         F.sum("count").over(whole_domain.orderBy(F.desc("frequency"))).alias("remaining"),
     )
-    return lookup(weighed.where("frequency > 1"), ranks, ["domain", "frequency"], "inner").drop("frequency")
+    return lookup(weighed.where("frequency > 1"), ranks, ["domain", "frequency"], "inner")
 
 
 def candidate_pairs(ranked: DataFrame, min_similarity: float, min_shared: int) -> DataFrame:
-    """The pairs that share a digest after which both sets still have enough left to qualify."""
+    """The pairs that share a digest after which both sets still have enough left to qualify.
+
+    Parked domains have nothing but stock pages, so they all do. The pairs of a frequent digest are
+    therefore made in tiles, by a fixed number of tasks: Spark would size these by their small input.
+    """
+    tasks = task_count(ranked.sparkSession)
+    tile = ["digest", "small_band", "large_band"]
+    bands = f"int(least(ceil(frequency / {_TILE_SIDE}), 4 * sqrt({tasks})))"
 
     def overlap_needed(sizes: str) -> str:
         return f"greatest({min_shared}, ({sizes}) * {min_similarity / (1 + min_similarity)}D - {_SLACK})"
 
-    def side(name: str, least_other_size: str) -> DataFrame:
+    def side(name: str, other: str, least_other_size: str) -> DataFrame:
         prefix = ranked.where(f"remaining >= {overlap_needed(f'size + {least_other_size}')}")
-        return prefix.selectExpr("digest", f"domain AS {name}", f"size AS {name}_size", f"remaining AS {name}_left")
+        return prefix.selectExpr(
+            *("digest", f"domain AS {name}", f"size AS {name}_size", f"remaining AS {name}_left"),
+            f"pmod(hash(domain), {bands}) AS {name}_band",
+            f"explode(sequence(0, {bands} - 1)) AS {other}_band",
+        ).repartition(tasks, *tile)
 
-    meetings = lookup(side("large", f"size * {min_similarity}D"), side("small", "size"), "digest", "inner")
+    meetings = side("large", "small", f"size * {min_similarity}D").join(side("small", "large", "size"), tile)
     return (
         meetings.where("small_size < large_size OR (small_size = large_size AND small < large)")
         .where(f"least(small_left, large_left) >= {overlap_needed('small_size + large_size')}")

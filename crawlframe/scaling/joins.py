@@ -57,11 +57,3 @@ def join_null_safe(rows: DataFrame, table: DataFrame, on: Sequence[str], how: st
 def matching(stored: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame:
     """The stored rows whose key occurs in a batch. For a small batch they are scanned, not shuffled."""
     return join_null_safe(stored, batch.select(*on).distinct(), on, "left_semi")
-
-
-def unseen(batch: DataFrame, stored: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The rows of a batch whose key is not stored yet.
-
-    A plain anti join cannot broadcast its left side, so it would shuffle all that is stored.
-    """
-    return join_null_safe(batch, matching(stored.select(*on), batch, on), on, "left_anti")

@@ -7,10 +7,11 @@ optimizer its true size, so a later join broadcasts it only if it really is smal
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -19,6 +20,7 @@ from crawlframe.sources.folders import Folder
 _run_folders: dict[tuple[str, str], str] = {}
 _run_folders_lock = threading.Lock()
 _block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
+_removers: WeakKeyDictionary[DataFrame, Callable[[], object]] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -39,19 +41,30 @@ def scratch_path(spark: SparkSession, label: str = "table") -> str:
 @contextmanager
 def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch tables made in the block at its end, so that an endless job does not pile them up."""
-    with Folder(spark, _run_folder(spark)).make_for_block("block") as folder:
-        outer = _block_folder.set(folder)
-        try:
-            yield
-        finally:
-            _block_folder.reset(outer)
+    folder, remove = Folder(spark, _run_folder(spark)).make_removable("block")
+    outer = _block_folder.set(folder)
+    try:
+        yield
+    finally:
+        _block_folder.reset(outer)
+        remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return them as a stored table."""
-    path = scratch_path(rows.sparkSession)
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    path, remove = Folder(spark, _block_folder.get() or _run_folder(spark)).make_removable("table")
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path, "append")
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _removers[stored] = remove
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove the files of tables that :func:`materialize` returned and nothing reads any more. Others are ignored."""
+    for table in tables:
+        if remove := _removers.pop(table, None):
+            remove()
 
 
 def materialize_measuring(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:

@@ -1,5 +1,8 @@
 """Fixed schemas of the input tables and the index. Nothing is inferred, and an absent column reads as null."""
 
+# A Spark row cannot reach 2 GiB. A larger body than this is reported as an error, never cut silently.
+MAX_PAYLOAD = 1 << 30
+
 OUTLINKS = "array<struct<url:string,text:string>>"
 
 # What the parser records about one fetch. Dates, lengths and codes stay text, as they were sent.
@@ -39,6 +42,11 @@ def ddl(columns: dict[str, str]) -> str:
     return ", ".join(f"{name} {kind}" for name, kind in columns.items())
 
 
+_ARCHIVE_RECORDS = (
+    "record_id bigint, archive string, record_type string, url string, date string, digest string, "
+    "code string, type string, length string, payload binary, error_message string"
+)
+
 INPUT_TABLES = {
     "captures": ddl(CAPTURE_COLUMNS),
     "capture_json": "key string, value string",
@@ -46,10 +54,8 @@ INPUT_TABLES = {
         "delivery_id bigint, collection string, name string, delivered_at timestamp, "
         "modified_at timestamp, content binary"
     ),
-    "archive_records": (
-        "record_id bigint, archive string, record_type string, url string, date string, digest string, "
-        "code string, type string, length string, payload binary, error_message string"
-    ),
+    "archive_records": _ARCHIVE_RECORDS,
+    "donated_records": f"{_ARCHIVE_RECORDS}, content_encoding string",
     "stored_files": "name string, collection string, folder string, size_bytes bigint, modified_at timestamp",
     "crawl_collections": "collection string, noindex boolean",
     "suffix_rules": "rule string, section string",

@@ -5,19 +5,24 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crawlframe.functions.fields import capture_year
 from crawlframe.functions.text import count_terms, terms
-from crawlframe.operators.dedup import capture_dates, latest_documents
+from crawlframe.operators.captures import keep_dated
+from crawlframe.operators.dedup import latest_documents
 from crawlframe.operators.index import merge_boosts
 from crawlframe.plans.sharded_index import ShardedIndex
 from crawlframe.scaling.joins import lookup, salted_lookup
 from crawlframe.scaling.scratch import materialize
 from crawlframe.schemas import TEXT_FIELDS
 
+# So many terms become a filter of the scan. More than these are found by a join.
+MAX_PUSHED_TERMS = 1000
+
 
 class Corpus(NamedTuple):
     """Documents point to their text by ``text_id``, so that copies of a page can share one.
 
-    ``documents`` has ``text_id``, ``url``, ``digest``, ``type``, ``dates`` and, for ranking, ``boost``.
+    ``documents`` has ``text_id``, ``url``, ``digest``, ``type``, and ``boost`` for ranking or ``years`` for facets.
     ``postings`` has ``text_id``, ``term`` and ``tf``; a term may have several rows, one per field.
     ``lengths`` has ``text_id`` and ``tokens``; a text without terms may be absent.
     """
@@ -29,19 +34,23 @@ class Corpus(NamedTuple):
     @classmethod
     def from_index(cls, index: ShardedIndex) -> "Corpus":
         """Search a stored index."""
-        documents = index.documents().selectExpr("key AS text_id", "url", "digest", "type", "dates", "boost")
+        documents = index.documents().selectExpr("key AS text_id", "url", "digest", "type", "boost")
         postings = index.postings().selectExpr("key AS text_id", "term", "tf")
-        return cls(documents, postings, postings.groupBy("text_id").agg(F.expr("sum(tf) AS tokens")))
+        return cls(documents, postings, index.lengths().withColumnRenamed("key", "text_id"))
 
     @classmethod
     def from_captures(cls, captures: DataFrame, boosts: DataFrame | None = None) -> "Corpus":
-        """Search captures as if they were indexed. Each digest's text is split once, however many URLs show it."""
+        """Search captures as if they were indexed: for ranking with ``boosts``, for facets without.
+
+        Each digest's text is split once, however many URLs show it.
+        """
         pooled = latest_documents(captures).select("digest", "type", F.concat_ws(" ", *TEXT_FIELDS).alias("text"))
         texts = materialize(pooled.select("digest", "type", count_terms(terms("text")).alias("counts")))
-        histories = capture_dates(captures.where("url IS NOT NULL"))
-        documents = salted_lookup(histories, texts.drop("counts"), ["digest"], "inner", like=captures)
-        if boosts is not None:
-            documents = merge_boosts(documents, boosts)
+        if boosts is None:
+            versions = _indexable(captures).groupBy("url", "digest").agg(F.collect_set(capture_year()).alias("years"))
+        else:
+            versions = merge_boosts(indexed_urls(captures), boosts)
+        documents = salted_lookup(versions, texts.drop("counts"), ["digest"], "inner", like=captures)
         return cls(
             materialize(documents).selectExpr("digest AS text_id", "*"),
             texts.selectExpr("digest AS text_id", "inline(counts)"),
@@ -50,7 +59,11 @@ class Corpus(NamedTuple):
 
     def occurrences(self, wanted: DataFrame) -> DataFrame:
         """One ``(text_id, term, tf)`` row per text that holds a ``term`` of ``wanted``, over all fields."""
-        found = lookup(self.postings, wanted.select("term").distinct(), "term", "left_semi")
+        wanted = wanted.select("term").distinct()
+        if len(few := wanted.take(MAX_PUSHED_TERMS + 1)) <= MAX_PUSHED_TERMS:
+            found = self.postings.where(F.col("term").isin([row.term for row in few]))
+        else:
+            found = lookup(self.postings, wanted, "term", "left_semi")
         return found.groupBy("text_id", "term").agg(F.expr("sum(tf) AS tf"))
 
 
@@ -62,4 +75,8 @@ def request_terms(requests: DataFrame) -> DataFrame:
 
 def indexed_urls(captures: DataFrame) -> DataFrame:
     """The ``(url, digest)`` pairs that are indexed if their digest has a document."""
-    return capture_dates(captures.where("url IS NOT NULL")).select("url", "digest")
+    return _indexable(captures).select("url", "digest").distinct()
+
+
+def _indexable(captures: DataFrame) -> DataFrame:
+    return keep_dated(captures).where("url IS NOT NULL")

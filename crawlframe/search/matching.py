@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crawlframe.functions.fields import media_type, or_unknown, valid_years
+from crawlframe.functions.fields import media_type, or_unknown
 from crawlframe.functions.once import let
 from crawlframe.functions.suffixes import SuffixRules
 from crawlframe.functions.text import terms
@@ -45,7 +45,7 @@ def search_facets(corpus: Corpus, requests: DataFrame, rules: SuffixRules) -> Da
     held = lookup(corpus.occurrences(wanted), wanted, "term", "inner").groupBy("request_id", "wanted_terms", "text_id")
     hits = held.count().where("count = wanted_terms").select("request_id", "text_id")
 
-    values = {"domain": F.array("domain"), "media_type": F.array(media_type()), "year": valid_years("dates")}
+    values = {"domain": F.array("domain"), "media_type": F.array(media_type()), "year": F.col("years")}
     facets = with_site(corpus.documents, rules).withColumns(values).unpivot("text_id", list(values), "facet", "values")
     single = facets.withColumn("value", F.explode_outer("values"))
     copies = single.groupBy("text_id", "facet", or_unknown("value").alias("facet_value")).count()

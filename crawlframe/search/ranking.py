@@ -76,7 +76,7 @@ def text_scores(corpus: Corpus, requests: DataFrame, among: DataFrame | None = N
 def boosted_search(corpus: Corpus, requests: DataFrame, limit: int = PAGE_SIZE) -> DataFrame:
     """The best documents for each request by ``score``, which is ``text_score`` times ``boost``."""
     # Of the copies of a text with equal boost only the first few can make any list.
-    contenders = top_per_group(corpus.documents.drop("type", "dates"), ["text_id", "boost"], ["url", "digest"], limit)
+    contenders = top_per_group(corpus.documents.drop("type"), ["text_id", "boost"], ["url", "digest"], limit)
     matches = lookup(contenders.drop("position"), text_scores(corpus, requests), "text_id", "inner")
     scored = matches.withColumn("score", F.expr("text_score * boost"))
     best = top_per_group(scored, ["request_id"], [F.desc(F.round("score", _SCORE_DECIMALS)), "url", "digest"], limit)

@@ -1,80 +1,32 @@
-"""Archives as rows: listing drop folders, storing files and splitting them into records.
+"""Archives as rows: storing files and splitting them into records.
 
 An archive row holds either its bytes as ``content`` or its location as ``path``. Files are opened
 inside the task that needs them, so no archive is shuffled and none is limited to the 2 GiB of
-Spark's ``binaryFile`` source, which also hides empty files.
+Spark's ``binaryFile`` source.
 """
 
 import shutil
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from datetime import UTC, datetime
 from typing import Any, BinaryIO
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from crawlframe.operators.admission import IS_ARCHIVE
-from crawlframe.sources.folders import Folder, from_file_name, to_file_name
-from crawlframe.sources.task_files import create_file, file_exists, list_folder, open_file
-from crawlframe.sources.warc import split_records
-
-# The most that is kept of a body without a limit of its own. A Spark row cannot reach 2 GiB.
-MAX_PAYLOAD = 1 << 30
+from crawlframe.sources.folders import to_file_name
+from crawlframe.sources.task_files import create_file, file_exists, open_file
+from crawlframe.sources.warc import Record, split_records
 
 _RECORD_SCHEMA = (
     "member_offset bigint, record_type string, url string, date string, digest string, code string, "
-    "type string, length bigint, payload binary, error_message string"
+    "type string, length bigint, payload binary, error_message string, member_bytes bigint, content_encoding string"
 )
-_ENTRY_SCHEMA = "collection string, path string, name string, size_bytes bigint, modified_at timestamp"
-_FORMAT = "CASE WHEN name LIKE '%.warc.gz' THEN 'warc' WHEN name LIKE '%.arc.gz' THEN 'arc' ELSE 'other' END"
-_DELIVERY_FOLDER = r"/([0-9]{8}T[0-9]{6}\.[0-9]{6}Z)_(-?[0-9]+)/[^/]*\z"
 
 _BATCH_ROWS = 4096
 _BATCH_BYTES = 16 << 20
 
 
-def delivery_path(incoming: str, collection: str, name: str, delivered_at: datetime, delivery_id: int) -> str:
-    """Where to put a file in the drop folders so that its delivery keeps its own time and number."""
-    delivery = f"{delivered_at.astimezone(UTC):%Y%m%dT%H%M%S.%f}Z_{delivery_id}"
-    return f"{incoming}/{to_file_name(collection)}/{delivery}/{to_file_name(name)}"
-
-
-def drop_folders(spark: SparkSession, incoming: str) -> DataFrame:
-    """One row per folder under ``incoming``: its ``collection``, ``path`` and whether it holds a ``noindex`` file."""
-    root = Folder(spark, incoming).path
-    paths = {entry.base_name: f"{root}/{entry.base_name}" for entry in list_folder(root) if not entry.is_file}
-    folders = {
-        "collection": pa.array(map(from_file_name, paths), pa.string()),
-        "path": pa.array(paths.values(), pa.string()),
-        "noindex": pa.array([file_exists(f"{path}/noindex") for path in paths.values()], pa.bool_()),
-    }
-    return spark.createDataFrame(pa.table(folders))
-
-
-def scan_archives(spark: SparkSession, incoming: str) -> DataFrame:
-    """List the ``*.gz`` files in the drop folders under ``incoming``, without opening them.
-
-    A file lies at :func:`delivery_path`, or simply at ``<incoming>/<collection>/<name>``, in which
-    case it counts as delivered when it was last modified. The folders are listed by Spark tasks.
-    """
-    in_collections = _open_folders(drop_folders(spark, incoming))
-    entries = _open_folders(in_collections.repartition(spark.sparkContext.defaultParallelism, "path"))
-    time, number = (F.regexp_extract("path", _DELIVERY_FOLDER, group) for group in (1, 2))
-    return entries.where(f"size_bytes IS NOT NULL AND {IS_ARCHIVE}").select(
-        F.coalesce(number.try_cast("bigint"), F.xxhash64("path", "modified_at")).alias("delivery_id"),
-        "collection",
-        "name",
-        "size_bytes",
-        "modified_at",
-        F.expr(f"{_FORMAT} AS format"),
-        F.coalesce(F.try_to_timestamp(time, F.lit("yyyyMMdd'T'HHmmss.SSSSSSX")), "modified_at").alias("delivered_at"),
-        "path",
-    )
-
-
 def copy_archives(archives: DataFrame, folder: str) -> DataFrame:
     """Copy each archive to ``<folder>/<collection>/<name>`` and return the rows with that ``path``.
 
@@ -96,48 +48,35 @@ def copy_archives(archives: DataFrame, folder: str) -> DataFrame:
 
 
 def read_archive_records(
-    archives: DataFrame, carry: Sequence[str], limits: Mapping[str, int] | None = None, default_limit: int = MAX_PAYLOAD
+    archives: DataFrame,
+    carry: Sequence[str],
+    limits: Mapping[str, int | None] | None = None,
+    default_limit: int | None = None,
+    as_sent: bool = False,
 ) -> DataFrame:
     """One row per response or revisit, with the archive's ``carry`` columns and the body as ``payload``.
 
     ``limits`` caps the payload by media type while reading; ``length`` and ``digest`` always
     describe the whole body. Damage gives a row of ``record_type`` ``error`` and never fails the job.
+    A body without a limit that is too large for a row keeps its fields and gets an ``error_message``.
+    With ``as_sent``, URLs may be in angle brackets, and a compressed body is kept whole or not at all.
     """
     limits = dict(limits or {})
     source = archives.select(*carry, "content" if "content" in archives.columns else "path")
     schema = StructType([*source.schema.toNullable().fields[:-1], *StructType.fromDDL(_RECORD_SCHEMA)])
 
-    def payload_limit(content_type: str | None) -> int:
-        return limits.get((content_type or "").partition(";")[0].strip(" ").lower(), default_limit)
+    def payload_limit(record: Record) -> int | None:
+        limit = limits.get((record["type"] or "").partition(";")[0].strip(" ").lower(), default_limit)
+        return None if limit and as_sent and record.get("content_encoding") else limit
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, Any]]:
         for archive, file in _opened(batches, carry):
-            for record in split_records(file, payload_limit):
+            for record in split_records(file, payload_limit, as_sent):
                 yield {**archive, **record}
 
     return _map_to_rows(source, split, schema)
 
 
-def _open_folders(entries: DataFrame) -> DataFrame:
-    """Replace each folder, which is an entry without a size, by what it holds."""
-
-    def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, Any]]:
-        for entry in (entry for batch in batches for entry in batch.to_pylist()):
-            if entry.get("size_bytes") is not None:
-                yield entry
-                continue
-            for child in list_folder(entry["path"]):
-                yield {
-                    "collection": entry["collection"],
-                    "path": f"{entry['path']}/{child.base_name}",
-                    "name": from_file_name(child.base_name),
-                    "size_bytes": child.size if child.is_file else None,
-                    "modified_at": child.mtime_ns // 1000 if child.is_file else None,
-                }
-
-    return _map_to_rows(entries, descend, StructType.fromDDL(_ENTRY_SCHEMA))
-
-
 def _opened(batches: Iterable[pa.RecordBatch], columns: Sequence[str]) -> Iterator[tuple[dict[str, Any], BinaryIO]]:
     """Each archive's ``columns`` with its bytes as an open stream."""
     for batch in batches:

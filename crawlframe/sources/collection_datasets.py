@@ -1,5 +1,6 @@
 """One dataset per collection, read and written by one Spark job for all of them."""
 
+import hashlib
 import uuid
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
@@ -68,12 +69,12 @@ class CollectionDatasets:
 
     def _write(self, name: str, rows: DataFrame, layout: Layout) -> list[tuple[Dataset, Table]]:
         folder = f"data/{name}/{uuid.uuid4().hex}"
-        # Hexadecimal names spare guessing how Spark would escape a collection's name in a path.
-        labelled = rows.withColumn("part", F.expr("concat('c', hex(collection))"))
+        # A hash has a bounded length, and spares guessing how Spark would escape a name in a path.
+        labelled = layout.arrange(rows).withColumn("part", F.expr("concat('c', sha2(collection, 224))"))
         layout._replace(partition_by=["part", *layout.partition_by]).write(labelled, f"{self._root.path}/{folder}")
         written = []
         for collection, dataset in self.members.items():
-            part = f"{folder}/part=c{collection.encode().hex().upper()}"
+            part = f"{folder}/part=c{hashlib.sha224(collection.encode()).hexdigest()}"
             folders = [f"../../../{part}"] if self._root.exists(part) else []
             written.append((dataset, Table(folders, rows.schema.jsonValue(), layout)))
         return written

@@ -13,29 +13,51 @@ from contextlib import contextmanager
 from functools import reduce
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from crawlframe.scaling.joins import matching
+from crawlframe.scaling.key_filters import BUCKET, SMALL_PAGES, bucket_of, may_match
 from crawlframe.sources.folders import Folder
 from crawlframe.sources.tables import empty_table
 
 # How many folders a table that is written again and again may have before they are merged.
 MAX_LAYERS = 8
 
+# Marks a row that only supersedes the earlier rows of its key.
+_REMOVED = "_removed"
+
+# The manifest publishes a write, so tasks may move their own files into place.
+_COMMIT_BY_TASK = {"mapreduce.fileoutputcommitter.algorithm.version": 2}
+
 
 class Layout(NamedTuple):
-    """How a table's files are arranged. With a ``key``, later rows supersede all earlier ones of that key."""
+    """How a table's files are arranged.
+
+    With a ``key``, later rows supersede all earlier ones of that key. ``found_by`` names the column,
+    of the key if there is one, by which :meth:`Dataset.matching` can skip most of the table.
+    """
 
     partition_by: Sequence[str] = ()
     sort_by: Sequence[str] = ()
     key: Sequence[str] = ()
+    found_by: str | None = None
+
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """Give each file a range of buckets, unless the caller deals out partitions. A hot value spans several."""
+        if not self.found_by:
+            return rows
+        bucketed = rows.withColumn(BUCKET, bucket_of(self.found_by))
+        spread = F.xxhash64(*self.key or rows.columns)
+        return bucketed if self.partition_by else bucketed.repartitionByRange(BUCKET, spread)
 
-    def write(self, rows: DataFrame, path: str) -> None:
+    def write(self, arranged: DataFrame, path: str) -> None:
         """Write compressed Parquet to a path that must not exist yet."""
-        if self.sort_by:
-            rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
-        rows.write.parquet(path, "errorifexists", list(self.partition_by) or None, compression="zstd")
+        if order := [BUCKET] if self.found_by else self.sort_by:
+            arranged = arranged.sortWithinPartitions(*self.partition_by, *order)
+        writer = arranged.write.options(**_COMMIT_BY_TASK, **SMALL_PAGES if self.found_by else {})
+        writer.parquet(path, "errorifexists", list(self.partition_by) or None, compression="zstd")
 
 
 FLAT = Layout()
@@ -48,9 +70,11 @@ class Table(NamedTuple):
     schema: dict[str, Any] | None = None
     layout: Layout = FLAT
 
-    def read(self, spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    def read(self, spark: SparkSession, paths: Sequence[str], bookkeeping: bool = False) -> DataFrame:
         """All rows in any folders that are written like this table's."""
         schema = StructType.fromJson(self.schema).toNullable()
+        if bookkeeping:
+            schema = schema.add(BUCKET, "integer").add(_REMOVED, "boolean")
         if not paths:
             return empty_table(spark, schema)
         if not self.layout.partition_by:
@@ -74,7 +98,7 @@ class Dataset:
         }
         self.notes: dict[str, Any] = manifest.get("notes", {})
         self._in_transaction = False
-        self._last_reads: dict[str, tuple[Table, DataFrame]] = {}
+        self._listed: dict[tuple[str, ...], DataFrame] = {}
 
     @contextmanager
     def transaction(self) -> Iterator["Dataset"]:
@@ -99,11 +123,16 @@ class Dataset:
 
     def read(self, name: str) -> DataFrame:
         """A table's present rows. Later changes do not affect the returned DataFrame."""
+        return self._read(self.tables[name])
+
+    def matching(self, name: str, batch: DataFrame, on: Sequence[str]) -> DataFrame:
+        """The present rows whose columns ``on``, which include the layout's ``found_by``, occur in a batch.
+
+        Every folder is narrowed down to about those rows as it is read, before anything is shuffled.
+        """
         table = self.tables[name]
-        # Published folders never change, so a thousand shards need be listed only once.
-        if name not in self._last_reads or self._last_reads[name][0] != table:
-            self._last_reads[name] = table, self._read(table)
-        return self._last_reads[name][1]
+        condition = may_match(batch, table.layout.found_by) if table.layout.found_by else None
+        return matching(self._read(table, condition), batch, on)
 
     def replace(self, name: str, rows: DataFrame, layout: Layout = FLAT) -> None:
         """Make ``rows`` the whole table."""
@@ -120,13 +149,19 @@ class Dataset:
     def append(self, name: str, rows: DataFrame, layout: Layout = FLAT) -> DataFrame:
         """Add ``rows`` to a table and return them as stored. Adding none changes nothing."""
         counted = Observation()
-        written = self._write(name, rows.observe(counted, F.expr("count(*) AS rows")), layout)
+        if name in self.tables:
+            layout = layout._replace(found_by=self.tables[name].layout.found_by)
+        written = self._write(name, rows, layout, counted)
         if counted.get["rows"] or name not in self.tables:
             self.extend(name, written)
         return self._read(written)
 
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str], layout: Layout = FLAT) -> DataFrame:
-        """Like :meth:`append`, but ``rows`` supersede all earlier rows with the same ``key``."""
+    def upsert(
+        self, name: str, rows: DataFrame, key: Sequence[str], layout: Layout = FLAT, removed: DataFrame | None = None
+    ) -> DataFrame:
+        """Like :meth:`append`, but all earlier rows go whose ``key`` is among ``rows`` or ``removed``."""
+        if removed is not None:
+            rows = rows.unionByName(removed.select(*key, F.lit(True).alias(_REMOVED)), allowMissingColumns=True)
         stored = self.append(name, rows, layout._replace(key=key))
         self.compact(name)
         return stored
@@ -138,7 +173,7 @@ class Dataset:
             return
         first, *later = map(self._folder.size, table.folders)
         kept = table.folders[:1] if 4 * sum(later) < first else []
-        rows = self._read(table._replace(folders=table.folders[len(kept) :]))
+        rows = self._newest(table._replace(folders=table.folders[1:])) if kept else self._read(table)
         merged = self._write(name, rows.hint("rebalance", *table.layout.partition_by), table.layout)
         self.tables[name] = table._replace(folders=[*kept, *merged.folders])
 
@@ -171,18 +206,32 @@ class Dataset:
             base, folder = posixpath.dirname(base), folder.removeprefix("../")
         return f"{base}/{folder}"
 
-    def _write(self, name: str, rows: DataFrame, layout: Layout) -> Table:
+    def _write(self, name: str, rows: DataFrame, layout: Layout, counted: Observation | None = None) -> Table:
         if not self._in_transaction:
             raise RuntimeError("a dataset is written inside its transaction()")
-        folder = self.new_folder(name)
-        layout.write(rows, self.full_path(folder))
-        return Table([folder], rows.schema.jsonValue(), layout)
-
-    def _read(self, table: Table) -> DataFrame:
-        paths, key = [self.full_path(folder) for folder in table.folders], table.layout.key
-        if not key or len(paths) < 2:
-            return table.read(self.spark, paths)
-        layers = [table.read(self.spark, [path]).withColumn("_layer", F.lit(i)) for i, path in enumerate(paths)]
+        folder, arranged = self.new_folder(name), layout.arrange(rows)
+        if counted:
+            arranged = arranged.observe(counted, F.expr("count(*) AS rows"))
+        layout.write(arranged, self.full_path(folder))
+        return Table([folder], rows.drop(_REMOVED).schema.jsonValue(), layout)
+
+    def _read(self, table: Table, condition: Column | None = None) -> DataFrame:
+        return self._newest(table, condition).where(F.isnull(_REMOVED)).drop(_REMOVED)
+
+    def _newest(self, table: Table, condition: Column | None = None) -> DataFrame:
+        """The rows and the marks of removal that no later folder supersedes."""
+
+        def scan(*folders: str) -> DataFrame:
+            # Published folders never change, so a thousand shards need be listed only once.
+            if folders not in self._listed:
+                self._listed[folders] = table.read(self.spark, list(map(self.full_path, folders)), bookkeeping=True)
+            return self._listed[folders].where(F.lit(True) if condition is None else condition).drop(BUCKET)
+
+        if not table.folders:
+            return table.read(self.spark, [], bookkeeping=True).drop(BUCKET)
+        if not (key := table.layout.key) or len(table.folders) < 2:
+            return scan(*table.folders)
+        layers = [scan(folder).withColumn("_layer", F.lit(number)) for number, folder in enumerate(table.folders)]
         newest = reduce(DataFrame.unionByName, layers[1:]).groupBy(*key).agg(F.expr("max(_layer) AS _layer"))
         superseded = " AND ".join([*(f"old.{column} <=> new.{column}" for column in key), "old._layer < new._layer"])
         every_row = reduce(DataFrame.unionByName, layers).alias("old")

@@ -1,27 +1,35 @@
 """Small bookkeeping files on whatever file system the Spark session can reach."""
 
+import hashlib
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from urllib.parse import quote, unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
-_EMPTY_NAME = "%"
+EMPTY_NAME = "%"
+
+# File systems allow 255 bytes.
+_MAX_NAME = 200
 
 
 def to_file_name(name: str) -> str:
-    """Escape a name from the data so that it is one visible path segment and cannot leave its folder."""
+    """Escape a name from the data so that it is one visible path segment and cannot leave its folder.
+
+    One that would be too long keeps both its ends around its hash. Tables hold the real names.
+    """
     escaped = quote(name, safe="")
     if escaped.startswith((".", "_")):
-        return f"%{ord(escaped[0]):02X}{escaped[1:]}"
-    return escaped or _EMPTY_NAME
+        escaped = f"%{ord(escaped[0]):02X}{escaped[1:]}"
+    if len(escaped) > _MAX_NAME:
+        return f"{escaped[:100]}+{hashlib.sha256(name.encode()).hexdigest()}+{escaped[-16:]}"
+    return escaped or EMPTY_NAME
 
 
 def from_file_name(file_name: str) -> str:
-    """Undo :func:`to_file_name`."""
-    return "" if file_name == _EMPTY_NAME else unquote(file_name)
+    """Undo the escaping of a name that was not shortened."""
+    return "" if file_name == EMPTY_NAME else unquote(file_name)
 
 
 class Folder:
@@ -81,14 +89,10 @@ class Folder:
         self._fs.deleteOnExit(self._child(name))
         return f"{self.path}/{name}"
 
-    @contextmanager
-    def make_for_block(self, label: str) -> Iterator[str]:
-        """Create a folder of a new name that is removed when the block ends, and give its path."""
+    def make_removable(self, label: str) -> tuple[str, Callable[[], object]]:
+        """Create a folder of a new name, and return its path and a function that removes it."""
         name = self._make_new(label)
-        try:
-            yield f"{self.path}/{name}"
-        finally:
-            self._fs.delete(self._child(name), True)
+        return f"{self.path}/{name}", lambda: self._fs.delete(self._child(name), True)
 
     def _make_new(self, label: str) -> str:
         name = f"{label}-{uuid.uuid4().hex}"

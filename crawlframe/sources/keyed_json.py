@@ -1,20 +1,18 @@
 """Keyed JSON: Hadoop SequenceFiles of a text key and one JSON object, as crawl tools exchange them."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crawlframe.functions.once import let, with_column_once
-from crawlframe.schemas import CAPTURE_FIELDS, OUTLINKS
+from crawlframe.functions.json_values import with_json_object
+from crawlframe.schemas import CAPTURE_FIELDS
 from crawlframe.sources.datasets import Dataset, Table
 from crawlframe.sources.sequence_files import read_pairs, write_pairs
 
 # The one capture field whose JSON member is spelled differently.
 JSON_NAMES = {"error_message": "errorMessage"}
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_error"}
-
 
 def encode_json(rows: DataFrame, key: Column | None = None) -> DataFrame:
     """Each row as ``key`` and one JSON object ``value``. A null key, or none at all, is written as empty."""
@@ -22,40 +20,28 @@ def encode_json(rows: DataFrame, key: Column | None = None) -> DataFrame:
     return rows.select(F.coalesce(F.lit(key), F.lit("")).alias("key"), value.alias("value"))
 
 
-def decode_json(pairs: DataFrame, schema: str, carry: Sequence[str] = ()) -> DataFrame:
-    """The members that ``schema`` names, as columns. For trusted values: a malformed one fails the job."""
-    return pairs.select(*carry, F.inline(F.array(F.from_json("value", schema, {"mode": "FAILFAST"}))))
-
-
-def decode_captures(pairs: DataFrame) -> DataFrame:
-    """The ``key``, a ``corrupt`` flag and the capture fields of pairs from an untrusted source.
+def decode_json(pairs: DataFrame, fields: Mapping[str, str]) -> DataFrame:
+    """The ``key``, a ``corrupt`` flag and the ``fields``, given with their types, of pairs from an untrusted source.
 
     A value is corrupt unless it is exactly one JSON object whose known members have the right
-    shapes. Such a row keeps its raw ``value`` and has null fields. Numbers and booleans are read
-    as their text.
+    shapes. Such a row keeps its raw ``value`` and has null fields.
     """
-    members = {field: JSON_NAMES.get(field, field) for field in CAPTURE_FIELDS}
-    scalars = {field: f"_object.{member}" for field, member in members.items() if field != "outlinks"}
-    well_formed = " AND ".join(
-        [
-            "_object IS NOT NULL",
-            *[f"NOT {_shape(member)} LIKE ANY ('ARRAY%', 'OBJECT%')" for member in scalars.values()],
-            f"{_shape('_object.outlinks')} LIKE ANY ('VOID', 'ARRAY<VOID>', 'ARRAY<OBJECT<%')",
-        ]
-    )
-    objects = with_column_once(pairs, "_object", _whole_object(list(members.values())))
-    checked = with_column_once(objects, "corrupt", F.expr(f"NOT ({well_formed})"))
-    return checked.selectExpr(
+    members = {JSON_NAMES.get(field, field): kind for field, kind in fields.items()}
+    return with_json_object(pairs, "_object", members).selectExpr(
         "key",
-        "corrupt",
-        "if(corrupt, value, NULL) AS value",
-        *[f"if(corrupt, NULL, CAST({member} AS string)) AS {field}" for field, member in scalars.items()],
-        f"if(corrupt, NULL, try_cast(_object.outlinks AS {OUTLINKS})) AS outlinks",
+        "_object IS NULL AS corrupt",
+        "if(_object IS NULL, value, NULL) AS value",
+        *[f"_object.{member} AS {field}" for field, member in zip(fields, members)],
     )
 
 
+def decode_captures(pairs: DataFrame) -> DataFrame:
+    """:func:`decode_json` with the fields of captures. Numbers and booleans are read as their text."""
+    return decode_json(pairs, CAPTURE_FIELDS)
+
+
 def corrupt_rows(decoded: DataFrame) -> DataFrame:
-    """The raw ``key`` and ``value`` of the rows that :func:`decode_captures` could not read."""
+    """The raw ``key`` and ``value`` of the rows that :func:`decode_json` could not read."""
     return decoded.where("corrupt").select("key", "value")
 
 
@@ -79,27 +65,3 @@ def write_keyed_json(rows: DataFrame, dataset: Dataset, name: str, key: Column |
         [folder] = dataset.folders(name)
         write_pairs(encode_json(rows, key), folder)
     return folder
-
-
-def _whole_object(members: Sequence[str]) -> Column:
-    """The ``members`` of ``value`` as variants; null unless it is exactly one valid JSON object.
-
-    ``from_json`` ignores whatever follows the first value. So the value is parsed between two seals
-    that it cannot forge, because they hold its own hash. Syntax errors that the parser recovers
-    from show only in its corrupt-record field.
-    """
-    own_hash = F.expr("string(xxhash64(value))")
-    sealed = F.format_string('{"items":[{"_seal":%1$s},%2$s,{"_seal":%1$s}]}', own_hash, "value")
-    item = ",".join(f"{member}:variant" for member in members)
-    schema = f"items array<struct<_seal:string,{item}>>, _error string"
-
-    def unseal(parsed: Column) -> Column:
-        is_whole = F.isnull(parsed["_error"]) & (F.array_size(parsed["items"]) == 3)
-        before, value, after = (F.get(parsed["items"], place) for place in range(3))
-        return F.when(is_whole & (before["_seal"] == own_hash) & (after["_seal"] == own_hash), value)
-
-    return let(F.from_json(sealed, schema, _STRICT_JSON), unseal)
-
-
-def _shape(member: str) -> str:
-    return f"coalesce(schema_of_variant({member}), 'VOID')"

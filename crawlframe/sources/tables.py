@@ -1,8 +1,12 @@
 """The input tables, read from Parquet with their fixed schemas."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from crawlframe.functions.text import lower_case
 from crawlframe.schemas import INPUT_TABLES
 
 
@@ -16,12 +20,24 @@ def read_suffix_list(spark: SparkSession, path: str) -> DataFrame:
     sections = spark.read.text(path, wholetext=True).selectExpr(
         "posexplode(split(value, '// ===BEGIN PRIVATE DOMAINS===', 2)) AS (place, text)"
     )
-    return sections.selectExpr(
-        r"explode(regexp_extract_all(lower(text), r'(?m)^(?!//)(\S+)')) AS rule",
+    return sections.withColumn("text", lower_case("text")).selectExpr(
+        r"explode(regexp_extract_all(text, r'(?m)^(?!//)(\S+)')) AS rule",
         "if(place = 0, 'icann', 'private') AS section",
     )
 
 
+def versions_by_collection(rows: DataFrame, collections: Sequence[str]) -> dict[str, str]:
+    """For each of the collections that has rows, a text that changes whenever they do.
+
+    Rows straight from files are known by those files' paths, sizes and times. Any others are hashed whole.
+    """
+    is_plain_scan = rows._jdf.queryExecution().analyzed().nodeName() == "LogicalRelation" and rows.inputFiles()
+    file = [f"_metadata.{detail}" for detail in ("file_path", "file_size", "file_modification_time")]
+    facts = rows.select("collection", *file).distinct() if is_plain_scan else rows
+    checksum = F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38)")).cast("string")
+    return dict(facts.where(F.col("collection").isin(list(collections))).groupBy("collection").agg(checksum).collect())
+
+
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table that the optimizer knows to be empty, so that joins and unions with it cost nothing."""
     row_type = schema.simpleString() if isinstance(schema, StructType) else f"struct<{schema}>"

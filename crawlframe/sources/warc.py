@@ -12,6 +12,8 @@ from collections.abc import Callable, Iterator
 from datetime import UTC, datetime
 from typing import Any, BinaryIO
 
+from crawlframe.schemas import MAX_PAYLOAD
+
 _FILE_BLOCK = 1 << 16
 _BODY_BLOCK = 1 << 20
 _MAX_LINE = 1 << 24
@@ -23,6 +25,9 @@ _ARC_HEADER = re.compile(r"(.+) \S+ (\d+) (\S.*) (\d+)\n")
 
 Record = dict[str, Any]
 
+# The bytes to keep of a record's body, given its other fields, or None for all.
+PayloadLimit = Callable[[Record], int | None]
+
 
 class BrokenFile(Exception):
     """The compression is damaged, so the next record cannot be found."""
@@ -89,39 +94,44 @@ class _Block:
         yield from self.pieces()
 
 
-def split_records(file: BinaryIO, payload_limit: Callable[[str | None], int]) -> Iterator[Record]:
-    """The responses, revisits and errors of one file. ``payload_limit`` maps a Content-Type to the bytes to keep."""
+def split_records(file: BinaryIO, payload_limit: PayloadLimit, unbracket: bool = False) -> Iterator[Record]:
+    """The responses, revisits and errors of one file. With ``unbracket``, ``<url>`` is read as ``url``."""
     offset, unread = 0, b""
     while unread := unread or file.read(_FILE_BLOCK):
         member = _Member(file, unread)
         try:
-            record = _read_member(io.BufferedReader(member, _FILE_BLOCK), payload_limit)
+            record = _read_member(io.BufferedReader(member, _FILE_BLOCK), payload_limit, unbracket)
         except BrokenFile as error:
             yield {"member_offset": offset, **_failure(error)}
             return
         if record:
-            yield {"member_offset": offset, **record}
+            yield {"member_offset": offset, "member_bytes": member.compressed_size, **record}
         offset, unread = offset + member.compressed_size, member.unread
 
 
-def _read_member(member: BinaryIO, payload_limit: Callable[[str | None], int]) -> Record | None:
+def _read_member(member: BinaryIO, payload_limit: PayloadLimit, unbracket: bool) -> Record | None:
+    rest = iter(lambda: member.read(_FILE_BLOCK), b"")
     try:
         header, size, ending = _read_record_header(member)
+        if unbracket and (bracketed := re.fullmatch("<(.*)>", header["url"] or "")):
+            header["url"] = bracketed[1]
         block = _Block(member, size)
         record = _read_block(header, block, payload_limit) if header["record_type"] in ("response", "revisit") else None
         _skip(block.pieces())
         if member.read(len(ending)) != ending:
             raise MalformedRecord("block does not end where declared")
+        if any(piece.strip() for piece in rest):
+            raise MalformedRecord("gzip member holds more than one record")
     except MalformedRecord as error:
         record = _failure(error)
     # The checksum comes last, and no record counts until it has been verified.
-    _skip(iter(lambda: member.read(_FILE_BLOCK), b""))
+    _skip(rest)
     return record
 
 
 def _read_record_header(member: BinaryIO) -> tuple[Record, int, bytes]:
     """A record's own fields, the size of its block and the bytes that must follow the block."""
-    first_line = member.readline(_MAX_LINE).decode(errors="replace")
+    first_line = _header_line(member).decode(errors="replace")
     if first_line.startswith("WARC/"):
         fields = _read_fields(member)
         kind, url, digest = fields.get("warc-type"), fields.get("warc-target-uri"), fields.get("warc-payload-digest")
@@ -138,34 +148,46 @@ def _read_record_header(member: BinaryIO) -> tuple[Record, int, bytes]:
     return header, int(size), ending
 
 
-def _read_block(header: Record, block: _Block, payload_limit: Callable[[str | None], int]) -> Record:
+def _read_block(header: Record, block: _Block, payload_limit: PayloadLimit) -> Record:
     record, body, is_revisit = dict(header), block.pieces(), header["record_type"] == "revisit"
     if _HTTP_URL.match(header["url"] or ""):
         if is_revisit and not block.left:
             return {**record, "type": None}
-        if not (status := _STATUS_LINE.match(block.readline())):
+        if not (status := _STATUS_LINE.match(_header_line(block))):
             raise MalformedRecord("bad status line")
         fields = _read_fields(block)
         record.update(code=status[1].decode(), type=fields.get("content-type"))
+        record.update(content_encoding=fields.get("content-encoding"))
         if "chunked" in (fields.get("transfer-encoding") or "").lower():
             body = block.dechunked()
     if is_revisit:
         return record
-    limit, length, kept, sha1 = payload_limit(record["type"]), 0, [], hashlib.sha1(usedforsecurity=False)
+    limit, length, kept, sha1 = payload_limit(record), 0, [], hashlib.sha1(usedforsecurity=False)
+    room = MAX_PAYLOAD if limit is None else min(limit, MAX_PAYLOAD)
     for piece in body:
-        if length < limit:
-            kept.append(piece[: limit - length])
+        if length < room:
+            kept.append(piece[: room - length])
         if not header["digest"]:
             sha1.update(piece)
         length += len(piece)
     digest = header["digest"] or "sha1:" + base64.b32encode(sha1.digest()).decode()
-    return {**record, "digest": digest, "length": length, "payload": b"".join(kept)}
+    record.update(digest=digest, length=length)
+    if length > room and room != limit:
+        return {**record, "error_message": f"a body of {length} bytes does not fit a row"}
+    return {**record, "payload": b"".join(kept)}
+
+
+def _header_line(lines: BinaryIO | _Block) -> bytes:
+    line = lines.readline(_MAX_LINE)
+    if len(line) == _MAX_LINE and not line.endswith(b"\n"):
+        raise MalformedRecord(f"a header line exceeds {_MAX_LINE} bytes")
+    return line
 
 
 def _read_fields(lines: BinaryIO | _Block) -> dict[str, str | None]:
     """``Name: value`` lines up to an empty one, by lower-cased name. The first of a name wins."""
     fields: dict[str, str | None] = {}
-    while line := lines.readline(_MAX_LINE).rstrip(b"\r\n"):
+    while line := _header_line(lines).rstrip(b"\r\n"):
         name, _, value = line.decode(errors="replace").partition(":")
         fields.setdefault(name.lower(), value.strip(" \t") or None)
     return fields

@@ -7,8 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 from crawlframe.functions.fields import capture_seconds, is_http_error
 from crawlframe.functions.once import with_column_once
 from crawlframe.operators.captures import drop_hostless, with_host
-from crawlframe.scaling.joins import matching
-from crawlframe.sources.datasets import Dataset
+from crawlframe.scaling.scratch import materialize
+from crawlframe.sources.datasets import Dataset, Layout
 from crawlframe.streaming.batches import maintain
 
 LATE_AFTER_SECONDS = 30 * 86_400
@@ -16,6 +16,7 @@ VISIT_GAP_SECONDS = 1800
 
 _DAY_KEY = ["collection", "day"]
 _HOST_KEY = ["collection", "host"]
+_VISIT_KEY = [*_HOST_KEY, "first_date"]
 
 
 def daily_activity(captures: DataFrame) -> DataFrame:
@@ -77,13 +78,16 @@ def host_visits(
 
 
 def stream_host_visits(captures: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
-    """Keep the table ``host_visits`` current. A late capture may join two stored visits into one."""
+    """Keep the table ``host_visits`` current, writing only what changes. A late capture may join two visits."""
 
     def merge(batch: DataFrame, dataset: Dataset) -> None:
-        earlier = None
+        visits, absorbed = host_visits(batch), None
         if "host_visits" in dataset.tables:
-            earlier = matching(dataset.read("host_visits"), with_host(batch), _HOST_KEY)
-        dataset.upsert("host_visits", host_visits(batch, earlier), _HOST_KEY)
+            earlier = dataset.matching("host_visits", with_host(batch), _HOST_KEY)
+            present = materialize(host_visits(batch, earlier))
+            visits = present.join(earlier, present.columns, "left_anti")
+            absorbed = earlier.join(present, _VISIT_KEY, "left_anti")
+        dataset.upsert("host_visits", visits, _VISIT_KEY, Layout(found_by="host"), absorbed)
 
     return maintain(captures.select("collection", "url", "date", "error_message"), path, merge, every)
 

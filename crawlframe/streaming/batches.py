@@ -48,6 +48,13 @@ def maintain(
             apply(batch, dataset)
             dataset.note(batch_id=batch_id)
 
+    return for_each_batch(stream, path, apply_once, every)
+
+
+def for_each_batch(
+    stream: DataFrame, path: str, apply: Callable[[DataFrame, int], None], every: str | None
+) -> StreamingQuery:
+    """Start a query with its checkpoint under ``path``. After a stop, ``apply`` may see its last batch again."""
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{path}/_checkpoint")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.foreachBatch(apply_once).start()
+    return writer.foreachBatch(apply).start()

@@ -1,57 +1,76 @@
-"""Watch the drop folders and parse each newly delivered archive exactly once."""
+"""Watch the drop folders and parse each newly delivered archive exactly once, into the store that builds read."""
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from crawlframe.operators.admission import ARCHIVE_KEY
-from crawlframe.plans.archive_store import ArchiveStore
-from crawlframe.scaling.scratch import materialize
-from crawlframe.sources.archives import scan_archives
-from crawlframe.sources.datasets import Dataset
-from crawlframe.sources.tables import empty_table
-from crawlframe.streaming.batches import file_source, maintain
-
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+from crawlframe.functions.suffixes import SuffixRules
+from crawlframe.plans.archive_store import DEFAULT_PARSING, ArchiveStore, Parsing
+from crawlframe.plans.collection_build import build_collections, collection_names, leased
+from crawlframe.plans.index_build import IndexBuild
+from crawlframe.plans.leases import UpdateInProgress
+from crawlframe.plans.sharded_index import DEFAULT_SHARDS
+from crawlframe.scaling.scratch import materialize, short_lived_scratch
+from crawlframe.sources.drop_folders import drop_folders, stream_archives
+from crawlframe.streaming.batches import for_each_batch
 
 
 def watch_drop_folders(
     spark: SparkSession,
     incoming: str,
-    path: str,
+    root: str,
     earlier_files: DataFrame | None = None,
+    parsing: Parsing = DEFAULT_PARSING,
     every: str | None = None,
-    files_per_batch: int | None = None,
 ) -> StreamingQuery:
-    """Start a query that admits and parses the files arriving under ``incoming`` into the store at ``path``.
+    """Start a query that admits and parses the files arriving under ``incoming`` into the store at ``root``.
 
     The stream carries only paths. Their bytes are streamed by the tasks that copy and parse them.
+    A batch holds the leases of its collections, so it fails while a build updates one of them and is
+    taken up again by the next run. Admitting and parsing again what is already stored does nothing.
     """
-    source = file_source(spark, files_per_batch).format("binaryFile").schema(_FILE_SCHEMA)
-    arrivals = source.option("pathGlobFilter", "*.gz").load(incoming).select("path")
-    return maintain(arrivals, path, lambda batch, dataset: _take_in(batch, incoming, dataset, earlier_files), every)
+
+    def take_in(batch: DataFrame, _: int) -> None:
+        with short_lived_scratch(batch.sparkSession):
+            deliveries = materialize(batch)
+            names = collection_names(deliveries)
+            with leased(batch.sparkSession, root, names):
+                store = ArchiveStore.of_collections(batch.sparkSession, root, names, earlier_files)
+                store.admit(deliveries, recover=True)
+                store.parse_pending(parsing)
+
+    return for_each_batch(stream_archives(spark, incoming), root, take_in, every)
 
 
 def ingest_archives(
-    spark: SparkSession, incoming: str, path: str, earlier_files: DataFrame | None = None
+    spark: SparkSession,
+    incoming: str,
+    root: str,
+    earlier_files: DataFrame | None = None,
+    parsing: Parsing = DEFAULT_PARSING,
 ) -> ArchiveStore:
     """Catch up with everything delivered since the last run, and return the store."""
-    query = watch_drop_folders(spark, incoming, path, earlier_files)
-    query.awaitTermination()
-    dataset = Dataset(spark, path)
-    if not any(progress.numInputRows for progress in query.recentProgress):
-        _take_in(empty_table(spark, "path string"), incoming, dataset, earlier_files)
-    return ArchiveStore.inside(dataset, earlier_files)
-
+    try:
+        watch_drop_folders(spark, incoming, root, earlier_files, parsing).awaitTermination()
+    except StreamingQueryException as failure:
+        if UpdateInProgress.__name__ in str(failure):
+            raise UpdateInProgress(f"a collection under {root} is being updated") from failure
+        raise
+    return ArchiveStore.of_collections(spark, root, collection_names(drop_folders(spark, incoming)), earlier_files)
 
-def _take_in(arrivals: DataFrame, incoming: str, dataset: Dataset, earlier_files: DataFrame | None) -> None:
-    """Admit and parse the archives named like an arrival or like an empty file.
 
-    Spark's file source never reports empty files and orders the others by their own times. So the
-    listing, not the batch, decides which delivery of a name came first.
-    """
-    marked = arrivals.selectExpr("path", "true AS is_new")
-    listed = materialize(scan_archives(dataset.spark, incoming).join(marked, "path", "left"))
-    names = listed.where("is_new OR size_bytes = 0").select(*ARCHIVE_KEY).distinct()
-    store = ArchiveStore.inside(dataset, earlier_files)
-    store.admit(listed.join(names, ARCHIVE_KEY, "left_semi"), recover=True)
-    store.parse_pending()
+def ingest_to_index(
+    incoming: str,
+    root: str,
+    catalogue: DataFrame,
+    rules: SuffixRules,
+    *,
+    earlier_files: DataFrame | None = None,
+    earlier_captures: DataFrame | None = None,
+    parsing: Parsing = DEFAULT_PARSING,
+    shards: int = DEFAULT_SHARDS,
+) -> IndexBuild:
+    """Catch up with the drop folders, then bring the indexes of the catalogue's collections up to date."""
+    ingest_archives(catalogue.sparkSession, incoming, root, earlier_files, parsing)
+    earlier = {"earlier_files": earlier_files, "earlier_captures": earlier_captures}
+    return build_collections(root, catalogue, None, rules, parsing=parsing, shards=shards, **earlier)

@@ -6,6 +6,12 @@ from crawlframe.session import local_session
 from tests.support.crawls import write_odd_crawl
 
 
+def data_folder(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = local_session(cores=4, memory="4g")
@@ -18,13 +24,13 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_dir():
     """A realistic crawl of a few thousand captures."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir():
     """Ten times the sample: enough rows for measures of quality to mean something."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return data_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")

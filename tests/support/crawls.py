@@ -83,10 +83,13 @@ def write_odd_crawl(folder: Path, seed: int = 1) -> None:
         "capture_json": [{"key": "", "value": value} for value in _odd_json(captures)],
         "incoming_files": _odd_deliveries(),
         "archive_records": _odd_records(),
+        "donated_records": _odd_records()[2:],
         "stored_files": [
             *[stored_file("main", "warcs", name) for name in ("done.warc.gz", "stopped.warc.gz", "done.warc.gz.sha1")],
             *[stored_file("main", "parsed", name) for name in ("done.warc.gz", "stopped.warc.gz.tmp", "gone.warc.gz")],
             stored_file("retired", "parsed", "stopped.warc.gz"),
+            *[stored_file(collection, "parsed", name) for collection in ("main", "dark") for name in "ab"],
+            stored_file("dark", "warcs", "a"),
         ],
         "crawl_collections": [
             {"collection": name, "noindex": name == "dark"} for name in ("main", "ü/x", "dark", "new")

@@ -20,6 +20,7 @@ from tests.support.compare import assert_matches_sql
 
 STATEMENTS = {
     builds.merge_dedup: builds_sql.MERGED_DEDUP,
+    builds.withdraw_archives: builds_sql.INDEX_AFTER_WITHDRAWAL,
     builds.merge_inlink_counts: builds_sql.MERGED_INLINK_COUNTS,
     builds.upsert_index: builds_sql.UPSERTED_INDEX,
     archives.admit_archives: archives_sql.DELIVERY_OUTCOMES,

@@ -3,6 +3,7 @@
 import gzip
 import io
 import random
+import re
 from itertools import accumulate
 from pathlib import Path
 
@@ -12,21 +13,26 @@ from hypothesis import strategies as st
 
 from crawlframe.plans import archive_store
 from crawlframe.plans.archive_store import ArchiveStore, Parsing, parse_archives
+from crawlframe.plans.record_lookup import find_records
 from crawlframe.queries import archives
 from crawlframe.queries.crawl import Crawl
-from crawlframe.sources.archives import copy_archives, read_archive_records, scan_archives
-from crawlframe.sources.datasets import Dataset
+from crawlframe.sources import warc
+from crawlframe.sources.archives import copy_archives, read_archive_records
+from crawlframe.sources.datasets import Dataset, read_table
+from crawlframe.sources.drop_folders import scan_archives
 from crawlframe.sources.folders import from_file_name, to_file_name
 from crawlframe.sources.warc import split_records
 from tests.support.archive_files import arc_record, archive, http_response, page_record, sha1_digest, warc_record
 from tests.support.compare import rows
 from tests.support.crawls import delivery, table
+from tests.support.pdf_files import pdf as pdf_file
+from tests.support.pdf_files import stream
 
 PAGE = page_record("http://a.com/", "page")
 
 
-def split(content, limit=1 << 30):
-    return list(split_records(io.BytesIO(content), lambda content_type: limit))
+def split(content, limit=None):
+    return list(split_records(io.BytesIO(content), lambda record: limit))
 
 
 def test_records_of_both_formats(spark):
@@ -49,7 +55,7 @@ def test_records_of_both_formats(spark):
     def response(place, url, date, code, kind, body):
         return 7, at[place], "response", url, date, sha1_digest(body), code, kind, len(body), body, None
 
-    assert rows(read_archive_records(files, ["id"])) == [
+    assert rows(read_archive_records(files, ["id"]).drop("member_bytes", "content_encoding")) == [
         response(1, "HTTP://é.com/ x", date, "404", "Text/HTML; x=y", b"chunked body"),
         (7, at[3], "revisit", "http://a.com/", date, "sha1:SAID", "304", "text/html", None, None, None),
         (7, at[4], "revisit", "http://a.com/", "20240102020405", None, None, None, None, None, None),
@@ -85,6 +91,54 @@ def test_no_damage_raises(data):
     assert split(gzip.compress(bytes(record)) + archive(PAGE))[-1]["url"] == "http://a.com/"
 
 
+def test_a_file_gzipped_as_a_whole_is_an_error_not_an_empty_archive():
+    whole = warc_record("", b"software: test", "warcinfo") + PAGE * 3
+    error, padded = split(archive(whole, PAGE + b"\r\n"))
+    assert "more than one record" in error["error_message"] and padded["record_type"] == "response"
+
+
+def test_an_outsized_header_or_body_is_an_error_not_a_prefix(monkeypatch):
+    monkeypatch.setattr(warc, "MAX_PAYLOAD", 10)
+    long_header = warc_record("http://a.com/", http_response(b""), Note="x" * (1 << 24))
+    header, body = split(archive(long_header, PAGE))
+    assert "header line exceeds" in header["error_message"]
+    assert "does not fit" in body["error_message"] and "payload" not in body and body["length"] > 10
+    assert split(archive(PAGE), limit=7)[0]["payload"] == b"<title>"
+
+
+@pytest.mark.parametrize("as_sent", [False, True])
+def test_parsing_reads_bodies_as_they_were_sent_if_asked(spark, as_sent):
+    block = http_response(gzip.compress(b"0123456789"), "text/plain\r\nContent-Encoding: gzip")
+    file = "main", "a.gz", archive(warc_record("<http://a.com/>", block))
+    files = spark.createDataFrame([file], "collection string, name string, content binary")
+    captures = parse_archives(files, Parsing({"text/plain": 4}, as_sent=as_sent)).select("url", "code", "content")
+    assert rows(captures) == [("http://a.com/", "200", "0123") if as_sent else ("<http://a.com/>", None, None)]
+
+
+def test_records_are_stored_with_their_bodies(spark, odd_dir, tmp_path):
+    archives.read_archive_records(spark, odd_dir, str(tmp_path))
+    responses = rows(read_table(spark, str(tmp_path)).where("record_type = 'response'").select("length", "payload"))
+    assert responses and all(length == len(body) > 0 for length, body in responses)
+
+
+def test_the_record_lookup_is_ordered_and_each_range_yields_its_record(spark, sample_dir, tmp_path):
+    entries = archives.record_lookup_index(spark, sample_dir, str(tmp_path)).orderBy("collection", "position").collect()
+    dataset, expected = Dataset(spark, str(tmp_path)), []
+    for collection, name, path in rows(dataset.read("admitted").select("collection", "name", "path")):
+        content = Path(path.removeprefix("file:")).read_bytes()
+        for record in split(content):
+            if parts := re.match(r"\w+://(?:[^/?#]*@)?(\[.*?\]|[^/?#:]+)[^/?#]*([^#]*)", record.get("url") or ""):
+                start, size = record["member_offset"], record["member_bytes"]
+                assert split(content[start : start + size]) == [{**record, "member_offset": 0}]
+                key = ",".join(reversed(parts[1].lower().split("."))) + ")" + parts[2]
+                expected.append((collection, key, record["date"], name, start, size))
+    found = [(e.collection, e.url_key, e.date, e.archive, e.member_offset, e.member_bytes) for e in entries]
+    assert found == rows(expected)
+    for before, entry in zip([None, *entries], entries):
+        assert entry.position == (before.position + 1 if before and before.collection == entry.collection else 1)
+    assert entries[5] in find_records(dataset, entries[5].collection, entries[5].url).collect()
+
+
 def test_a_limit_cuts_the_payload_but_not_its_length_or_digest():
     body = random.Random(0).randbytes(3_000_000)
     large, after = split(archive(warc_record("http://a.com/", http_response(body, chunk=1_200_000)), PAGE), 1_500_000)
@@ -95,20 +149,21 @@ def test_a_limit_cuts_the_payload_but_not_its_length_or_digest():
 @pytest.mark.parametrize("pdf", [False, True])
 def test_parsing_cuts_plain_text_and_reads_pdf_files_if_asked(spark, pdf):
     bodies = dict.fromkeys(["text/html", "text/plain"], b"0123456789")
-    bodies["application/pdf"] = b"%PDF-1.4\n1 0 obj\n<<>>\nstream\nBT (shown) Tj ET\nendstream"
+    bodies["application/pdf"] = pdf_file(stream(b"BT /F1 9 Tf (shown) Tj ET"))
     content = archive(*[warc_record("http://a.com/", http_response(body, kind)) for kind, body in bodies.items()])
     files = spark.createDataFrame([("main", "a.gz", content)], "collection string, name string, content binary")
     assert rows(parse_archives(files, Parsing({"text/plain": 4}, pdf)).select("type", "length", "content")) == [
-        ("application/pdf", "55", "shown" if pdf else None),
+        ("application/pdf", str(len(bodies["application/pdf"])), "shown" if pdf else None),
         ("text/html", "10", "0123456789"),
         ("text/plain", "10", "0123"),
     ]
 
 
-@given(st.text())
+@given(st.text() | st.text(min_size=100))
 def test_any_name_becomes_one_visible_file_name(name):
     file_name = to_file_name(name)
-    assert from_file_name(file_name) == name
+    assert len(file_name) <= 255 and file_name != to_file_name(name[:50] + "x" + name[50:])
+    assert from_file_name(file_name) == name or len(name.encode()) > 66
     assert file_name and file_name[0] not in "._" and not set(file_name) & set("/:*?[]{}\\")
 
 

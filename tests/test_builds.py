@@ -6,11 +6,12 @@ from pathlib import Path
 
 import pytest
 
-from crawlframe.operators.index import index_postings
+from crawlframe.operators.index import index_captures, index_postings
 from crawlframe.plans.collection_build import UnknownCollection, build_collections, leased, open_index, unused_folders
 from crawlframe.plans.index_build import STEPS, IndexBuild, StageFailed
 from crawlframe.plans.leases import UpdateInProgress
 from crawlframe.plans.sharded_index import write_index
+from crawlframe.plans.withdrawals import withdraw_archives
 from crawlframe.queries import builds, stages
 from crawlframe.queries.crawl import Crawl
 from crawlframe.queries.stages_sql import INDEX_DOCUMENTS, POSTING_TOTALS, over_captures
@@ -98,6 +99,46 @@ def test_a_stopped_build_leaves_no_index_and_resumes(spark, tmp_path):
     assert rerun(3) == ["capture_boosts", "index"]
 
 
+@pytest.mark.parametrize("from_files", [False, True])
+def test_a_corrected_capture_rebuilds_the_index(spark, tmp_path, from_files):
+    def build(text):
+        captures = table(spark, "captures", [capture("http://a.com/", "d", content=text)])
+        if from_files:
+            captures.write.parquet(str(tmp_path / "captures"), "overwrite")
+            captures = spark.read.parquet(str(tmp_path / "captures"))
+        return IndexBuild(str(tmp_path), ["main"], captures, RULES, 1).run()
+
+    build("wrnog text")
+    corrected = build("right text")
+    assert rows(corrected.index.documents().select("content")) == [("right text",)]
+    assert {("index_postings", 2, False), ("link_graph", 0, False)} < set(rows(corrected.summary()))
+    assert rows(corrected.run().summary().select("reused").distinct()) == [(True,)]
+
+
+def test_merged_shards_number_their_documents_and_keep_all_postings(spark, odd_dir):
+    merged = builds.merge_index_shards(spark, odd_dir, shards=7, merged=3)
+    columns = "url, digest, title, dates, boost, posting_count, token_count"
+    expected = f"SELECT {columns} FROM ({INDEX_DOCUMENTS}) JOIN ({POSTING_TOTALS}) USING (url, digest)"
+    assert_same_rows(merged.select(columns.split(", ")), sql_rows(odd_dir, expected))
+    assert rows(merged.select("source_shard", "shard").distinct()) == [(source, source % 3) for source in range(7)]
+    places = rows(merged.select("shard", "doc_number"))
+    sizes = Counter(shard for shard, _ in places)
+    assert places == [(shard, number) for shard in range(3) for number in range(sizes[shard])]
+
+
+def test_a_withdrawal_takes_back_text_dates_and_links_once(spark, tmp_path):
+    kept = [capture("http://a.com/", "a", "2001", content="older"), capture("http://r.com/", "b")]
+    linking = [capture(f"http://{site}.com/", site, links=["http://a.com/"], content=site) for site in "bc"]
+    gone = [{**row, "archive": "gone"} for row in [capture("http://a.com/", "a", "2002", content="newer"), *linking]]
+    captures = table(spark, "captures", kept + gone)
+    boosts = spark.sql("SELECT 'http://a.com/' AS url, 'a' AS digest, 1.2D AS boost")
+    index = write_index(index_captures(captures, boosts, "all"), Dataset(spark, str(tmp_path)), shards=2)
+    for _ in range(2):
+        withdraw_archives(index, captures, spark.sql("SELECT 'main' AS collection, 'gone' AS archive"), RULES, "all")
+    assert rows(index.documents().select("content", "dates", "boost")) == [("older", ["2001"], 1.0)]
+    assert rows(index.postings().select("term")) == [("older",)] and index.dataset.version == 2
+
+
 def test_every_shard_holds_the_postings_of_its_documents(spark, odd_dir, tmp_path):
     found = stages.write_index(spark, odd_dir, str(tmp_path), shards=7)
     totals = f"FROM (SELECT url, digest, boost FROM ({INDEX_DOCUMENTS})) JOIN ({POSTING_TOTALS}) USING (url, digest)"

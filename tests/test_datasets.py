@@ -44,17 +44,18 @@ def test_the_newest_of_many_versions_is_found(spark, tmp_path):
             dataset.note(number=version)
 
 
-@pytest.mark.parametrize("first_rows, keeps_first_folder", [(3, False), (50_000, True)])
+@pytest.mark.parametrize("first_rows, keeps_first_folder", [(4, False), (50_000, True)])
 def test_upserts_supersede_by_key_and_are_folded(spark, tmp_path, monkeypatch, first_rows, keeps_first_folder):
     monkeypatch.setattr(datasets, "MAX_LAYERS", 2)
     with Dataset(spark, str(tmp_path)).transaction() as dataset:
         dataset.upsert("rows", spark.range(first_rows).selectExpr("id", "'first' AS load"), ["id"])
         [first_folder] = dataset.folders("rows")
-        for load in ([(None, "a"), (0, "a"), (1, "a")], [(1, "b"), (1, "c")], [(None, "d")]):
+        dataset.upsert("rows", dataset.read("rows").limit(0), ["id"], removed=spark.range(2, 3))
+        for load in ([(None, "a"), (0, "a"), (1, "a")], [(1, "b"), (1, "c")], [(None, "e")], [(None, "d")]):
             dataset.upsert("rows", spark.createDataFrame(load, "id bigint, load string"), ["id"])
     stored = Dataset(spark, str(tmp_path))
-    first_keys = stored.read("rows").where("nvl(id, 0) < 3")
-    assert rows(first_keys) == [(0, "a"), (1, "b"), (1, "c"), (2, "first"), (None, "d")]
+    first_keys = stored.read("rows").where("nvl(id, 0) < 4")
+    assert rows(first_keys) == [(0, "a"), (1, "b"), (1, "c"), (3, "first"), (None, "d")]
     assert len(stored.folders("rows")) <= 2
     assert (first_folder in stored.folders("rows")) == keeps_first_folder
 

@@ -1,16 +1,21 @@
 """Text and links from bodies. All pages and PDF files written here are made up."""
 
+import base64
+import gzip
 import random
+import time
 import zlib
 
 import pytest
 
+from crawlframe.functions import decoding
 from crawlframe.operators import extraction
 from crawlframe.queries import archives, reports
 from crawlframe.queries.stages_sql import MEDIA_TYPE
 from tests.support.archive_files import sha1_digest
 from tests.support.compare import assert_same_rows, rows, sql_rows
 from tests.support.crawls import table
+from tests.support.pdf_files import pdf, revision, stream
 from tests.support.plain_html import Page, collapse, decode
 
 URL = "http://a.com/dir/page?x=1"
@@ -27,7 +32,7 @@ PIECES = [
     *("<title> First &lt;b&gt;\n</title>", "<TITLE lang=x></TITLE>"),
     *('<base href="https://c.net/b/">', "<base target=x>"),
     *('<meta name="Keywords" content="a,  b &gt; c">', "<META content='x>y' name=description />"),
-    "<meta name=keywords>",
+    *("<meta name=keywords>", "<a href=/s?q='x>", "<p title=a=\"b>", "it's", "x <<!-- c -->b"),
 ]
 
 
@@ -91,12 +96,62 @@ def test_huge_and_hostile_pages_are_read_whole(extract):
     assert (long_tag["content"], brackets["content"]) == ("word", "<" * 500_000 + " word")
 
 
+def test_main_text_takes_linear_time(extract):
+    def seconds(elements):
+        started = time.perf_counter()
+        page = [("text/html", b"<nav>x</nav>y" * elements)]
+        [found] = extract(page, lambda records: extraction.extract_documents(records, ["boiled"]))
+        assert found["boiled"] == " ".join("y" * elements)
+        return time.perf_counter() - started
+
+    assert 16 * seconds(50_000) > seconds(400_000)
+
+
+def test_bodies_as_they_were_sent(spark, tmp_path):
+    def page(head="", charset="utf-8"):
+        return f"{head}<title>да</title><a href=x>y</a>".encode(charset)
+
+    html, packed = "text/html", gzip.compress(page())
+    hidden = "<!-- <meta charset=gbk> --><script>'<meta charset=gbk>'</script><meta content='charset=gbk'>"
+    readable = [
+        (html, "GZIP", packed, "default"),
+        (html, "x-gzip", gzip.compress(page()[:9]) + gzip.compress(page()[9:]), "default"),
+        (html, " deflate , identity,gzip", gzip.compress(zlib.compress(page())), "default"),
+        (html, "deflate", zlib.compress(page(hidden), wbits=-15), "default"),
+        (f"{html};charset=koi8-r", "", page(charset="utf-16"), "bom"),
+        (f"{html};charset=koi8-r", None, page("<meta charset=gbk>", "koi8-r"), "header"),
+        (f"{html};charset=x-none", None, page(f"{hidden}<META CHARSET='KOI8-R'/>", "koi8-r"), "meta"),
+        (html, None, page("<meta content='text/html; charset=koi8-r' http-equiv=Content-Type>", "koi8-r"), "meta"),
+    ]
+    damaged = [("gzip", packed[:-1]), ("gzip", packed[:-8] + bytes(8)), ("gzip", page()), ("br", page())]
+    cases = [(*case, ("ok", source, "да", "y", "http://a.com/x")) for *case, source in readable]
+    cases += [(html, coding, body, ("undecodable", *[None] * 4)) for coding, body in damaged]
+    cases += [(kind, "br", body, ("skipped", *[None] * 4)) for kind, body in [(html, b""), (html, None), ("a/b", b"x")]]
+    cases += [("text/plain", "gzip", gzip.compress(b"x" * 10_000_001), ("ok", "default", None, "x" * 10_000_000, None))]
+    records = [
+        {"record_id": number, "url": "<http://a.com/>", "type": kind, "content_encoding": coding, "payload": body}
+        for number, (kind, coding, body, _) in enumerate(cases)
+    ]
+    table(spark, "donated_records", records).write.parquet(str(tmp_path / "donated_records.parquet"))
+    expected = [(number, "http://a.com/", *case[-1]) for number, case in enumerate(cases)]
+    assert rows(archives.parse_encoded_bodies(spark, str(tmp_path))) == expected
+
+
+def test_what_inflates_beyond_a_row_is_refused(monkeypatch):
+    monkeypatch.setattr(decoding, "MAX_PAYLOAD", 1000)
+    with pytest.raises(ValueError, match="beyond"):
+        decoding.inflate(zlib.compress(bytes(1001)), zlib.MAX_WBITS)
+
+
 def test_no_garbage_fails_the_job(extract):
     chance = random.Random(0)
     scraps = rb"< > </ <! -- = / . ' & # ; ( ) \ 7 F a href main title meta obj endstream BT ET /Title /Filter".split()
     scraps += [b" ", b"\n", b'"', b"\0", b"\xfe\xff", b"<a href=", b" obj stream\n BT "]
     types = ["application/pdf", *[f"text/html;charset={name}" for name in ("", "utf-7", "utf-16", "hex", "\0")]]
-    bodies = [(kind, b"%PDF-" + b"".join(chance.choices(scraps, k=60))) for kind in types * 300]
+    bodies = [(kind, b"%PDF-" + b"".join(chance.choices(scraps, k=60)) + b"%%EOF") for kind in types * 300]
+    sound = pdf(stream(b"BT /F1 9 Tf [(a) 5 <62>] TJ ET"), more={5: b"<</Title(t)>>"}, trailer=b"/Info 5 0 R")
+    for start in [*range(len(sound))] * 5:
+        bodies.append(("application/pdf", sound[:start] + chance.choice(scraps) + sound[start + chance.randrange(4) :]))
     found = extract(bodies, lambda records: extraction.extract_pdf_text(extraction.extract_documents(records)))
     assert len(found) == len(bodies)
 
@@ -110,21 +165,35 @@ def test_limiting_twice_equals_limiting_once(spark):
 
 
 def test_pdf_text(extract):
-    def stream(data, details=b""):
-        return b"4 0 obj\n<<%s/Length %d>>\nstream\n%s\nendstream\nendobj\n" % (details, len(data), data)
-
-    shown = rb"(not text) BT /F1 9 Tf (a \(b\) (c) ET \351) Tj 0 9 Td [(ker) -20 (ned) -300 <776F7264>] TJ (next) ' ET"
-    files = [
-        stream(shown)
-        + b"5 0 obj\n<</Title <FEFF00C90074>>>\nendobj\n"
-        + b"6 0 obj\n<</Title (Mark)/Parent 7 0 R>>\nendobj\n",
-        stream(zlib.compress(b"BT (one) Tj ET BT (two) Tj ET"), b"/Filter/FlateDecode")
-        + stream(b"BT (pixels) Tj ET", b"/Subtype /Image")
-        + stream(b"damaged", b"/Filter/FlateDecode"),
+    def showing(text):
+        return b"BT /F1 9 Tf (%s) Tj ET" % text
+
+    shown = rb"BT /F1 9 Tf (a \(b\) (((((c))))) ET \351) Tj 0 9 Td [(ker) -20 (ned) -300 <776F7264>] TJ (next) ' ET"
+    titles = {5: b"<</Title <FEFF00C90074>>>", 6: b"<</Title (Mark)/Parent 7 0 R>>", 7: stream(showing(b"pixels"))}
+    update = revision({10: stream(showing(b"new")), 5: rb"<</Title(\223ne)>>"}, b"/Info 5 0 R")
+    files = {
+        pdf(stream(b"% (remark) Tj\n" + shown), more=titles, trailer=b"/Info 5 0 R"): (
+            "Ét",
+            "a (b) (((((c))))) ET é kerned word next",
+        ),
+        pdf(
+            stream(zlib.compress(showing(b"one endstream")), b"/Filter/FlateDecode"),
+            stream(base64.a85encode(zlib.compress(showing(b"two"))) + b"~>", b"/Filter[/ASCII85Decode/FlateDecode]"),
+            stream(showing(b"three").hex().encode() + b">", b"/Filter/ASCIIHexDecode"),
+        ): (None, "one endstream two three"),
+        pdf(stream(showing(b"old"))) + update: ("ﬁne", "new"),
+        pdf(stream(showing(b"it's endstream \xfb")), font=b"<</Subtype/Type1>>"): (None, "it’s endstream ß"),
+        pdf(stream(b"q Q")): (None, None),
+    }
+    unreadable = [
+        *(b"", shown, pdf(stream(shown))[:-9], pdf(stream(shown), trailer=b"/Encrypt 9 0 R")),
+        pdf(stream(shown), stream(zlib.compress(shown)[:-2], b"/Filter/FlateDecode")),
+        pdf(stream(b"BT /F1 9 Tf <002B0048> Tj ET"), font=b"<</Subtype/Type0/Encoding/Identity-H>>"),
+        pdf(stream(shown), more={3: b"<</Kids[2 0 R]>>"}),
     ]
-    bodies = [("application/pdf", b"%PDF-1.4\n" + file) for file in files] + [("Application/PDF", shown)]
-    found = [(row["title"], row["content"]) for row in extract(bodies, extraction.extract_pdf_text)]
-    assert found == [("Ét", "a (b) (c) ET é kerned word next"), (None, "one two"), (None, None)]
+    found = extract([("Application/PDF", file) for file in [*files, *unreadable]], extraction.extract_pdf_text)
+    expected = [(*texts, False) for texts in files.values()] + [(None, None, True)] * len(unreadable)
+    assert [(row["title"], row["content"], bool(row["error_message"])) for row in found] == expected
 
 
 def test_sample_records(spark, sample_dir):
@@ -148,8 +217,10 @@ def test_sample_records(spark, sample_dir):
 def test_sample_pdf_files(spark, sample_dir):
     shown = rf"""SELECT record_id, regexp_extract(decode(payload), '\((.*)\) Tj', 1) FROM archive_records
                  WHERE {MEDIA_TYPE} = 'application/pdf' AND payload IS NOT NULL AND error_message IS NULL"""
-    found = archives.extract_pdf_text(spark, sample_dir).select("record_id", "content")
-    assert_same_rows(found, sql_rows(sample_dir, shown))
+    found = archives.extract_pdf_text(spark, sample_dir)
+    own = found.where("source = 'archive_records'").select("record_id", "content")
+    assert_same_rows(own, sql_rows(sample_dir, shown))
+    assert 0.7 < found.selectExpr("avg(int(status = 'ok'))").first()[0] < 1
 
 
 def test_verify_payloads(spark, odd_dir):

@@ -27,6 +27,17 @@ def evaluate(spark):
     return run
 
 
+def test_lower_case_ignores_the_locale(spark, evaluate):
+    locales = spark._jvm.com.ibm.icu.util.ULocale
+    usual = locales.getDefault()
+    locales.setDefault(locales.forLanguageTag("tr"))
+    try:
+        found = evaluate(F.array(F.lower("value"), urls.host_of("value"), terms("value")[1]), ["http://WIKIÉ.com/"])
+    finally:
+        locales.setDefault(usual)
+    assert list(found.values()) == [["http://wıkıé.com/", "wikié.com", "wikié"]]
+
+
 def test_hosts(evaluate):
     hosts = {
         "HTTP://WWW.A.com/x": "www.a.com",
@@ -105,7 +116,8 @@ def test_links_resolve_by_rfc_3986(spark):
     bases = ["http://a/b/c/d;p?q", "HTTP://A", "http://a?q#f", "http://a/b/../c/", "dns:a", "http:///x", "", None]
     links = ["".join(chance.choices(["/", "/", ".", "..", "g", "?y", "#s", "é ", ":"], k=n % 7)) for n in range(700)]
     pairs = spark.createDataFrame([(base, link) for base in bases for link in links], "base string, link string")
-    for base, link, found in pairs.select("*", urls.resolve_url(F.col("base"), F.col("link"))).collect():
+    resolved = urls.resolve_url(urls.split_base(F.col("base")), F.col("link"))
+    for base, link, found in pairs.select("*", resolved).collect():
         assert found == resolve(base, link), (base, link)
     published = {"../../../g": "http://a/g", "g/./h": "http://a/b/c/g/h", "..": "http://a/b/"}
     published |= {"?y": "http://a/b/c/d;p?y", "//g": "http://g", "": "http://a/b/c/d;p?q"}

@@ -6,17 +6,17 @@ from pathlib import Path
 
 import pytest
 
-from crawlframe.plans.json_exchange import export_captures, import_captures
+from crawlframe.plans.json_exchange import JsonStages, export_captures, import_captures
 from crawlframe.queries import exchange
 from crawlframe.queries.exchange_sql import DECODED_CAPTURES, SOUND_CAPTURES
-from crawlframe.queries.stages_sql import CAPTURE_BOOSTS, DEDUP_CAPTURES, over_captures
+from crawlframe.queries.stages_sql import CAPTURE_BOOSTS, DEDUP_CAPTURES, INDEX_DOCUMENTS, POSTING_TOTALS, over_captures
 from crawlframe.schemas import CAPTURE_FIELDS
 from crawlframe.sources.datasets import Dataset
 from crawlframe.sources.keyed_json import decode_captures, read_keyed_json, sound_captures
 from crawlframe.sources.sequence_files import write_pairs
 from crawlframe.sources.tables import read_input
 from tests.support.compare import assert_matches_sql, assert_same_rows, rows, sql_rows
-from tests.support.crawls import RULES
+from tests.support.crawls import RULES, capture, table
 
 KEY = "coalesce(url || ' ' || digest, '')"
 
@@ -55,6 +55,53 @@ def test_mangled_values_are_corrupt_exactly_if_python_finds_them_so(spark):
     assert dict(rows(decoded.select("key", "corrupt"))) == {value: not is_sound(value) for value in values}
 
 
+def test_size_and_depth_never_make_a_value_corrupt(spark):
+    deep = "[" * 50_000 + '"]"' + "]" * 50_000
+    values = {
+        '{"outlinks": [{"url": "a", "rel": 1, "rel": 2}]}': (False, None, ["a"]),
+        f'{{"length": {"1234567890" * 4}}}': (False, "1234567890" * 4, None),
+        f'{{"x": {deep}, "length": true}}': (False, "true", None),
+        f'{{"x": {deep[:50_000]},{deep[50_000:]}}}': (True, None, None),
+        f'{{"length": {deep}}}': (True, None, None),
+        '{"x": NaN}': (True, None, None),
+    }
+    decoded = decode_captures(spark.createDataFrame(list(enumerate(values)), "key int, value string"))
+    assert [row[1:] for row in rows(decoded.select("key", "corrupt", "length", "outlinks.url"))] == [*values.values()]
+
+
+def test_a_very_long_text_survives_the_round_trip(spark, tmp_path):
+    long = table(spark, "captures", [capture("http://a.com/", "d", content="é" * 21_000_000)])
+    long.write.parquet(str(tmp_path / "captures.parquet"))
+    assert rows(exchange.write_keyed_json(spark, str(tmp_path)).select("content_chars")) == [(21_000_000,)]
+
+
+def test_imported_files_show_their_links(spark, tmp_path):
+    values = ['{"outlinks": [{"url": "a"}, null, {"text": "t"}, {"url": "b"}]}', '{"outlinks": []}', "{}", "{"]
+    write_pairs(spark.createDataFrame(list(zip("1234", values)), "key string, value string"), str(tmp_path / "in"))
+    found = exchange.import_files(spark, str(tmp_path / "in")).select("key", "corrupt", "outlink_count", "outlink_urls")
+    expected = [("1", False, 4, "a b"), ("2", False, 0, ""), ("3", False, None, None), ("4", True, None, None)]
+    assert rows(found) == expected
+
+
+def test_a_build_is_finished_from_any_stored_stage(spark, odd_dir, source, tmp_path):
+    first_run = Dataset(spark, str(tmp_path / "first"))
+    JsonStages(first_run, {"captures": source}, RULES).produce("dedup_captures", "capture_boosts")
+    write_pairs(spark.sql("""SELECT '' AS key, '{"url": "u", "num": "7"}' AS value"""), str(tmp_path / "damaged"))
+    expected = f"""
+        SELECT collection, key, url, digest, title, code, type, dates, boost, posting_count, token_count
+        FROM ({INDEX_DOCUMENTS}) JOIN ({POSTING_TOTALS}) USING (url, digest)"""
+    counted = ["parsed_captures", "page_inlinks", "domain_inlinks"]
+    for given in (["parsed_captures", "link_graph"], ["capture_boosts"], counted):
+        stored = {name: first_run.folders(name)[0] for name in ["dedup_captures", *given]}
+        if "page_inlinks" in stored:
+            stored["page_inlinks"] += f",{tmp_path / 'damaged'}"
+        found = exchange.index_files(spark, stored, RULES, str(tmp_path / given[-1]), shards=3)
+        assert_matches_sql(found.drop("shard"), odd_dir, over_captures(SOUND_CAPTURES, expected))
+        second_run = Dataset(spark, str(tmp_path / given[-1]))
+        assert not stored.keys() & second_run.tables.keys()
+    assert second_run.read("quarantine_page_inlinks").count() == 1
+
+
 @pytest.mark.parametrize("keyed", [True, False])
 def test_exported_captures_read_back_without_loss(spark, odd_dir, tmp_path, keyed):
     captures, dataset = read_input(spark, odd_dir, "captures"), Dataset(spark, str(tmp_path))

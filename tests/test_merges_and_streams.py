@@ -4,19 +4,17 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from crawlframe.operators.captures import project_captures
 from crawlframe.operators.dedup import dedup_captures
 from crawlframe.plans import merges
 from crawlframe.queries import stages_sql, streams, streams_sql
 from crawlframe.queries.exchange_sql import DECODED_CAPTURES
 from crawlframe.sources import datasets
-from crawlframe.sources.archives import delivery_path
 from crawlframe.sources.datasets import Dataset
 from crawlframe.sources.tables import read_input
 from crawlframe.streaming.batches import read_table_stream
-from crawlframe.streaming.ingest import ingest_archives
-from tests.support.archive_files import archive, page_record
 from tests.support.compare import assert_matches_sql, assert_same_rows, rows, sql_rows
-from tests.support.crawls import RULES, arrow_table, capture, delivery, drop_file, table
+from tests.support.crawls import RULES, arrow_table, capture, table
 
 STREAMS = {
     "link_graph": (lambda rows, path: streams.link_graph(rows, RULES, path), stages_sql.LINK_GRAPH),
@@ -75,6 +73,7 @@ def test_a_late_capture_joins_two_visits(spark, tmp_path):
 
     assert len(visits_after("100000", "110000", "113001")) == 3
     assert visits_after("103000") == [("100000", "110000", 3), ("113001", "113001", 1)]
+    assert spark.read.parquet(Dataset(spark, str(tmp_path / "out")).folders("host_visits")[-1]).count() == 2
 
 
 def test_a_merge_writes_only_what_changes(spark, tmp_path):
@@ -114,21 +113,31 @@ def test_merging_the_same_captures_again_changes_nothing(spark, odd_dir, tmp_pat
     assert_matches_sql(merges.stored_inlink_counts(dataset).stacked(), odd_dir, stages_sql.INLINK_COUNTS)
 
 
-def test_ingest_parses_each_name_once_across_runs(spark, tmp_path):
-    incoming = str(tmp_path / "incoming")
-
-    def ingest(*files):
-        for file in files:
-            drop_file(delivery_path(incoming, "main", file["name"], file["delivered_at"], file["delivery_id"]), file)
-        summary = ingest_archives(spark, incoming, str(tmp_path / "store")).summary()
-        return rows(summary.select("archive", "delivery_id", "records", "outlinks"))
-
-    # Each file's own time is more than a year before that of the delivery ahead of it.
-    page = archive(page_record("http://a.com/", "page", "/x"))
-    first = [("a b.gz", 1, 1, 1)]
-    assert ingest(delivery(1, "main", "a b.gz", page), delivery(2, "main", "a b.gz", page * 2)) == first
-    second = [*first, ("empty.gz", 3, 0, 0)]
-    assert ingest(delivery(3, "main", "empty.gz", b"")) == second
-    names = ["a b.gz", "empty.gz", "old.gz", "x.tmp"]
-    again = [delivery(number, "main", name, page * 3) for number, name in enumerate(names, 4)]
-    assert ingest(*again) == [*second, ("old.gz", 6, 3, 3)]
+def test_a_tie_with_a_stored_document_is_settled_by_its_text(spark, tmp_path):
+    dataset = Dataset(spark, str(tmp_path))
+    loads = [table(spark, "captures", [capture("http://a/", "d", content=text)]) for text in "bcab"]
+    assert [rows(merges.merge_dedup(load, dataset).select("content")) for load in loads] == [[("b",)], [], [("a",)], []]
+
+
+def test_a_small_merge_reads_and_shuffles_a_small_share_of_what_is_stored(spark, tmp_path, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+    def crawl(ids, date, has_text):
+        text = "array_join(transform(sequence(1, 100), word -> md5(concat(id, ' ', word))), ' ')"
+        fetches = ids.selectExpr("id AS url", "md5(string(id)) AS digest", f"if({has_text}, {text}, NULL) AS content")
+        return project_captures(fetches.selectExpr("*", f"{date} AS date"))
+
+    def bytes_moved():
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        totals = context.statusStore().executorList(True).head()
+        return totals.totalInputBytes(), totals.totalShuffleWrite()
+
+    earlier, batch = crawl(spark.range(20_000), 2020, "true"), crawl(spark.range(19_900, 20_100), 2021, "id >= 19950")
+    dataset = Dataset(spark, str(tmp_path))
+    merges.merge_dedup(earlier, dataset)
+    stored, before = sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")), bytes_moved()
+    merges.merge_dedup(batch, dataset)
+    assert all(now - then < stored / 10 for now, then in zip(bytes_moved(), before))
+    assert dataset.read("dedup_captures").exceptAll(dedup_captures(earlier.union(batch))).isEmpty()
+    assert dataset.read("dedup_captures").count() == 20_100

@@ -12,11 +12,16 @@ from crawlframe.operators.dedup import dedup_captures, latest_documents
 from crawlframe.operators.extraction import extract_documents
 from crawlframe.operators.index import index_postings
 from crawlframe.operators.links import link_graph
+from crawlframe.plans import sharded_index
 from crawlframe.queries.crawl import Crawl
-from crawlframe.scaling.joins import lookup, unseen
+from crawlframe.reports.mirrors import candidate_pairs, rank_by_rarity
+from crawlframe.scaling.joins import lookup
+from crawlframe.scaling.key_filters import BUCKET, bucket_of, may_match
 from crawlframe.scaling.ordering import KeyRanges, with_running_totals
 from crawlframe.scaling.parallel import side_by_side
-from crawlframe.scaling.scratch import materialize, shared_folder, short_lived_scratch
+from crawlframe.scaling.scratch import materialize, release, shared_folder, short_lived_scratch
+from crawlframe.search.corpus import Corpus
+from crawlframe.sources.datasets import Dataset
 from crawlframe.sources.tables import read_input
 from crawlframe.streaming.batches import maintain, read_table_stream
 from tests.support.compare import rows
@@ -99,10 +104,43 @@ def test_indexing_stays_in_the_jvm_and_broadcasts_only_the_bounded_list_of_hot_d
     assert set(broadcast) == {"TakeOrderedAndProject(limit=10000"}
 
 
-def test_a_small_batch_does_not_shuffle_the_stored_table(spark, settings):
-    settings({"spark.sql.autoBroadcastJoinThreshold": "20k"})
-    stored, batch = materialize(spark.range(100_000)), materialize(spark.range(99_998, 100_002))
-    assert re.search(r"BroadcastHashJoin.*LeftSemi", final_plan(unseen(batch, stored, ["id"])))
+@pytest.mark.parametrize("wanted", [0, 4, 50_000])
+def test_a_batch_finds_its_rows_and_lets_few_others_reach_a_shuffle(spark, wanted):
+    stored = spark.range(100_000).withColumn(BUCKET, bucket_of("id"))
+    passing = stored.where(may_match(spark.range(wanted), "id"))
+    assert passing.where(f"id < {wanted}").count() == wanted and passing.count() <= wanted + 3000
+
+
+def test_boosts_meet_their_documents_in_the_one_shuffle_to_the_shards(spark, captures, tmp_path, monkeypatch):
+    plans = []
+    monkeypatch.setattr(sharded_index, "materialize", lambda rows: plans.append(plan(rows)) or materialize(rows))
+    dedup = materialize(dedup_captures(captures, ["collection"]))
+    boosts = dedup.selectExpr("collection", "url", "digest", "2D AS boost")
+    sharded_index.write_boosted_index(dedup, boosts, Dataset(spark, str(tmp_path)), shards=2)
+    assert [found.count("Exchange") for found in plans] == [1]
+
+
+def test_a_stored_search_reads_only_its_terms_and_the_stored_lengths(spark, odd_dir, tmp_path, settings):
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    index = sharded_index.write_index(Crawl(spark, odd_dir).documents, Dataset(spark, str(tmp_path)), shards=2)
+    corpus = Corpus.from_index(index)
+    assert "EqualTo(term,fig)" in plan(corpus.occurrences(spark.sql("SELECT 'fig' AS term")))
+    assert "index_postings" not in plan(corpus.lengths)
+
+
+def test_the_pairs_of_parked_domains_are_made_by_many_tasks(spark, settings, monkeypatch):
+    settings(AS_IF_LARGE)
+    members = spark.range(1500).selectExpr("string(id) AS domain", "explode(array('a', 'b', 'c')) AS digest")
+    monkeypatch.setattr(type(members), "distinct", lambda pairs: pairs.groupBy(F.spark_partition_id()).count())
+    per_task = [count for _, count in candidate_pairs(materialize(rank_by_rarity(members)), 0.5, 3).collect()]
+    assert sum(per_task) == 3 * 1500 * 1499 // 2 and max(per_task) < sum(per_task) / 10
+
+
+def test_only_scratch_tables_are_released(spark, captures):
+    passing = materialize(spark.range(3))
+    release(passing, captures)
+    assert not captures.isEmpty()
+    assert not any(Path(file.removeprefix("file:")).exists() for file in passing.inputFiles())
 
 
 def test_batches_of_a_stream_are_planned_adaptively(spark, captures, tmp_path):
