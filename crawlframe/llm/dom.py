@@ -45,7 +45,7 @@ class Element:
         self.depth = parent.depth + 1 if parent else 0
         self.block_depth = self.depth if tag in _BLOCKS else parent.block_depth
         self.in_link = tag == "a" and "href" in attributes.lower() or parent is not None and parent.in_link
-        self.own_chars = self.chars = self.link_chars = self.tags = self.link_tags = 0
+        self.own_chars = self.lines = self.chars = self.link_chars = self.tags = self.link_tags = 0
         self.density = self.density_sum = 0.0
 
 
@@ -61,7 +61,7 @@ def parse_page(html: str) -> tuple[list[Element], list[Text]]:
     """The elements in page order, the body first, and the text outside scripts, styles, titles and comments."""
     body = current = Element("body", "", None)
     elements, texts, open_depths = [body], [], defaultdict(lambda: [0])
-    block = position = 0
+    block, last_filled, position = 0, None, 0
 
     def innermost(tags: tuple[str, ...] | frozenset[str]) -> int:
         return max(open_depths[tag][-1] for tag in tags)
@@ -77,7 +77,10 @@ def parse_page(html: str) -> tuple[list[Element], list[Text]]:
         if text := html[position : markup.start() if markup else None]:
             text = unescape(_OUTSIZED_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text)) if "&" in text else text
             texts.append(Text(block, current, text))
-            current.own_chars += len(text.strip())
+            if chars := len(text.strip()):
+                current.own_chars += chars
+                current.lines += block != last_filled
+                last_filled = block
         if not markup:
             break
         position, (closing, tag, attributes) = markup.end(), markup.groups()

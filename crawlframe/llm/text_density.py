@@ -10,6 +10,7 @@ What a page itself labels as a menu, advert, notice or comment counts as link te
 
 import math
 import re
+import string
 from collections.abc import Iterable, Iterator
 from itertools import groupby
 from operator import attrgetter
@@ -31,10 +32,13 @@ _FURNITURE_WORDS = frozenset(
     reply share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
 _ARTICLE_WORDS = frozenset("article entry main post story".split())
+_GROUPS = CONTAINERS | LISTS
 
-_LABEL = re.compile(r"""(?<![\w-])(?:class|id|role)\s*+=\s*+("[^"]*+"|'[^']*+'|[^\s>]++)""", re.IGNORECASE)
+_VALUE = r"""\s*+=\s*+("[^"]*+"|'[^']*+'|[^\s>]++)"""
+_CLASS = re.compile(rf"(?<![\w-])class{_VALUE}", re.IGNORECASE)
+_LABEL = re.compile(rf"(?<![\w-])(?:class|id|role){_VALUE}", re.IGNORECASE)
 _MENTION = re.compile(r"(?<![a-z])(?:has|with|no|tag|category)[-_][\w-]*+", re.IGNORECASE)
-_LABEL_WORD = re.compile(r"[A-Z]?[a-z]++|[A-Z]++")
+_LABEL_WORD = re.compile(r"[A-Z]?[a-z0-9]++|[A-Z]++")
 _QUOTED = re.compile(r""" "[^"]*+" | '[^']*+' """, re.VERBOSE)
 _HIDDEN = re.compile(r"\shidden(?![\w-])", re.IGNORECASE)
 _UNDISPLAYED = re.compile(r"display\s*+:\s*+none", re.IGNORECASE)
@@ -90,6 +94,7 @@ def _measure(elements: list[Element], furniture: set[Element]) -> None:
         element.link_chars += element.own_chars * is_link
         if parent := element.parent:
             parent.chars += element.chars
+            parent.lines += element.lines
             parent.link_chars += element.link_chars
             parent.tags += element.tags + 1
             parent.link_tags += element.link_tags + is_link
@@ -105,42 +110,46 @@ def _measure(elements: list[Element], furniture: set[Element]) -> None:
 
 def _select(elements: list[Element]) -> set[Element]:
     """The subtree with the greatest density sum, widened to its whole article and cleared of link lists."""
-    headline = next((element for element in elements if element.tag == "h1" and element.density), None)
+    headlines = [element for element in elements if element.tag == "h1" and element.density]
+    headline = max(headlines, key=attrgetter("density"), default=None)
     headed = _subtrees(elements, [_enclosing(headline)]) if headline else set()
     densest = max(elements, key=lambda node: node.density_sum * (_HEADLINE_ADVANTAGE if node in headed else 1))
-    threshold = min(element.density for element in _path(densest))
+    path = list(_path(densest))
+    threshold = min(element.density for element in path)
 
     core = _enclosing(densest)
     if headline and (article := _enclosing(headline)).tag == "article" and core in _path(article):
         core = article
-    roots = [core] if core.tag == "article" else [core, *_continuations(elements, core, threshold)]
-    if headline and core in headed and core.tag != "article":
-        roots.append(headline)
+    elif core.tag == "body" and len(path) > 1 and path[-2].tag in CONTAINERS:
+        core = path[-2]
+    roots = [core]
+    if core.tag != "article":
+        roots += [*_continuations(elements, core, threshold), *([headline] if core in headed else [])]
 
-    path = set(_path(densest))
     link_lists = {
         element
         for element in elements
-        if element.density < threshold and 2 * element.link_chars > element.chars and element.tag in CONTAINERS | LISTS
+        if element.density < threshold and 2 * element.link_chars > element.chars and element.tag in _GROUPS
     }
-    return _subtrees(elements, roots, without=link_lists - path)
+    return _subtrees(elements, roots, without=link_lists.difference(path))
 
 
 def _enclosing(element: Element) -> Element:
-    """The article element around an element, or else the nearest container."""
+    """The article element around an element, or else the nearest container that is more than one paragraph."""
     containers = [ancestor for ancestor in _path(element) if ancestor.tag in CONTAINERS]
-    return next((container for container in containers if container.tag == "article"), containers[0])
+    articles = [container for container in containers if container.tag == "article"]
+    return (articles or [container for container in containers if container.lines > 1] or containers[-1:])[0]
 
 
 def _continuations(elements: list[Element], core: Element, threshold: float) -> Iterator[Element]:
     """What stands beside the path to ``core`` and carries its text on: like sections, paragraphs and headings."""
-    beside = {element.parent: element for element in _path(core) if element.parent}
-    for element in elements:
-        if (neighbour := beside.get(element.parent)) and element is not neighbour:
-            labelled_alike = (labels := _labels(element)) and labels == _labels(neighbour)
-            is_twin = element.tag == neighbour.tag and (element.tag == "section" or labelled_alike)
-            is_prose = element.tag in PARAGRAPHS and element.parent.tag != "body"
-            if (is_twin or is_prose) and (element.density >= threshold or element.tag in HEADINGS):
+    beside = {element.parent: (element, _CLASS.findall(element.attributes)) for element in _path(core)}
+    for element in elements[1:]:
+        if element.parent in beside and (element.density >= threshold or element.tag in HEADINGS):
+            neighbour, classes = beside[element.parent]
+            is_alike = element.tag == neighbour.tag and _CLASS.findall(element.attributes) == classes
+            is_inner_part = element.parent.tag != "body" and (element.tag in PARAGRAPHS or is_alike and classes)
+            if element is not neighbour and (is_inner_part or is_alike and element.tag == "section"):
                 yield element
 
 
@@ -153,7 +162,9 @@ def _furniture(elements: list[Element]) -> set[Element]:
             wrappers.add(element.parent)
     furniture, in_article, in_code = set(), set(), set()
     for element in elements[1:]:
-        labels = _labels(element) if element.parent not in in_code and element.tag not in HEADINGS else set()
+        # The labels of headings and of marked words tell what the text is about, not what it is.
+        is_wording = element.tag in HEADINGS or element.depth > element.block_depth and element.parent.own_chars
+        labels = set() if is_wording or element.parent in in_code else _labels(element)
         if element.tag in ("article", "main") or labels & _ARTICLE_WORDS or element.parent in in_article:
             in_article.add(element)
         if element.tag in ("pre", "code") or element.parent in in_code:
@@ -171,7 +182,7 @@ def _labels(element: Element) -> set[str]:
     if not element.attributes:
         return set()
     values = _MENTION.sub("", " ".join(_LABEL.findall(element.attributes)))
-    return {word.lower() for word in _LABEL_WORD.findall(values)}
+    return {word.lower().rstrip(string.digits) for word in _LABEL_WORD.findall(values)}
 
 
 def _is_hidden(element: Element) -> bool:

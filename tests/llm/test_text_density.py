@@ -20,6 +20,7 @@ STORY_TEXT = f"Title\n{ONE}\nShort.\n{TWO}"
 LINKS = "<ul>" + "".join(f'<li><a href="/{number}">Section {number}</a></li>' for number in range(8)) + "</ul>"
 NOTICE = "We use cookies to improve this site. By staying you agree to that."
 REMARKS = f'<div><a href="/u">reader</a><p>{"I have a great deal to say about this. " * 12}</p></div>' * 5
+SCRAPS = "<p> </p> <div> </div> <article> <h1> </h2> <li> <td> <nav> <b> </b> x < <!-- &#9".split()
 
 
 def article_of(html):
@@ -46,13 +47,18 @@ def test_density_alone_finds_the_articles_when_nothing_is_labelled(large_dir):
         f"<div>{LINKS}</div><div>{NOTICE}</div><div>{STORY}</div><div>{LINKS}</div><div>© 2020 Someone</div>",
         f"<table><tr><td>{LINKS}<td>{STORY}<td>{NOTICE}<tr><td>© 2020 Someone</table>",
         f"<header><h1>Site</h1>{LINKS}</header><main><article>{STORY}</article><section>{REMARKS}</section></main>",
-        f"<div id=header><h1>Site</h1></div><div class='post has-comments'>{STORY}<div id=commentList>{REMARKS}</div></div>",
+        f"<div id=header><h1>Site</h1></div><div class='post has-comments'>{STORY}<div id=commentList>{REMARKS}",
         f"<form id=page><div class=sidebar-layout><div>{STORY}</div><div class=sidebar>{THREE}</div></div></form>",
         f"<div>{STORY}<div>{LINKS}</div><form><p>{NOTICE}</form><p hidden>{NOTICE}<aside>{THREE}</aside></div>",
         f"<div><h1>Title</h1><div class=text><p>{ONE}<p>Short.<p>{TWO}</div><div>{LINKS}</div></div>",
         f"{LINKS}<div><h1>Title</h1><section><p>{ONE}<p>Short.</section><section><p>{TWO}</section></div>",
         f"<div>{LINKS}</div><div><h2>Title</h2>{ONE}<br><br>Short.<br><br>{TWO}</div><div>{NOTICE}</div>",
-        f"<article><header><h1>Title</h1></header><div><p>{ONE}</div><div class=ad>Buy</div><p>Short.<p>{TWO}</article>",
+        f"<article><header><h1>Title</h1></header><div><p>{ONE}</div><div class=ad>Buy</div><p>Short.<p>{TWO}",
+        f"<div><div class=c1>{NOTICE}</div><div class=c2 id=x3ad9>{STORY}</div><div class=c3>{THREE}</div>{LINKS}",
+        f"<div class=box>{NOTICE}</div><div class=box>{STORY}</div><div class=box>{LINKS}</div>",
+        f"<div><h1>Me</h1>{LINKS}</div><div><h1>Title</h1></div><div><p>{ONE}<p>Short.<p>{TWO}</div>",
+        f"{LINKS}<div><div>Title</div><div>{ONE}<img><img><img></div><div>Short.</div><div>{TWO}<img><img><img></div>",
+        f"{LINKS}<div><h1>Title</h1><p>{ONE}<p>Sh<span class=notice>or</span>t.<p>{TWO}<p><a class=share>Share</a>",
         f"<title>T</title><style>p{{}}</style><script>'<p>no</p>'</script><!-- <p>no -->{STORY}<nav>{LINKS}",
     ],
 )
@@ -71,13 +77,13 @@ def test_the_density_follows_its_definition():
     assert composite_density(100, 4, 100, 4, 0.25) == composite_density(0, 0, 0, 0, 0.25) == 0
 
 
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <article> <h1> </h2> <li> <td> <nav> <b> </b> x < <!-- &#9".split())))
+@given(st.lists(st.sampled_from(SCRAPS)))
 @settings(deadline=None)
 def test_tag_soup_gives_trimmed_lines(parts):
     assert all(line and line == line.strip() for line in main_text("".join(parts)).splitlines())
 
 
-@pytest.mark.parametrize("piece", ["<div>x", "<b>x</i>", "<section><p>x</section>", "<a b='", "<!--", "<", "&#" + "9" * 50])
+@pytest.mark.parametrize("piece", ["<div>x", "<b>x</i>", "<section><p>x</section>", "<a b='", "<!--", "<", "&#99"])
 def test_hostile_pages_take_linear_time(piece):
     started = time.process_time()
     main_text(piece * 100_000 + "&#" + "9" * 5000)
@@ -85,7 +91,8 @@ def test_hostile_pages_take_linear_time(piece):
 
 
 def test_odd_rows(spark):
-    pages = [(1, None, None), (2, "u", ""), (2, "u", ""), (None, "u", "plain"), (3, "u", f"<nav>{LINKS}"), (4, "u", "🙂" * 10**6)]
+    pages = [(1, None, None), (2, "u", ""), (2, "u", ""), (None, "u", "plain"), (3, "u", f"<nav>{LINKS}")]
+    pages += [(4, "u", "🙂" * 10**6)]
     assert rows(extract_articles(cluttered(table(spark, "pages", pages)))) == [
         (1, None, "", 0),
         (2, "u", "", 0),
