@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crawlframe.scaling.joins import lookup
-from crawlframe.scaling.scratch import materialize_measuring
+from crawlframe.scaling.scratch import materialize_measuring, release
 
 # Arrow batches that a task contracts at once: a million links at Spark's default batch size.
 _BATCHES_AT_ONCE = 100
@@ -22,15 +22,16 @@ def link_to_roots(links: DataFrame) -> DataFrame:
     every link skips one ancestor, which halves long chains. A large group is spread by its members,
     never gathered at its root.
     """
-    links = links.selectExpr("node", "parent", "true AS moved")
+    links = stored = links.selectExpr("node", "parent", "true AS moved")
     while True:
-        gathered = links.repartition("node").sortWithinPartitions("node")
+        earlier, gathered = stored, links.repartition("node").sortWithinPartitions("node")
         contracted = gathered.mapInArrow(_contract, "node bigint, parent bigint, moved boolean")
-        links, found = materialize_measuring(contracted, moved=F.count_if("moved"))
+        stored, found = materialize_measuring(contracted, moved=F.count_if("moved"))
+        release(earlier)
         if not found["moved"]:
-            return links.drop("moved")
-        above = links.groupBy("node").agg(F.expr("min(parent) AS above")).withColumnRenamed("node", "parent")
-        links = lookup(links, above, "parent")
+            return stored.drop("moved")
+        above = stored.groupBy("node").agg(F.expr("min(parent) AS above")).withColumnRenamed("node", "parent")
+        links = lookup(stored, above, "parent")
         links = links.selectExpr("node", "nvl(above, parent) AS parent", "above IS NOT NULL AS moved")
 
 

@@ -72,7 +72,7 @@ def flag_contaminated(
     """For every row its ``doc_id``, whether it is ``contaminated``, and by how many ``leaked_items``.
 
     ``coverage``, ``item_id`` and ``n_tiles`` describe the best-covered of them, on a tie the one
-    with the smallest id, and are 0, null and 0 for a clean document. Rows with one id share a verdict.
+    with the smallest id, and are 0, null and 0 for a clean document. Rows with one id are judged together.
     """
     leaks = find_leaks(docs, benchmark, min_match, min_coverage).groupBy("doc_id")
     worst = leaks.agg(

@@ -14,13 +14,14 @@ CLASHING_NAMES = """accepted block bucket chosen confidence copy count coverage
     language line n_words node parent payload position queue range rank root row run seed selected selection shard size
     start target tokens tree votes weight _range _key_hash""".split()
 
-ODD_TEXTS = [None, "", " \t\n", "x", "\n\n", "é 漢字 🙂\x00 a b", "w" * 300_000, "again " * 30_000]
+ODD_TEXTS = [None, "", " \t\n", "x", "\n\n", "é 漢字 🙂\x00 a\xa0b", "w" * 300_000, "again " * 30_000]
 
 
 def table(spark: SparkSession, name: str, rows: list[tuple]) -> DataFrame:
     """A corpus table in three partitions. Columns that the rows leave out are null."""
     width = CORPUS_TABLES[name].count(",") + 1
-    return spark.createDataFrame([(*row, *[None] * (width - len(row))) for row in rows], CORPUS_TABLES[name]).repartition(3)
+    padded = [(*row, *[None] * (width - len(row))) for row in rows]
+    return spark.createDataFrame(padded, CORPUS_TABLES[name]).repartition(3)
 
 
 def cluttered(rows: DataFrame) -> DataFrame:

@@ -29,7 +29,11 @@ def plain_tiles(pattern, text, min_match):
         pattern[start : start + length] = text[at : at + length] = [None] * length
 
 
-@given(st.lists(st.integers(-1, 1), max_size=20), st.lists(st.sampled_from([-1, 0, 0, 1, 1, None]), max_size=30), st.integers(1, 4))
+@given(
+    st.lists(st.integers(-1, 1), max_size=20),
+    st.lists(st.sampled_from([-1, 0, 0, 1, 1, None]), max_size=30),
+    st.integers(1, 4),
+)
 @settings(deadline=None, max_examples=500)
 def test_tiling_equals_brute_force(pattern, text, min_match):
     assert greedy_tiles(pattern, text, min_match) == plain_tiles(pattern, text, min_match)
@@ -66,7 +70,8 @@ def test_reordered_and_restyled_items_are_caught_among_odd_rows(spark, chance):
     docs, benchmark = cluttered(table(spark, "documents", docs)), cluttered(table(spark, "benchmark", items))
     flagged = flag_contaminated(docs, benchmark).collect()
     assert len(flagged) == 12
-    assert {tuple(row) for row in flagged if row.contaminated} == {(20, True, 1, 1.0, 1, 3), (None, True, 1, 1.0, None, 1)}
+    caught = {tuple(row) for row in flagged if row.contaminated}
+    assert caught == {(20, True, 1, 1.0, 1, 3), (None, True, 1, 1.0, None, 1)}
     assert rows(drop_contaminated(docs, benchmark)) == rows(docs.where("doc_id != 20 OR text = 'clean'"))
 
 

@@ -22,7 +22,8 @@ def test_weights_equal_plain_counting_and_decide_the_odds(spark):
     raw_counts, target_counts = (Counter(f for text in texts for f in features(text)) for texts in (raw, target))
 
     def ratio(feature):
-        raw_share, borrowed = (raw_counts[feature] + 1) / (raw_counts.total() + BUCKETS), 1 + target_counts.total() / 100
+        raw_share = (raw_counts[feature] + 1) / (raw_counts.total() + BUCKETS)
+        borrowed = 1 + target_counts.total() / 100
         return (target_counts[feature] + borrowed * raw_share) / (target_counts.total() + borrowed) / raw_share
 
     weights = [sum(math.log(ratio(feature)) for feature in features(text)) for text in raw]
@@ -31,14 +32,16 @@ def test_weights_equal_plain_counting_and_decide_the_odds(spark):
     assert [row.log_weight for row in drawn] == pytest.approx(weights)
     chosen = [row.doc_id for row in drawn if row.selected]
     expected_share = 1 / (1 + math.exp(weights[-1] - weights[0]))
-    assert len(chosen) == 400 and sum(doc_id < 4000 for doc_id in chosen) / 400 == pytest.approx(expected_share, abs=0.07)
+    assert len(chosen) == 400
+    assert sum(doc_id < 4000 for doc_id in chosen) / 400 == pytest.approx(expected_share, abs=0.07)
 
 
 def test_held_out_poor_documents_are_left_out(spark, large_dir):
     docs, labels = read_corpus(spark, large_dir, "documents"), read_corpus(spark, large_dir, "labels")
     labelled = docs.join(labels, "doc_id").withColumn("held_out", F.pmod(F.xxhash64("text"), F.lit(2)) == 0)
     drawn = importance_resample(docs, labelled.where("quality = 1 AND toxic = 0 AND NOT held_out"), QUALITY_SHARE)
-    kept = dict(drawn.join(labelled.where("held_out"), "doc_id").groupBy("quality").agg(F.expr("avg(int(selected))")).collect())
+    by_quality = drawn.join(labelled.where("held_out"), "doc_id").groupBy("quality")
+    kept = dict(by_quality.agg(F.expr("avg(int(selected))")).collect())
     assert kept[1] > 0.85 and kept[0] < 0.25
 
 
@@ -49,7 +52,8 @@ def test_the_sample_is_the_top_of_one_ranking(spark, sample_dir):
 
 
 def test_odd_rows_and_empty_tables(spark):
-    docs, nothing = cluttered(table(spark, "documents", [*enumerate(ODD_TEXTS), (3, "x"), (None, "y")])), table(spark, "documents", [])
+    docs = cluttered(table(spark, "documents", [*enumerate(ODD_TEXTS), (3, "x"), (None, "y")]))
+    nothing = table(spark, "documents", [])
     drawn = importance_resample(docs, nothing, 1.0)
     assert rows(drawn.where("selected").select("doc_id", "log_weight")) == [(i, 0.0) for i in (3, 3, 5, 6, 7, None)]
     assert rows(drawn.where("key IS NULL").select("doc_id", "rank")) == [(0, 7), (1, 8), (2, 9), (4, 10)]

@@ -19,14 +19,15 @@ GERMAN, FRENCH, SHARED = "und der nicht", "les que avoir", "taxi"
 
 @pytest.fixture(scope="module")
 def model(spark):
-    labelled = [(1, f"{GERMAN} {SHARED}", "de"), (2, f"{FRENCH} {SHARED}", "fr"), (3, None, "de"), (4, "unlabelled", None)]
+    labelled = [(1, f"{GERMAN} {SHARED}", "de"), (2, f"{FRENCH} {SHARED}", "fr"), (3, None, "de"), (4, "none", None)]
     return train_language_model(cluttered(table(spark, "documents", labelled)))
 
 
 def test_held_out_accuracy(spark, sample_dir):
     docs = read_corpus(spark, sample_dir, "documents")
     held_out = F.pmod(F.xxhash64("text"), F.lit(2)) == 0
-    found = identify_languages(document_evidence(docs.where(held_out)), "doc_id", train_language_model(docs.where(~held_out)))
+    trained = train_language_model(docs.where(~held_out))
+    found = identify_languages(document_evidence(docs.where(held_out)), "doc_id", trained)
     assert found.join(docs, "doc_id").selectExpr("avg(int(accepted AND language = lang))").first()[0] > 0.98
 
 
@@ -38,7 +39,7 @@ def test_every_document_and_page_of_the_sample_is_judged(spark, sample_dir):
 
 
 def test_each_kind_of_evidence_settles_an_ambiguous_text_but_not_a_clear_one(spark, model):
-    known = [("known", text, None, host) for text, host in [(GERMAN, "a.site.com"), (FRENCH, "b.place.org")] for _ in range(20)]
+    known = [("known", GERMAN, None, "a.site.com"), ("known", FRENCH, None, "b.place.org")] * 20
     cases = {
         "declared": (SHARED, "FR-ca", None, "fr"),
         "country": (SHARED, None, "new.fr", "fr"),
@@ -52,14 +53,15 @@ def test_each_kind_of_evidence_settles_an_ambiguous_text_but_not_a_clear_one(spa
     evidence = [*known, ("none", SHARED, None, None), *[(name, *case[:3]) for name, case in cases.items()]]
     evidence = spark.createDataFrame(evidence, "name string, text string, declared string, host string")
     found = {row.name: row for row in identify_languages(evidence, "name", model).collect()}
-    assert {name: (found[name].language, found[name].accepted) for name in cases} == {n: (c[3], True) for n, c in cases.items()}
+    for name, (*_, language) in cases.items():
+        assert (found[name].language, found[name].accepted) == (language, True), name
     assert found["none"].confidence == pytest.approx(0.5, abs=0.05) and not found["none"].accepted
 
 
 def test_a_declaration_that_every_page_makes_is_not_believed(spark, model):
     evidence = [(text, text, "de", None) for text in [GERMAN, FRENCH, FRENCH] * 50 + [SHARED]]
-    found = identify_languages(spark.createDataFrame(evidence, "id string, text string, declared string, host string"), "id", model)
-    assert found.where(F.col("id") == SHARED).first().language == "fr"
+    evidence = spark.createDataFrame(evidence, "id string, text string, declared string, host string")
+    assert identify_languages(evidence, "id", model).where(F.col("id") == SHARED).first().language == "fr"
 
 
 def test_declarations_and_hosts_are_read_from_pages(spark):

@@ -41,7 +41,8 @@ def test_the_sample(spark, sample_dir):
 
 def test_a_hot_source_is_served_fairly_at_every_point(spark, chance):
     sources = ["hot"] * 12 + ["Z", "é", None, "b", "b", "b"]
-    docs = table(spark, "documents", [(i, prose(chance, chance.randrange(20)), None, chance.choice(sources)) for i in range(3000)])
+    docs = [(number, prose(chance, chance.randrange(20)), None, chance.choice(sources)) for number in range(3000)]
+    docs = table(spark, "documents", docs)
     schedule = fair_schedule(docs, (5, 2, 1), 1.5, 2)
     assert_mixed(words_taken(schedule).collect())
 

@@ -18,7 +18,8 @@ from tests.support.compare import rows
 
 
 def plain_fingerprint(text):
-    words = re.findall(r"[^\x20\x09-\x0d]+", (text or "").translate(str.maketrans(string.ascii_uppercase, string.ascii_lowercase)))
+    lowered = (text or "").translate(str.maketrans(string.ascii_uppercase, string.ascii_lowercase))
+    words = re.findall(r"[^\x20\x09-\x0d]+", lowered)
     shingles = [" ".join(words[start : start + 3]) for start in range(max(len(words) - 2, 1))] if words else []
     hashes = np.array([xxh64_intdigest(shingle.encode(), 42) for shingle in shingles], np.uint64)
     return sum(1 << bit for bit in range(64) if 2 * np.count_nonzero(hashes >> bit & 1) > len(hashes))
@@ -60,11 +61,13 @@ def test_a_drifting_text_is_one_component_although_its_ends_are_far_apart(spark,
 
 def test_odd_rows(spark, chance):
     text = prose(chance, 3000)
-    docs = [*enumerate(ODD_TEXTS), (20, "A  B"), (21, "a\nb"), (22, "É b"), (23, "é b"), (None, "alone"), (None, "apart")]
+    docs = [*enumerate(ODD_TEXTS), (20, "A  B"), (21, "a\nb"), (22, "É b"), (23, "é b")]
+    docs += [(None, "alone"), (None, "apart")]
     docs += [(31, text), (30, f"{text} more"), (30, f"{text} more"), (40, "same " * 70_000)]
     frame = cluttered(table(spark, "documents", docs))
     assert rows(near_duplicate_groups(frame)) == rows(plain_components(docs))
-    assert rows(drop_near_duplicates(frame)) == rows(frame.where("doc_id IS NULL OR doc_id NOT IN (1, 2, 4, 21, 31)").distinct())
+    firsts = frame.where("doc_id IS NULL OR doc_id NOT IN (1, 2, 4, 21, 31)").distinct()
+    assert rows(drop_near_duplicates(frame)) == rows(firsts)
     assert drop_near_duplicates(table(spark, "documents", [])).collect() == []
 
 
@@ -87,14 +90,17 @@ def test_crowded_buckets_are_sharded_without_losing_a_link(spark, chance, stated
     centres = [chance.getrandbits(64) for _ in range(3)]
     flipped = (sum(1 << bit for bit in chance.sample(range(64), chance.randrange(6))) for _ in range(1000))
     values = {(chance.choice(centres) ^ bits) - 2**63 for bits in flipped}
-    links = hamming_links(spark.createDataFrame([(value,) for value in values], "node bigint"), stated_count, 3, shard_size=20)
+    nodes = spark.createDataFrame([(value,) for value in values], "node bigint")
+    links = hamming_links(nodes, stated_count, 3, shard_size=20)
     roots = {value: min(group) for value, group in plain_groups(values, 3).items()}
     assert rows(link_to_roots(links)) == sorted(pair for pair in roots.items() if pair[0] != pair[1])
 
 
 def test_a_long_chain_becomes_one_star_in_small_tasks(spark, chance, settings, monkeypatch):
-    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.execution.arrow.maxRecordsPerBatch": "25"})
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "25"})
     monkeypatch.setattr(components, "_BATCHES_AT_ONCE", 2)
     chain = chance.sample(range(2000), 2000)
-    links = spark.createDataFrame([(max(pair), min(pair)) for pair in zip(chain, chain[1:])], "node bigint, parent bigint")
+    pairs = [(max(pair), min(pair)) for pair in zip(chain, chain[1:])]
+    links = spark.createDataFrame(pairs, "node bigint, parent bigint")
     assert rows(link_to_roots(links)) == [(node, 0) for node in range(1, 2000)]

@@ -29,7 +29,8 @@ def test_odd_pages_survive_the_round_trip(spark, tmp_path):
     # A made-up page and URL that imitate the framing of a record.
     framed = ("http://a.example/é \r\nWARC-Type: revisit", "\r\n\r\nWARC/1.1\r\nContent-Length: 1\r\n\r\n")
     pages = [(number, None, html) for number, html in enumerate(ODD_TEXTS)] + [(10, *framed)]
-    pages += [(page_id, "", "é" * 50) for page_id in (23, 21, 21, 22, None)] + [(30, "u", "s" * 99), (31, "u", "s" * 99)]
+    pages += [(page_id, "", "é" * 50) for page_id in (23, 21, 21, 22, None)]
+    pages += [(30, "u", "s" * 99), (31, "u", "s" * 99)]
     files = write_warc(cluttered(table(spark, "pages", pages)), str(tmp_path), file_bytes=1000)
     records = read_warc(files).collect()
 
@@ -73,7 +74,8 @@ def test_url_keys(spark):
         "dns:example.org": "dns:example.org",
         None: "",
     }
-    assert dict(spark.createDataFrame([(url,) for url in keys], "url string").select("url", url_key("url")).collect()) == keys
+    urls = spark.createDataFrame([(url,) for url in keys], "url string")
+    assert dict(urls.select("url", url_key("url")).collect()) == keys
 
 
 def test_the_merge_orders_a_hot_url_across_tasks(spark, chance):
