@@ -1,3 +1,5 @@
+import runpy
+
 import pytest
 
 import corpus_pipeline
@@ -27,9 +29,17 @@ def test_no_documents(spark, sample_dir, stage):
     assert stage(spark, table(spark, "documents", []), sample_dir).collect() == []
 
 
-def test_the_whole_run_writes_one_gapless_stream(spark, sample_dir, sample_docs, tmp_path):
-    written = corpus_pipeline.run(spark, sample_dir, str(tmp_path)).orderBy("start").collect()
+def test_the_whole_run_writes_one_gapless_stream(spark, sample_dir, sample_docs):
+    written = corpus_pipeline.run(spark, sample_dir).orderBy("start").collect()
     assert [row.start for row in written] == [0, *[row.start + row.n_tokens for row in written[:-1]]]
     texts, kept = {doc["doc_id"]: doc["text"] for doc in sample_docs}, {row.doc_id for row in written}
     assert len({texts[doc_id] for doc_id in kept}) == len(kept) > len(texts) / 2
-    assert list(tmp_path.glob("tokens-*.arrow"))
+
+
+def test_the_command_keeps_the_token_files(spark, sample_dir, tmp_path, monkeypatch, settings):
+    settings({"spark.sql.session.timeZone": "UTC"})
+    monkeypatch.setattr("sys.argv", ["corpus_pipeline.py", sample_dir, str(tmp_path)])
+    runpy.run_module("corpus_pipeline", run_name="__main__")
+    files, placed = (spark.read.parquet(str(tmp_path / name)).collect() for name in ("manifest", "documents"))
+    assert sorted(file.path for file in files) == sorted(map(str, tmp_path.glob("tokens-*.arrow")))
+    assert sum(file.tokens for file in files) == sum(row.n_tokens for row in placed) > 0
