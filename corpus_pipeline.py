@@ -7,6 +7,8 @@ the stage before kept, and that folder. All but the last return the rows of docu
 """
 
 import argparse
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +21,8 @@ from crawlframe.llm.simhash import drop_near_duplicates
 from crawlframe.scaling.scratch import materialize
 from crawlframe.session import cluster_session
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep what is surely in a language of the corpus's labels. Null, empty and letterless texts go."""
@@ -54,13 +58,12 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, stages: Sequence[tuple[str, Stage]] | None = None) -> DataFrame:
     """Apply the stages to the folder's documents, storing each result as Parquet for the next to read."""
     docs = read_corpus(spark, sf_dir, "documents")
-    *filters, (_, write) = STAGES
-    for _, stage in filters:
+    for _, stage in stages or STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
-    return write(spark, docs, sf_dir, output)
+    return docs
 
 
 if __name__ == "__main__":
@@ -68,4 +71,5 @@ if __name__ == "__main__":
     parser.add_argument("data_dir")
     parser.add_argument("output")
     arguments = parser.parse_args()
-    store(run(cluster_session(), arguments.data_dir, arguments.output), f"{arguments.output}/documents")
+    to_output = [*STAGES[:-1], ("token_output", partial(tokenize, output=arguments.output))]
+    store(run(cluster_session(), arguments.data_dir, to_output), f"{arguments.output}/documents")
