@@ -11,7 +11,8 @@ The text is shuffled once, into blocks of bounded size. At each level:
 
 A passage that a third of all documents share thus costs two hashes per block. Early levels send
 32 bits per window, where a collision only makes a needless candidate. The last sends 64 bits and the
-document's id to a bucket chosen by another hash, and is answered with the smallest id.
+document's id to a bucket chosen by another hash, and is answered with the smallest id. Windows are
+compared by hash alone, which wrongly removes about one in 10^13.
 """
 
 import math
@@ -104,14 +105,18 @@ def _candidates(lengths: list[int], block: pa.Table, answers: pa.Table | None) -
 
 
 def _ask_whether_repeated(lengths: list[int], buckets: int, block: pa.Table, answers: pa.Table) -> pa.Table:
+    """Send the lower half of each candidate's hash to the bucket that its upper half names."""
     found = [hashes for hashes, _, _ in _candidates(lengths, block, answers)]
     hashes = np.sort(np.concatenate([np.empty(0, np.uint64), *found]))
+    # Two copies are enough to prove a repeat.
     hashes = np.delete(hashes, np.flatnonzero(hashes[2:] == hashes[:-2]))
     return _parcels(block["block"][0].as_py(), (hashes >> 32) * buckets >> 32, hashes.astype(np.uint32))
 
 
 def _answer_repeated(questions: pa.Table) -> pa.Table:
+    """Tell each block which of its hashes the bucket got more than once."""
     hashes = _unpack(questions["hashes"], np.uint32)
+    # A claim is a hash and its block in one number, which sorts many times faster than a pair.
     claims = np.sort(hashes.astype(np.uint64) << 32 | _senders(questions, hashes).view(np.uint64))
     repeats = _repeats(claims >> 32)
     claims = claims[(repeats | np.roll(repeats, -1)) & ~_repeats(claims)]
@@ -120,6 +125,7 @@ def _answer_repeated(questions: pa.Table) -> pa.Table:
 
 
 def _ask_for_owners(lengths: list[int], buckets: int, block: pa.Table, answers: pa.Table) -> pa.Table:
+    """Send each candidate's whole hash with the smallest and the greatest id that has it in this block."""
     if not (found := list(_candidates(lengths, block, answers))):
         return _PARCELS.empty_table()
     hashes, spare, owners = map(np.concatenate, zip(*found))
@@ -132,6 +138,7 @@ def _ask_for_owners(lengths: list[int], buckets: int, block: pa.Table, answers:
 
 
 def _answer_owners(questions: pa.Table) -> pa.Table:
+    """Tell each block the smallest id that has a window, if the block has a greater one."""
     hashes, owners = _unpack(questions["hashes"], np.uint64), _unpack(questions["owners"], np.int64)
     firsts = pd.Series(owners).groupby(hashes, sort=False).transform("min").to_numpy()
     later = owners > firsts
@@ -139,6 +146,7 @@ def _answer_owners(questions: pa.Table) -> pa.Table:
 
 
 def _clean(lengths: list[int], block: pa.Table, answers: pa.Table) -> pa.Table:
+    """Take from each document the windows that the answers give to a smaller id."""
     hashes, places = np.unique(_unpack(answers["hashes"], np.uint64), return_index=True)
     # A window without an answer is looked up as -1, and so finds an owner that comes after all others.
     answered, firsts = pd.Index(hashes), np.append(_unpack(answers["owners"], np.int64)[places], np.iinfo(np.int64).max)
