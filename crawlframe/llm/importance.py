@@ -25,6 +25,9 @@ BUCKETS = 1 << 16
 # words. Otherwise length alone would decide.
 PASSAGE_FEATURES = 512
 
+# So many documents pin down a model of that size many times over, and their ids can be broadcast.
+MAX_TARGET_DOCUMENTS = 1_000_000
+
 # The target's model leans on the raw one by this share, so that nothing is impossible under it.
 _RAW_SHARE = 0.01
 
@@ -49,6 +52,15 @@ def importance_resample(docs: DataFrame, target: DataFrame, share: float, seed:
     return ranked.selectExpr("doc_id", "log_weight", "-descending AS key", "rank", selected)
 
 
+def labelled_target(docs: DataFrame, good: DataFrame, max_documents: int = MAX_TARGET_DOCUMENTS) -> DataFrame:
+    """The documents whose ``doc_id`` is in ``good``, to fit the target on, found without shuffling any text.
+
+    Of more than ``max_documents`` ids, a uniform and repeatable sample of that many is taken.
+    """
+    sample = good.select("doc_id").orderBy(F.xxhash64("doc_id")).limit(max_documents)
+    return docs.join(F.broadcast(sample), "doc_id", "left_semi")
+
+
 def count_features(texts: DataFrame) -> np.ndarray:
     """How often each bucket occurs in all ``text``. A task sends one row per bucket, whatever it reads."""
 

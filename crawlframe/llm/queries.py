@@ -12,13 +12,13 @@ from crawlframe.llm import languages, mixing
 from crawlframe.llm.capture_index import capture_histories, merge_capture_index
 from crawlframe.llm.corpus import read_corpus, store
 from crawlframe.llm.decontamination import flag_contaminated
-from crawlframe.llm.importance import importance_resample
+from crawlframe.llm.importance import importance_resample, labelled_target
 from crawlframe.llm.repeated_passages import remove_repeated_passages
 from crawlframe.llm.simhash import near_duplicate_groups
 from crawlframe.llm.text_density import extract_articles
 from crawlframe.llm.token_files import read_token_files, write_token_files
 from crawlframe.llm.warc_files import read_warc, write_warc
-from crawlframe.scaling.scratch import materialize, scratch_path
+from crawlframe.scaling.scratch import scratch_path
 
 # The file in the folder that the environment variable TOKENIZER_DIR names.
 TOKENIZER = "byte_bpe_50k.json"
@@ -90,5 +90,5 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's weight, and whether it is drawn, where the target is the text labelled good and not toxic."""
     docs = read_corpus(spark, data_dir, "documents")
-    good = materialize(read_corpus(spark, data_dir, "labels").where("quality = 1 AND toxic = 0").select("doc_id"))
-    return importance_resample(docs, docs.join(good, "doc_id", "left_semi"), QUALITY_SHARE)
+    good = read_corpus(spark, data_dir, "labels").where("quality = 1 AND toxic = 0")
+    return importance_resample(docs, labelled_target(docs, good), QUALITY_SHARE)

@@ -6,9 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from crawlframe.llm.corpus import read_corpus
-from crawlframe.llm.importance import BUCKETS, importance_resample
+from crawlframe.llm.importance import BUCKETS, importance_resample, labelled_target
 from crawlframe.llm.queries import QUALITY_SHARE, quality_sample
-from tests.llm.corpora import ODD_TEXTS, cluttered, table
+from tests.llm.corpora import ODD_TEXTS, cluttered, executed_plan, table
 from tests.support.compare import rows
 
 
@@ -51,6 +51,14 @@ def test_the_sample_is_the_top_of_one_ranking(spark, sample_dir):
     assert [row.selected for row in drawn] == [row.rank <= QUALITY_SHARE * len(drawn) for row in drawn]
 
 
+def test_the_target_is_bounded_and_found_without_shuffling_text(spark, sample_dir, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    docs, labels = read_corpus(spark, sample_dir, "documents"), read_corpus(spark, sample_dir, "labels")
+    assert rows(labelled_target(docs, labels).select("doc_id")) == rows(labels.select("doc_id"))
+    few = labelled_target(docs, labels, max_documents=10)
+    assert few.count() == 10 and "hashpartitioning" not in executed_plan(few)
+
+
 def test_odd_rows_and_empty_tables(spark):
     docs = cluttered(table(spark, "documents", [*enumerate(ODD_TEXTS), (3, "x"), (None, "y")]))
     nothing = table(spark, "documents", [])
