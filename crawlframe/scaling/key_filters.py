@@ -16,6 +16,9 @@ BUCKET = "_bucket"
 
 # The bitmap has one bit per bucket at most, which is 2 MiB.
 _BUCKETS = 1 << 24
+
+# Each range takes milliseconds to plan, which only pays if it can spare reading about this much.
+_BYTES_PER_RANGE = 1 << 17
 _MAX_RANGES = 256
 
 SMALL_PAGES = {
@@ -29,7 +32,7 @@ def bucket_of(column: str) -> Column:
     return F.expr(f"int(xxhash64({column}) & {_BUCKETS - 1})")
 
 
-def may_match(batch: DataFrame, column: str) -> Column:
+def may_match(batch: DataFrame, column: str, table_bytes: int) -> Column:
     """A condition on the stored ``BUCKET`` that holds for every row whose ``column`` occurs in the batch."""
     by_word = batch.select(bucket_of(column).alias("bucket")).groupBy(F.expr("bucket DIV 64 AS word"))
     filled = by_word.agg(F.expr("bit_or(shiftleft(1L, bucket % 64)) AS bits")).toArrow().sort_by("word")
@@ -40,12 +43,13 @@ def may_match(batch: DataFrame, column: str) -> Column:
     np.bitwise_or.at(bitmap, words % len(bitmap), filled["bits"].to_numpy())
     constant = F.from_json(F.lit(json.dumps(bitmap.tolist())), "array<bigint>")
     word = F.get(constant, F.expr(f"shiftright({BUCKET}, 6) % {len(bitmap)}"))
-    return F.expr(_covering(words)) & (F.bit_get(word, F.col(BUCKET) % 64) == 1)
+    ranges = min(table_bytes // _BYTES_PER_RANGE + 1, _MAX_RANGES)
+    return F.expr(_covering(words, ranges)) & (F.bit_get(word, F.col(BUCKET) % 64) == 1)
 
 
-def _covering(words: np.ndarray) -> str:
+def _covering(words: np.ndarray, ranges: int) -> str:
     """Ranges that cover the ascending words of the bitmap and leave out the widest gaps, if that spares enough."""
-    cuts = np.sort(np.argsort(np.diff(words))[::-1][: _MAX_RANGES - 1])
+    cuts = np.sort(np.argsort(np.diff(words))[::-1][: ranges - 1])
     starts, ends = 64 * words[np.append(0, cuts + 1)], 64 * words[np.append(cuts, -1)] + 64
     return _any_of(starts, ends) if 4 * (ends - starts).sum() < 3 * _BUCKETS else "true"
 

@@ -15,7 +15,7 @@ from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from crawlframe.sources.folders import Folder
+from crawlframe.sources.folders import WITHOUT_CHECKSUM_FILES, Folder
 
 _run_folders: dict[tuple[str, str], str] = {}
 _run_folders_lock = threading.Lock()
@@ -54,7 +54,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return them as a stored table."""
     spark = rows.sparkSession
     path, remove = Folder(spark, _block_folder.get() or _run_folder(spark)).make_removable("table")
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path, "append")
+    writer = rows.write.options(**WITHOUT_CHECKSUM_FILES)
+    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path, "append")
     stored = spark.read.schema(rows.schema).parquet(path)
     _removers[stored] = remove
     return stored

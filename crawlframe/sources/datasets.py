@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from crawlframe.scaling.joins import matching
 from crawlframe.scaling.key_filters import BUCKET, SMALL_PAGES, bucket_of, may_match
-from crawlframe.sources.folders import Folder
+from crawlframe.sources.folders import WITHOUT_CHECKSUM_FILES, Folder
 from crawlframe.sources.tables import empty_table
 
 # How many folders a table that is written again and again may have before they are merged.
@@ -28,9 +28,6 @@ MAX_LAYERS = 8
 # Marks a row that only supersedes the earlier rows of its key.
 _REMOVED = "_removed"
 
-# The manifest publishes a write, so tasks may move their own files into place.
-_COMMIT_BY_TASK = {"mapreduce.fileoutputcommitter.algorithm.version": 2}
-
 
 class Layout(NamedTuple):
     """How a table's files are arranged.
@@ -56,7 +53,7 @@ class Layout(NamedTuple):
         """Write compressed Parquet to a path that must not exist yet."""
         if order := [BUCKET] if self.found_by else self.sort_by:
             arranged = arranged.sortWithinPartitions(*self.partition_by, *order)
-        writer = arranged.write.options(**_COMMIT_BY_TASK, **SMALL_PAGES if self.found_by else {})
+        writer = arranged.write.options(**WITHOUT_CHECKSUM_FILES, **SMALL_PAGES if self.found_by else {})
         writer.parquet(path, "errorifexists", list(self.partition_by) or None, compression="zstd")
 
 
@@ -130,8 +127,9 @@ class Dataset:
 
         Every folder is narrowed down to about those rows as it is read, before anything is shuffled.
         """
-        table = self.tables[name]
-        condition = may_match(batch, table.layout.found_by) if table.layout.found_by else None
+        table, condition = self.tables[name], None
+        if table.layout.found_by:
+            condition = may_match(batch, table.layout.found_by, sum(map(self._folder.size, table.folders)))
         return matching(self._read(table, condition), batch, on)
 
     def replace(self, name: str, rows: DataFrame, layout: Layout = FLAT) -> None:

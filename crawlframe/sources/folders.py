@@ -13,6 +13,10 @@ EMPTY_NAME = "%"
 # File systems allow 255 bytes.
 _MAX_NAME = 200
 
+# Options for writing Parquet, which has checksums of its own. On a mounted file system Hadoop would put a
+# checksum file beside each file, and without its native library it starts a process for every file.
+WITHOUT_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": True}
+
 
 def to_file_name(name: str) -> str:
     """Escape a name from the data so that it is one visible path segment and cannot leave its folder.

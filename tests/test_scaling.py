@@ -107,7 +107,7 @@ def test_indexing_stays_in_the_jvm_and_broadcasts_only_the_bounded_list_of_hot_d
 @pytest.mark.parametrize("wanted", [0, 4, 50_000])
 def test_a_batch_finds_its_rows_and_lets_few_others_reach_a_shuffle(spark, wanted):
     stored = spark.range(100_000).withColumn(BUCKET, bucket_of("id"))
-    passing = stored.where(may_match(spark.range(wanted), "id"))
+    passing = stored.where(may_match(spark.range(wanted), "id", table_bytes=1 << 40))
     assert passing.where(f"id < {wanted}").count() == wanted and passing.count() <= wanted + 3000
 
 
