@@ -35,9 +35,6 @@ from crawlframe.sources.task_files import create_file, open_seekable
 
 SEQUENCES_PER_BATCH = 256
 
-# The more text is encoded at once, the more of its words repeat.
-_SLICE_BYTES = 1 << 22
-
 
 class Sequence(NamedTuple):
     """Views of one row's ids and mask in the file's own memory, and the places after which documents end."""
@@ -105,7 +102,7 @@ def _write_shard(
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     if "encoder" not in tokenizer.value:
         tokenizer.value["encoder"] = TextEncoder(tokenizer.value["definition"])
-    packed = _pack(text_slices(batches, _SLICE_BYTES), tokenizer.value["encoder"], length, end_id)
+    packed = _pack(text_slices(batches), tokenizer.value["encoder"], length, end_id)
     if (first := next(packed, None)) is None:
         return
     shard, sequences, tokens = TaskContext.get().partitionId(), 0, 0

@@ -2,16 +2,21 @@
 
 import json
 import string
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from crawlframe.llm.words import offsets_of
+from crawlframe.llm.words import offsets_of, scramble, spans
 
-# The memory of encoded pieces starts afresh at this size, about 130 MB, and takes no long pieces.
-_MAX_REMEMBERED = 1_000_000
-_MAX_REMEMBERED_CHARS = 32
+# Encoded pieces are remembered in a table of 128 MiB, each in the slot that its hash names. A slot holds
+# the piece itself with its length in three numbers, and where its ids lie in a fourth.
+_SLOTS = 1 << 22
+_MAX_PIECE_BYTES = 23
+
+# The table starts afresh when its ids take more room than this.
+_MAX_ID_BYTES = 1 << 26
 
 # The bytes with which white space outside ASCII begins in UTF-8.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
@@ -30,7 +35,7 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.id_type = np.dtype("<u2" if max(self._tokenizer.get_vocab().values()) < 1 << 16 else "<u4")
-        self._remembered: dict[str, bytes] = {}
+        self._table, self._ids = np.zeros((_SLOTS, 4), np.uint64), bytearray()
 
         settings = json.loads(definition)
         self._cuts_words = _is_plain_byte_level(settings)
@@ -46,13 +51,9 @@ class TextEncoder:
             is_cut[2:-2] = self._sure_cuts(data)
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
-        pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-
-        distinct = pieces.dictionary_encode()
-        packed = pa.array(self._packed_ids(distinct.dictionary.to_pylist()), pa.large_binary()).take(distinct.indices)
-        piece_bounds = np.frombuffer(packed.buffers()[1], np.int64, len(cuts)) // self.id_type.itemsize
-        ids = np.frombuffer(packed.buffers()[2], self.id_type, piece_bounds[-1])
-        ends = piece_bounds[np.searchsorted(cuts, text_bounds[1:])]
+        firsts, counts = self._locate_ids(data, cuts)
+        ids = np.frombuffer(self._ids, self.id_type)[spans(firsts, counts)]
+        ends = offsets_of(counts)[np.searchsorted(cuts, text_bounds[1:])]
         return np.insert(ids, ends, self.id_type.type(end_id)), ends + np.arange(1, len(ends) + 1)
 
     def _sure_cuts(self, data: bytes) -> np.ndarray:
@@ -65,19 +66,46 @@ class TextEncoder:
         word_after_lone_break = (earlier > 0x20) & (earlier < 0x7F) & (before == ord("\n")) & opens_word[2:-1]
         return space_before_word | stop_after_letter | word_after_lone_break
 
-    def _packed_ids(self, pieces: list[str]) -> list[bytes]:
-        if len(self._remembered) > _MAX_REMEMBERED:
-            self._remembered.clear()
-        packed = list(map(self._remembered.get, pieces))
-        unknown = [place for place, ids in enumerate(packed) if ids is None]
-        for first in range(0, len(unknown), 1000):
-            places = unknown[first : first + 1000]
-            encodings = self._tokenizer.encode_batch_fast([pieces[place] for place in places], add_special_tokens=False)
-            for place, encoding in zip(places, encodings):
-                packed[place] = np.array(encoding.ids, self.id_type).tobytes()
-                if len(pieces[place]) <= _MAX_REMEMBERED_CHARS:
-                    self._remembered[pieces[place]] = packed[place]
-        return packed
+    def _locate_ids(self, data: bytes, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the remembered ids of each piece start and how many they are, after encoding the unknown pieces."""
+        if len(self._ids) > _MAX_ID_BYTES:
+            self._table, self._ids = np.zeros_like(self._table), bytearray()
+        first, second, third = _as_numbers(data, cuts)
+        slots = (scramble(scramble(second + third) + first) & _SLOTS - 1).view(np.int64)
+        entries = self._table.take(slots, axis=0)
+        differs = (entries[:, 0] ^ first) | (entries[:, 1] ^ second) | (entries[:, 2] ^ third)
+        unknown = np.flatnonzero((differs != 0) | (np.diff(cuts) > _MAX_PIECE_BYTES))
+
+        pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+        distinct = pieces.take(unknown).dictionary_encode()
+        places = self._encode_pieces(distinct.dictionary.to_pylist())[distinct.indices.to_numpy()]
+        entries[unknown] = np.column_stack([first[unknown], second[unknown], third[unknown], places])
+        taken, takers = np.unique(slots[unknown], return_index=True)
+        self._table[taken] = entries[unknown[takers]]
+        return (entries[:, 3] >> 32).view(np.int64), (entries[:, 3] & 0xFFFFFFFF).view(np.int64)
+
+    def _encode_pieces(self, pieces: list[str]) -> np.ndarray:
+        """Remember the pieces' ids, and return where each one's start and how many they are, in one number."""
+        start, counts = len(self._ids) // self.id_type.itemsize, []
+        for some in batched(pieces, 1000):
+            found = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+            self._ids += np.fromiter(chain.from_iterable(found), self.id_type).tobytes()
+            counts += map(len, found)
+        counts = np.array(counts, np.int64)
+        return ((start + offsets_of(counts)[:-1]) << 32 | counts).view(np.uint64)
+
+
+def _as_numbers(data: bytes, cuts: np.ndarray) -> list[np.ndarray]:
+    """Three numbers for each piece that are equal only for equal pieces, unless both are too long. None is all zero."""
+    eight_from = np.ndarray(len(data) + 17, "<u8", data + bytes(24), strides=(1,))
+    lengths = np.minimum(np.diff(cuts), _MAX_PIECE_BYTES + 1)
+    numbers = []
+    for skipped in (0, 8, 16):
+        kept = [min(max(min(length, _MAX_PIECE_BYTES) - skipped, 0), 8) for length in range(_MAX_PIECE_BYTES + 2)]
+        masks = np.array([(1 << 8 * count) - 1 for count in kept], np.uint64)
+        numbers.append(eight_from[skipped:][cuts[:-1]] & masks[lengths])
+    numbers[-1] |= lengths.view(np.uint64) << 56
+    return numbers
 
 
 def _is_plain_byte_level(settings: dict) -> bool:

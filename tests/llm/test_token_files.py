@@ -11,13 +11,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from crawlframe.llm import token_ids
 from crawlframe.llm.queries import TOKENIZER, tokenized_documents
 from crawlframe.llm.token_files import TokenFile, read_token_files, write_token_files
 from crawlframe.llm.token_ids import TextEncoder
 from tests.llm.corpora import ODD_TEXTS, cluttered, table
 from tests.support.compare import rows
 
-FRAGMENTS = [*" \n\n\t\r.,'aZ1é漢\x00\x1c\x7f\x85\xa0  　", " ", "'s", "'ll", "the", "<|endoftext|>", "<|"]
+FRAGMENTS = [*" \n\n\t\r.,'aZ1é漢\x00\x1c\x7f\x85\xa0\u1680\u2003\u3000 ", "'s", "'ll", "the", "<|endoftext|>", "<|"]
 
 
 def tokenizer_file(name=TOKENIZER):
@@ -41,10 +42,19 @@ def test_encoding_by_pieces_equals_encoding_whole_texts(name, texts):
     assert [part.tolist() for part in np.split(ids, ends)] == [*[plain_ids(text, name) for text in texts], []]
 
 
+def test_a_crowded_memory_and_long_pieces_change_no_id(monkeypatch, chance):
+    monkeypatch.setattr(token_ids, "_SLOTS", 4)
+    monkeypatch.setattr(token_ids, "_MAX_ID_BYTES", 2000)
+    encoder = TextEncoder(Path(tokenizer_file()).read_text("utf-8"))
+    for _ in range(300):
+        text = " ".join("z" * chance.randrange(28) + chance.choice("ab\x00") for _ in range(5))
+        assert encoder.encode(pa.array([text]), end_id=0)[0].tolist() == plain_ids(text)
+
+
 def test_the_sample_is_read_back_as_the_tokenizer_encodes_it(spark, sample_dir, sample_docs):
     encoded = sorted((doc["doc_id"], plain_ids(doc["text"])) for doc in sample_docs)
     starts = accumulate((len(ids) for _, ids in encoded), initial=0)
-    expected = [(doc_id, start, len(ids), zlib.crc32(np.array(ids, "<u4"))) for (doc_id, ids), start in zip(encoded, starts)]
+    expected = [(i, start, len(ids), zlib.crc32(np.array(ids, "<u4"))) for (i, ids), start in zip(encoded, starts)]
     assert rows(tokenized_documents(spark, sample_dir)) == expected
 
 
@@ -53,7 +63,8 @@ def test_odd_rows_and_random_access(spark, tmp_path, settings):
     docs = [(None, "no id"), (-1, "! is id 0!"), (-1, "! is id 0!"), *enumerate(ODD_TEXTS)]
     manifest = write_token_files(cluttered(table(spark, "documents", docs)), str(tmp_path), tokenizer_file(), 8)
     found = read_token_files(manifest).orderBy("start").collect()
-    assert [(row.doc_id, np.frombuffer(row.ids, "<u4").tolist()) for row in found] == [(i, plain_ids(t)) for i, t in docs]
+    expected = [(doc_id, plain_ids(text)) for doc_id, text in docs]
+    assert [(row.doc_id, np.frombuffer(row.ids, "<u4").tolist()) for row in found] == expected
     assert [row.start for row in found] == list(accumulate([row.n_tokens for row in found[:-1]], initial=0))
 
     files = [TokenFile(row.path) for row in manifest.orderBy("shard").collect()]
@@ -66,6 +77,7 @@ def test_odd_rows_and_random_access(spark, tmp_path, settings):
 
 
 def test_no_documents_and_no_overwriting(spark, tmp_path):
-    assert read_token_files(write_token_files(table(spark, "documents", []), str(tmp_path), tokenizer_file())).collect() == []
+    manifest = write_token_files(table(spark, "documents", []), str(tmp_path), tokenizer_file())
+    assert read_token_files(manifest).collect() == []
     with pytest.raises(FileExistsError):
         write_token_files(table(spark, "documents", [(1, "x")]), str(tmp_path), tokenizer_file())
