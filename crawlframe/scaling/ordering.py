@@ -1,11 +1,15 @@
 """Global orders without a single sorting task: ranges of a key, and running totals along them."""
 
+import json
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from crawlframe.functions.once import with_column_once
 from crawlframe.scaling.parallel import task_count
 
 # The first key of every range is a constant of the plan, so their number is bounded.
@@ -43,9 +47,10 @@ class KeyRanges:
         jumps = [1 << bit for bit in reversed(range(self.count.bit_length()))]
         return F.aggregate(F.lit(jumps), F.lit(0), advance)
 
-    def is_cut(self, number: Column) -> Column:
-        """Whether the current row has the key with which range ``number`` takes over from the one before."""
-        return F.get(self._starts, number - 1).eqNullSafe(self._key)
+    def opens(self, number: Column, columns: Sequence[str]) -> Column:
+        """Whether range ``number`` takes over from another at a key that agrees with this row in ``columns``."""
+        start = F.get(self._starts, number - 1)
+        return reduce(operator.and_, [start[column].eqNullSafe(F.col(column)) for column in columns], start.isNotNull())
 
 
 def with_running_totals(
@@ -54,19 +59,22 @@ def with_running_totals(
     """Add the sum of each non-null value over the rows up to the current one, in each group ``within``.
 
     A group may hold all rows: it is summed range by range, and each range starts from the total of
-    those before it. Only one group runs into any range, so at most ``MAX_RANGES`` totals are
-    broadcast. ``rows`` is read several times and should be a stored table.
+    those before it. Only one group runs on from any range, so at most ``MAX_RANGES`` totals are
+    collected. ``rows`` is read several times and should be a stored table.
     """
-    ranged = rows.withColumn("_range", KeyRanges(rows, [*within, *order]).number())
-    part = F.struct("_range", *within)
-    totals = ranged.groupBy("_range", *within).agg(*[F.sum(value).alias(name) for name, value in values.items()])
-    earlier = Window.partitionBy(*within).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    carried = totals.select(
-        part.alias("_part"),
-        F.struct(*[F.sum(name).over(earlier).alias(name) for name in values]).alias("_carried"),
-        F.count("*").over(earlier).alias("_earlier"),
-    ).where("_earlier > 0")
-    so_far = Window.partitionBy("_range", *within).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    running = {name: F.sum(value).over(so_far) + F.zeroifnull(f"_carried.{name}") for name, value in values.items()}
-    continued = ranged.join(F.broadcast(carried), part == F.col("_part"), "left")
-    return continued.withColumns(running).drop("_range", *carried.columns)
+    ranges = KeyRanges(rows, [*within, *order])
+    ranged, number = with_column_once(rows, "_range", ranges.number()), F.col("_range")
+    runs_in, runs_on = ranges.opens(number, within), ranges.opens(number + 1, within)
+    totals = [F.sum(value).alias(name) for name, value in values.items()]
+    tails = ranged.where(runs_on).groupBy("_range").agg(F.bool_or(runs_in).alias("_ran_in"), *totals)
+    carried = {name: [0] * ranges.count for name in values}
+    for tail in sorted(tails.collect()):
+        for name, starts in carried.items():
+            starts[tail["_range"] + 1] = tail[name] + starts[tail["_range"]] * tail["_ran_in"]
+
+    def running(name: str) -> Column:
+        starts = F.from_json(F.lit(json.dumps(carried[name])), ArrayType(tails.schema[name].dataType))
+        so_far = Window.partitionBy("_range", *within).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+        return F.sum(values[name]).over(so_far) + F.when(runs_in, F.get(starts, number)).otherwise(0)
+
+    return ranged.withColumns({name: running(name) for name in values}).drop("_range")
