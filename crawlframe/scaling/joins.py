@@ -13,6 +13,9 @@ ROWS_PER_SALT = 1000
 # The list of hot keys is broadcast, so it is cut here. Keys beyond it are joined without a salt.
 MAX_SALTED_KEYS = 10_000
 
+# Hot keys are estimated from one row in this many. The estimate affects only the balance of the work.
+_SAMPLING = 32
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, in which a key may be hot, to a ``table`` with few rows per key.
@@ -38,7 +41,9 @@ def salted_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str
     that are most frequent in ``like``, any cheap table with the same skew as ``rows``, are salted:
     their rows are dealt to many tasks, each of which gets a copy of the table's row.
     """
-    frequent = like.select(*on).dropna().groupBy(*on).count().where(f"count > {ROWS_PER_SALT}")
+    shared = [column for column in rows.columns if column in like.columns]
+    sample = like.where(F.xxhash64(*shared) % _SAMPLING == 0).select(*on).dropna()
+    frequent = sample.groupBy(*on).agg(F.expr(f"count(*) * {_SAMPLING} AS count")).where(f"count > {ROWS_PER_SALT}")
     salts = f"int(least(ceil(count / {ROWS_PER_SALT}), {8 * task_count(rows.sparkSession)})) AS _salts"
     hot = F.broadcast(frequent.orderBy(F.desc("count"), *on).limit(MAX_SALTED_KEYS).selectExpr(*on, salts))
     dealt = rows.join(hot, list(on), "left").selectExpr(*rows.columns, "pmod(hash(*), nvl(_salts, 1)) AS _salt")

@@ -7,10 +7,12 @@ failed job therefore changes nothing that readers see, and earlier versions stay
 
 import json
 import posixpath
+import re
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import reduce
+from itertools import groupby
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -76,7 +78,9 @@ class Table(NamedTuple):
             return empty_table(spark, schema)
         if not self.layout.partition_by:
             return spark.read.schema(schema).parquet(*paths)
-        parts = [spark.read.schema(schema).parquet(path) for path in paths]
+        # Folders that are partitions of one write, as those of many collections are, share a scan.
+        writes = groupby(sorted(paths), lambda path: re.sub(r"/\w+=[^/]*\Z", "", path))
+        parts = [spark.read.schema(schema).option("basePath", base).parquet(*folders) for base, folders in writes]
         return reduce(DataFrame.unionByName, parts).select(*schema.names)
 
 
