@@ -65,7 +65,8 @@ def drop_near_duplicates(
     groups = near_duplicate_groups(docs.select(row_key().alias("doc_id"), "text"), shingle_words, max_distance)
     key, copy = unused_name(docs, "key"), unused_name(docs, "copy")
     firsts = materialize(groups.where("doc_id = component_id").select(F.col("doc_id").alias(key)))
-    kept = docs.withColumn(key, row_key()).join(firsts, key, "left_semi")
+    # With exactly the stored type, the join's shuffle also serves the window that drops repeated rows.
+    kept = docs.withColumn(key, row_key().cast(firsts.schema[key].dataType)).join(firsts, key, "left_semi")
     numbered = kept.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(F.lit(0))))
     return numbered.where(F.col(copy) == 1).drop(key, copy)
 
