@@ -1,6 +1,7 @@
 """The tables of a corpus, and applying decisions about documents to their rows."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,8 @@ CORPUS_TABLES = {
     "labels": "doc_id bigint, quality int, toxic int",
 }
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def read_corpus(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Read ``<folder>/<table>.parquet``, a file or a folder of files. Absent columns are null."""
@@ -48,6 +51,17 @@ def filter_rows(docs: DataFrame, choose: Callable[[DataFrame], DataFrame], keep:
     return docs.join(chosen.toDF(name), row_key() == F.col(name), "left_semi" if keep else "left_anti")
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Let the block's jobs hand text to Python 4 MiB at a time. Both sides hold several copies of a batch."""
+    usual = spark.conf.get(_BATCH_BYTES)
+    spark.conf.set(_BATCH_BYTES, 1 << 22)
+    try:
+        yield
+    finally:
+        spark.conf.set(_BATCH_BYTES, usual)
+
+
 def store(rows: DataFrame, path: str) -> DataFrame:
     """Write a new Parquet table and read it back. An existing one is refused before any task runs."""
     rows.write.parquet(path)

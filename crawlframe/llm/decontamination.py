@@ -22,7 +22,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crawlframe.llm.corpus import filter_rows
+from crawlframe.llm.corpus import filter_rows, small_batches
 from crawlframe.llm.tiling import greedy_tiles
 from crawlframe.llm.words import ALPHANUMERIC, Words, as_lists, covered, split_words, text_slices, widen
 from crawlframe.scaling.joins import join_null_safe, lookup
@@ -55,7 +55,8 @@ def find_leaks(
     items, sizes = materialize_measuring(_seeded(benchmark, "item_id", min_match, None), seeds=F.sum(F.size("seeds")))
     seeds = items.selectExpr("row AS item_row", "posexplode(seeds) AS (place, seed)")
     known = docs.sparkSession.sparkContext.broadcast(_bloom_filter(seeds, sizes["seeds"] or 0))
-    stretches = materialize(_seeded(docs, "doc_id", min_match, known))
+    with small_batches(docs.sparkSession):
+        stretches = materialize(_seeded(docs, "doc_id", min_match, known))
 
     shared = stretches.selectExpr("row", "explode(array_distinct(seeds)) AS seed")
     pairs = lookup(shared, _telling_seeds(seeds, min_match, min_coverage), "seed", "inner").drop("seed").distinct()

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from crawlframe.functions.once import let, with_column_once
 from crawlframe.functions.urls import host_of
-from crawlframe.llm.corpus import filter_rows
+from crawlframe.llm.corpus import filter_rows, small_batches
 from crawlframe.llm.text_density import article_text
 from crawlframe.llm.words import laid_out, sum_between, text_slices
 from crawlframe.scaling.joins import lookup
@@ -86,7 +86,9 @@ def train_language_model(labelled: DataFrame) -> LanguageModel:
             np.add.at(counts, np.repeat(rows << _BUCKET_BITS, np.diff(bounds)) + buckets, 1)
         yield pa.record_batch({"cell": np.flatnonzero(counts), "n": counts[counts > 0]})
 
-    summed = labelled.mapInArrow(count, "cell bigint, n bigint").groupBy("cell").agg(F.expr("sum(n) AS n")).toArrow()
+    by_cell = labelled.mapInArrow(count, "cell bigint, n bigint").groupBy("cell")
+    with small_batches(labelled.sparkSession):
+        summed = by_cell.agg(F.expr("sum(n) AS n")).toArrow()
     counts = np.bincount(summed["cell"].to_numpy(), summed["n"].to_numpy(), cells).reshape(-1, 1 << _BUCKET_BITS)
     counts[-1] = 1
     shares = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
@@ -125,7 +127,8 @@ def identify_languages(
     language by name, and repeated rows each count and each get a result.
     """
     languages = model.languages
-    scored = materialize(_score_texts(evidence, key, model))
+    with small_batches(evidence.sparkSession):
+        scored = materialize(_score_texts(evidence, key, model))
     votes = with_column_once(scored.where("has_letters"), "votes", _softmax(F.col("likelihoods")))
     summed = _sum_votes(len(languages))
     # One row per known language and one for all the rest.

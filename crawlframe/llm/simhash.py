@@ -23,7 +23,7 @@ from xxhash import xxh64_intdigest
 
 from crawlframe.llm.bk_trees import grow_forest, search_forest
 from crawlframe.llm.components import link_to_roots, stars
-from crawlframe.llm.corpus import row_key, unused_name
+from crawlframe.llm.corpus import row_key, small_batches, unused_name
 from crawlframe.llm.words import as_lists, even_slices, offsets_of
 from crawlframe.scaling.joins import lookup
 from crawlframe.scaling.parallel import task_count
@@ -50,7 +50,8 @@ def near_duplicate_groups(
     without an id links too but names no component. Repeated rows all stay.
     """
     hashed = docs.select("doc_id", simhash("text", shingle_words).alias("node"))
-    hashed, found = materialize_measuring(hashed, rows=F.count("*"))
+    with small_batches(docs.sparkSession):
+        hashed, found = materialize_measuring(hashed, rows=F.count("*"))
     roots = link_to_roots(hamming_links(hashed.select("node").distinct(), found["rows"], max_distance, shard_size))
     rooted = lookup(hashed, roots, "node").selectExpr("doc_id", "node", "nvl(parent, node) AS root")
     names = rooted.groupBy("root").agg(F.expr("min(doc_id) AS component_id"))

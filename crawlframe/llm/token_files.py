@@ -24,7 +24,7 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crawlframe.llm.corpus import store
+from crawlframe.llm.corpus import small_batches, store
 from crawlframe.llm.token_ids import TextEncoder
 from crawlframe.llm.words import as_lists, text_slices
 from crawlframe.scaling.ordering import with_running_totals
@@ -80,7 +80,8 @@ def write_token_files(
     order = ["doc_id", F.xxhash64("text")]
     shards = docs.select(F.col("doc_id").cast("bigint"), "text").repartitionByRange(*order).sortWithinPartitions(*order)
     write = partial(_write_shard, output, tokenizer, sequence_length, end_id)
-    files = materialize(shards.mapInArrow(write, "shard bigint, path string, sequences bigint, tokens bigint"))
+    with small_batches(docs.sparkSession):
+        files = materialize(shards.mapInArrow(write, "shard bigint, path string, sequences bigint, tokens bigint"))
     placed = with_running_totals(files, ["shard"], through=F.col("tokens"))
     return store(placed.selectExpr(*files.columns, "through - tokens AS start"), f"{output}/manifest")
 

@@ -10,13 +10,13 @@ from tokenizers import Tokenizer
 
 from crawlframe.llm.words import offsets_of, scramble, spans
 
-# Encoded pieces are remembered in a table of 128 MiB, each in the slot that its hash names. A slot holds
+# Encoded pieces are remembered in a table of 64 MiB, each in the slot that its hash names. A slot holds
 # the piece itself with its length in three numbers, and where its ids lie in a fourth.
-_SLOTS = 1 << 22
+_SLOTS = 1 << 21
 _MAX_PIECE_BYTES = 23
 
 # The table starts afresh when its ids take more room than this.
-_MAX_ID_BYTES = 1 << 26
+_MAX_ID_BYTES = 1 << 25
 
 # The bytes with which white space outside ASCII begins in UTF-8.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
@@ -69,7 +69,8 @@ class TextEncoder:
     def _locate_ids(self, data: bytes, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where the remembered ids of each piece start and how many they are, after encoding the unknown pieces."""
         if len(self._ids) > _MAX_ID_BYTES:
-            self._table, self._ids = np.zeros_like(self._table), bytearray()
+            self._table.fill(0)
+            self._ids.clear()
         first, second, third = _as_numbers(data, cuts)
         slots = (scramble(scramble(second + third) + first) & _SLOTS - 1).view(np.int64)
         entries = self._table.take(slots, axis=0)
