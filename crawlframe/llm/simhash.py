@@ -1,19 +1,20 @@
 """Near duplicates by SimHash (Charikar, 2002), linked through sharded BK-trees.
 
 1. Equal fingerprints count once, so copies cost nothing from here on.
-2. Fingerprints within the radius agree on some blocks of bits (Manku, Jain and Das Sarma, 2007).
-   Each choice of blocks gives buckets, and only fingerprints of one bucket need to meet.
-3. A bucket is cut into shards of bounded size, and each shard becomes a BK-tree.
+2. Fingerprints within the radius agree on one of radius + 1 blocks of bits (Manku, Jain and Das Sarma,
+   2007). Each block gives buckets, and only fingerprints of one bucket need to meet. A crowded
+   bucket is split again in the same way by its remaining bits.
+3. A bucket is cut into a few shards of bounded size, and each shard becomes a BK-tree.
 4. Every tree is broadcast to the shards of its bucket, whose fingerprints search it. This goes from
-   executor to executor, so no machine holds all trees, and a crowded bucket becomes many tasks.
+   executor to executor, so no machine holds all trees.
 5. A search keeps only enough links to connect what it found, and these are joined into components.
 
 No bucket is capped, so the components are exactly those of comparing all pairs.
 """
 
 from collections.abc import Iterable, Iterator
-from functools import partial
-from itertools import combinations, pairwise, repeat
+from functools import partial, reduce
+from itertools import count, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,9 @@ SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
 SHARD_SIZE = 1000
 
+# A bucket that would have more shards than this is split, so a tree is never sent further.
+MAX_SHARDS = 8
+
 _SEED = 42
 _HASHES_AT_ONCE = 1 << 15
 
@@ -49,10 +53,9 @@ def near_duplicate_groups(
     its smallest id. Null and empty texts have the fingerprint zero and link like any others. A row
     without an id links too but names no component. Repeated rows all stay.
     """
-    hashed = docs.select("doc_id", simhash("text", shingle_words).alias("node"))
     with small_batches(docs.sparkSession):
-        hashed, found = materialize_measuring(hashed, rows=F.count("*"))
-    roots = link_to_roots(hamming_links(hashed.select("node").distinct(), found["rows"], max_distance, shard_size))
+        hashed = materialize(docs.select("doc_id", simhash("text", shingle_words).alias("node")))
+    roots = link_to_roots(hamming_links(hashed.select("node").distinct(), max_distance, shard_size))
     rooted = lookup(hashed, roots, "node").selectExpr("doc_id", "node", "nvl(parent, node) AS root")
     names = rooted.groupBy("root").agg(F.expr("min(doc_id) AS component_id"))
     named = lookup(rooted, names, "root")
@@ -96,15 +99,10 @@ def simhash(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:
     return fingerprints(F.encode(text, "utf-8"))
 
 
-def hamming_links(nodes: DataFrame, count: int, radius: int, shard_size: int = SHARD_SIZE) -> DataFrame:
-    """``(node, parent)`` links that connect exactly what all pairs within ``radius`` would.
-
-    ``nodes`` holds distinct values, about ``count`` of them. That number only chooses how fine the buckets are.
-    """
-    keys = [f"xxhash64({table}, node & {mask}L)" for table, mask in enumerate(_bucket_masks(count, radius, shard_size))]
-    entries = nodes.selectExpr(f"explode(array({', '.join(keys)})) AS bucket", "node")
-    sizes = entries.groupBy("bucket").count().where("count > 1")
-    sharded = lookup(entries, sizes.selectExpr("bucket", f"ceil(count / {shard_size}) AS shards"), "bucket", "inner")
+def hamming_links(nodes: DataFrame, radius: int, shard_size: int = SHARD_SIZE) -> DataFrame:
+    """``(node, parent)`` links that connect distinct ``node`` values exactly as all pairs within ``radius`` would."""
+    bucketed = reduce(DataFrame.unionByName, _buckets(nodes, radius, MAX_SHARDS * shard_size))
+    sharded = bucketed.withColumn("shards", F.ceil(F.col("count") / shard_size))
     shards = sharded.groupBy("bucket", "shards", F.expr("pmod(xxhash64(node), shards) AS shard"))
     trees = shards.agg(F.expr("sort_array(collect_list(node)) AS nodes")).mapInArrow(
         _grow_trees, "bucket bigint, shards bigint, shard bigint, nodes array<bigint>, parents array<int>"
@@ -121,15 +119,36 @@ def hamming_links(nodes: DataFrame, count: int, radius: int, shard_size: int = S
     )
 
 
-def _bucket_masks(count: int, radius: int, shard_size: int) -> list[int]:
-    """Signed masks of which one hides any ``radius`` bits: as few as keep the usual bucket well within a shard."""
-    if not 0 <= radius < 32:
-        raise ValueError("the distance must be from 0 to 31 bits")
-    choices = range(radius + 1, 2 * radius + 2)
-    fine_enough = (blocks for blocks in choices if 4 * count <= shard_size << 64 * (blocks - radius) // blocks)
-    blocks = next(fine_enough, choices[-1])
-    parts = [(1 << end) - (1 << start) for start, end in pairwise(64 * block // blocks for block in range(blocks + 1))]
-    return np.array([sum(kept) for kept in combinations(parts, blocks - radius)], np.uint64).view(np.int64).tolist()
+def _buckets(nodes: DataFrame, radius: int, limit: int) -> Iterator[DataFrame]:
+    """Tables of ``(bucket, node, count)`` such that any two nodes within ``radius`` share a bucket.
+
+    A bucket's nodes agree on the bits of a mask. One with more than ``limit`` of them gives way to finer masks.
+    """
+    entries = nodes.select("node", F.explode(F.lit(_first_masks(radius))).alias("mask"))
+    for level in count():
+        entries = entries.selectExpr("node", "mask", f"xxhash64({level}, mask, node & mask) AS bucket")
+        shared = entries.groupBy("bucket", "mask").count().where("count > 1")
+        judged = shared.withColumn("crowded", F.expr(f"count > {limit} AND bit_count(~mask) > {radius}"))
+        sizes, found = materialize_measuring(judged, crowded=F.count_if("crowded"))
+        members = entries.drop("mask")
+        yield lookup(members, sizes.where("NOT crowded").select("bucket", "count"), "bucket", "inner")
+        if not found["crowded"]:
+            return
+        finer = sizes.where("crowded").select("bucket", F.explode(_finer_masks("mask", radius)).alias("mask"))
+        entries = materialize(lookup(members, finer, "bucket", "inner").select("node", "mask").distinct())
+
+
+def _first_masks(radius: int) -> np.ndarray:
+    blocks = [sum(1 << bit for bit in range(block, 64, radius + 1)) for block in range(radius + 1)]
+    return np.array(blocks, np.uint64).view(np.int64)
+
+
+def _finer_masks(mask: str, radius: int) -> Column:
+    """The mask with its free bits dealt out in turn to ``radius + 1`` copies. No ``radius`` bits can touch them all."""
+    free = f"filter(sequence(0, 63), bit -> getbit({mask}, bit) = 0)"
+    dealt = f"filter({free}, (bit, turn) -> turn % {radius + 1} = block)"
+    filled = f"aggregate({dealt}, {mask}, (bits, bit) -> bits | shiftleft(1L, bit))"
+    return F.expr(f"transform(sequence(0, {radius}), block -> {filled})")
 
 
 def _flat(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:

@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from xxhash import xxh64_intdigest
 
-from crawlframe.llm import components
+from crawlframe.llm import components, simhash
 from crawlframe.llm.bk_trees import grow_forest, search_forest
 from crawlframe.llm.components import link_to_roots
 from crawlframe.llm.queries import near_duplicate_documents
@@ -85,17 +85,23 @@ def test_a_search_finds_exactly_the_values_within_the_radius(trees, radius):
     )
 
 
-@pytest.mark.parametrize("stated_count", [1000, 10**11])
-def test_crowded_buckets_are_sharded_without_losing_a_link(spark, chance, stated_count):
+@pytest.mark.parametrize("shard_size", [20, 4])
+def test_crowded_buckets_are_split_and_sharded_without_losing_a_link(spark, chance, shard_size):
     centres = [chance.getrandbits(64) for _ in range(3)]
     flipped = (sum(1 << bit for bit in chance.sample(range(64), chance.randrange(6))) for _ in range(1000))
     values = {(chance.choice(centres) ^ bits) - 2**63 for bits in flipped}
     nodes = spark.createDataFrame([(value,) for value in values], "node bigint")
-    links = hamming_links(nodes, stated_count, 3, shard_size=20)
+    links = hamming_links(nodes, 3, shard_size)
     roots = {value: min(group) for value, group in plain_groups(values, 3).items()}
     assert rows(link_to_roots(links)) == sorted(pair for pair in roots.items() if pair[0] != pair[1])
 
 
+def test_a_bucket_with_all_fingerprints_gives_way_to_small_ones(spark):
+    nodes = spark.range(30_000).selectExpr(f"xxhash64(id) | {int('1' * 16, 16)} AS node")
+    levels = list(simhash._buckets(nodes, radius=3, limit=100))
+    assert len(levels) == 2 and all(level.where("count > 100").isEmpty() for level in levels)
+
+
 def test_a_long_chain_becomes_one_star_in_small_tasks(spark, chance, settings, monkeypatch):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "25"})
