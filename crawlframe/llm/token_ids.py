@@ -1,8 +1,10 @@
 """Encoding many texts with the ``tokenizers`` library, without encoding the same word again and again."""
 
+import codecs
 import json
+import re
 import string
-from itertools import batched, chain
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +23,19 @@ _MAX_ID_BYTES = 1 << 25
 # The bytes with which white space outside ASCII begins in UTF-8.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 
+_STOPS = ".,!?;:\n"
+_IS_STOP = bytes(chr(byte) in _STOPS for byte in range(256))
+_IS_LETTER = bytes(bytes([byte]).isalpha() for byte in range(256))
+
+# Exactly one word of the byte-level pattern, in any version of Unicode.
+_LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
+
+
+def _byte_symbols() -> str:
+    """How a byte-level vocabulary spells each byte: a visible one as itself, the others in turn from U+0100 on."""
+    stand_ins = map(chr, count(256))
+    return "".join(chr(byte) if chr(byte).isprintable() and byte != 0x20 else next(stand_ins) for byte in range(256))
+
 
 class TextEncoder:
     """Gives exactly the ids of ``Tokenizer.encode(text, add_special_tokens=False)``.
@@ -40,6 +55,7 @@ class TextEncoder:
         settings = json.loads(definition)
         self._cuts_words = _is_plain_byte_level(settings)
         unsure = _WIDE_SPACE_LEADS + b"".join(token["content"].encode()[:1] for token in settings["added_tokens"])
+        self._model, self._byte_symbols = self._tokenizer.model, _byte_symbols()
         self._opens_word = bytes(byte > 0x20 and byte not in unsure for byte in range(256))
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
@@ -59,10 +75,11 @@ class TextEncoder:
     def _sure_cuts(self, data: bytes) -> np.ndarray:
         """For the bytes ``data[2:-1]``, whether a word of the byte-level pattern begins there in any context."""
         codes = np.frombuffer(data, np.uint8)
-        opens_word = np.frombuffer(data.translate(self._opens_word), bool)
+        tables = self._opens_word, _IS_LETTER, _IS_STOP
+        opens_word, is_letter, is_stop = (np.frombuffer(data.translate(table), bool) for table in tables)
         earlier, before, here = codes[:-3], codes[1:-2], codes[2:-1]
         space_before_word = (here == ord(" ")) & opens_word[3:]
-        stop_after_letter = ((here == ord(".")) | (here == ord(","))) & (before >= ord("a")) & (before <= ord("z"))
+        stop_after_letter = is_letter[1:-2] & is_stop[2:-1]
         word_after_lone_break = (earlier > 0x20) & (earlier < 0x7F) & (before == ord("\n")) & opens_word[2:-1]
         return space_before_word | stop_after_letter | word_after_lone_break
 
@@ -87,14 +104,18 @@ class TextEncoder:
 
     def _encode_pieces(self, pieces: list[str]) -> np.ndarray:
         """Remember the pieces' ids, and return where each one's start and how many they are, in one number."""
-        start, counts = len(self._ids) // self.id_type.itemsize, []
-        for some in batched(pieces, 1000):
-            found = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-            self._ids += np.fromiter(chain.from_iterable(found), self.id_type).tobytes()
-            counts += map(len, found)
-        counts = np.array(counts, np.int64)
+        start, found = len(self._ids) // self.id_type.itemsize, list(map(self._encode_piece, pieces))
+        self._ids += np.fromiter(chain.from_iterable(found), self.id_type).tobytes()
+        counts = np.fromiter(map(len, found), np.int64)
         return ((start + offsets_of(counts)[:-1]) << 32 | counts).view(np.uint64)
 
+    def _encode_piece(self, piece: str) -> list[int]:
+        """A single word goes straight to the tokenizer's model: splitting it first takes longer than merging it."""
+        if self._cuts_words and _LATIN_WORD.fullmatch(piece):
+            spelled, _ = codecs.charmap_decode(piece.encode(), "strict", self._byte_symbols)
+            return [token.id for token in self._model.tokenize(spelled)]
+        return self._tokenizer.encode(piece, add_special_tokens=False).ids
+
 
 def _as_numbers(data: bytes, cuts: np.ndarray) -> list[np.ndarray]:
     """Three numbers for each piece that are equal only for equal pieces, unless both are too long. None is all zero."""
@@ -110,7 +131,7 @@ def _as_numbers(data: bytes, cuts: np.ndarray) -> list[np.ndarray]:
 
 
 def _is_plain_byte_level(settings: dict) -> bool:
-    """Whether only the standard byte-level pattern comes before the model, and no added token can span a cut."""
+    """Whether only the standard byte-level pattern comes before the model, and added tokens disturb no word or cut."""
     splitter = settings.get("pre_tokenizer") or {}
     return (
         not settings.get("normalizer")
@@ -119,5 +140,6 @@ def _is_plain_byte_level(settings: dict) -> bool:
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in settings["added_tokens"])
-        and not any(set(token["content"]) & set(string.whitespace + ".,") for token in settings["added_tokens"])
+        and not any(set(token["content"]) & set(string.whitespace + _STOPS) for token in settings["added_tokens"])
+        and not any(token["content"].isalpha() for token in settings["added_tokens"])
     )
