@@ -24,17 +24,21 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from crawlframe.llm.words import Words, as_lists, covered, split_words, text_slices, widen
+from crawlframe.scaling.scratch import materialize
 
 BLOCK_BYTES = 1 << 23
 
 # A document's cost beside its text, so that a block of empty documents is bounded too.
 _ROW_BYTES = 32
 
+# Beside its longest document, a block may hold this many times its intended size.
+_MAX_OVERLOAD = 4
+
 _PARCELS = pa.schema({"block": pa.int64(), "bucket": pa.int64(), "hashes": pa.binary(), "owners": pa.binary()})
 _SPAN = pa.struct({"start": pa.int64(), "end": pa.int64()})
 _CLEANED = pa.schema(
@@ -60,15 +64,12 @@ def remove_repeated_passages(
     while lengths[-1] < window:
         lengths.append(min(2 * lengths[-1], window))
 
-    docs = docs.select(F.col("doc_id").cast("bigint"), "text")
-    size = docs.selectExpr(f"sum(nvl(octet_length(text), 0) + {_ROW_BYTES}L)").first()[0] or 0
-    count = max(math.ceil(size / block_bytes), 2 * docs.sparkSession.sparkContext.defaultParallelism)
-
+    docs, block_number, count = _deal_into_blocks(docs.select(F.col("doc_id").cast("bigint"), "text"), block_bytes)
     parcels = from_arrow_schema(_PARCELS)
 
     def per_block(work: Callable, answers: DataFrame | None, schema=parcels) -> DataFrame:
         # Every level has this same exchange in its plan, so Spark runs it once and reads it again.
-        blocks = docs.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(count))).groupBy("block")
+        blocks = docs.select("doc_id", "text", block_number.alias("block")).groupBy("block")
         if answers is None:
             return blocks.applyInArrow(lambda block: work(block, None), schema)
         return blocks.cogroup(answers.groupBy("block")).applyInArrow(work, schema)
@@ -82,6 +83,23 @@ def remove_repeated_passages(
     return per_block(partial(_clean, lengths), owners, from_arrow_schema(_CLEANED))
 
 
+def _deal_into_blocks(docs: DataFrame, block_bytes: int) -> tuple[DataFrame, Column, int]:
+    """The rows, an expression for the block of each, and the number of blocks.
+
+    A row's hash names its block. Where the repeats of one row would overload a block, all rows are
+    numbered and go by their number. They are then stored, so that every level and every retry agrees on it.
+    """
+    cost = F.expr(f"nvl(octet_length(text), 0) + {_ROW_BYTES}L")
+    size = docs.select(F.sum(cost)).first()[0] or 0
+    count = max(math.ceil(size / block_bytes), 2 * docs.sparkSession.sparkContext.defaultParallelism)
+    by_content = F.expr(f"pmod(xxhash64(doc_id, text), {count})")
+    loads = docs.groupBy(by_content).agg((F.sum(cost) - F.max(cost)).alias("load"))
+    if loads.where(F.col("load") > _MAX_OVERLOAD * block_bytes).isEmpty():
+        return docs, by_content, count
+    numbered = materialize(docs.withColumn("row", F.monotonically_increasing_id()))
+    return numbered, F.expr(f"pmod(xxhash64(row), {count})"), count
+
+
 def _window_hashes(words: Words, lengths: list[int]) -> np.ndarray:
     """A hash of the window of the last length at each word, built up through the lengths before it."""
     return reduce(lambda hashes, step: widen(hashes, *step), pairwise([1, *lengths]), words.hashes())
