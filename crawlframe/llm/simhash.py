@@ -18,7 +18,7 @@ from itertools import count, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -67,12 +67,15 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each component, with all its columns: that with the smallest ``doc_id``, null first."""
     groups = near_duplicate_groups(docs.select(row_key().alias("doc_id"), "text"), shingle_words, max_distance)
-    key, copy = unused_name(docs, "key"), unused_name(docs, "copy")
-    firsts = materialize(groups.where("doc_id = component_id").select(F.col("doc_id").alias(key)))
-    # With exactly the stored type, the join's shuffle also serves the window that drops repeated rows.
-    kept = docs.withColumn(key, row_key().cast(firsts.schema[key].dataType)).join(firsts, key, "left_semi")
-    numbered = kept.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(F.lit(0))))
-    return numbered.where(F.col(copy) == 1).drop(key, copy)
+    firsts = materialize(groups.where("doc_id = component_id").groupBy("doc_id").count())
+    key = unused_name(docs, "key")
+
+    def kept(which: str) -> DataFrame:
+        return docs.join(firsts.where(which).select(F.col("doc_id").alias(key)), row_key() == F.col(key), "left_semi")
+
+    # Both joins read one shuffle of the text, which Spark may split. Each task then passes on one of a row's repeats.
+    repeated = kept("count > 1").withColumn(key, F.xxhash64("text")).dropDuplicates(["doc_id", key]).drop(key)
+    return kept("count = 1").union(repeated)
 
 
 def simhash(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:
