@@ -78,7 +78,9 @@ def write_token_files(
     # The broadcast is one tokenizer. Workers keep it from task to task, and with it the words they have met.
     tokenizer = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text("utf-8")})
     order = ["doc_id", F.xxhash64("text")]
-    shards = docs.select(F.col("doc_id").cast("bigint"), "text").repartitionByRange(*order).sortWithinPartitions(*order)
+    # The repeats of one row differ in the partition that they come from, so a range can end between them.
+    rows = docs.select(F.col("doc_id").cast("bigint"), "text", F.spark_partition_id().alias("origin"))
+    shards = rows.repartitionByRange(*order, "origin").drop("origin").sortWithinPartitions(*order)
     write = partial(_write_shard, output, tokenizer, sequence_length, end_id)
     with small_batches(docs.sparkSession):
         files = materialize(shards.mapInArrow(write, "shard bigint, path string, sequences bigint, tokens bigint"))
