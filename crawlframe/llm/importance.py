@@ -45,9 +45,11 @@ def importance_resample(docs: DataFrame, target: DataFrame, share: float, seed:
         raise ValueError("share must be from 0 to 1")
     ratios = log_ratios(count_features(target), count_features(docs))
     weighed = docs.select("doc_id", _log_weight(docs, ratios).alias("log_weight"), _gumbel(seed).alias("noise"))
-    weighed, found = materialize_measuring(weighed, rows=F.count("*"))
+    # The stored number lets the ranking cut between the repeats of one row.
+    numbered = weighed.withColumn("row", F.monotonically_increasing_id())
+    weighed, found = materialize_measuring(numbered, rows=F.count("*"))
     keyed = weighed.selectExpr("*", "log_weight IS NULL AS is_empty", "-(log_weight + noise) AS descending")
-    ranked = with_running_totals(keyed, ["is_empty", "descending", "doc_id"], rank=F.lit(1))
+    ranked = with_running_totals(keyed, ["is_empty", "descending", "doc_id", "row"], rank=F.lit(1))
     selected = f"rank <= {round(share * found['rows'])} AND NOT is_empty AS selected"
     return ranked.selectExpr("doc_id", "log_weight", "-descending AS key", "rank", selected)
 
