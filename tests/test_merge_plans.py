@@ -4,10 +4,11 @@ import re
 
 import pytest
 
+from crawlframe.plans import merges
 from crawlframe.queries import streams
-from crawlframe.sources.datasets import Layout
+from crawlframe.sources.datasets import Dataset, Layout
 from crawlframe.streaming.batches import read_table_stream
-from tests.support.crawls import capture, table
+from tests.support.crawls import RULES, capture, table
 
 PAGES = [capture(f"http://site{n}.com/", f"d{n}", links=["http://site0.com/"], content="fig") for n in range(600)]
 
@@ -35,3 +36,11 @@ def two_batches(spark, tmp_path):
 def test_streamed_deduplication_keeps_its_keys_out_of_the_plans(two_batches, longest_lists):
     assert streams.dedup_captures(two_batches).count() == len(PAGES)
     assert max(longest_lists) < 50
+
+
+def test_an_index_update_keeps_its_keys_out_of_the_plans(spark, tmp_path, longest_lists):
+    dataset = Dataset(spark, str(tmp_path))
+    for pages in (PAGES[:300], PAGES[300:]):
+        changes = merges.merge_index(table(spark, "captures", pages), RULES, dataset, "all", shards=2)
+    assert dict(changes.groupBy("action").count().collect()) == {"add": 300, "update": 1}
+    assert max(longest_lists) < 50
