@@ -44,3 +44,11 @@ def test_an_index_update_keeps_its_keys_out_of_the_plans(spark, tmp_path, longes
         changes = merges.merge_index(table(spark, "captures", pages), RULES, dataset, "all", shards=2)
     assert dict(changes.groupBy("action").count().collect()) == {"add": 300, "update": 1}
     assert max(longest_lists) < 50
+
+
+def test_merged_deduplication_keeps_its_keys_out_of_the_plans(spark, tmp_path, longest_lists):
+    dataset = Dataset(spark, str(tmp_path))
+    for pages in (PAGES[:300], PAGES[300:]):
+        merges.merge_dedup(table(spark, "captures", pages), dataset)
+    assert dataset.read("dedup_captures").count() == len(PAGES)
+    assert max(longest_lists) < 50
