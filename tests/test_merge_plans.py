@@ -52,3 +52,8 @@ def test_merged_deduplication_keeps_its_keys_out_of_the_plans(spark, tmp_path, l
         merges.merge_dedup(table(spark, "captures", pages), dataset)
     assert dataset.read("dedup_captures").count() == len(PAGES)
     assert max(longest_lists) < 50
+
+
+def test_streamed_boosts_keep_their_keys_out_of_the_plans(two_batches, longest_lists):
+    assert [row.url for row in streams.capture_boosts(two_batches, RULES).collect()] == ["http://site0.com/"]
+    assert max(longest_lists) < 50
