@@ -1,10 +1,15 @@
 """Postings far outnumber documents, so no step may shuffle them or sort many at once. The texts are made up."""
 
+import re
+
 from pyspark.sql import functions as F
 
 from crawlframe.plans import sharded_index
 from crawlframe.schemas import INDEX_COLUMNS, ddl
+from crawlframe.search import ranking
+from crawlframe.search.corpus import Corpus
 from crawlframe.sources.datasets import Dataset
+from tests.support.compare import rows
 
 WORDS = 20
 
@@ -25,6 +30,10 @@ def documents(spark, count):
     return spark.createDataFrame([], ddl(INDEX_COLUMNS)).limit(0).unionByName(keyed, allowMissingColumns=True)
 
 
+def plan(table):
+    return table._jdf.queryExecution().executedPlan().toString()
+
+
 def postings_per_file(index):
     return [count for _, count in index.postings().groupBy(F.input_file_name()).count().collect()]
 
@@ -35,3 +44,14 @@ def test_a_large_shard_is_indexed_in_small_pieces(spark, tmp_path, monkeypatch):
     sizes = postings_per_file(sharded_index.write_index(documents(spark, 4000), Dataset(spark, str(tmp_path)), 2))
     assert sum(sizes) == 4000 * WORDS and max(sizes) <= 500 * WORDS
     assert spark.conf.getAll == usual
+
+
+def test_hits_are_ranked_in_small_tasks_without_being_shuffled(spark, tmp_path, settings, monkeypatch):
+    monkeypatch.setattr(ranking, "HITS_PER_TASK", 100, raising=False)
+    settings({"spark.sql.autoBroadcastJoinThreshold": "8k"})
+    corpus = Corpus.from_index(sharded_index.write_index(documents(spark, 1000), Dataset(spark, str(tmp_path)), 2))
+    best = ranking.boosted_search(corpus, spark.sql("SELECT 1L AS request_id, 'fig' AS query_text"), limit=3)
+    assert re.search(r"hashpartitioning\(text_id#\d+, 11\)", plan(best))
+    assert not re.search(r"hashpartitioning\((request_id#\w+, text_id|_key_hash)", plan(best))
+    assert rows(best.select("position", "digest")) == [(1, "0"), (2, "1"), (3, "10")]
+    assert corpus.postings.where("text_id LIKE '%a.com%'").isEmpty()
