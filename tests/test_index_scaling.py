@@ -2,18 +2,34 @@
 
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from crawlframe.plans import sharded_index
+from crawlframe.plans.merged_index import merge_shards, merged_with_posting_totals
 from crawlframe.schemas import INDEX_COLUMNS, ddl
 from crawlframe.search import ranking
 from crawlframe.search.corpus import Corpus
-from crawlframe.sources.datasets import Dataset
+from crawlframe.sources.datasets import Dataset, Layout
 from tests.support.compare import rows
 
 WORDS = 20
 
 
+@pytest.fixture
+def posting_plans(monkeypatch):
+    """The plan of each write of postings."""
+    plans, write = [], Layout.write
+
+    def recording(layout, arranged, path):
+        if "term" in arranged.columns:
+            plans.append(plan(arranged))
+        write(layout, arranged, path)
+
+    monkeypatch.setattr(Layout, "write", recording)
+    return plans
+
+
 def pages(spark, count):
     """Pages of WORDS terms, of which they share only the first."""
     words = f"transform(sequence(2, {WORDS}), word -> md5(concat(id, '-', word)))"
@@ -55,3 +71,29 @@ def test_hits_are_ranked_in_small_tasks_without_being_shuffled(spark, tmp_path,
     assert not re.search(r"hashpartitioning\((request_id#\w+, text_id|_key_hash)", plan(best))
     assert rows(best.select("position", "digest")) == [(1, "0"), (2, "1"), (3, "10")]
     assert corpus.postings.where("text_id LIKE '%a.com%'").isEmpty()
+
+
+def assert_merged_whole(dataset, digests):
+    merged = merged_with_posting_totals(dataset)
+    found = merged.select("shard", "doc_number", "digest", "posting_count").collect()
+    assert sorted(row[2:] for row in found) == sorted((digest, WORDS) for digest in digests)
+    for shard in {row.shard for row in found}:
+        numbers = sorted(row.doc_number for row in found if row.shard == shard)
+        assert numbers == list(range(len(numbers)))
+    named = dataset.read("merged_postings").join(dataset.read("merged_documents"), ["shard", "doc_number"])
+    assert named.where("NOT contains(content, term)").isEmpty()
+
+
+def test_shards_are_merged_without_shuffling_their_postings(spark, tmp_path, settings, posting_plans):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "8k"})
+    source = sharded_index.write_index(documents(spark, 2000), Dataset(spark, str(tmp_path / "source")), 3)
+    merge_shards(source, merged := Dataset(spark, str(tmp_path / "merged")), 2)
+    assert "hashpartitioning" not in posting_plans[-1]
+    assert_merged_whole(merged, map(str, range(2000)))
+
+
+def test_shards_that_lost_documents_are_merged_without_gaps(spark, tmp_path):
+    source = sharded_index.write_index(documents(spark, 30), Dataset(spark, str(tmp_path / "source")), 3)
+    source.upsert(documents(spark, 40).where("digest >= 30"), removed=documents(spark, 10).select("collection", "key"))
+    merge_shards(source, merged := Dataset(spark, str(tmp_path / "merged")), 2)
+    assert_merged_whole(merged, map(str, range(10, 40)))
