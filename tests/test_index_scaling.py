@@ -97,3 +97,14 @@ def test_shards_that_lost_documents_are_merged_without_gaps(spark, tmp_path):
     source.upsert(documents(spark, 40).where("digest >= 30"), removed=documents(spark, 10).select("collection", "key"))
     merge_shards(source, merged := Dataset(spark, str(tmp_path / "merged")), 2)
     assert_merged_whole(merged, map(str, range(10, 40)))
+
+
+def test_postings_are_summed_before_those_of_removed_documents_are_dropped(spark, tmp_path, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    index = sharded_index.write_index(documents(spark, 4), Dataset(spark, str(tmp_path)), 2)
+    shortened = documents(spark, 4).where("digest = '3'").withColumn("content", F.lit("fig fig"))
+    index.upsert(shortened, removed=documents(spark, 2).select("collection", "key"))
+    totals = index.with_posting_totals().select("digest", "posting_count", "token_count")
+    above_scans = re.split(r"FileScan parquet \[[^\]]*\btf#", plan(totals))[:-1]
+    assert above_scans and all("partial_sum" in steps.rpartition("Exchange")[2] for steps in above_scans)
+    assert rows(totals) == [("2", WORDS, WORDS), ("3", 1, 2)]
