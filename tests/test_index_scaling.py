@@ -10,6 +10,7 @@ from crawlframe.plans.merged_index import merge_shards, merged_with_posting_tota
 from crawlframe.schemas import INDEX_COLUMNS, ddl
 from crawlframe.search import ranking
 from crawlframe.search.corpus import Corpus
+from crawlframe.sources.collection_datasets import CollectionDatasets
 from crawlframe.sources.datasets import Dataset, Layout
 from tests.support.compare import rows
 
@@ -108,3 +109,13 @@ def test_postings_are_summed_before_those_of_removed_documents_are_dropped(spark
     above_scans = re.split(r"FileScan parquet \[[^\]]*\btf#", plan(totals))[:-1]
     assert above_scans and all("partial_sum" in steps.rpartition("Exchange")[2] for steps in above_scans)
     assert rows(totals) == [("2", WORDS, WORDS), ("3", 1, 2)]
+
+
+def test_postings_find_their_collection_without_a_digest_each(spark, tmp_path, posting_plans):
+    datasets = CollectionDatasets.open(spark, str(tmp_path), "index", ["empty", "odd", "ü/x"])
+    labelled = documents(spark, 5).withColumn("collection", F.expr("if(digest % 2 = 1, 'odd', 'ü/x')"))
+    sharded_index.write_index(labelled, datasets, 2)
+    assert not re.search("sha2|xxhash64|hashpartitioning", posting_plans[-1])
+    for name, expected in {"empty": [], "odd": [("odd", 2 * WORDS)], "ü/x": [("ü/x", 3 * WORDS)]}.items():
+        postings = sharded_index.ShardedIndex(datasets.members[name]).postings()
+        assert rows(postings.groupBy("collection").count()) == expected
