@@ -1,10 +1,13 @@
 """What a Python worker holds at a time must not grow with a task's input. The pages are made up."""
 
+import gzip
+
 import pyarrow as pa
 from pyspark.sql import functions as F
 
 from crawlframe.operators import extraction
 from crawlframe.plans.archive_store import ArchiveStore
+from crawlframe.queries.archives import parse_encoded_bodies
 from crawlframe.sources.datasets import Dataset
 from tests.support.archive_files import archive, http_response, warc_record
 from tests.support.crawls import delivery, table
@@ -32,3 +35,15 @@ def test_archives_are_parsed_a_few_bodies_at_a_time(spark, tmp_path, monkeypatch
     sizes = [int(row.content) for row in store.read("captures").collect()]
     assert len(sizes) == 150 and max(sizes) < 1_200_000
     assert spark.conf.get(BATCH_BYTES) == usual
+
+
+def test_inflated_bodies_are_decoded_a_few_at_a_time(spark, tmp_path, monkeypatch):
+    def measuring(payload, *_):
+        return F.struct(size_of_batch(payload).alias("text"), F.lit("default").alias("charset_from"))
+
+    monkeypatch.setattr(extraction, "decode_declared", measuring)
+    sent = {"archive": "a.warc.gz", "type": "text/plain", "payload": gzip.compress(BODY), "content_encoding": "gzip"}
+    records = table(spark, "donated_records", [{"record_id": n, **sent} for n in range(150)])
+    records.coalesce(1).write.parquet(str(tmp_path / "donated_records.parquet"))
+    sizes = [int(row.content) for row in parse_encoded_bodies(spark, str(tmp_path)).collect()]
+    assert len(sizes) == 150 and max(sizes) < 1_200_000
