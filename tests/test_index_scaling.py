@@ -5,7 +5,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from crawlframe.operators.captures import project_captures
 from crawlframe.plans import sharded_index
+from crawlframe.plans.index_build import IndexBuild
 from crawlframe.plans.merged_index import merge_shards, merged_with_posting_totals
 from crawlframe.schemas import INDEX_COLUMNS, ddl
 from crawlframe.search import ranking
@@ -13,6 +15,7 @@ from crawlframe.search.corpus import Corpus
 from crawlframe.sources.collection_datasets import CollectionDatasets
 from crawlframe.sources.datasets import Dataset, Layout
 from tests.support.compare import rows
+from tests.support.crawls import RULES
 
 WORDS = 20
 
@@ -119,3 +122,10 @@ def test_postings_find_their_collection_without_a_digest_each(spark, tmp_path, p
     for name, expected in {"empty": [], "odd": [("odd", 2 * WORDS)], "ü/x": [("ü/x", 3 * WORDS)]}.items():
         postings = sharded_index.ShardedIndex(datasets.members[name]).postings()
         assert rows(postings.groupBy("collection").count()) == expected
+
+
+def test_a_build_indexes_in_small_pieces_too(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sharded_index, "INDEXED_BYTES_PER_TASK", 1 << 16, raising=False)
+    captures = project_captures(pages(spark, 4000).withColumn("date", F.lit("20200101000000")))
+    sizes = postings_per_file(IndexBuild(str(tmp_path), ["all"], captures, RULES, shards=2).run().index)
+    assert sum(sizes) == 4000 * WORDS and max(sizes) <= 500 * WORDS
