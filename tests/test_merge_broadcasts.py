@@ -5,8 +5,11 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from crawlframe.queries import builds
+from crawlframe.queries import builds, streams
 from crawlframe.sources import datasets
+from crawlframe.sources.tables import read_input
+from crawlframe.streaming.batches import read_table_stream
+from tests.support.crawls import RULES
 
 HOT_KEYS = "TakeOrderedAndProject(limit=10000"
 
@@ -35,3 +38,9 @@ def plan(rows):
 
 def test_merged_deduplication_broadcasts_only_its_hot_keys(spark, odd_dir, broadcasts):
     assert broadcasts(builds.merge_dedup(spark, odd_dir)) == {HOT_KEYS}
+
+
+def test_streamed_boosts_broadcast_nothing(spark, odd_dir, tmp_path, broadcasts):
+    read_input(spark, odd_dir, "captures").repartition(2).write.parquet(str(tmp_path / "in"))
+    two_batches = read_table_stream(spark, str(tmp_path / "in"), "captures", files_per_batch=1)
+    assert broadcasts(streams.capture_boosts(two_batches, RULES)) == set()

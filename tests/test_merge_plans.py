@@ -6,6 +6,7 @@ import pytest
 
 from crawlframe.plans import merges
 from crawlframe.queries import streams
+from crawlframe.scaling.key_filters import BUCKET, bucket_of, may_match
 from crawlframe.sources.datasets import Dataset, Layout
 from crawlframe.streaming.batches import read_table_stream
 from tests.support.crawls import RULES, capture, table
@@ -57,3 +58,12 @@ def test_merged_deduplication_keeps_its_keys_out_of_the_plans(spark, tmp_path, l
 def test_streamed_boosts_keep_their_keys_out_of_the_plans(two_batches, longest_lists):
     assert [row.url for row in streams.capture_boosts(two_batches, RULES).collect()] == ["http://site0.com/"]
     assert max(longest_lists) < 50
+
+
+@pytest.mark.parametrize(("table_bytes", "bitmap_bytes"), [(1 << 30, 1 << 18), (1 << 40, 1 << 21)])
+def test_only_a_large_table_is_searched_with_a_large_bitmap(spark, monkeypatch, table_bytes, bitmap_bytes):
+    made, create = [], spark.createDataFrame
+    monkeypatch.setattr(spark, "createDataFrame", lambda rows: made.append(rows) or create(rows))
+    batch = spark.range(500_000)
+    assert batch.withColumn(BUCKET, bucket_of("id")).where(may_match(batch, "id", table_bytes)).count() == 500_000
+    assert [8 * len(rows["bitmap"][0]) for rows in made] == [bitmap_bytes]
