@@ -44,3 +44,7 @@ def test_streamed_boosts_broadcast_nothing(spark, odd_dir, tmp_path, broadcasts)
     read_input(spark, odd_dir, "captures").repartition(2).write.parquet(str(tmp_path / "in"))
     two_batches = read_table_stream(spark, str(tmp_path / "in"), "captures", files_per_batch=1)
     assert broadcasts(streams.capture_boosts(two_batches, RULES)) == set()
+
+
+def test_an_index_update_broadcasts_only_its_hot_keys(spark, odd_dir, broadcasts):
+    assert broadcasts(builds.upsert_index(spark, odd_dir, shards=2)) == {HOT_KEYS}
