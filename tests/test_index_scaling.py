@@ -129,3 +129,24 @@ def test_a_build_indexes_in_small_pieces_too(spark, tmp_path, monkeypatch):
     captures = project_captures(pages(spark, 4000).withColumn("date", F.lit("20200101000000")))
     sizes = postings_per_file(IndexBuild(str(tmp_path), ["all"], captures, RULES, shards=2).run().index)
     assert sum(sizes) == 4000 * WORDS and max(sizes) <= 500 * WORDS
+
+
+@pytest.mark.parametrize("collection", ["'all'", "if(id >= 0, 'all', 'other')"])
+def test_a_build_shuffles_its_text_once_to_deduplicate_and_once_to_index(spark, tmp_path, settings, collection):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+    def shuffled():
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+    # 200 long texts that hardly compress, and a short one under 3,000 URLs.
+    text = "array_join(transform(sequence(1, 1000), part -> md5(concat(id, ' ', part))), '')"
+    fetches = spark.range(3200).selectExpr(
+        "id AS url", "least(id, 200) AS digest", f"if(id < 200, {text}, 'gone') AS content", f"{collection} collection"
+    )
+    captures, before = project_captures(fetches.withColumn("date", F.lit("2020"))), shuffled()
+    build = IndexBuild(str(tmp_path), ["all"], captures, RULES, shards=2).run({"all": "first"})
+    assert shuffled() - before < 2.5 * 200 * 32_000
+    lengths = build.read("dedup_captures").groupBy(F.length("content")).agg(F.count("*"), F.count_distinct("url"))
+    assert set(lengths.collect()) == {(4, 3000, 3000), (32_000, 200, 200)}
